@@ -51,7 +51,10 @@ def heavy_symbols(volume: DataFrame, min_share: float = 0.003) -> DataFrame:
     parts = symbols.groupBy("part").agg(
         F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(symbol, {_TRACKED_SYMBOLS}) AS sketch")
     )
-    merged = parts.selectExpr("sum(n) AS n_total", f"approx_top_k_combine(sketch, {_TRACKED_SYMBOLS}) AS sketch")
+    # Grouping by a constant skips the tasks without a sketch, on which the merge would fail.
+    merged = parts.groupBy(F.lit("all")).agg(
+        F.expr("sum(n) AS n_total"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_SYMBOLS}) AS sketch")
+    )
     most = min(int(1 / min_share) + 1, _TRACKED_SYMBOLS)
     counted = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (symbol, n_rows)", "n_total")
     return counted.where(F.col("n_rows") >= min_share * F.col("n_total"))
