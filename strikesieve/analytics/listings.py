@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikesieve.operators.calendar import active_days
-from strikesieve.operators.joins import lookup
 from strikesieve.operators.picking import last_per_key
 
 _SPREAD = ("symbol", "type", "strike", "buy_strike", "expiry")
@@ -14,7 +13,7 @@ def daily_changes(spreads: DataFrame) -> DataFrame:
     """The spreads that were added, removed or repriced since the report day before."""
     days = active_days(spreads, "captured_at")
     rows = spreads.select("day", *_SPREAD, "captured_at", "src_pos", "premium").dropna(subset=_SPREAD)
-    listings = lookup(last_per_key(rows, ["day", *_SPREAD], ["captured_at", "src_pos"]), days, ["day"])
+    listings = last_per_key(rows, ["day", *_SPREAD], ["captured_at", "src_pos"]).join(days, "day")
     # A listing is the new state of its own day, unless that is the first, and the old state of the next.
     sides = listings.selectExpr(
         *_SPREAD, "premium", "stack(2, true, if(day_no > 1, day, NULL), false, next_day) AS (is_new, day)"
@@ -37,7 +36,7 @@ def listing_streaks(ideas: DataFrame) -> DataFrame:
     The window sees a symbol's days, not its ideas.
     """
     listed = ideas.where("symbol IS NOT NULL").groupBy("report", "symbol", F.to_date("captured_at").alias("day")).count()
-    numbered = lookup(listed, active_days(ideas, "captured_at", ["report"]), ["report", "day"])
+    numbered = listed.join(active_days(ideas, "captured_at", ["report"]), ["report", "day"])
     # Within a run the report's day number and the symbol's own rise together, so their difference names the run.
     run = F.col("day_no") - F.row_number().over(Window.partitionBy("report", "symbol").orderBy("day"))
     streaks = numbered.withColumn("run", run).groupBy("report", "symbol", "run")

@@ -28,7 +28,7 @@ def best_spreads(spreads: DataFrame, universe: Universe, places: int = 10) -> Da
         "symbol",
         "src_pos",
         (-text.percent("prem_width")).alias("shortfall"),
-        *(text.money_digits(name).alias(name) for name in amounts),
+        *(text.exact_money(name).alias(name) for name in amounts),
     )
     is_sound = text.exactly(lambda sell, buy, premium: (premium > 0) & (premium < F.abs(sell - buy)), *amounts)
     candidates = universe.keep_members(read.dropna(subset=["type", "shortfall"]).where(is_sound))

@@ -48,7 +48,7 @@ def spikes(volume: DataFrame, trailing_days: int = 20, min_active_days: int = 3,
     daily = daily_put_call(volume).selectExpr("symbol", "day", "call_volume + put_volume AS day_volume")
     before = Window.partitionBy("symbol").orderBy("day_no").rangeBetween(-trailing_days, -1)
     exact_volume = F.col("day_volume").cast("decimal(20,0)")
-    compared = lookup(daily, active_days(volume, "seen_at"), ["day"]).withColumns(
+    compared = daily.join(active_days(volume, "seen_at"), "day").withColumns(
         {"active_days": F.count("*").over(before), "total": F.sum(exact_volume).over(before)}
     )
     n_days = F.col("active_days")

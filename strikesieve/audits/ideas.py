@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikesieve.functions import text
@@ -43,31 +43,38 @@ def broken_spread_rules(spreads: DataFrame) -> DataFrame:
     `width` must be the distance between the strikes, `premium` lie between zero and the width, `ratio` be their
     quotient within one point, and `direction` be a bullish put or a bearish call with its legs the right way up.
     """
-    digits = {name: text.money_digits(name) for name in ("sell_strike", "buy_strike", "width", "premium")}
-    read = spreads.withColumns({**digits, "prem_width": text.percent_digits("prem_width")})
-    kind = F.lower(F.concat("strategy", F.lit("/"), "type"))
-    rules = {
-        "width": text.exactly(
-            lambda sell, buy, width: F.abs(width - F.abs(sell - buy)) > _HALF_A_CENT, "sell_strike", "buy_strike", "width"
-        ),
-        "premium": text.exactly(
-            lambda premium, width: F.when(width.isNotNull(), (premium <= 0) | (premium >= width)), "premium", "width"
-        ),
-        "ratio": text.exactly(
-            lambda ratio, premium, width: (width > 0) & (F.abs(ratio * width - 100 * premium) > width),
-            "prem_width",
-            "premium",
-            "width",
-        ),
-        "direction": text.exactly(
-            lambda sell, buy: F.signum(sell - buy)
-            != F.when(kind == "bullish/put", 1).when(kind == "bearish/call", -1).when(kind.isNotNull(), 2),
-            "sell_strike",
-            "buy_strike",
-        ),
-    }
-    broken = F.explode(F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items())))
-    return read.select("src_pos", broken.alias("rule"), "symbol").where("rule IS NOT NULL")
+
+    def wrong_width(sell: Column, buy: Column, width: Column) -> Column:
+        return F.abs(width - F.abs(sell - buy)) > _HALF_A_CENT
+
+    def wrong_premium(premium: Column, width: Column) -> Column:
+        return F.when(width.isNotNull(), (premium <= 0) | (premium >= width))
+
+    def wrong_ratio(ratio: Column, premium: Column, width: Column) -> Column:
+        return (width > 0) & (F.abs(ratio * width - 100 * premium) > width)
+
+    def wrong_direction(sell: Column, buy: Column) -> Column:
+        kind = F.col("kind")
+        is_right = ((kind == "bullish/put") & (sell > buy)) | ((kind == "bearish/call") & (sell < buy))
+        return F.when(kind.isNotNull() & sell.isNotNull() & buy.isNotNull(), ~is_right)
+
+    values = spreads.select(
+        "src_pos",
+        "symbol",
+        F.expr("lower(strategy || '/' || type) AS kind"),
+        text.exact_percent("prem_width").alias("prem_width"),
+        *(text.exact_money(name).alias(name) for name in ("sell_strike", "buy_strike", "width", "premium")),
+    )
+    rules = values.select(
+        "src_pos",
+        "symbol",
+        text.exactly(wrong_width, "sell_strike", "buy_strike", "width").alias("width"),
+        text.exactly(wrong_premium, "premium", "width").alias("premium"),
+        text.exactly(wrong_ratio, "prem_width", "premium", "width").alias("ratio"),
+        text.exactly(wrong_direction, "sell_strike", "buy_strike").alias("direction"),
+    )
+    broken = rules.unpivot(["src_pos", "symbol"], None, "rule", "is_broken").where("is_broken")
+    return broken.select("src_pos", "rule", "symbol")
 
 
 def unlisted_symbols(sources: Mapping[str, DataFrame], liquidity: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from strikesieve.functions.numbers import is_finite_positive
 from strikesieve.functions.text import date_text
 from strikesieve.operators.running import BY_POSITION, with_preceding
-from strikesieve.plans.incremental import SIGHTING_COLUMNS
+from strikesieve.sources.schemas import SIGHTING_COLUMNS
 
 _LATENESS_LIMITS = {"n_over_minute": 60, "n_over_hour": 3600, "n_over_day": 86400}
 

@@ -3,15 +3,13 @@
 import re
 from html.parser import HTMLParser
 
-# Unicode white space, as a character class that Python and Java read alike.
-SPACE = r"[ \t\n\x0B\f\r\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
-
 # From the HTML standard: the elements that have no end tag, and the greatest spans.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _MAX_COLSPAN = 1000
 _MAX_ROWSPAN = 65534
 
-_SPACES = re.compile(SPACE + "+")
+# Unicode white space, which unlike Python's doesn't include the four separator controls.
+_SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 _HIDDEN = re.compile(r"(?:^|;)\s*display\s*:\s*none\s*(?:!\s*important\s*)?(?:;|$)", re.IGNORECASE)
 _SPAN = re.compile(r"\s*\+?0*([0-9]{1,9})")
 

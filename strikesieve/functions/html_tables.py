@@ -1,74 +1,84 @@
 """Column expressions that turn an HTML table into headers and records.
 
-Most captures are *plain*: the wanted table comes first, is flat, hides nothing and uses only common entities.
-Those are recognized by one strict pattern and split inside the JVM. Only the rest go to a Python parser.
+Most captures are *plain*: the wanted table is flat, nothing is hidden, and only common entities are used. Those
+are recognized by one strict pattern and split inside the JVM. Only the rest go to a Python parser.
 """
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strikesieve.functions.html_parser import SPACE, parse_table
+from strikesieve.functions.html_parser import parse_table
 
 # The entities that a plain table may use. The ampersand comes last, so that nothing is decoded twice.
 _ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#36;": "$", "&amp;": "&"}
 _INLINE_TAGS = "a|b|i|em|strong|small|span|br"
-_PAGE_TAGS = f"html|head|meta|link|body|div|p|form|label|input|{_INLINE_TAGS}"
+_PAGE_TAGS = f"html|head|meta|link|body|div|p|form|label|input|table|thead|tbody|tfoot|tr|td|th|{_INLINE_TAGS}"
 
-_ATTRIBUTES = r'(?: (?!style=|rowspan=|colspan=)[a-z-]++="[^"<]*+")*+'
-_TEXT = rf"(?:[^<&\x00-\x08]++|{'|'.join(_ENTITIES)}|<(?:{_INLINE_TAGS}){_ATTRIBUTES}>|</(?:{_INLINE_TAGS})>)*+"
+_ATTRIBUTE = r' (?!style=|rowspan=|colspan=)[a-z-]++="[^"<]*+"'
+_ATTRIBUTES = f"(?:{_ATTRIBUTE})*+"
+_TEXT = rf"(?:[^<&\x01-\x03]++|</(?:{_INLINE_TAGS})>|<(?:{_INLINE_TAGS}){_ATTRIBUTES}>|{'|'.join(_ENTITIES)})*+"
 _CELL = rf'<t[dh]{_ATTRIBUTES}(?: colspan="[0-9]{{1,3}}"{_ATTRIBUTES})?+>{_TEXT}</t[dh]>\s*+'
 _ROW = rf"<tr{_ATTRIBUTES}>\s*+(?:{_CELL})*+</tr>\s*+"
-_LEAD_IN = (
-    rf"(?:[^<]++|<!DOCTYPE html>|<title>[^<]*+</title>|<(?:{_PAGE_TAGS}){_ATTRIBUTES}>|</(?:{_PAGE_TAGS})>)*+"
-)
 _SECTIONS = (
     rf"<thead>\s*+{_ROW}</thead>\s*+"
     rf"(?:<tbody>\s*+(?:{_ROW})*+</tbody>\s*+)*+"
     rf"(?:<tfoot>\s*+(?:{_ROW})*+</tfoot>\s*+)?+"
 )
-_PLAIN_TABLE = rf"\A{_LEAD_IN}<table{_ATTRIBUTES}>\s*+({_SECTIONS})</table>"
-_FIRST_TABLE_ID = rf'\A{_LEAD_IN}<table(?: (?!id=)[a-z-]++="[^"]*+")*+ (id="[^"&]*+")'
+
+# The wanted id is put on a line before the page, so that one compiled pattern serves every id as its group 1.
+_UP_TO_ID = rf'<table(?:(?! id=){_ATTRIBUTE})*+ id="'
+_BEFORE_TABLE = (
+    r"[^<]++",
+    r"<!DOCTYPE html>",
+    r"<title>[^<]*+</title>",
+    r"<!--(?![->])(?:[^-]++|-(?!-))*+-->",
+    rf"<script{_ATTRIBUTES}>(?:[^<]++|<(?!/\s*+(?i:script)))*+</script>",
+    rf'(?!{_UP_TO_ID}(?:\1"|[^"&]*+&))<(?:{_PAGE_TAGS}){_ATTRIBUTES}>',
+    rf"</(?:{_PAGE_TAGS})>",
+)
+_PLAIN_PAGE = rf'\A([\w-]++)\n(?:{"|".join(_BEFORE_TABLE)})*+{_UP_TO_ID}\1"{_ATTRIBUTES}>\s*+({_SECTIONS})</table>'
 
 # Control characters that the text of a plain table can't hold.
-_ROW_START, _CELL_START, _SPAN_END = "\x01", "\x02", "\x03"
+_ROW_END, _CELL_END, _SPAN_END = "\x01", "\x02", "\x03"
 
 _TABLE_TYPE = pa.struct([("headers", pa.list_(pa.string())), ("records", pa.list_(pa.list_(pa.string())))])
 
 
 def plain_table_markup(html: Column | str, table_id: Column | str) -> Column:
     """The markup inside the wanted table if the page is plain, else empty text."""
-    is_wanted = F.regexp_extract(html, _FIRST_TABLE_ID, 1) == F.concat(F.lit('id="'), table_id, F.lit('"'))
-    return F.when(is_wanted, F.regexp_extract(html, _PLAIN_TABLE, 1)).otherwise("")
+    simple_id = F.regexp_extract(table_id, r"\A[\w-]++\z", 0)
+    return F.regexp_extract(F.concat_ws("\n", simple_id, html), _PLAIN_PAGE, 2)
 
 
 def plain_table_rows(markup: Column | str, max_length: int) -> Column:
     """The cell texts of each row of a plain table, the header row first."""
-    text = F.regexp_replace(markup, rf'<t[dh]{_ATTRIBUTES} colspan="([0-9]++)"{_ATTRIBUTES}>', f"<td>$1{_SPAN_END}")
-    text = F.regexp_replace(text, rf"<t[dh]{_ATTRIBUTES}>", _CELL_START)
-    text = F.regexp_replace(text, rf"<tr{_ATTRIBUTES}>", _ROW_START)
-    text = F.regexp_replace(F.replace(text, F.lit("<br"), F.lit(" <br")), rf"</?+[a-z]++{_ATTRIBUTES}>", "")
+    text = F.replace(markup, F.lit("</td><td>"), F.lit(_CELL_END))
+    text = F.regexp_replace(text, r"</t[dh]>\s*+", _CELL_END)
+    text = F.replace(F.replace(text, F.lit("</tr>"), F.lit(_ROW_END)), F.lit("<br"), F.lit(" <br"))
+    text = F.regexp_replace(text, rf'<t[dh]{_ATTRIBUTES} colspan="([0-9]++)"{_ATTRIBUTES}>', f"$1{_SPAN_END}")
+    text = F.regexp_replace(text, r'<(?:[^>"]++|"[^"]*+")*+>', "")
     for entity, character in _ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
-    text = F.regexp_replace(text, SPACE + "++", " ")
+    text = F.regexp_replace(text, r"(?U)\s++", " ")
 
     def tidy(cell: Column) -> Column:
-        return F.when(F.trim(cell) != "", F.substring(F.trim(cell), 1, max_length))
+        return F.when(~cell.isin("", " "), F.substring(F.trim(cell), 1, max_length))
 
     def spanned(cell: Column) -> Column:
         span = F.when(cell.contains(_SPAN_END), F.substring_index(cell, _SPAN_END, 1).cast("int"))
         return F.array_repeat(F.substring_index(cell, _SPAN_END, -1), F.greatest(span, F.lit(1)))
 
     def cell_texts(row: Column) -> Column:
-        cells = _pieces_after(row, _CELL_START)
+        cells = _pieces_ending_in(row, _CELL_END)
         filled = F.when(row.contains(_SPAN_END), F.flatten(F.transform(cells, spanned))).otherwise(cells)
         return F.transform(filled, tidy)
 
-    return F.transform(_pieces_after(text, _ROW_START), cell_texts)
+    return F.transform(_pieces_ending_in(text, _ROW_END), cell_texts)
 
 
-def _pieces_after(text: Column, start: str) -> Column:
-    return F.filter(F.split(text, start), lambda _, position: position > 0)
+def _pieces_ending_in(text: Column, end: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(rf"\G([^{end}]*+){end}"), 1)
 
 
 def parsed_table(html: Column | str, table_id: Column | str, max_length: int) -> Column:

@@ -33,7 +33,9 @@ def _parse_object(payload: Column | str, element: str) -> Column:
     parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(',{"end":""}]')), f"array<{element}>", _STRICT)
     # The payload's own keys all carry the mark, so it can't forge the closing element.
     checked = F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1)["end"] == "", F.get(pair, 0)))
-    return F.get(checked, 0)
+    # A failure inside the parser costs far more than a parse, and most of them can be told by their last character.
+    ends_in_brace = F.substring_index(payload, "}", -1).rlike(r"\A\s*+\z")
+    return F.when(ends_in_brace, F.get(checked, 0))
 
 
 def kept_values(payload: Column | str) -> Column:

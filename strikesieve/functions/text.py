@@ -5,6 +5,7 @@ and outer spaces don't count.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ Reader = Callable[[Text], Column]
 DIGITS = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _NUMBER = rf"\A *+({DIGITS}) *+\z"
 _WHOLE_NUMBER = r"\A *+([+-]?+[0-9]++) *+\z"
-_SHORT_NUMBER = r"\A[+-]?+0*+[0-9]{0,9}+(?:\.[0-9]{0,9}+0*+)?\z"
+_SHORT_NUMBER = r"\A *+([+-]?+0*+[0-9]{0,9}+(?:\.[0-9]{0,9}+0*+)?) *+\z"
 
 _YEAR = r"((?!0000)[0-9]{4})"
 _MONTH_FIRST = rf"([0-9]{{1,2}})/([0-9]{{1,2}})/{_YEAR}"
@@ -24,14 +25,8 @@ _YEAR_FIRST = rf"{_YEAR}-([0-9]{{2}})-([0-9]{{2}})"
 _DATE = rf"\A(?: *+(?:{_MONTH_FIRST}|{_YEAR_FIRST}) *+\z|(?s:.*))"
 
 
-def money_digits(text: Text) -> Column:
-    """The number in an amount such as `-$1,234.50`, still as text; empty if there is none."""
-    return F.regexp_extract(F.replace(F.replace(text, F.lit("$")), F.lit(",")), _NUMBER, 1)
-
-
-def percent_digits(text: Text) -> Column:
-    """The number in a percentage such as `14%`, still as text; empty if there is none."""
-    return F.regexp_extract(F.replace(text, F.lit("%")), _NUMBER, 1)
+def _without(text: Text, characters: str) -> Column:
+    return reduce(F.replace, map(F.lit, characters), text)
 
 
 def number(text: Text) -> Column:
@@ -46,12 +41,12 @@ def whole_number(text: Text) -> Column:
 
 def money(text: Text) -> Column:
     """An amount with any dollar signs and commas, as a double."""
-    return money_digits(text).try_cast("double")
+    return number(_without(text, "$,"))
 
 
 def percent(text: Text) -> Column:
     """A percentage in points: `14%` is 14.0."""
-    return percent_digits(text).try_cast("double")
+    return number(_without(text, "%"))
 
 
 def date_text(text: Text) -> Column:
@@ -80,11 +75,25 @@ def is_unreadable(text: Text, reader: Reader) -> Column:
     return F.isnotnull(text) & F.isnull(reader(text))
 
 
-def exactly(formula: Callable[..., Column], *digits: Text, returns: str = "boolean") -> Column:
-    """Apply `formula` to numbers given as digits, in decimals, so that 0.3 - 0.1 equals 0.2.
+def exact_money(text: Text) -> Column:
+    """An amount in the form that `exactly` computes with."""
+    return _exact(_without(text, "$,"))
+
+
+def exact_percent(text: Text) -> Column:
+    """A percentage in the form that `exactly` computes with."""
+    return _exact(_without(text, "%"))
+
+
+def _exact(text: Column) -> Column:
+    decimal = F.regexp_extract(text, _SHORT_NUMBER, 1).try_cast("decimal(18,9)")
+    return F.struct(decimal.alias("decimal"), number(text).alias("double"))
+
+
+def exactly(formula: Callable[..., Column], *names: str, returns: str = "boolean") -> Column:
+    """Apply `formula` to columns of `exact_money` or `exact_percent` in decimals, so that 0.3 - 0.1 equals 0.2.
 
     Numbers with more than nine digits on either side of the point are computed as doubles instead.
     """
-    decimals = [F.regexp_extract(text, _SHORT_NUMBER, 0).try_cast("decimal(18,9)") for text in digits]
-    doubles = [number(text) for text in digits]
+    decimals, doubles = ([F.col(f"{name}.{form}") for name in names] for form in ("decimal", "double"))
     return F.coalesce(formula(*decimals).cast(returns), formula(*doubles))

@@ -20,10 +20,18 @@ def is_within_days(name: str, first: date, last: date) -> Column:
     return (value >= start) & (value < end)
 
 
+def _since_epoch(name: str) -> str:
+    return f"(`{name}` - TIMESTAMP_NTZ '1970-01-01')"
+
+
 def time_slot(name: str, seconds: int) -> Column:
     """The number of the slot that a timestamp lies in, when time is cut into slots of `seconds`."""
-    since_epoch = f"CAST(`{name}` - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS BIGINT)"
-    return F.expr(f"floor({since_epoch} / {seconds})")
+    return F.expr(f"floor(bigint({_since_epoch(name)}) / {seconds})")
+
+
+def utc_instant(name: str) -> Column:
+    """The instant that a zoneless timestamp stands for."""
+    return F.expr(f"timestamp_seconds(CAST({_since_epoch(name)} AS DECIMAL(18, 6)))")
 
 
 def utc_midnight(day: Column | str) -> Column:

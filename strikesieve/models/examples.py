@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from strikesieve.analytics.returns import IS_TRADABLE
 from strikesieve.models.fitting import Features
 from strikesieve.operators.calendar import active_days
-from strikesieve.operators.joins import lookup
 from strikesieve.sources.provider import latest_answers
 
 PROFITABILITY_FEATURES = Features(
@@ -103,7 +102,7 @@ def activity_examples(volume: DataFrame, test_from: date) -> DataFrame:
     The windows see a symbol's days, not its sightings.
     """
     counts = volume.where("symbol IS NOT NULL").groupBy("symbol", F.to_date("seen_at").alias("day")).count()
-    days = lookup(counts.withColumnRenamed("count", "n_today"), active_days(volume, "seen_at"), ["day"])
+    days = counts.withColumnRenamed("count", "n_today").join(active_days(volume, "seen_at"), "day")
     in_order = Window.partitionBy("symbol").orderBy("day_no")
     week, month = in_order.rangeBetween(-4, 0), in_order.rangeBetween(-19, 0)
     split = f"CASE WHEN next_day IS NULL THEN 'unknown' WHEN day < DATE '{test_from}' THEN 'train' ELSE 'test' END"

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 def active_days(rows: DataFrame, timestamp: str, group_by: Sequence[str] = ()) -> DataFrame:
     """One row per `day` with rows: `day_no` counts from 1, and `next_day` is null for the last.
 
-    The window sees one row per date, however large the source is.
+    Its size is bounded by the calendar, however large the source is, so it is numbered in one task and broadcast.
     """
     days = rows.select(*group_by, F.to_date(timestamp).alias("day")).distinct()
     in_order = Window.partitionBy(*group_by).orderBy("day")
-    return days.withColumns({"day_no": F.row_number().over(in_order), "next_day": F.lead("day").over(in_order)})
+    numbered = days.withColumns({"day_no": F.row_number().over(in_order), "next_day": F.lead("day").over(in_order)})
+    return F.broadcast(numbered)

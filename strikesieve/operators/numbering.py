@@ -2,47 +2,54 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikesieve.operators.execution import task_count
-from strikesieve.operators.running import BY_POSITION, with_preceding
+from strikesieve.operators.running import BY_POSITION, Tiers, with_preceding
 
 # Copies are generated in runs of this length, which keeps the arrays behind them small.
-_RUN = 4096
+_RUN = 2048
 
 
 def assign_ids(rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
     """Add `id`, running 1..N within each group. The first column of `order_by` is a 64-bit position."""
-    return _with_first_id(rows.withColumn("_one", F.lit(1)), "_one", order_by, group_by).drop("_one")
+    return _with_first_id(rows.withColumn("_one", F.lit(1)), "_one", order_by, group_by, BY_POSITION).drop("_one")
 
 
-def number_copies(rows: DataFrame, copies: str, order_by: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
-    """Like `repeat_rows` followed by `assign_ids`, but rows are numbered first, so no copy is ever shuffled."""
-    return _count_up(_with_first_id(rows, copies, order_by, group_by), "id", copies)
+def number_copies(
+    rows: DataFrame, copies: str, order_by: Sequence[str], group_by: Sequence[str] = (), tiers: Tiers = BY_POSITION
+) -> DataFrame:
+    """Like `repeat_rows` followed by `assign_ids`, but rows are numbered first, so no copy is ever shuffled.
+
+    Neighbouring ids end up in the same task. Groups that are known to be small need no `tiers`.
+    """
+    numbered = _with_first_id(rows, copies, order_by, group_by, tiers)
+    return _count_up(numbered, "id", copies, deal_by=[*group_by, F.expr(f"id DIV {_RUN}")])
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Repeat each row as often as its column `copies` says, which is at least once, and drop that column."""
-    return _count_up(rows.withColumn("_copy", F.lit(1).cast("bigint")), "_copy", copies).drop("_copy")
+    return _count_up(rows.withColumn("_copy", F.expr("1L")), "_copy", copies, deal_by=[]).drop("_copy")
 
 
-def _with_first_id(rows: DataFrame, copies: str, order_by: Sequence[str], group_by: Sequence[str]) -> DataFrame:
-    counted = with_preceding(rows, {"_before": (F.sum, copies)}, order_by=order_by, tiers=BY_POSITION, group_by=group_by)
+def _with_first_id(
+    rows: DataFrame, copies: str, order_by: Sequence[str], group_by: Sequence[str], tiers: Tiers
+) -> DataFrame:
+    counted = with_preceding(rows, {"_before": (F.sum, copies)}, order_by=order_by, tiers=tiers, group_by=group_by)
     return counted.withColumn("id", F.expr("coalesce(_before, 0) + 1")).drop("_before")
 
 
-def _count_up(rows: DataFrame, counter: str, copies: str) -> DataFrame:
+def _count_up(rows: DataFrame, counter: str, copies: str, deal_by: Sequence[Column | str]) -> DataFrame:
     """Repeat rows with a rising `counter`. One row's many copies are cut into shares and dealt to all tasks."""
     tasks = task_count(rows.sparkSession)
-    last, share = F.expr(f"{counter} + {copies} - 1"), F.expr(f"greatest({_RUN}, {copies} DIV {4 * tasks})")
+    last, share = F.expr(f"{counter} + {copies} - 1"), F.expr(f"greatest({_RUN}, {copies} DIV {32 * tasks})")
     return (
         rows.withColumns({"_last": last, "_share": share})
         .withColumn(counter, F.expr(f"explode(sequence({counter}, _last, _share))"))
         .withColumn("_last", F.expr(f"least(_last, {counter} + _share - 1)"))
-        .drop(copies, "_share")
-        .repartition(tasks)
+        .repartition(tasks, *deal_by)
         .withColumn(counter, F.expr(f"explode(sequence({counter}, _last, {_RUN}))"))
         .withColumn(counter, F.expr(f"explode(sequence({counter}, least(_last, {counter} + {_RUN - 1})))"))
-        .drop("_last")
+        .drop(copies, "_last", "_share")
     )

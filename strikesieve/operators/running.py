@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strikesieve.functions.times import time_slot
 
 # An aggregate that can be applied to its own results, such as sum, min or max.
-Fold = Callable[[str], Column]
+Fold = Callable[[Column | str], Column]
 # Order-preserving maps from a column to its buckets, each applied to the buckets of the one before.
 Tiers = Sequence[Callable[[str], Column]]
 

@@ -1,10 +1,12 @@
 """Rebuilding what past days' runs would have published."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 from itertools import batched
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikesieve.functions.times import is_within_days
@@ -15,12 +17,13 @@ from strikesieve.plans.ideas import idea_problem, raw_ideas, readable_ideas
 from strikesieve.plans.universe import Universe
 from strikesieve.settings import Screen
 from strikesieve.sources.inputs import Inputs
-from strikesieve.sources.stored import StoredTable
+from strikesieve.sources.stored import StoredTable, no_rows
 from strikesieve.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-DAILY_COLUMNS = ("report", "day", "id", "src_pos", "symbol", "price")
+_NAME = "daily_reports"
+_SCHEMA = "report string, day date, id bigint, src_pos bigint, symbol string, price double"
 
 
 def backfill(
@@ -38,29 +41,41 @@ def backfill(
     Days are committed in groups and those already built are skipped, so a stopped backfill resumes where it was.
     With `rebuild`, the given days are replaced; other days are never touched.
     """
-    table = warehouse.table("daily_reports", partition_by=["day", "report"])
-    capture_day = F.to_date("captured_at").alias("day")
+    table = warehouse.table(_NAME, partition_by=["day", "report"], prearranged=True)
+    empty = no_rows(inputs.spark, _SCHEMA)
     if days is None:
-        days = [row.day for row in raw_ideas(inputs).select(capture_day).distinct().collect()]
+        days = [day for (day,) in raw_ideas(inputs).select(F.to_date("captured_at")).distinct().collect()]
     builds = table.applied()
     pending = sorted(day for day in set(days) if rebuild or str(day) not in builds)
-    if not pending and table.exists():
+    if not pending:
+        if not table.exists():
+            table.replace(empty)
         return table
 
-    first, last = (pending[0], pending[-1]) if pending else (screen.day, screen.day)
-    is_pending = is_within_days("captured_at", first, last) & F.col("day").isin(pending)
-    unreadable = raw_ideas(inputs).select("*", capture_day, idea_problem().alias("reason")).where("reason IS NOT NULL")
-    unreadable = unreadable.where(is_pending)
-    warehouse.quarantine("daily_reports").merge(unreadable, lambda kept: kept.where(~is_pending).unionByName(unreadable))
-
-    whole = Universe.of(inputs, screen)
-    universe = Universe(whole.volume.where(is_within_days("seen_at", first, last)), whole.liquidity, whole.fundamentals, screen)
-    sizes = universe.sizes(F.to_date("seen_at").alias("day")).select("symbol", "day", "copies")
-    ideas = readable_ideas(inputs).select("*", capture_day).where(is_pending).drop("captured_at")
-    screened = materialize(lookup(ideas, sizes, ["symbol", "day"]))
-
-    for group in list(batched(pending, days_per_commit)) or [()]:
+    _quarantine_unreadable(inputs, pending, warehouse.quarantine(_NAME))
+    screened = materialize(_screened_by_day(inputs, pending, screen))
+    for group in batched(pending, days_per_commit):
         rows = number_copies(screened.where(F.col("day").isin(*group)), "copies", ["src_pos"], ["report", "day"])
-        table.replace_partitions(rows.select(*DAILY_COLUMNS), group, {str(day): builds.get(str(day), 0) + 1 for day in group})
-        log.info("backfilled %d days", len(group))
+        next_builds = {str(day): builds.get(str(day), 0) + 1 for day in group}
+        table.replace_partitions(rows.select(*empty.columns), group, next_builds)
+        log.info("backfilled %s to %s", group[0], group[-1])
     return table
+
+
+def _captured_on(ideas: DataFrame, days: Sequence[date]) -> DataFrame:
+    within = ideas.where(is_within_days("captured_at", days[0], days[-1]))
+    return within.withColumn("day", F.to_date("captured_at")).where(F.col("day").isin(*days))
+
+
+def _quarantine_unreadable(inputs: Inputs, days: Sequence[date], quarantine: StoredTable) -> None:
+    unreadable = _captured_on(raw_ideas(inputs), days).withColumn("reason", idea_problem()).where("reason IS NOT NULL")
+    quarantine.merge(unreadable, lambda stored: stored.where(~F.col("day").isin(*days)).unionByName(unreadable))
+
+
+def _screened_by_day(inputs: Inputs, days: Sequence[date], screen: Screen) -> DataFrame:
+    """The readable ideas of some days, each with `copies`, the universe rows of its symbol on its day."""
+    universe = Universe.of(inputs, screen)
+    universe = replace(universe, volume=universe.volume.where(is_within_days("seen_at", days[0], days[-1])))
+    sizes = universe.sizes(F.to_date("seen_at").alias("day"))
+    screened = lookup(_captured_on(readable_ideas(inputs), days), sizes, ["symbol", "day"])
+    return screened.select("report", "day", "src_pos", "symbol", "price", "copies")

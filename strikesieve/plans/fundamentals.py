@@ -78,10 +78,14 @@ def resolve(
     return symbols.join(known_fundamentals(cache, feed, as_of, fields), "symbol", "left").fillna("none", "source")
 
 
-def with_new_ids(rows: DataFrame, last_id: int | None, name: str = "id") -> DataFrame:
+def highest(rows: DataFrame, id_column: str = "id") -> int:
+    return rows.agg(F.max(id_column)).first()[0] or 0
+
+
+def with_new_ids(rows: DataFrame, last_id: int, name: str = "id") -> DataFrame:
     """Give rows with distinct symbols the ids that follow `last_id`. A retried task gives the same ids."""
     numbered = assign_ids(rows.withColumn("_slot", F.expr("shiftright(xxhash64(symbol), 32)")), ["_slot", "symbol"])
-    return numbered.withColumn("id", F.col("id") + (last_id or 0)).withColumnRenamed("id", name).drop("_slot")
+    return numbered.withColumn("id", F.col("id") + last_id).withColumnRenamed("id", name).drop("_slot")
 
 
 def stamp_fetch_date(rows: DataFrame, as_of: datetime) -> DataFrame:
@@ -102,13 +106,14 @@ def refresh_cache(symbols: DataFrame, cache: Table, feed: DataFrame, as_of: date
     The provider's answers are read only for symbols without a fresh row, so a second refresh writes nothing.
     A failing cache is reported and doesn't end the run. One that can't be read isn't written either.
     """
+    empty = no_rows(symbols.sparkSession, schemas.CACHE.schema)
     try:
-        stored = cache.read() if cache.exists() else no_rows(symbols.sparkSession, schemas.CACHE.schema)
+        stored = cache.read() if cache.exists() else empty
         hits = materialize(fresh_rows(stored, as_of))
-        last_id = stored.agg(F.max("id")).first()[0]
+        last_id = highest(stored)
     except Exception as error:
         log.warning("the fundamentals cache can't be read; using the provider alone: %s", error)
-        return Refresh(resolve(symbols, no_rows(symbols.sparkSession, schemas.CACHE.schema), feed, as_of), "read")
+        return Refresh(resolve(symbols, empty, feed, as_of), "read")
 
     needed_answers = lookup(feed, hits.select("symbol").distinct(), ["symbol"], "left_anti")
     resolved = materialize(resolve(symbols, hits, needed_answers, as_of))
@@ -127,13 +132,18 @@ def fetch_misses(
 ) -> None:
     """Ask the provider for all cache misses and append its answers to the feed, failures with a null payload.
 
-    Symbols that the feed already resolves on that day aren't asked again, so a rerun only retries the failures.
+    Answers are committed in waves. Symbols that the feed already resolves on that day aren't asked again, so a
+    rerun carries on after the last wave and retries the failures.
     """
-    landed = feed.read() if feed.exists() else no_rows(symbols.sparkSession, schemas.FEED.schema)
+    if not feed.exists():
+        feed.replace(no_rows(symbols.sparkSession, schemas.FEED.schema))
+    landed = feed.read()
     unresolved = symbols.join(known_fundamentals(cache, landed, as_of, fields=()), "symbol", "left_anti")
-    answers = materialize(ask_provider(unresolved, provider, limit)).withColumn("answered_at", instant(as_of))
-    last_id = landed.agg(F.max("answer_id")).first()[0]
-    feed.append(with_new_ids(answers, last_id, "answer_id").select(*schemas.FEED.types))
+    last_id = highest(landed, "answer_id")
+    pending = materialize(with_new_ids(unresolved, last_id, "answer_id"))
+    for first in range(last_id + 1, last_id + 1 + pending.count(), limit.symbols_per_wave):
+        wave = pending.where(F.col("answer_id").between(first, first + limit.symbols_per_wave - 1))
+        feed.append(ask_provider(wave, provider, limit).withColumn("answered_at", instant(as_of)))
 
 
 def compact_cache(cache: Table, archive: StoredTable, today: date, keep_days: int = 30) -> None:
@@ -148,9 +158,7 @@ def compact_cache(cache: Table, archive: StoredTable, today: date, keep_days: in
     fate = F.when(F.isnull("is_current"), "superseded").when(is_expired, "expired")
     sorted_out = materialize(rows.join(current, "id", "left").select(*rows.columns, fate.alias("fate")))
     leaving = sorted_out.where("fate IS NOT NULL")
-    if archive.exists():
-        if leaving.isEmpty():
-            return
-        leaving = leaving.join(archive.read(), ["id", "symbol", "fetched_date"], "left_anti")
-    archive.append(leaving)
+    if archive.exists() and leaving.isEmpty():
+        return
+    archive.append_new(leaving, ["id", "symbol", "fetched_date"])
     cache.replace(sorted_out.where("fate IS NULL").drop("fate"))

@@ -1,4 +1,7 @@
-"""Lasting tables that grow batch by batch: short-put trades, and the archive of volume sightings."""
+"""Lasting tables that grow batch by batch: short-put trades, and the archive of volume sightings.
+
+Both know a row by its `src_pos`, so batches may be repeated, overlap, or be stopped midway and given again.
+"""
 
 from collections.abc import Iterator
 
@@ -9,50 +12,49 @@ from strikesieve.functions.text import date_text, money
 from strikesieve.operators.execution import materialize
 from strikesieve.operators.joins import lookup
 from strikesieve.settings import Screen
-from strikesieve.sources import schemas
 from strikesieve.sources.filesystem import Folder
+from strikesieve.sources.schemas import SIGHTING_COLUMNS, VOLUME
 from strikesieve.sources.stored import no_rows
 from strikesieve.sources.warehouse import Warehouse
 
 TRADE_KEY = ("symbol", "expiry", "strike")
-# Sightings that agree in all of these are repeats of each other.
-SIGHTING_COLUMNS = tuple(name for name in schemas.VOLUME.types if name != "src_pos")
 
 
-def arrival_batches(rows: DataFrame, n_batches: int) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a backlog into named batches that follow each other in `src_pos` and together hold every row."""
+def arrival_batches(rows: DataFrame, n_batches: int) -> Iterator[DataFrame]:
+    """Cut a backlog into batches that follow each other in `src_pos` and together hold every row."""
     low, high = rows.selectExpr("coalesce(min(src_pos), 0)", "coalesce(max(src_pos), 0)").first()
     step = (high - low) // n_batches + 1
     for first in range(low, high + 1, step):
-        last = min(first + step - 1, high)
-        yield f"positions {first} to {last}", rows.where(F.col("src_pos").between(first, last))
+        yield rows.where(F.col("src_pos").between(first, min(first + step - 1, high)))
 
 
 class TradeBook:
     """One row per short-put trade, however often and in whatever order it was listed.
 
-    Trades are stored by month of expiry, so a batch rewrites only the months it has listings for.
+    New listings are first appended to a journal, as one numbered step, and the trades then take in all steps that
+    they lack. Trades are stored by month of expiry, so a batch rewrites only the months it has listings for.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("short_put_trades", partition_by=["expiry_month"])
+        self.trades = warehouse.table("short_put_trades", partition_by=["expiry_month"])
+        self.journal = warehouse.table("short_put_listings")
         self.quarantine = warehouse.quarantine("short_put_trades")
 
-    def merge(self, name: str, short_puts: DataFrame, members: DataFrame) -> None:
-        """Merge raw short puts on the symbols in `members`. A batch whose `name` is already in has no effect."""
-        batch = {name: 0}
-        key = [date_text("expiry").alias("expiry"), money("strike_price").alias("strike")]
-        reason = (
-            F.when(F.isnull("symbol"), "no symbol").when(F.isnull(key[0]), "no expiry").when(F.isnull(key[1]), "no strike")
-        )
-        self.quarantine.append(short_puts.withColumn("reason", reason).where("reason IS NOT NULL"), batch)
+    def merge(self, short_puts: DataFrame, members: DataFrame) -> None:
+        """Merge a batch of raw short puts, keeping those on the symbols in `members`."""
+        key = {"symbol": F.col("symbol"), "expiry": date_text("expiry"), "strike": money("strike_price")}
+        reason = F.coalesce(*(F.when(value.isNull(), f"no {name}") for name, value in key.items()))
+        self.quarantine.append_new(short_puts.withColumn("reason", reason).where("reason IS NOT NULL"), ["src_pos"])
 
-        latest = F.struct("captured_at", "src_pos", *(money(name).alias(name) for name in ("stock_price", "premium")))
-        listings = short_puts.select(
-            "symbol", *key, F.expr("captured_at AS first_seen"), F.expr("1L AS n_listings"), latest.alias("latest")
-        )
-        trades = materialize(self._combine(lookup(listings.dropna(subset=TRADE_KEY), members, ["symbol"], "left_semi")))
-        self.table.merge(trades, lambda stored: self._combine(stored.unionByName(trades)), batch)
+        step = self.journal.applied().get("step", 0) + 1
+        quote = F.struct("captured_at", "src_pos", *(money(name).alias(name) for name in ("stock_price", "premium")))
+        listings = short_puts.withColumns({**key, "quote": quote, "step": F.lit(step)}).dropna(subset=TRADE_KEY)
+        screened = lookup(listings.select("src_pos", *TRADE_KEY, "quote", "step"), members, ["symbol"], "left_semi")
+        self.journal.append_new(screened, ["src_pos"], {"step": step})
+
+        lacking = self.journal.read().where(F.col("step") > self.trades.applied().get("step", 0))
+        news = self._combine(lacking.selectExpr("*", "quote.captured_at AS first_seen", "1L AS n_listings"))
+        self.trades.merge(news, lambda stored: self._combine(stored.unionByName(news)), {"step": step})
 
     @staticmethod
     def _combine(listings: DataFrame) -> DataFrame:
@@ -60,19 +62,19 @@ class TradeBook:
         trades = listings.groupBy(*TRADE_KEY).agg(
             F.min("first_seen").alias("first_seen"),
             F.sum("n_listings").alias("n_listings"),
-            F.max("latest").alias("latest"),
+            F.max("quote").alias("quote"),
         )
         return trades.withColumn("expiry_month", F.expr("year(expiry) * 100 + month(expiry)"))
 
     def read(self, screen: Screen) -> DataFrame:
         """The trades with their latest quotes; `is_active` is whether they haven't expired before the run's day."""
-        trades = self.table.read().selectExpr(
+        trades = self.trades.read().selectExpr(
             *TRADE_KEY,
             "first_seen",
-            "latest.captured_at AS last_seen",
+            "quote.captured_at AS last_seen",
             "n_listings",
-            "latest.stock_price",
-            "latest.premium",
+            "quote.stock_price",
+            "quote.premium",
         )
         return trades.withColumn("is_active", F.col("expiry") >= F.lit(screen.day))
 
@@ -84,7 +86,7 @@ class VolumeArchive:
     """
 
     _NAME = "volume_archive"
-    _SCHEMA = f"{schemas.VOLUME.schema}, day date"
+    _SCHEMA = f"{VOLUME.schema}, day date"
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
@@ -97,32 +99,35 @@ class VolumeArchive:
         return self._spark.read.schema(self._SCHEMA).parquet(self.path)
 
     def load(self, sightings: DataFrame) -> None:
-        """Add a batch; batches come in order of arrival. Only the folders of its own days are read.
-
-        Rows that are already in the archive or among those left out are skipped. So a batch that is loaded again,
-        in whole or after a stop midway, adds exactly what is missing.
-        """
-        batch = sightings.select(*schemas.VOLUME.types, F.to_date("seen_at").alias("day"))
-        days = [row.day for row in batch.select("day").distinct().collect()]
+        """Add a batch; batches come in order of arrival. Only the folders of its own days are read."""
+        batch = sightings.select(*VOLUME.types, F.to_date("seen_at").alias("day"))
+        named = batch.where("symbol IS NOT NULL")
+        days = [day for (day,) in batch.select("day").distinct().collect()]
         stored = self.read().where(F.col("day").isin(days)).withColumnRenamed("src_pos", "stored_pos")
-        arrivals = batch.where("symbol IS NOT NULL").unionByName(stored, allowMissingColumns=True)
-        firsts = arrivals.groupBy(*SIGHTING_COLUMNS, "day").agg(
-            F.min("src_pos").alias("src_pos"), F.min("stored_pos").alias("stored_pos")
+        distinct = materialize(
+            named.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*SIGHTING_COLUMNS, "day")
+            .agg(
+                F.expr("coalesce(min(stored_pos), min(src_pos)) AS kept_pos"),
+                F.expr("count(stored_pos) = 0 AS is_new"),
+                F.expr("min(coalesce(src_pos, stored_pos)) < max(coalesce(src_pos, stored_pos)) AS is_repeated"),
+            )
+            .where("is_new OR is_repeated")
         )
-        firsts = materialize(firsts.where("src_pos IS NOT NULL"))
 
-        accounted_for = firsts.selectExpr("coalesce(stored_pos, src_pos) AS src_pos")
-        if self.left_out.exists():
-            accounted_for = accounted_for.union(self.left_out.read().where(F.col("day").isin(days)).select("src_pos"))
-        left_out = batch.join(accounted_for, "src_pos", "left_anti")
-        self.left_out.append(left_out.withColumn("reason", F.expr("if(symbol IS NULL, 'no symbol', 'repeat')")))
+        # Within a struct, null equals null.
+        values = F.struct(*SIGHTING_COLUMNS).alias("values")
+        repeated = distinct.where("is_repeated").select(values, "kept_pos")
+        repeats = lookup(named.select("*", values), repeated, ["values"]).where("src_pos != kept_pos")
+        nameless = batch.where("symbol IS NULL").selectExpr("*", "'no symbol' AS reason")
+        self.left_out.append_new(nameless.union(repeats.selectExpr(*batch.columns, "'repeat'")), ["src_pos"])
 
-        new = firsts.where("stored_pos IS NULL").select(*batch.columns)
+        new = distinct.where("is_new").withColumnRenamed("kept_pos", "src_pos").select(*batch.columns)
         new.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(self.path)
 
     def summary(self) -> DataFrame:
         """Per day, what the archive holds and what was left out."""
-        stored = self.read().selectExpr("day", "symbol", "src_pos")
+        stored = self.read().select("day", "symbol", "src_pos")
         rows = stored.unionByName(self.left_out.read().select("day", "reason"), allowMissingColumns=True)
         return rows.groupBy("day").agg(
             F.expr("count(src_pos) AS n_stored"),

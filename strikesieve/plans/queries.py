@@ -194,8 +194,8 @@ def merge_published_ideas(
     inputs = Inputs(spark, data_dir)
     book = TradeBook(Warehouse.at(spark, warehouse))
     members = materialize(Universe.of(inputs, screen).sizes().select("symbol"))
-    for name, short_puts in arrival_batches(inputs.short_puts, batches):
-        book.merge(name, short_puts, members)
+    for short_puts in arrival_batches(inputs.short_puts, batches):
+        book.merge(short_puts, members)
     return book.read(screen)
 
 
@@ -204,7 +204,7 @@ def archive_volume_by_day(
 ) -> DataFrame:
     """Load all sightings, batch by batch, into the daily archive, and account for every row."""
     archive = VolumeArchive(Warehouse.at(spark, warehouse))
-    for _, sightings in arrival_batches(Inputs(spark, data_dir).volume, batches):
+    for sightings in arrival_batches(Inputs(spark, data_dir).volume, batches):
         archive.load(sightings)
     return archive.summary()
 

@@ -60,8 +60,15 @@ def table_size(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("count(*) AS n_rows", "count(DISTINCT symbol) AS n_symbols")
 
 
-def publish_report(raw: DataFrame, cleaning: Cleaning, sizes: DataFrame, target: Table, quarantine: Table) -> None:
-    """Replace `quarantine` by the report's unreadable rows, and `target` by its published ones."""
-    published = build_report(raw, cleaning, sizes)
+def publish_report(
+    raw: DataFrame,
+    cleaning: Cleaning,
+    sizes: DataFrame,
+    target: Table,
+    quarantine: Table,
+    order_by: Sequence[str] = BY_SOURCE_POSITION,
+) -> None:
+    """Replace `quarantine` by the unreadable rows of a report table or snapshot, and `target` by its published ones."""
+    published = build_report(raw, cleaning, sizes, order_by=order_by)
     quarantine.replace(unreadable_rows(raw, cleaning))
     target.replace(published)

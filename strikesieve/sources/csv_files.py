@@ -1,4 +1,4 @@
-"""Reading CSV files: large ones of one shape as a table, or many small ones of any shape as text."""
+"""Reading CSV files of one shape as a table."""
 
 import logging
 from collections.abc import Mapping
@@ -65,21 +65,3 @@ def _with_position(scan: DataFrame) -> DataFrame:
     return lookup(placed, ranks, ["_file", "_start"]).selectExpr(
         f"shiftleft(bigint(_rank), {_ROW_BITS}) + _place AS src_pos", *map(quoted, scan.columns)
     )
-
-
-def read_file_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every CSV file below a folder as one row of `file_id`, `run_id`, `file_name`, `content` and `path`.
-
-    The files in one subfolder form a run. Ids are hashes of the paths, so they stay the same as files are added.
-    """
-    texts = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv").text(folder, wholetext=True)
-    contents = texts.selectExpr("regexp_replace(_metadata.file_path, '^file:/+', 'file:///') AS path", "value AS content")
-    # A scan skips files of no bytes, which must still be listed. Their names are already known from planning it.
-    paths = spark.createDataFrame([(path,) for path in texts.inputFiles()], "path string")
-    return paths.join(contents, "path", "full").selectExpr(
-        "xxhash64(path) AS file_id",
-        "xxhash64(regexp_replace(path, '[^/]*$', '')) AS run_id",
-        "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name",
-        "coalesce(content, '') AS content",
-        "path",
-    )

@@ -9,16 +9,20 @@ from pyspark.sql.types import StructType
 from strikesieve.operators.columns import normalize_headers, require_columns
 from strikesieve.operators.execution import spread
 from strikesieve.sources import schemas
-from strikesieve.sources.csv_files import read_csv, read_file_texts
+from strikesieve.sources.csv_files import read_csv
+from strikesieve.sources.documents import read_csv_documents, read_html_documents
 from strikesieve.sources.filesystem import Folder
 from strikesieve.sources.schemas import Source
 
+_DOCUMENT_READERS = {schemas.FILES.name: read_csv_documents, schemas.PAGES.name: read_html_documents}
+
 
 class Inputs:
     """The tables in one folder, each as `<name>.parquet` or as a CSV file; either may be a folder of parts.
 
-    A table passed by name, such as `unusual_volume=rows`, is used in place of the folder's. Tables are opened on
-    first use, which fails if one is missing or lacks a needed column.
+    `report_pages` and `run_files` may also be folders of the saved pages and files themselves. A table passed by
+    name, such as `unusual_volume=rows`, is used in place of the folder's. Tables are opened on first use, which
+    fails if one is missing or lacks a needed column.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame):
@@ -45,7 +49,7 @@ class Inputs:
         return reader.parquet(f"{self._folder.path}/{{{source.name}.parquet}}")
 
     def _stored_name(self, source: Source) -> str | None:
-        names = [f"{source.name}.parquet", source.csv_name, *([source.name] if source is schemas.FILES else [])]
+        names = [f"{source.name}.parquet", source.csv_name, *([source.name] if source.name in _DOCUMENT_READERS else [])]
         return next(filter(self._folder.has, names), None) if self._folder else None
 
     def _open(self, source: Source) -> DataFrame:
@@ -56,7 +60,7 @@ class Inputs:
         if name == source.csv_name:
             return read_csv(self.spark, path, source.types, multi_line=source is not schemas.VOLUME)
         if name == source.name:
-            return read_file_texts(self.spark, path)
+            return _DOCUMENT_READERS[name](self.spark, path)
         return self.spark.read.schema(_parquet_schema(self.spark, path, self._folder.modified(name))).parquet(path)
 
     @property

@@ -45,6 +45,9 @@ VOLUME = Source(
     needed=("symbol", "price", "volume"),
     csv_name="unusual_volume.csv",
 )
+# Sightings that agree in all of these are repeats of each other.
+SIGHTING_COLUMNS = tuple(name for name in VOLUME.types if name != "src_pos")
+
 LIQUIDITY = Source(
     "liquidity",
     {"symbol": "string", "liquidity": "bigint", "status": "string", "rank": "string", "earning_date": "string"},

@@ -48,6 +48,9 @@ class Versions:
     def _name(number: int) -> str:
         return f"_versions/{number:012d}.json"
 
+    def any(self) -> bool:
+        return self._folder.has(self._name(1))
+
     def latest(self) -> tuple[int, dict]:
         """The current number and content, or 0 and nothing. Numbers have no gaps, so no listing is needed."""
         number, step = 0, 1
@@ -66,21 +69,23 @@ class StoredTable:
     """A Parquet table, optionally divided into folders by `partition_by`.
 
     The first partition column, a date or an integer that is never null, is the unit that can be read and replaced
-    on its own. A write that names a `batch` which the table already holds does nothing.
+    on its own. Rows are rebalanced on their way into partitions, which gives a small one a single file and shares a
+    large one among tasks; `prearranged` rows skip that. A write whose `batch` the table already holds does nothing.
     """
 
     format = "parquet"
     options: Mapping[str, str] = {}
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), prearranged: bool = False):
         self.spark = spark
         self.partition_by = tuple(partition_by)
+        self._rebalances = bool(partition_by) and not prearranged
         self._folder = Folder(spark, path)
         self._versions = Versions(self._folder)
         self.path = self._folder.path
 
     def exists(self) -> bool:
-        return self._versions.latest()[0] > 0
+        return self._versions.any()
 
     def applied(self) -> Batch:
         """The highest batch number that the table holds of each writer."""
@@ -117,6 +122,10 @@ class StoredTable:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self._write(rows, batch, replaced=lambda names: [])
 
+    def append_new(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
+        """Append the rows whose keys aren't stored yet."""
+        self.append(rows.join(self.read(), list(keys), "left_anti") if self.exists() else rows, batch)
+
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, batch: Batch | None = None) -> None:
         """Replace the given partitions, also those for which there are no new rows, and leave the others alone."""
         self._write(rows, batch, replaced=lambda names: _within(names, partitions))
@@ -162,7 +171,7 @@ class StoredTable:
             return
         kept = sorted(set(old.get("folders", [])) - set(replaced(old.get("folders", []))))
         if kept:
-            self._check_layout(rows, old)
+            rows = self._in_stored_layout(rows, old)
         write = f"write={number + 1}-{uuid.uuid4().hex[:12]}"
         self._save(rows, f"{self.path}/{write}")
         version = {
@@ -173,14 +182,14 @@ class StoredTable:
         }
         self._versions.commit(number, version)
 
-    def _check_layout(self, rows: DataFrame, version: dict) -> None:
+    def _in_stored_layout(self, rows: DataFrame, version: dict) -> DataFrame:
         stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(version["schema"])}
         if dict(rows.dtypes) != stored or list(self.partition_by) != version["partition_by"]:
             raise ColumnError(f"the new rows don't have the columns and partitions of {self.path}")
+        return rows.selectExpr(*map(quoted, stored))
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        # Rebalancing gives a small partition one file, and shares a large one among several tasks.
-        arranged = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        arranged = rows.hint("rebalance", *self.partition_by) if self._rebalances else rows
         arranged.write.format(self.format).options(**self.options).partitionBy(*self.partition_by).save(path)
 
 

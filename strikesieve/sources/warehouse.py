@@ -22,11 +22,11 @@ class Warehouse:
         """The warehouse at `root`, or a new, empty one in the cluster's shared folder."""
         return cls(spark, str(root or f"{shared_folder(spark)}/strikesieve-{uuid.uuid4().hex}"))
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, self.path("tables", name), partition_by)
+    def table(self, name: str, partition_by: Sequence[str] = (), prearranged: bool = False) -> StoredTable:
+        return StoredTable(self.spark, self.path("tables", name), partition_by, prearranged)
 
-    def quarantine(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, self.path("quarantine", name), partition_by)
+    def quarantine(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, self.path("quarantine", name))
 
     def snapshot(self, name: str) -> CsvSnapshot:
         return CsvSnapshot(self.spark, self.path("snapshots", name))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from strikesieve.analytics.companies import ebitda_readings, profitability_flips
 from strikesieve.operators.execution import materialize
 from strikesieve.operators.joins import lookup
-from strikesieve.plans.fundamentals import CACHE_COLUMNS, with_new_ids
+from strikesieve.plans.fundamentals import CACHE_COLUMNS, highest, with_new_ids
 from strikesieve.sources import schemas
 from strikesieve.sources.provider import ANSWER_ORDER, FIELDS, read_answers
 from strikesieve.sources.stored import Batch, StoredTable, no_rows
@@ -18,13 +18,13 @@ from strikesieve.streaming.newest import NewestSeen
 class CacheUpdater(StreamingJob):
     """Replaces a symbol's cached rows by its newest good answer, unless the cache has a row of a later day."""
 
-    name = "cache_updates"
+    name = "newest_answers"
 
     def __init__(self, warehouse: Warehouse, cache: StoredTable):
         super().__init__(warehouse)
         self.cache = cache
         self.quarantine = warehouse.quarantine("failed_answers")
-        self._answers = NewestSeen(warehouse.table(self.name), "symbol", ANSWER_ORDER)
+        self._answers = NewestSeen(self.table, "symbol", ANSWER_ORDER)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         answers = materialize(read_answers(rows).withColumn("payload", F.expr("if(answered, NULL, payload)")))
@@ -35,7 +35,7 @@ class CacheUpdater(StreamingJob):
         stored = self.cache.read() if self.cache.exists() else no_rows(rows.sparkSession, schemas.CACHE.schema)
         cached_days = stored.groupBy("symbol").agg(F.max("fetched_date").alias("cached_day"))
         dated = news.withColumn("fetched_date", F.to_date("answered_at")).join(cached_days, "symbol", "left")
-        updates = with_new_ids(dated.where("cached_day IS NULL OR cached_day <= fetched_date"), stored.agg(F.max("id")).first()[0])
+        updates = with_new_ids(dated.where("cached_day IS NULL OR cached_day <= fetched_date"), highest(stored))
         self.cache.upsert(updates.select(*CACHE_COLUMNS), ["symbol"], batch)
         self._answers.record(news, batch)
 
@@ -54,16 +54,11 @@ class ProfitabilityTracker(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.table = warehouse.table(self.name)
         self.readings = warehouse.table("ebitda_readings")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         arrived = materialize(ebitda_readings(rows))
-        is_first = not self.readings.exists()
-        self.readings.append(arrived if is_first else arrived.join(self.readings.read(), "answer_id", "left_anti"), batch)
+        self.readings.append_new(arrived, ["answer_id"], batch)
         symbols = arrived.select("symbol").distinct()
         flips = profitability_flips(lookup(self.readings.read(), symbols, ["symbol"]))
         self.table.upsert(flips, ["symbol"], batch, cleared=symbols)
-
-    def result(self) -> DataFrame:
-        return self.table.read()

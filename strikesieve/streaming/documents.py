@@ -25,26 +25,24 @@ class WatchListPublisher(StreamingJob):
 
     def __init__(self, warehouse: Warehouse, sizes: DataFrame):
         super().__init__(warehouse)
-        self.table = warehouse.table(self.name)
         self.quarantine = warehouse.quarantine(self.name)
-        self._captures = NewestSeen(warehouse.table(f"{self.name}_captures"), "url", ["captured_at", "page_id"])
+        self._captures = NewestSeen(warehouse.table("newest_captures"), "url", ["captured_at", "page_id"])
         self._sizes = materialize(sizes.select("symbol", "copies"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         checked = materialize(pages.without_accepted_html(pages.check_pages(spread(rows))))
         self.quarantine.append(pages.rejected_pages(checked), batch)
-
         accepted = checked.where(F.col("status") == pages.ACCEPTED)
         news = self._captures.news_in(accepted.select("url", "captured_at", "page_id", "report", "names", "records"))
-        ideas = grids.numbered_records(news, ["url", "page_id", "report", "names"]).select(
-            "url", "page_id", "row_no", grids.cell("record", "symbol").alias("symbol"), pages.stock_price("record").alias("price")
-        )
-        published = number_copies(lookup(ideas, self._sizes, ["symbol"]), "copies", ["row_no"], ["url"])
-        self.table.upsert(published.select("url", "id", "page_id", "row_no", "symbol", "price"), ["url"], batch, cleared=news)
+        self.table.upsert(self._published(news), ["url"], batch, cleared=news)
         self._captures.record(news, batch)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def _published(self, news: DataFrame) -> DataFrame:
+        records = grids.numbered_records(news, ["url", "page_id", "report", "names"])
+        ideas = records.withColumns({"symbol": grids.cell("record", "symbol"), "price": pages.stock_price("record")})
+        # A url's ideas are those of a single page, so they can be numbered in one window.
+        numbered = number_copies(lookup(ideas, self._sizes, ["symbol"]), "copies", ["row_no"], ["url"], tiers=())
+        return numbered.select("url", "id", "page_id", "row_no", "symbol", "price")
 
 
 class FileIngest(StreamingJob):
@@ -54,21 +52,19 @@ class FileIngest(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.records = warehouse.table(self.name)
         self.ledger = warehouse.table("file_ledger")
         self.quarantine = warehouse.quarantine(self.name)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         files = materialize(grids.csv_grids(spread(rows)).withColumn("content", F.expr("nvl2(problem, content, NULL)")))
-        self.records.append(grids.numbered_records(files, ["file_id"]), batch)
+        self.table.append(grids.numbered_records(files, ["file_id"]), batch)
         self.quarantine.append(unreadable_files(files), batch)
         status = "nvl2(problem, 'unreadable', 'loaded') AS status"
         self.ledger.append(files.selectExpr("file_id", "run_id", "file_name", status, "headers"), batch)
 
     def result(self) -> DataFrame:
         """The ledger, with the records and values that the store holds of each file."""
-        stored = self.records.read().groupBy("file_id").agg(
-            F.expr("count(*) AS n_records"), F.expr("sum(size(array_compact(record))) AS n_values")
-        )
+        counts = [F.expr("count(*) AS n_records"), F.expr("sum(size(array_compact(record))) AS n_values")]
+        stored = self.table.read().groupBy("file_id").agg(*counts)
         files = self.ledger.read().selectExpr("* EXCEPT (headers)", "bigint(array_size(headers)) AS n_columns")
         return files.join(stored, "file_id", "left").fillna(0, ["n_records", "n_values"])

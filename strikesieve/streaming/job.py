@@ -1,6 +1,7 @@
-"""What all streaming jobs share: a checkpoint, a trigger, and batches that count once."""
+"""What all streaming jobs share: a table, a checkpoint, a trigger, and batches that count once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,17 +11,19 @@ from strikesieve.sources.warehouse import Warehouse
 
 
 class StreamingJob(ABC):
-    """Keeps tables in a warehouse current from one or more streams.
+    """Keeps the warehouse table `name`, and maybe others, current from one or more streams.
 
     After a stop Spark replays the last unfinished batch. Every table records the batches it holds in the same
     commit as their rows, so a replayed batch is skipped by the tables that have it and applied to the others.
     """
 
     name: str
+    partition_by: Sequence[str] = ()
     output_mode = "append"
 
     def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
+        self.table = warehouse.table(self.name, self.partition_by)
+        self.checkpoint = warehouse.path("checkpoints", self.name)
 
     def plan(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps for it."""
@@ -29,11 +32,14 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        """Bring the tables up to date with one batch of the plan's output."""
+        """Bring the tables up to date with one batch of the plan's output.
+
+        If the plan has state, materialize the rows first: it advances only when they are computed, once and fully.
+        """
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The result so far, read from the tables."""
+        return self.table.read().drop(*self.partition_by)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint and look for new input `every` so often, or else end once it is used up."""
@@ -44,7 +50,7 @@ class StreamingJob(ABC):
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.plan(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", self.warehouse.path("checkpoints", self.name)).foreachBatch(apply_once).start()
+        return writer.option("checkpointLocation", self.checkpoint).foreachBatch(apply_once).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all input that has arrived since the last run, and return the result."""

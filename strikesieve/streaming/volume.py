@@ -1,26 +1,38 @@
-"""Jobs on the stream of volume sightings. None drops a row for being late."""
+"""Jobs on the stream of volume sightings. None drops a row for being late unless it is told to."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikesieve.functions.text import option_type
-from strikesieve.functions.times import time_slot
+from strikesieve.functions.times import time_slot, utc_instant
 from strikesieve.operators.execution import materialize
-from strikesieve.plans.incremental import SIGHTING_COLUMNS
+from strikesieve.operators.running import Fold
 from strikesieve.plans.universe import eligible_symbols, passes_limits
 from strikesieve.settings import Screen
+from strikesieve.sources.schemas import SIGHTING_COLUMNS
 from strikesieve.sources.stored import Batch
 from strikesieve.sources.warehouse import Warehouse
 from strikesieve.streaming.job import StreamingJob
 
+# Result columns, each with its aggregate and the expression that one sighting contributes to it.
+Measures = dict[str, tuple[Fold, str]]
+
+_ACTIVITY: Measures = {
+    "first_seen": (F.min, "seen_at"),
+    "last_seen": (F.max, "seen_at"),
+    "n_sightings": (F.sum, "1"),
+    "max_volume": (F.max, "volume"),
+}
+
+
+def _of_sightings(measures: Measures) -> list[Column]:
+    return [fold(F.expr(value)).alias(name) for name, (fold, value) in measures.items()]
 
-def _activity() -> list:
-    return [
-        F.expr("min(seen_at) AS first_seen"),
-        F.expr("max(seen_at) AS last_seen"),
-        F.expr("count(*) AS n_sightings"),
-        F.expr("max(volume) AS max_volume"),
-    ]
+
+def _of_subtotals(measures: Measures) -> list[Column]:
+    return [fold(name).alias(name) for name, (fold, _) in measures.items()]
 
 
 class LiveUniverse(StreamingJob):
@@ -31,86 +43,74 @@ class LiveUniverse(StreamingJob):
 
     def __init__(self, warehouse: Warehouse, liquidity: DataFrame, fundamentals: DataFrame, screen: Screen):
         super().__init__(warehouse)
-        self.table = warehouse.table(self.name)
         self._eligible = materialize(eligible_symbols(liquidity, fundamentals))
         self._screen = screen
 
     def plan(self, volume: DataFrame) -> DataFrame:
-        return volume.where(passes_limits(self._screen)).groupBy("symbol").agg(*_activity())
+        return volume.where(passes_limits(self._screen)).groupBy("symbol").agg(*_of_sightings(_ACTIVITY))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         changed = materialize(rows).join(self._eligible, "symbol")
-        members = changed.selectExpr("symbol", "n_sightings * n_listings AS n_rows", "first_seen", "last_seen", "max_volume")
-        self.table.upsert(members, ["symbol"], batch)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        members = changed.withColumn("n_rows", F.expr("n_sightings * n_listings"))
+        self.table.upsert(members.select("symbol", "n_rows", "first_seen", "last_seen", "max_volume"), ["symbol"], batch)
 
 
-class _SlotCounts(StreamingJob):
-    """An aggregate per symbol and `window_start`, stored by day so that a batch rewrites only the days it touches."""
+class _WindowedMeasures(StreamingJob):
+    """Measures per symbol and event-time window.
 
-    output_mode = "update"
+    Windows never close, so Spark's state would hold them all for ever. They live in the table instead, stored by
+    day, and a batch's subtotals are merged into just the days it touches.
+    """
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.table = warehouse.table(self.name, partition_by=["day"])
+    partition_by = ("day",)
+    length: str
+    measures: Measures
 
-    @staticmethod
-    def _per_slot(volume: DataFrame, length: str, aggregates: list) -> DataFrame:
-        slots = volume.where("symbol IS NOT NULL").groupBy("symbol", F.window("seen_at", length)).agg(*aggregates)
-        return slots.selectExpr(
-            "symbol", "window.start AS window_start", "* EXCEPT (symbol, window)", "to_date(window.start) AS day"
-        )
+    def plan(self, volume: DataFrame) -> DataFrame:
+        window = {"window_start": F.window("seen_at", self.length).start, "day": F.to_date("seen_at")}
+        return volume.where("symbol IS NOT NULL").withColumns(window)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.upsert(materialize(rows), ["symbol", "window_start"], batch)
+        key = ["symbol", "window_start", "day"]
+        subtotals = rows.groupBy(*key).agg(*_of_sightings(self.measures))
 
+        def combined(stored: DataFrame) -> DataFrame:
+            return stored.unionByName(subtotals).groupBy(*key).agg(*_of_subtotals(self.measures))
 
-class HourlyVolume(_SlotCounts):
-    """Each symbol's call and put sightings per clock hour."""
+        self.table.merge(subtotals, combined, batch)
 
-    name = "hourly_volume"
 
-    def plan(self, volume: DataFrame) -> DataFrame:
-        side = option_type("type")
-        aggregates = [
-            F.expr("count(*) AS n_sightings"),
-            F.count_if(side == "Call").alias("n_calls"),
-            F.count_if(side == "Put").alias("n_puts"),
-            F.expr("max(volume) AS max_volume"),
-            F.expr("max(multiple) AS max_multiple"),
-        ]
-        return self._per_slot(volume, "1 hour", aggregates)
+class HourlyVolume(_WindowedMeasures):
+    """Each symbol's call and put sightings per clock hour."""
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop("day")
+    name = "hourly_volume"
+    length = "1 hour"
+    measures = {
+        "n_sightings": (F.sum, "1"),
+        "n_calls": (F.sum, "if(lower(type) = 'call', 1, 0)"),
+        "n_puts": (F.sum, "if(lower(type) = 'put', 1, 0)"),
+        "max_volume": (F.max, "volume"),
+        "max_multiple": (F.max, "multiple"),
+    }
 
 
-class ActivityBursts(_SlotCounts):
+class ActivityBursts(_WindowedMeasures):
     """Each symbol's bursts of sightings, divided by more than half an hour of quiet.
 
-    Two sightings in one half-hour slot always share a burst, so the stream only maintains slots. They combine
-    before the shuffle, which a session window's rows don't, and a late row changes just one of them.
+    Two sightings in one half-hour window always share a burst, so the stream only maintains such windows. They
+    combine before the shuffle, which a session window's rows don't, and a late row changes just one of them.
     """
 
-    name = "activity_slots"
-    _QUIET = "30 minutes"
-
-    def plan(self, volume: DataFrame) -> DataFrame:
-        return self._per_slot(volume, self._QUIET, _activity())
+    name = "activity_windows"
+    length = "30 minutes"
+    measures = _ACTIVITY
 
     def result(self) -> DataFrame:
         in_order = Window.partitionBy("symbol").orderBy("window_start")
-        follows_quiet = F.col("first_seen") - F.lag("last_seen").over(in_order) > F.expr(f"INTERVAL {self._QUIET}")
-        slots = self.table.read().withColumn("follows_quiet", follows_quiet)
-        bursts = slots.withColumn("burst", F.count_if("follows_quiet").over(in_order)).groupBy("symbol", "burst")
-        return bursts.agg(
-            F.expr("min(first_seen) AS first_seen"),
-            F.expr("max(last_seen) AS last_seen"),
-            F.expr("sum(n_sightings) AS n_sightings"),
-            F.expr("max(max_volume) AS max_volume"),
-        ).drop("burst")
+        quiet = F.col("first_seen") - F.lag("last_seen").over(in_order)
+        windows = self.table.read().withColumn("starts_burst", quiet > F.expr(f"INTERVAL {self.length}"))
+        numbered = windows.withColumn("burst", F.count_if("starts_burst").over(in_order))
+        return numbered.groupBy("symbol", "burst").agg(*_of_subtotals(self.measures)).drop("burst")
 
 
 class DistinctSightings(StreamingJob):
@@ -121,59 +121,60 @@ class DistinctSightings(StreamingJob):
     """
 
     name = "distinct_sightings"
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.table = warehouse.table(self.name, partition_by=["day"])
+    partition_by = ("day",)
 
     def plan(self, volume: DataFrame) -> DataFrame:
         return volume.select(*SIGHTING_COLUMNS, F.to_date("seen_at").alias("day"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        new = rows.distinct()
         if self.table.exists():
-            new = new.subtract(self.table.read(self.table.partitions_of(rows)))
+            stored = self.table.read(self.table.partitions_of(rows)).withColumn("is_stored", F.lit(True))
+            copies = rows.unionByName(stored, allowMissingColumns=True).groupBy(*rows.columns)
+            new = copies.agg(F.expr("count(is_stored) = 0 AS is_new")).where("is_new").drop("is_new")
+        else:
+            new = rows.distinct()
         self.table.append(new, batch)
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop("day")
-
 
 class PutAlerts(StreamingJob):
     """Pairs each short put with the heavy put trading in its stock during the hour after its capture.
 
     The two streams are joined on symbol, hour and a salt: a sighting goes to one salt and an idea to all of them,
     so a busy symbol's sightings are shared among tasks and meet only the ideas of their own hours.
+
+    Both sides stay in the join's state, to meet partners however late. With `max_lateness`, Spark drops rows
+    from the state once that has passed, and may ignore rows that come later still.
     """
 
     name = "put_alerts"
 
-    def __init__(self, warehouse: Warehouse, screen: Screen, salts: int = 4):
+    def __init__(self, warehouse: Warehouse, screen: Screen, salts: int = 4, max_lateness: timedelta | None = None):
         super().__init__(warehouse)
-        self.table = warehouse.table(self.name)
-        self._screen, self._salts = screen, salts
+        self._screen, self._salts, self._max_lateness = screen, salts, max_lateness
+
+    def _with_event_time(self, stream: DataFrame, name: str, source: str) -> DataFrame:
+        timed = stream.withColumn(name, utc_instant(source))
+        if self._max_lateness is None:
+            return timed
+        return timed.withWatermark(name, f"{self._max_lateness.total_seconds():.0f} seconds")
 
     def plan(self, short_puts: DataFrame, volume: DataFrame) -> DataFrame:
         first_hour = time_slot("captured_at", 3600)
         ideas = (
-            short_puts.selectExpr("src_pos AS idea_pos", "symbol", "captured_at")
+            self._with_event_time(short_puts, "listed", "captured_at")
             .withColumn("hour", F.explode(F.array(first_hour, first_hour + 1)))
             .withColumn("salt", F.expr(f"explode(sequence(0L, {self._salts - 1}))"))
+            .selectExpr("src_pos AS idea_pos", "symbol", "hour", "salt", "listed")
         )
-        sightings = volume.where((option_type("type") == "Put") & passes_limits(self._screen)).select(
-            F.expr("src_pos AS sighting_pos"),
-            "symbol",
-            "seen_at",
-            "volume",
-            time_slot("seen_at", 3600).alias("hour"),
-            F.expr(f"pmod(xxhash64(src_pos), {self._salts}) AS salt"),
+        heavy_puts = volume.where((option_type("type") == "Put") & passes_limits(self._screen))
+        sightings = (
+            self._with_event_time(heavy_puts, "seen", "seen_at")
+            .withColumns({"hour": time_slot("seen_at", 3600), "salt": F.pmod(F.xxhash64("src_pos"), self._salts)})
+            .selectExpr("src_pos AS sighting_pos", "symbol", "hour", "salt", "seen", "seen_at", "volume")
         )
-        pairs = ideas.join(sightings, ["symbol", "hour", "salt"])
-        alerts = pairs.where("seen_at BETWEEN captured_at AND captured_at + INTERVAL 1 HOUR")
-        return alerts.select("idea_pos", "sighting_pos", "symbol", "seen_at", "volume")
+        same_key = [ideas[name] == sightings[name] for name in ("symbol", "hour", "salt")]
+        alerts = ideas.join(sightings, [*same_key, F.expr("seen >= listed AND seen <= listed + INTERVAL 1 HOUR")])
+        return alerts.select("idea_pos", "sighting_pos", ideas["symbol"], "seen_at", "volume")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self.table.append(materialize(rows), batch)
-
-    def result(self) -> DataFrame:
-        return self.table.read()

@@ -63,7 +63,7 @@ class _Maker(random.Random):
     def date_text(self) -> str | None:
         day = self.choice(_DAYS[::2]) + timedelta(days=self.one_of(0, 0, 4, 5))
         spelt = self.one_of(f"{day.month}/{day.day}/{day.year}", f"{day:%m/%d/%Y}", f" {day} ")
-        return self.usually(spelt, "2/30/2025", "2025-3-7", "3/7/25", "", " ", "3/7/2025 AM")
+        return self.usually(spelt, "2/30/2025", "2025-3-7", "3/7/25", "", "3/7/2025 AM", "10/10/1582", "9999-12-01")
 
     def money(self, *amounts: float) -> str | None:
         amount = self.choice(amounts)

@@ -32,6 +32,7 @@ REAL = table("<tr><td>real</td></tr>")
         (f"<!-- {DECOY} --><script>x = '{DECOY}'</script><div style='DISPLAY : none'><div></div>{DECOY}</div>{REAL}", [["real"]]),
         (table("<tr><td>decoy</td></tr>", ' data-id="t" id="T"') + REAL + DECOY, [["real"]]),
         (f"<table><tr><td>{REAL}</td></tr></table>", [["real"]]),
+        (REAL.replace('id="t"', 'id="&#116;"') + DECOY, [["real"]]),
         (table('<tr><td> a<br>b&nbsp;<a title="1 > 0"><b>c</b></a></td><td>&amp;lt;</td></tr>'), [["a b c", "&lt;"]]),
         (table("<TR><TD>&euro;&#x35;</TD><TH> </TH></TR>", " ID=t"), [["€5", None]]),
         (table('<tr><td rowspan="2" colspan="2">x</td></tr><tr><td>y</td></tr>'), [["x", "x"], ["x", "x", "y"]]),
@@ -70,7 +71,9 @@ def random_page(chance: random.Random) -> str:
         return f"<{tag}>{''.join(row() for _ in range(chance.randrange(4)))}</{tag}>"
 
     sections = [section("tbody") for _ in range(chance.randrange(3))] + [section("tfoot")] * chance.randrange(2)
-    return f'<div class="bar"><table class="grid" id="t"><thead>{row()}</thead>{"".join(sections)}</table></div>'
+    other = table("<tr><td>other</td></tr>", ' data-id="t" id="t2"')
+    before = chance.choice(["", "<p>a &copy; b</p>", other, f"<!-- {DECOY} -->", f"<script>s = '{DECOY}'</script>"])
+    return f'{before}<div class="bar"><table class="grid" id="t"><thead>{row()}</thead>{"".join(sections)}</table></div>'
 
 
 def test_both_paths_agree_with_a_document_tree(spark):

@@ -22,11 +22,11 @@ def inputs(spark, awkward_dir) -> Inputs:
 def test_trades_dont_depend_on_the_order_or_repetition_of_batches(inputs, awkward_dir, warehouse):
     book, members = TradeBook(warehouse), Universe.of(inputs, DEFAULT_SCREEN).sizes()
     first, second, third = arrival_batches(inputs.short_puts, 3)
-    book.merge(*third, members)
-    with stop_at_commit(1), pytest.raises(Killed):
-        book.merge(*second, members)
-    for batch in (first, second, third):
-        book.merge(*batch, members)
+    book.merge(third, members)
+    with stop_at_commit(2), pytest.raises(Killed):
+        book.merge(second, members)
+    book.merge(first.union(third), members)
+    book.merge(second, members)
 
     assert_same_rows(book.read(DEFAULT_SCREEN), run_sql(awkward_dir, STATEMENTS["merge_published_ideas"]))
     keyless = "WHERE report = 'short_puts' AND (symbol IS NULL OR expiry IS NULL OR strike IS NULL)"
@@ -36,7 +36,7 @@ def test_trades_dont_depend_on_the_order_or_repetition_of_batches(inputs, awkwar
 
 def test_the_archive_takes_each_batch_once_and_leaves_other_days_untouched(inputs, awkward_dir, warehouse):
     archive = VolumeArchive(warehouse)
-    first, second, third = (rows for _, rows in arrival_batches(inputs.volume, 3))
+    first, second, third = arrival_batches(inputs.volume, 3)
     archive.load(first)
     with stop_at_commit(0), pytest.raises(Killed):
         archive.load(second)

@@ -7,6 +7,7 @@ import pytest
 from strikesieve import Inputs, Screen, cli
 from strikesieve.operators.columns import ColumnError
 from strikesieve.plans import publishing, queries
+from strikesieve.plans.pages import check_pages
 from strikesieve.plans.reports import build_report, unreadable_rows
 from strikesieve.plans.specs import ANY_REPORT, COVERED_CALLS, CREDIT_SPREADS, REPORTS, SHORT_PUTS
 from strikesieve.plans.universe import Universe
@@ -83,6 +84,18 @@ def test_a_folder_of_csv_files_is_enough_to_publish(spark, tmp_path, warehouse):
     assert rows_of(warehouse.quarantine("credit_spreads").read().select("price", "reason")) == [("halted", "unreadable price")]
 
 
+def test_a_folder_of_saved_pages_is_published_in_the_order_of_their_paths(spark, tmp_path, warehouse):
+    for run, price in {"second run": "$2", "first run": "$1"}.items():
+        head = "<thead><tr><th>Symbol</th><th>Stock Price</th><th>Expiry</th></tr></thead>"
+        body = f"<tbody><tr><td>INSIDE</td><td>{price}</td></tr><tr><td>End</td></tr></tbody>"
+        (tmp_path / "report_pages" / run).mkdir(parents=True)
+        (tmp_path / "report_pages" / run / "shortPuts.html").write_text(f'<table id="shortPuts">{head}{body}</table>')
+
+    checked = check_pages(Inputs(spark, str(tmp_path)).pages)
+    assert publishing.publish_pages(checked, SHORT_PUTS, universe(spark).sizes(), warehouse).error is None
+    assert_same_rows(warehouse.table(SHORT_PUTS.target).read().select("id", "stock_price"), [(1, 1.0), (2, 2.0)])
+
+
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.name)
 def test_one_report_from_its_pages(spark, any_dir, warehouse, report):
     published = getattr(queries, f"{report.name}_from_pages")(spark, any_dir, warehouse=warehouse.root)

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,9 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from strikesieve import Inputs
+from strikesieve.settings import DEFAULT_SCREEN
 from strikesieve.sources import schemas
 from strikesieve.streaming import queries
-from strikesieve.streaming.volume import HourlyVolume
+from strikesieve.streaming.volume import HourlyVolume, PutAlerts
 from tests import brute_force
 from tests.building import stop_at_commit
 from tests.comparing import STATEMENTS, assert_same_rows, run_sql
@@ -91,3 +93,12 @@ def test_a_running_job_picks_up_files_as_they_land(spark, awkward_dir, tmp_path,
     finally:
         running.stop()
     assert_same_rows(job.result(), expected_rows(awkward_dir, "stream_volume_windows"))
+
+
+def test_a_limit_on_lateness_frees_the_state_of_the_alerts(spark, awkward_dir, warehouse):
+    inputs, job = Inputs(spark, awkward_dir), PutAlerts(warehouse, DEFAULT_SCREEN, max_lateness=timedelta(days=5))
+    running = job.start(inputs.stream(schemas.SHORT_PUTS), inputs.stream(schemas.VOLUME))
+    running.awaitTermination()
+    held = [progress.stateOperators[0].numRowsTotal for progress in running.recentProgress]
+    assert held[-1] < held[0] / 3
+    assert_same_rows(job.result(), expected_rows(awkward_dir, "stream_idea_alerts"))

@@ -48,7 +48,8 @@ def test_headers_get_the_same_name_as_columns_and_as_values(spark):
 
 
 def test_exact_arithmetic_falls_back_on_doubles_only_for_long_numbers(spark):
-    rows = frame(spark, "a string, b string, c string", [("0.3", "0.1", "0.2"), ("3" + "0" * 12, "1" + "0" * 12, "2" + "0" * 12), ("", "1", "1")])
+    amounts = [("0.3", "0.1", "0.2"), ("3,000,000,000,000", "1,000,000,000,000", "2,000,000,000,000"), ("", "1", "1")]
+    rows = frame(spark, "a string, b string, c string", amounts).withColumns({n: text.exact_money(n) for n in "abc"})
     assert rows_of(rows.select(text.exactly(lambda a, b, c: a - b == c, "a", "b", "c"))) == [(True,), (True,), (None,)]
 
 
