@@ -8,7 +8,7 @@ from strikesieve.operators.joins import lookup
 from strikesieve.operators.picking import last_per_key
 from strikesieve.operators.ranking import group_medians, value_ranks
 from strikesieve.operators.running import BY_MINUTE, with_preceding, with_previous
-from strikesieve.sources.provider import ANSWER_ORDER, good_answers
+from strikesieve.sources.feed import ANSWER_ORDER, good_answers
 
 
 def peer_ranks(fundamentals: DataFrame) -> DataFrame:
@@ -41,11 +41,17 @@ def history(feed: DataFrame) -> DataFrame:
         "if(closes = 0, struct(answered_at, ebitda, industry), NULL) AS answer",
         "if(closes = 1, answered_at, NULL) AS closed_at",
     )
-    versions = events.where("version > 0").groupBy("symbol", "version").agg(
+    versions = events.groupBy("symbol", "version").agg(
         F.expr("min(answer) AS opening"), F.expr("max(closed_at) AS valid_to"), F.expr("count(answer) AS n_answers")
     )
-    return versions.selectExpr(
-        "symbol", "version", "opening.ebitda", "opening.industry", "opening.answered_at AS valid_from", "valid_to", "n_answers"
+    return versions.where("version > 0").selectExpr(
+        "symbol",
+        "version",
+        "opening.ebitda",
+        "opening.industry",
+        "opening.answered_at AS valid_from",
+        "valid_to",
+        "n_answers",
     )
 
 
@@ -58,5 +64,10 @@ def profitability_flips(readings: DataFrame) -> DataFrame:
     """The readings with which a symbol turns profitable or unprofitable."""
     compared = with_previous(readings, ["ebitda"], group_by=["symbol"], order_by=ANSWER_ORDER, tiers=BY_MINUTE)
     return compared.where("(ebitda > 0) != (previous.ebitda > 0)").selectExpr(
-        "answer_id", "symbol", "answered_at", "previous.ebitda AS old_ebitda", "ebitda AS new_ebitda", "ebitda > 0 AS profitable"
+        "answer_id",
+        "symbol",
+        "answered_at",
+        "previous.ebitda AS old_ebitda",
+        "ebitda AS new_ebitda",
+        "ebitda > 0 AS profitable",
     )

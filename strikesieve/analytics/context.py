@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from strikesieve.functions.numbers import is_finite_positive
 from strikesieve.functions.text import earnings_date
+from strikesieve.operators.execution import materialize
 from strikesieve.operators.joins import fold_as_of, lookup
 from strikesieve.operators.picking import last_per_key
 from strikesieve.plans.universe import passes_limits
 from strikesieve.settings import Screen
-from strikesieve.sources.provider import good_answers
+from strikesieve.sources.feed import good_answers
 
 
 def last_seen_prices(ideas: DataFrame, volume: DataFrame) -> DataFrame:
@@ -20,7 +21,13 @@ def last_seen_prices(ideas: DataFrame, volume: DataFrame) -> DataFrame:
     )
     known = fold_as_of(asks, prices, "symbol", "captured_at", {"seen": F.max})
     return lookup(ideas, known, ["symbol", "captured_at"], "left").selectExpr(
-        "report", "src_pos", "symbol", "price", "seen.seen_at", "seen.price AS seen_price", "price / seen.price AS price_ratio"
+        "report",
+        "src_pos",
+        "symbol",
+        "price",
+        "seen.seen_at",
+        "seen.price AS seen_price",
+        "price / seen.price AS price_ratio",
     )
 
 
@@ -31,8 +38,10 @@ def screen_as_captured(
 
     The sightings in a period are the difference of two running counts, one at each of its ends.
     """
-    captures = lookup(ideas.select("symbol", "captured_at").distinct(), liquidity.select("symbol").distinct(), ["symbol"])
-    asks = captures.selectExpr("*", f"stack(2, 1, captured_at, -1, captured_at - INTERVAL {recent_days} DAYS) AS (sign, at)")
+    liquid = liquidity.select("symbol").distinct()
+    captures = materialize(lookup(ideas.select("symbol", "captured_at").distinct(), liquid, ["symbol"]))
+    start = f"captured_at - INTERVAL {recent_days} DAYS"
+    asks = captures.selectExpr("*", f"stack(2, 1, captured_at, -1, {start}) AS (sign, at)")
     sightings = volume.where(passes_limits(screen)).selectExpr("symbol", "seen_at AS at", "1L AS n_so_far")
     answers = good_answers(feed, ["ebitda"]).selectExpr(
         "symbol", "answered_at AS captured_at", "struct(answered_at, answer_id, ebitda) AS answer"
@@ -75,8 +84,8 @@ def signal_agreement(spreads: DataFrame, signals: DataFrame, valid_days: int = 7
         .groupBy("symbol", "list_date")
         .agg(F.expr("if(min(condition) = max(condition), min(condition), 'mixed') AS signal"))
     )
-    in_force = daily.selectExpr("*", f"explode(sequence(1, {valid_days})) AS age").withColumn("day", F.expr("list_date + age"))
-    latest = last_per_key(in_force.drop("age"), ["symbol", "day"], ["list_date"])
+    days_in_force = F.array(*(F.date_add("list_date", age) for age in range(1, valid_days + 1)))
+    latest = last_per_key(daily.withColumn("day", F.explode(days_in_force)), ["symbol", "day"], ["list_date"])
     ideas = spreads.selectExpr("src_pos", "symbol", "to_date(captured_at) AS day", "lower(trim(strategy)) AS strategy")
     return lookup(ideas, latest, ["symbol", "day"], "left").selectExpr(
         "src_pos",

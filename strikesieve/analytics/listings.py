@@ -1,10 +1,11 @@
-"""How the reports change from one report day to the next."""
+"""How the reports and the universe change from one day to the next."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikesieve.operators.calendar import active_days
 from strikesieve.operators.picking import last_per_key
+from strikesieve.plans.universe import Universe
 
 _SPREAD = ("symbol", "type", "strike", "buy_strike", "expiry")
 
@@ -35,7 +36,8 @@ def listing_streaks(ideas: DataFrame) -> DataFrame:
 
     The window sees a symbol's days, not its ideas.
     """
-    listed = ideas.where("symbol IS NOT NULL").groupBy("report", "symbol", F.to_date("captured_at").alias("day")).count()
+    named = ideas.where("symbol IS NOT NULL")
+    listed = named.groupBy("report", "symbol", F.to_date("captured_at").alias("day")).count()
     numbered = listed.join(active_days(ideas, "captured_at", ["report"]), ["report", "day"])
     # Within a run the report's day number and the symbol's own rise together, so their difference names the run.
     run = F.col("day_no") - F.row_number().over(Window.partitionBy("report", "symbol").orderBy("day"))
@@ -47,3 +49,21 @@ def listing_streaks(ideas: DataFrame) -> DataFrame:
         F.expr("sum(count) AS n_ideas"),
         F.expr("bool_or(next_day IS NULL) AS is_open"),
     ).drop("run")
+
+
+def universe_turnover(universe: Universe) -> DataFrame:
+    """Per trading day, the symbols in that day's universe, and how many entered and left since the day before."""
+    days = active_days(universe.volume, "seen_at")
+    members = universe.sizes(F.to_date("seen_at").alias("day")).join(days, "day")
+    # A member is present on its own day, and was present for the next.
+    sides = members.selectExpr("symbol", "stack(2, true, day, false, next_day) AS (is_now, day)").dropna(subset="day")
+    states = sides.groupBy("symbol", "day").agg(F.expr("max(is_now) AS is_in"), F.expr("max(NOT is_now) AS was_in"))
+    return (
+        states.unionByName(days.select("day"), allowMissingColumns=True)
+        .groupBy("day")
+        .agg(
+            F.expr("count_if(is_in) AS n_symbols"),
+            F.expr("count_if(is_in AND NOT was_in) AS n_entered"),
+            F.expr("count_if(was_in AND NOT is_in) AS n_left"),
+        )
+    )

@@ -52,6 +52,11 @@ def point_in_time_screen(spark: SparkSession, data_dir: str, screen: Screen = DE
     return context.screen_as_captured(raw_ideas(inputs), inputs.volume, inputs.liquidity, inputs.feed, screen)
 
 
+def screen_backtest(spark: SparkSession, data_dir: str, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
+    """Whether the screen pays: what the ideas that passed it at their capture earned, beside those that didn't."""
+    return returns.backtest(idea_outcomes(spark, data_dir, screen), point_in_time_screen(spark, data_dir, screen))
+
+
 def earnings_before_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ideas that would be held through an earnings announcement, missing dates filled from the liquidity list."""
     inputs = Inputs(spark, data_dir)
@@ -74,6 +79,11 @@ def idea_listing_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.listing_streaks(raw_ideas(Inputs(spark, data_dir)))
 
 
+def universe_turnover_daily(spark: SparkSession, data_dir: str, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
+    """How many symbols enter and leave the universe each day, and so how fast an old volume list goes stale."""
+    return listings.universe_turnover(Universe.of(Inputs(spark, data_dir), screen))
+
+
 def put_call_ratio_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily put and call volume, counting every option once at its last sighting."""
     return volume.daily_put_call(Inputs(spark, data_dir).volume)

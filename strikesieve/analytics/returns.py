@@ -11,6 +11,7 @@ from strikesieve.operators.execution import materialize
 from strikesieve.operators.joins import lookup
 from strikesieve.operators.picking import first_per_key, last_per_key
 from strikesieve.operators.ranking import group_medians
+from strikesieve.plans.ideas import TRADE_KEY
 from strikesieve.plans.specs import COVERED_CALLS, CREDIT_SPREADS
 from strikesieve.plans.universe import Universe
 
@@ -27,14 +28,15 @@ def best_spreads(spreads: DataFrame, universe: Universe, places: int = 10) -> Da
         text.option_type("type").alias("type"),
         "symbol",
         "src_pos",
-        (-text.percent("prem_width")).alias("shortfall"),
+        text.percent("prem_width").alias("prem_width"),
         *(text.exact_money(name).alias(name) for name in amounts),
     )
     is_sound = text.exactly(lambda sell, buy, premium: (premium > 0) & (premium < F.abs(sell - buy)), *amounts)
-    candidates = universe.keep_members(read.dropna(subset=["type", "shortfall"]).where(is_sound))
-    per_symbol = first_per_key(candidates, ["day", "type", "symbol"], ["shortfall", "src_pos"])
+    candidates = universe.keep_members(read.dropna(subset=["type", "prem_width"]).where(is_sound))
+    ordered = candidates.withColumn("order", F.expr("struct(-prem_width, src_pos)"))
+    per_symbol = first_per_key(ordered, ["day", "type", "symbol"], ["order"])
     # Spark applies the limit on the place in every task before the shuffle, so no day is ever sorted whole.
-    place = F.row_number().over(Window.partitionBy("day", "type").orderBy("shortfall", "src_pos"))
+    place = F.row_number().over(Window.partitionBy("day", "type").orderBy("order"))
     best = per_symbol.withColumn("place", place).where(F.col("place") <= places)
 
     side = F.expr("if(type = 'Call', 1, -1)")
@@ -43,8 +45,15 @@ def best_spreads(spreads: DataFrame, universe: Universe, places: int = 10) -> Da
         "max_loss": lambda sell, buy, premium: SHARES_PER_OPTION * (F.abs(sell - buy) - premium),
         "break_even": lambda sell, buy, premium: sell + side * premium,
     }
-    best = best.withColumns({name: text.exactly(formula, *amounts, returns="double") for name, formula in figures.items()})
-    return best.selectExpr("day", "type", "bigint(place) AS place", "src_pos", "symbol", "-shortfall AS prem_width", *figures)
+    return best.select(
+        "day",
+        "type",
+        F.col("place").cast("bigint"),
+        "src_pos",
+        "symbol",
+        "prem_width",
+        *(text.exactly(formula, *amounts, returns="double").alias(name) for name, formula in figures.items()),
+    )
 
 
 def annual_yields(ideas: DataFrame, universe: Universe) -> DataFrame:
@@ -80,12 +89,13 @@ def settle(ideas: DataFrame, volume: DataFrame, today: date, stale_days: int = 4
     expired = ideas.where(f"type IS NOT NULL AND {IS_TRADABLE} AND expiry <= DATE '{today}'").where(
         ~is_spread | F.expr("buy_strike > 0")
     )
-    days = f"explode(sequence(unix_date(expiry) - {stale_days}, unix_date(expiry))) AS day_no"
-    wanted = expired.select("symbol", "expiry").distinct().selectExpr("*", days)
+    days = F.array(*(F.date_sub("expiry", age) for age in range(stale_days + 1)))
+    wanted = expired.select("symbol", "expiry").distinct().withColumn("day", F.explode(days))
     prices = volume.where(is_finite_positive("price")).selectExpr(
-        "symbol", "unix_date(to_date(seen_at)) AS day_no", "seen_at", "src_pos", "price AS settle"
+        "symbol", "to_date(seen_at) AS day", "seen_at", "src_pos", "price AS settle"
     )
-    last_prices = last_per_key(lookup(prices, wanted, ["symbol", "day_no"]), ["symbol", "expiry"], ["seen_at", "src_pos"])
+    recent_prices = lookup(prices, wanted, ["symbol", "day"])
+    last_prices = last_per_key(recent_prices, ["symbol", "expiry"], ["seen_at", "src_pos"])
     settled = lookup(expired, last_prices.select("symbol", "expiry", "settle"), ["symbol", "expiry"])
 
     sold = pricing.payoff("settle", "strike")
@@ -98,6 +108,19 @@ def settle(ideas: DataFrame, volume: DataFrame, today: date, stale_days: int = 4
     return settled.withColumns({"worthless": sold == 0, "pnl": pnl})
 
 
+def backtest(settled: DataFrame, passed: DataFrame) -> DataFrame:
+    """Per report, how the settled ideas that are among those `passed` did, beside the others."""
+    marks = passed.selectExpr("report", "src_pos", "true AS passed")
+    marked = settled.join(marks, ["report", "src_pos"], "left").fillna(False, "passed")
+    return marked.groupBy("report", "passed").agg(
+        F.expr("count(*) AS n_ideas"),
+        F.expr("avg(int(worthless)) AS worthless_share"),
+        F.expr("avg(int(pnl > 0)) AS winning_share"),
+        F.expr("avg(pnl) AS mean_pnl"),
+        F.expr("min(pnl) AS worst_pnl"),
+    )
+
+
 def roll_chains(puts: DataFrame, grace_days: int = 4) -> DataFrame:
     """Follow each short-put trade through the trades it can be rolled into, to the end of its chain.
 
@@ -107,20 +130,23 @@ def roll_chains(puts: DataFrame, grace_days: int = 4) -> DataFrame:
     """
     usable = puts.where("symbol IS NOT NULL AND strike > 0 AND premium > 0 AND days_left > 0")
     in_order = ["captured_at", "src_pos"]
-    trades = first_per_key(usable.select("symbol", "expiry", "strike", "day", "premium", *in_order), ["symbol", "expiry", "strike"], in_order)
-    trades = materialize(trades)
-    openers = first_per_key(trades, ["symbol", "day"], in_order).groupBy("symbol").agg(
-        F.expr("sort_array(collect_list(struct(day, src_pos, expiry, premium))) AS openers")
+    trades = materialize(first_per_key(usable.select(*TRADE_KEY, *in_order, "day", "premium"), TRADE_KEY, in_order))
+    openers = (
+        first_per_key(trades, ["symbol", "day"], in_order)
+        .groupBy("symbol")
+        .agg(F.expr("sort_array(collect_list(struct(day, src_pos, expiry, premium))) AS openers"))
     )
     expiries = trades.groupBy("symbol").agg(F.collect_set("expiry").alias("expiries"))
-    walk = f"""aggregate(
-        openers,
-        struct(expiry AS due, bigint(NULL) AS next_pos, bigint(NULL) AS last_pos, 0L AS n_rolls, 0D AS rolled_premium),
-        (chain, opener) -> if(
-            datediff(opener.day, chain.due) BETWEEN 0 AND {grace_days},
-            struct(opener.expiry AS due, coalesce(chain.next_pos, opener.src_pos) AS next_pos, opener.src_pos AS last_pos,
-                   chain.n_rolls + 1 AS n_rolls, chain.rolled_premium + opener.premium AS rolled_premium),
-            chain))"""
+
+    unrolled = "struct(expiry AS due, bigint(NULL) AS next_pos, bigint(NULL) AS last_pos, 0L AS n_rolls, 0D AS earned)"
+    can_roll = f"datediff(opener.day, chain.due) BETWEEN 0 AND {grace_days}"
+    rolled = """struct(
+        opener.expiry AS due,
+        coalesce(chain.next_pos, opener.src_pos) AS next_pos,
+        opener.src_pos AS last_pos,
+        chain.n_rolls + 1 AS n_rolls,
+        chain.earned + opener.premium AS earned)"""
+    walk = f"aggregate(openers, {unrolled}, (chain, opener) -> if({can_roll}, {rolled}, chain))"
     chains = openers.join(expiries, "symbol").selectExpr(
         "symbol", f"inline(transform(expiries, expiry -> struct(expiry AS expiry, {walk} AS chain)))"
     )
@@ -130,5 +156,5 @@ def roll_chains(puts: DataFrame, grace_days: int = 4) -> DataFrame:
         "chain.next_pos",
         "coalesce(chain.last_pos, src_pos) AS last_pos",
         "chain.n_rolls",
-        "premium + chain.rolled_premium AS total_premium",
+        "premium + chain.earned AS total_premium",
     )

@@ -7,7 +7,8 @@ WITH spreads AS (
         (SELECT as_percent FROM text_values WHERE text = s.prem_width) AS prem_width
     FROM credit_spreads s WHERE symbol IN (SELECT symbol FROM screen_universe)
 ), per_symbol AS (
-    SELECT * FROM spreads WHERE type IS NOT NULL AND prem_width IS NOT NULL AND premium > 0 AND premium < abs(sell - buy)
+    SELECT * FROM spreads WHERE type IS NOT NULL AND prem_width IS NOT NULL AND premium > 0
+        AND premium < abs(sell - buy)
     QUALIFY row_number() OVER (PARTITION BY day, type, symbol ORDER BY prem_width DESC, src_pos) = 1
 )
 SELECT day, type, row_number() OVER (PARTITION BY day, type ORDER BY prem_width DESC, src_pos) AS place,

@@ -7,7 +7,8 @@ WITH RECURSIVE trades AS (
     FROM trades t LEFT JOIN trades n ON n.symbol = t.symbol AND n.captured_at::DATE BETWEEN t.expiry AND t.expiry + 4
     GROUP BY ALL
 ), walks AS (
-    SELECT src_pos, symbol, next_pos, src_pos AS last_pos, 0::BIGINT AS n_rolls, premium AS total_premium, next_pos AS ahead
+    SELECT src_pos, symbol, next_pos, src_pos AS last_pos, 0::BIGINT AS n_rolls, premium AS total_premium,
+        next_pos AS ahead
     FROM linked
     UNION ALL
     SELECT w.src_pos, w.symbol, w.next_pos, n.src_pos, n_rolls + 1, total_premium + n.premium, n.next_pos

@@ -1,10 +1,12 @@
 WITH days AS (
-    SELECT day, lag(day) OVER (ORDER BY day) AS day_before FROM (SELECT DISTINCT captured_at::DATE AS day FROM credit_spreads)
+    SELECT day, lag(day) OVER (ORDER BY day) AS day_before
+    FROM (SELECT DISTINCT captured_at::DATE AS day FROM credit_spreads)
 ), listings AS (
     SELECT captured_at::DATE AS listed, symbol, type, strike, buy_strike, expiry,
         last(premium ORDER BY captured_at, src_pos) AS premium
     FROM typed_ideas
-    WHERE report = 'credit_spreads' AND symbol || type IS NOT NULL AND strike + buy_strike IS NOT NULL AND expiry IS NOT NULL
+    WHERE report = 'credit_spreads' AND symbol || type IS NOT NULL AND strike + buy_strike IS NOT NULL
+        AND expiry IS NOT NULL
     GROUP BY ALL
 )
 SELECT day, symbol, type, strike, buy_strike, expiry,

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT day, row_number() OVER (ORDER BY day) AS day_no FROM (SELECT DISTINCT seen_at::DATE AS day FROM unusual_volume)
+    SELECT day, row_number() OVER (ORDER BY day) AS day_no
+    FROM (SELECT DISTINCT seen_at::DATE AS day FROM unusual_volume)
 ), daily AS (
     SELECT symbol, day, day_no, call_volume + put_volume AS day_volume FROM put_call_ratio_daily JOIN days USING (day)
 )

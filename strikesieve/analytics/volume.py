@@ -1,9 +1,8 @@
 """What the sightings of unusual option volume say about symbols, strikes and industries."""
 
-from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikesieve.functions.numbers import is_finite, is_finite_positive
@@ -11,7 +10,7 @@ from strikesieve.functions.text import date_text, option_type
 from strikesieve.operators.calendar import active_days
 from strikesieve.operators.columns import with_column_once
 from strikesieve.operators.execution import materialize
-from strikesieve.operators.joins import lookup
+from strikesieve.operators.joins import broadcast_if_small, lookup
 from strikesieve.operators.picking import last_per_key
 from strikesieve.plans.universe import Universe
 
@@ -32,7 +31,8 @@ def daily_put_call(volume: DataFrame) -> DataFrame:
     sightings = option_sightings(volume.where("volume > 0")).selectExpr(
         *OPTION_KEY, "to_date(seen_at) AS day", "seen_at", "src_pos", "volume"
     )
-    totals = last_per_key(sightings, [*OPTION_KEY, "day"], ["seen_at", "src_pos"]).groupBy("symbol", "day").agg(
+    last_sightings = last_per_key(sightings, [*OPTION_KEY, "day"], ["seen_at", "src_pos"])
+    totals = last_sightings.groupBy("symbol", "day").agg(
         F.expr("count(*) AS n_contracts"),
         F.expr("sum(if(type = 'Call', volume, 0)) AS call_volume"),
         F.expr("sum(if(type = 'Put', volume, 0)) AS put_volume"),
@@ -71,7 +71,8 @@ def activity_between_strikes(spreads: DataFrame, volume: DataFrame) -> DataFrame
     bands it covers, never a whole chain.
     """
     chain = ["symbol", "expiry", "type"]
-    strikes = option_sightings(volume).groupBy(*OPTION_KEY).agg(F.expr("count(*) AS n"), F.expr("max(volume) AS volume"))
+    sightings = option_sightings(volume)
+    strikes = sightings.groupBy(*OPTION_KEY).agg(F.expr("count(*) AS n"), F.expr("max(volume) AS volume"))
     legs = [*chain, "strike", "buy_strike"]
     ranges = spreads.select(*legs).dropna().distinct()
     banded = ranges.withColumn("band", F.expr(f"explode(sequence({_band('strike')}, {_band('buy_strike')}))"))
@@ -88,7 +89,8 @@ def activity_between_strikes(spreads: DataFrame, volume: DataFrame) -> DataFrame
 def industry_totals(universe: Universe) -> DataFrame:
     """The universe's sightings by industry and side (`level` 0), by industry (1) and in all (2)."""
     side = F.coalesce(option_type("type"), F.lit("Other"))
-    per_type = universe.passing_sightings().groupBy("symbol", "type").agg(
+    sightings = universe.passing_sightings()
+    per_type = sightings.groupBy("symbol", "type").agg(
         F.expr("count(*) AS n"), F.expr("sum(volume) AS volume"), F.expr("sum(price * volume) AS turnover")
     )
     rows = lookup(per_type, universe.eligible(), ["symbol"]).withColumn("side", side)
@@ -109,23 +111,24 @@ def clip_price_outliers(volume: DataFrame, deviations: float = 3.5) -> DataFrame
 
     A pass is one aggregation and one join, and only symbols that lost a row go on to the next.
     """
-    remaining = volume.where(F.isnotnull("symbol") & is_finite_positive("price")).select("src_pos", "symbol", "price")
+    columns = ["src_pos", "symbol", "price"]
+    remaining = volume.where(F.isnotnull("symbol") & is_finite_positive("price")).select(*columns)
+    removed = remaining.selectExpr("*", "0L AS round_no").limit(0)
 
-    def is_outlier(price: str) -> str:
-        return f"abs(ln({price}) - mean) > {deviations} * deviation"
+    def is_outlier(price: str) -> Column:
+        return F.expr(f"low < high AND deviation > 0 AND abs(ln({price}) - mean) > {deviations} * deviation")
 
-    removed = []
     for pass_no in count(1):
-        spreads = remaining.groupBy("symbol").agg(
+        moments = remaining.groupBy("symbol").agg(
             F.expr("avg(ln(price)) AS mean"),
             F.expr("stddev_pop(ln(price)) AS deviation"),
             F.expr("min(price) AS low"),
             F.expr("max(price) AS high"),
         )
-        losing = spreads.where(f"deviation > 0 AND low < high AND ({is_outlier('low')} OR {is_outlier('high')})")
-        judged = lookup(remaining, losing, ["symbol"]).selectExpr(*remaining.columns, f"{is_outlier('price')} AS is_out")
-        judged = materialize(judged)
-        removed.append(judged.where("is_out").selectExpr(*remaining.columns, f"{pass_no}L AS round_no"))
-        if judged.isEmpty():
-            return reduce(DataFrame.union, removed)
-        remaining = judged.where("NOT is_out").drop("is_out")
+        losing = broadcast_if_small(moments.where(is_outlier("low") | is_outlier("high")))
+        if losing.isEmpty():
+            return removed
+        tested = lookup(remaining, losing, ["symbol"]).select(*columns, is_outlier("price").alias("is_out"))
+        tested = materialize(tested)
+        removed = removed.union(tested.where("is_out").selectExpr(*columns, f"{pass_no}L"))
+        remaining = tested.where("NOT is_out").select(*columns)

@@ -1,11 +1,15 @@
 """Checks on captured pages and on CSV files: can they be used, and do their headers and types drift?"""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikesieve.functions.text import DIGITS, column_name, whole_number
 from strikesieve.operators.columns import with_column_once
+from strikesieve.operators.execution import materialize
 from strikesieve.operators.grids import csv_grids
+from strikesieve.operators.joins import lookup
 from strikesieve.plans.pages import ACCEPTED, check_pages, stock_price
 from strikesieve.plans.specs import REPORTS
 
@@ -21,6 +25,23 @@ def capture_audit(pages: DataFrame) -> DataFrame:
     )
 
 
+def watch_list_health(pages: DataFrame, today: date) -> DataFrame:
+    """Per url: how its latest capture went, how old its last good one is, and how many have failed since."""
+    captures = materialize(check_pages(pages).selectExpr("url", "status", "struct(captured_at, page_id) AS capture"))
+    last_good = captures.where(F.col("status") == ACCEPTED).groupBy("url").agg(F.max("capture").alias("good"))
+    health = (
+        lookup(captures, last_good, ["url"], "left")
+        .groupBy("url")
+        .agg(
+            F.expr("count(*) AS n_captures"),
+            F.expr("max_by(status, capture) AS last_status"),
+            F.expr("count_if(good IS NULL OR capture > good) AS n_failed_since"),
+            F.expr("max(good.captured_at) AS last_good_at"),
+        )
+    )
+    return health.withColumn("age_days", F.datediff(F.lit(today), F.to_date("last_good_at")).cast("bigint"))
+
+
 def _inferred_type(values: str) -> Column:
     def all_match(form: str) -> Column:
         return F.forall(values, lambda value: value.rlike(rf"\A *+{form} *+\z"))
@@ -38,8 +59,9 @@ def _inferred_type(values: str) -> Column:
 def column_types(files: DataFrame) -> DataFrame:
     """The narrowest type that fits all values of each column of each readable file, found without a shuffle."""
     columns = csv_grids(files).selectExpr("file_id", "file_name", "records", "posexplode(headers) AS (place, header)")
-    columns = with_column_once(columns, "texts", F.expr("array_compact(transform(records, record -> get(record, place)))"))
-    return columns.withColumn("inferred_type", _inferred_type("texts")).selectExpr(
+    texts = F.expr("array_compact(transform(records, record -> get(record, place)))")
+    typed = with_column_once(columns, "texts", texts).withColumn("inferred_type", _inferred_type("texts"))
+    return typed.selectExpr(
         "file_id",
         "place + 1L AS col_no",
         "file_name",
@@ -66,5 +88,6 @@ def header_names(files: DataFrame) -> DataFrame:
     headers = named.selectExpr("file_name", "names", "explode(array_distinct(array_compact(headers))) AS header")
     uses = headers.withColumn("name", _published_name("header"))
     return uses.groupBy("file_name", "header", "name").agg(
-        F.expr("count(*) AS n_files"), F.expr("count_if(size(names) - size(array_remove(names, name)) > 1) AS n_collisions")
+        F.expr("count(*) AS n_files"),
+        F.expr("count_if(size(names) - size(array_remove(names, name)) > 1) AS n_collisions"),
     )

@@ -86,8 +86,8 @@ def unlisted_symbols(sources: Mapping[str, DataFrame], liquidity: DataFrame) ->
         .agg(F.expr("count(*) AS n_candidates"), F.expr("min(struct(length(symbol), symbol)).symbol AS suggestion"))
         .where("folded != ''")
     )
-    used = reduce(DataFrame.union, (rows.select(F.lit(name).alias("source"), "symbol") for name, rows in sources.items()))
-    counted = used.dropna().groupBy("source", "symbol").agg(F.expr("count(*) AS n_rows"))
+    used = (rows.select(F.lit(name).alias("source"), "symbol") for name, rows in sources.items())
+    counted = reduce(DataFrame.union, used).dropna().groupBy("source", "symbol").agg(F.expr("count(*) AS n_rows"))
     unlisted = counted.join(listed, "symbol", "left_anti").select("*", folded)
     return lookup(unlisted, candidates, ["folded"], "left").selectExpr(
         "source", "symbol", "n_rows", "folded", "coalesce(n_candidates, 0) AS n_candidates", "suggestion"

@@ -1,14 +1,17 @@
 """Checks on the provider's answers, and on how far the cache has drifted from them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikesieve.functions import payloads
+from strikesieve.functions.payloads import key_types
 from strikesieve.operators.columns import with_column_once
+from strikesieve.operators.execution import materialize
+from strikesieve.operators.joins import fold_as_of, lookup
 from strikesieve.plans.fundamentals import current_rows
-from strikesieve.sources.provider import latest_answers
+from strikesieve.sources.feed import ANSWER_ORDER, good_answers, latest_answers, read_answers
 
 
 def cache_drift(cache: DataFrame, feed: DataFrame, today: date) -> DataFrame:
@@ -35,21 +38,59 @@ def key_census(feed: DataFrame) -> DataFrame:
     Most answers have the same keys and types as the symbol's others, so they are counted by that shape before the
     shape is taken apart.
     """
-    parsed = with_column_once(feed, "entries", payloads.all_values("payload")).where("entries IS NOT NULL")
-    shape = F.transform(
-        payloads.last_of_each_key(F.col("entries")),
-        lambda entry: F.struct(
-            payloads.unmarked(entry["key"]).alias("field"), payloads.json_type(entry["value"]).alias("json_type")
-        ),
+    parsed = with_column_once(feed, "keys", key_types("payload")).where("keys IS NOT NULL")
+    last_of_each = "filter(keys, (key, i) -> key.field IS DISTINCT FROM get(keys, i + 1).field)"
+    shape = f"transform({last_of_each}, key -> struct(key.field, key.json_type)) AS shape"
+    answers = parsed.selectExpr("answer_id", "symbol", "answered_at", shape).distinct()
+    shapes = answers.groupBy("symbol", "shape").agg(
+        F.expr("count(*) AS n_answers"),
+        F.expr("min(answered_at) AS first_seen"),
+        F.expr("max(answered_at) AS last_seen"),
     )
-    answers = parsed.select("answer_id", "symbol", "answered_at", shape.alias("shape")).distinct()
-    totals = [
+    uses = shapes.selectExpr("* EXCEPT (shape)", "inline(shape)")
+    return uses.groupBy("field", "json_type").agg(
         F.expr("sum(n_answers) AS n_answers"),
         F.expr("count(DISTINCT symbol) AS n_symbols"),
         F.expr("min(first_seen) AS first_seen"),
         F.expr("max(last_seen) AS last_seen"),
-    ]
-    shapes = answers.groupBy("symbol", "shape").agg(
-        F.expr("count(*) AS n_answers"), F.expr("min(answered_at) AS first_seen"), F.expr("max(answered_at) AS last_seen")
     )
-    return shapes.selectExpr("* EXCEPT (shape)", "inline(shape)").groupBy("field", "json_type").agg(*totals)
+
+
+def daily_reliability(feed: DataFrame) -> DataFrame:
+    """Per day: answers, repeated deliveries and failures, and what the failures cost.
+
+    A symbol is unresolved if its last answer of the day failed, and spoiled if it had a good one before that.
+    """
+    answers = read_answers(feed).groupBy("symbol", *ANSWER_ORDER, "answered").count()
+    symbols = answers.groupBy("symbol", F.to_date("answered_at").alias("day")).agg(
+        F.expr("count(*) AS n_answers"),
+        F.expr("sum(count - 1) AS n_redelivered"),
+        F.expr("count_if(NOT answered) AS n_failed"),
+        F.max_by("answered", F.struct(*ANSWER_ORDER)).alias("is_resolved"),
+    )
+    return symbols.groupBy("day").agg(
+        *(F.sum(name).alias(name) for name in ("n_answers", "n_redelivered", "n_failed")),
+        F.expr("count(*) AS n_symbols"),
+        F.expr("count_if(NOT is_resolved) AS n_unresolved"),
+        F.expr("count_if(NOT is_resolved AND n_failed < n_answers) AS n_spoiled"),
+    )
+
+
+def staleness_by_age(feed: DataFrame, ages_in_days: Sequence[int]) -> DataFrame:
+    """What a longer cache lifetime would cost: every answer is compared with the one known so many days before it.
+
+    Per age: the answers that had such a predecessor, those whose EBITDA differs from it, and those of them on which
+    the screen would have decided otherwise.
+    """
+    answers = materialize(good_answers(feed, ["ebitda"]).distinct())
+    asked = answers.groupBy("symbol", "answered_at", "ebitda").count()
+    aged = asked.withColumn("age_days", F.explode(F.lit(list(ages_in_days)).cast("array<bigint>")))
+    asks = aged.withColumn("at", F.expr("answered_at - age_days * INTERVAL 1 DAY"))
+    history = answers.selectExpr("symbol", "answered_at AS at", "struct(answered_at, answer_id, ebitda) AS cached")
+    known = fold_as_of(asks.select("symbol", "at").distinct(), history, "symbol", "at", {"cached": F.max})
+    compared = lookup(asks, known.where("cached IS NOT NULL"), ["symbol", "at"])
+    return compared.groupBy("age_days").agg(
+        F.expr("sum(count) AS n_compared"),
+        F.expr("sum(if(ebitda <=> cached.ebitda, 0, count)) AS n_changed"),
+        F.expr("sum(if((nvl(ebitda, 0) > 0) = (nvl(cached.ebitda, 0) > 0), 0, count)) AS n_misleading"),
+    )

@@ -14,6 +14,7 @@ from strikesieve.sources.schemas import VOLUME
 
 SWEPT_PRICES = (5, 10, 15, 25, 50, 100)
 SWEPT_VOLUMES = (500, 1000, 2500, 10000, 50000)
+SWEPT_CACHE_DAYS = (1, 3, 7, 14, 30)
 
 
 def screen_funnel(spark: SparkSession, data_dir: str, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
@@ -83,6 +84,21 @@ def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return provider.key_census(Inputs(spark, data_dir).feed)
 
 
+def provider_reliability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the provider failed each day, and how many symbols were left without fundamentals by it."""
+    return provider.daily_reliability(Inputs(spark, data_dir).feed)
+
+
+def cache_lifetime_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often EBITDA of a given age is outdated or misleads the screen, to choose how long to cache it."""
+    return provider.staleness_by_age(Inputs(spark, data_dir).feed, SWEPT_CACHE_DAYS)
+
+
+def watch_list_health(spark: SparkSession, data_dir: str, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
+    """Which watch lists have an outdated published table because their captures keep failing."""
+    return documents.watch_list_health(Inputs(spark, data_dir).pages, screen.day)
+
+
 def page_capture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each captured page can be published, why not, and whether dropping its last row lost an idea."""
     return documents.capture_audit(Inputs(spark, data_dir).pages)

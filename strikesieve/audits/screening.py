@@ -1,14 +1,14 @@
 """Why the screen keeps what it keeps. Everything is counted per symbol, so the joins' fan-out is never built."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikesieve.operators.joins import lookup
 from strikesieve.plans.ideas import idea_problem
-from strikesieve.plans.universe import Universe, listing_counts, passes_limits, passes_price
+from strikesieve.plans.universe import Universe, listing_counts, passes_limits, passes_price, passes_volume
 
 # Each stage of the screen, with the rows that one symbol still has after it.
 _STAGES = {
@@ -55,16 +55,15 @@ def rejection_reasons(raw_ideas: DataFrame, universe: Universe) -> DataFrame:
                 WHEN n_passing = 0 THEN 'below_limits'
                 ELSE 'published' END"""
     )
-    judged = lookup(ideas, symbol_profiles(universe), ["symbol"], "left").withColumn("outcome", outcome)
-    return judged.selectExpr(
+    explained = lookup(ideas, symbol_profiles(universe), ["symbol"], "left").withColumn("outcome", outcome)
+    return explained.selectExpr(
         "report", "src_pos", "symbol", "outcome", "if(outcome = 'published', n_passing * n_listings, 0) AS copies"
     )
 
 
 def fanout(readable_ideas: DataFrame, universe: Universe) -> DataFrame:
     """Per universe symbol, the three counts whose product it publishes, and its share of all published rows."""
-    idea_counts = readable_ideas.groupBy("symbol").agg(F.expr("count(*) AS n_ideas"))
-    counted = universe.sizes().join(idea_counts, "symbol", "left").fillna(0, "n_ideas")
+    counted = universe.sizes().join(_idea_counts(readable_ideas), "symbol", "left").fillna(0, "n_ideas")
     published = counted.selectExpr("symbol", "n_sightings", "n_listings", "n_ideas", "copies * n_ideas AS n_published")
     total = published.agg(F.sum("n_published")).scalar()
     return published.withColumn("share", F.try_divide("n_published", total))
@@ -77,21 +76,18 @@ def limit_sweep(
 
     A sighting is reduced to the highest limits it passes, so each symbol has at most one count per pair.
     """
-    highest_price = F.coalesce(*(F.when(passes_price(limit), limit) for limit in sorted(min_prices, reverse=True)))
-    highest_volume = F.coalesce(*(F.when(F.col("volume") > limit, limit) for limit in sorted(volumes_above, reverse=True)))
-    steps = universe.volume.groupBy("symbol", highest_price.alias("price"), highest_volume.alias("volume")).count()
-
-    idea_counts = ideas.groupBy("symbol").agg(F.expr("count(*) AS n_ideas"))
+    price_step = _highest_passed(min_prices, passes_price).alias("price")
+    volume_step = _highest_passed(volumes_above, passes_volume).alias("volume")
+    steps = universe.volume.groupBy("symbol", price_step, volume_step).count().dropna()
     symbols = (
-        steps.dropna()
-        .groupBy("symbol")
+        steps.groupBy("symbol")
         .agg(F.expr("collect_list(struct(price, volume, count)) AS steps"))
         .join(universe.eligible(), "symbol")
-        .join(idea_counts, "symbol", "left")
+        .join(_idea_counts(ideas), "symbol", "left")
     )
 
-    pairs = (f"struct({price}L AS min_price, {volume}L AS volume_above)" for price, volume in product(min_prices, volumes_above))
-    grid = f"inline(array({', '.join(pairs)}))"
+    pairs = ", ".join(f"({price}L, {volume}L)" for price, volume in product(min_prices, volumes_above))
+    grid = f"inline(array({pairs})) AS (min_price, volume_above)"
     n_passing = "aggregate(steps, 0L, (n, s) -> n + if(s.price >= min_price AND s.volume >= volume_above, s.count, 0))"
     cells = symbols.selectExpr("*", grid).withColumn("n_rows", F.expr(f"n_listings * {n_passing}"))
     empty_cells = ideas.sparkSession.sql(f"SELECT {grid}, 0L AS n_rows")
@@ -104,3 +100,11 @@ def limit_sweep(
             F.expr("coalesce(sum(n_ideas) FILTER (WHERE n_rows > 0), 0) AS n_ideas"),
         )
     )
+
+
+def _highest_passed(limits: Sequence[int], passes: Callable[[int], Column]) -> Column:
+    return F.coalesce(*(F.when(passes(limit), limit) for limit in sorted(limits, reverse=True)))
+
+
+def _idea_counts(ideas: DataFrame) -> DataFrame:
+    return ideas.groupBy("symbol").agg(F.expr("count(*) AS n_ideas"))

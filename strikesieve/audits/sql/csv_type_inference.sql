@@ -1,6 +1,7 @@
 SELECT h.file_id, h.col_no, file_name, h.value AS header,
     CASE WHEN count(v.value) = 0 THEN 'empty'
-         WHEN bool_and(regexp_full_match(v.value, ' *[+-]?\d+ *')) AND count(try_cast(v.value AS BIGINT)) = count(v.value)
+         WHEN bool_and(regexp_full_match(v.value, ' *[+-]?\d+ *'))
+             AND count(try_cast(v.value AS BIGINT)) = count(v.value)
             THEN 'bigint'
          WHEN bool_and(regexp_full_match(v.value, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')) THEN 'double'
          WHEN bool_and(lower(trim(v.value, ' ')) IN ('true', 'false')) THEN 'boolean'

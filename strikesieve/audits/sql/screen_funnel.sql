@@ -7,6 +7,7 @@ WITH reached AS (
     UNION ALL SELECT 6, symbol FROM screen_universe
 )
 SELECT s.step::BIGINT AS step, stage, count(r.step) AS n_rows, count(DISTINCT symbol) AS n_symbols
-FROM (VALUES (1, 'input'), (2, 'liquid'), (3, 'has_ebitda'), (4, 'profitable'), (5, 'price'), (6, 'volume')) s(step, stage)
+FROM (VALUES (1, 'input'), (2, 'liquid'), (3, 'has_ebitda'), (4, 'profitable'), (5, 'price'), (6, 'volume')) s(step,
+    stage)
 LEFT JOIN reached r ON r.step = s.step
 GROUP BY 1, 2

@@ -15,4 +15,5 @@ SELECT src_pos, 'ratio', symbol FROM spreads WHERE width > 0 AND abs(ratio * wid
 UNION ALL
 SELECT src_pos, 'direction', symbol FROM spreads
 WHERE strategy || type IS NOT NULL AND sell + buy IS NOT NULL
-    AND NOT (strategy = 'bullish' AND type = 'put' AND sell > buy OR strategy = 'bearish' AND type = 'call' AND sell < buy)
+    AND NOT (strategy = 'bullish' AND type = 'put' AND sell > buy OR strategy = 'bearish' AND type = 'call'
+        AND sell < buy)

@@ -13,8 +13,3 @@ def is_finite(name: str) -> Column:
 def is_finite_positive(name: str) -> Column:
     value = F.col(name)
     return (value > 0) & (value < math.inf)
-
-
-def clamp(value: Column, low: float, high: float) -> Column:
-    """Limit a value to a range; null stays null."""
-    return F.when(value > high, high).when(value < low, low).otherwise(value)

@@ -57,24 +57,17 @@ def typed_fields(values: str) -> dict[str, Column]:
     }
 
 
-def all_values(payload: Column | str) -> Column:
-    """Every top-level (key, value) in order, both marked; null unless the payload is one JSON object."""
-    return F.map_entries(_parse_object(payload, "map<string,string>"))
+def key_types(payload: Column | str) -> Column:
+    """Every top-level key as `field`, `place` and `json_type`, sorted; null unless the payload is one JSON object."""
 
+    def described(entry: Column, place: Column) -> Column:
+        field = F.substr(entry["key"], F.lit(len(_MARK) + 1))
+        return F.struct(field.alias("field"), place.alias("place"), _json_type(entry["value"]).alias("json_type"))
 
-def last_of_each_key(entries: Column) -> Column:
-    """The entries of `all_values` without those whose key comes again later."""
-    keys = entries["key"]
-    last = F.filter(entries, lambda entry, i: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - i)
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
+    return F.sort_array(F.transform(F.map_entries(_parse_object(payload, "map<string,string>")), described))
 
 
-def unmarked(text: Column | str) -> Column:
-    return F.substr(text, F.lit(len(_MARK) + 1))
-
-
-def json_type(value: Column | str) -> Column:
-    """The JSON type of a marked value."""
+def _json_type(value: Column) -> Column:
     first = F.substring(value, 1, 1)
     return (
         F.when(F.isnull(value), "null")

@@ -28,20 +28,25 @@ def time_value(price: np.ndarray, strike: np.ndarray, deviation: np.ndarray) ->
     return low * _normal_cdf(upper) - high * _normal_cdf(upper - deviation)
 
 
+def _solve(price: np.ndarray, strike: np.ndarray, years: np.ndarray, target: np.ndarray) -> np.ndarray:
+    def excess(volatility: np.ndarray) -> np.ndarray:
+        return time_value(price, strike, volatility * np.sqrt(years)) - target
+
+    low, high = np.full(len(target), MIN_VOLATILITY), np.full(len(target), MAX_VOLATILITY)
+    fits = (excess(low) <= 0) & (excess(high) >= 0)
+    for _ in range(_HALVINGS):
+        middle = (low + high) / 2
+        is_below = excess(middle) < 0
+        low, high = np.where(is_below, middle, low), np.where(is_below, high, middle)
+    return np.where(fits, (low + high) / 2, np.nan)
+
+
 def implied_volatility(price: Column | str, strike: Column | str, years: Column, target: Column) -> Column:
     """The yearly volatility at which the time value is `target`; null if an input is null or none in range fits."""
 
     @F.pandas_udf("double")
-    def bisect(price: pd.Series, strike: pd.Series, years: pd.Series, target: pd.Series) -> pd.Series:
-        price, strike, years, target = (values.to_numpy(float) for values in (price, strike, years, target))
-        low, high = np.full(len(target), MIN_VOLATILITY), np.full(len(target), MAX_VOLATILITY)
+    def solve(price: pd.Series, strike: pd.Series, years: pd.Series, target: pd.Series) -> pd.Series:
         with np.errstate(all="ignore"):
-            root = np.sqrt(years)
-            fits = (time_value(price, strike, low * root) <= target) & (target <= time_value(price, strike, high * root))
-            for _ in range(_HALVINGS):
-                middle = (low + high) / 2
-                is_below = time_value(price, strike, middle * root) < target
-                low, high = np.where(is_below, middle, low), np.where(is_below, high, middle)
-        return pd.Series(np.where(fits, (low + high) / 2, np.nan))
-
-    return bisect(price, strike, years, target)
+            return pd.Series(_solve(*(values.to_numpy(float) for values in (price, strike, years, target))))
+
+    return solve(price, strike, years, target)

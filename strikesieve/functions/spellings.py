@@ -96,7 +96,8 @@ def instant_on(day: str, simple: str) -> Column:
     hour = F.when(half == "", hour).when(hour <= 12, hour % 12 + F.when(half == "p", 12).otherwise(0))
     named_zone = F.try_element_at(F.map_from_arrays(F.lit(list(_ZONES)), F.lit(list(_ZONES.values()))), zone)
     zone_id = F.coalesce(named_zone, F.when(offset != "", offset), F.lit("Z"))
-    return F.try_make_timestamp(F.year(day), F.month(day), F.day(day), hour.cast("int"), minute.cast("int"), second, zone_id)
+    date, time = (F.year(day), F.month(day), F.day(day)), (hour.cast("int"), minute.cast("int"), second)
+    return F.try_make_timestamp(*date, *time, zone_id)
 
 
 def epoch_instant(simple: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strikesieve.analytics.returns import IS_TRADABLE
 from strikesieve.models.fitting import Features
 from strikesieve.operators.calendar import active_days
-from strikesieve.sources.provider import latest_answers
+from strikesieve.sources.feed import latest_answers
 
 PROFITABILITY_FEATURES = Features(
     {
@@ -92,7 +92,8 @@ def premium_examples(ideas: DataFrame, test_from: date) -> DataFrame:
 
 def outcome_examples(settled: DataFrame, test_from: date) -> DataFrame:
     """Settled ideas, labelled by whether they expired worthless. Those open on `test_from` are in neither split."""
-    split = f"CASE WHEN expiry < DATE '{test_from}' THEN 'train' WHEN day >= DATE '{test_from}' THEN 'test' ELSE 'gap' END"
+    start = f"DATE '{test_from}'"
+    split = f"CASE WHEN expiry < {start} THEN 'train' WHEN day >= {start} THEN 'test' ELSE 'gap' END"
     return settled.selectExpr("* EXCEPT (settle, worthless, pnl)", f"{split} AS split", "worthless AS label")
 
 

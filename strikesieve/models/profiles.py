@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikesieve.operators.execution import materialize
-from strikesieve.sources.provider import latest_answers
+from strikesieve.sources.feed import latest_answers
 from strikesieve.sources.stored import Table
 
 AXES = ("overallrisk", "quickratio", "currentratio", "revenuegrowth")
@@ -16,6 +16,9 @@ _POINT = f"array({', '.join(AXES)})"
 # Clustering ends when no more than this share of the companies would still change clusters.
 _MAX_UNSETTLED = 0.01
 _MAX_REFINEMENTS = 100
+_MODEL_SCHEMA = (
+    "axis_means array<double>, axis_deviations array<double>, centres array<array<double>>, means array<array<double>>"
+)
 
 Point = list[float]
 
@@ -61,6 +64,10 @@ def _assigned(points: DataFrame, centres: list[Point], name: str = "cluster") ->
     return measured.withColumns(nearest).drop("_squares")
 
 
+def _unsettled_share(assigned: DataFrame, means: list[Point]) -> float:
+    return _assigned(assigned, means, "moved_to").selectExpr("avg(int(moved_to != cluster))").first()[0]
+
+
 def _settled_centres(points: DataFrame, centres: list[Point], k: int) -> tuple[list[Point], list[Point]]:
     """Refine centres until k clusters are in use, if the points allow, and nearly all points would stay put.
 
@@ -76,7 +83,7 @@ def _settled_centres(points: DataFrame, centres: list[Point], k: int) -> tuple[l
             centres = [centres[cluster.cluster] for cluster in clusters]
         elif len(clusters) < k and farthest.gap > 0:
             centres = [*centres, farthest.point]
-        elif _assigned(assigned, means, "moved_to").selectExpr("avg(int(moved_to != cluster))").first()[0] > _MAX_UNSETTLED:
+        elif _unsettled_share(assigned, means) > _MAX_UNSETTLED:
             centres = means
         else:
             return centres, means
@@ -92,9 +99,8 @@ def fit_clusters(profiles: DataFrame, model: Table, k: int = 8, seed: int = 1) -
         vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
         fitted = KMeans(k=k, seed=seed, maxIter=50, tol=0.02).fit(vectors)
         centres, means = _settled_centres(points, [centre.tolist() for centre in fitted.clusterCenters()], k)
-    schema = "axis_means array<double>, axis_deviations array<double>, centres array<array<double>>, means array<array<double>>"
     row = (scaling.means, scaling.deviations, centres, means)
-    model.replace(profiles.sparkSession.createDataFrame([row], schema))
+    model.replace(profiles.sparkSession.createDataFrame([row], _MODEL_SCHEMA))
 
 
 def assign_clusters(profiles: DataFrame, model: Table) -> DataFrame:

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikesieve.functions.times import time_slot
+from strikesieve.operators.execution import materialize
 from strikesieve.operators.running import Fold
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can always split over several tasks.
@@ -21,6 +24,17 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize and measure the other side of a `lookup`, and mark it for broadcast if it is small.
+
+    Left to itself, Spark decides that only after shuffling the large side, and then has no more tasks than keys.
+    So use this where there may be few keys.
+    """
+    rows = materialize(rows)
+    n_bytes = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return F.broadcast(rows) if n_bytes <= MAX_BROADCAST_BYTES else rows
+
+
 def upserted(stored: DataFrame, rows: DataFrame, keys: Sequence[str], cleared: DataFrame | None = None) -> DataFrame:
     """`rows`, and the stored rows that have none of their keys, or none of those in `cleared` if that is given."""
     gone = (rows if cleared is None else cleared).select(*keys).distinct()

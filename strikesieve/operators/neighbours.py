@@ -7,6 +7,7 @@ its true neighbours can't exceed. It then visits just the cells within that radi
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,59 @@ _MAX_CELLS = 65_536
 _LEAF_SIZE = 128
 
 
+def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int) -> DataFrame:
+    """For each point its k nearest others: `key`, `place` from 1, `peer` and the Euclidean `distance`.
+
+    `key` is unique text and `axes` are finite doubles. Points that coincide are searched for once, and k + 1 of them
+    stand for all, since no answer can need more.
+    """
+    copy_no = F.row_number().over(Window.partitionBy(*axes).orderBy(key))
+    numbered = points.select(F.col(key).alias("peer"), *axes, copy_no.alias("copy_no"))
+    sites = materialize(numbered.where(f"copy_no <= {k + 1}"))
+
+    closest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "peer"))), 1, k + 1)
+    nearest = _nearest_per_cell(sites, list(axes), k + 1).groupBy(*axes).agg(closest.alias("nearest"))
+    others = f"posexplode(slice(filter(nearest, other -> other.peer != {key}), 1, {k})) AS (place, other)"
+    placed = lookup(points, nearest, axes).selectExpr(key, others)
+    return placed.selectExpr(key, "place + 1L AS place", "other.peer", "other.distance")
+
+
+def _nearest_per_cell(sites: DataFrame, axes: list[str], k: int) -> DataFrame:
+    """For each distinct point, its k nearest sites in every cell that may hold one of its overall k nearest."""
+    n_sites = max(sites.count(), 1)
+    n_cells = min(max(task_count(sites.sparkSession), math.ceil(n_sites / _POINTS_PER_CELL)), _MAX_CELLS)
+    sample = sites.select(*axes).sample(min(1.0, n_cells * _SAMPLES_PER_CELL / n_sites), seed=0)
+    space = _cut_space(sample.toArrow().to_pandas().to_numpy(float), count())
+
+    def in_reach(rows: pd.DataFrame, radii: np.ndarray) -> Iterator[pd.DataFrame]:
+        for cell, found in _reach(space, rows[axes].to_numpy(), radii, np.arange(len(rows))):
+            yield rows.iloc[found].assign(cell=cell)
+
+    def to_own_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield from in_reach(batch, np.zeros(len(batch)))
+
+    def to_cells_in_reach(cell: pd.DataFrame) -> pd.DataFrame:
+        queries = cell.loc[cell["copy_no"] == 1, axes]
+        distances, _ = _search(cell[axes].to_numpy(), queries.to_numpy(), k)
+        return pd.concat(in_reach(queries, distances[:, -1]))
+
+    def nearest_in_cell(queries: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
+        distances, indexes = _search(cell[axes].to_numpy(), queries[axes].to_numpy(), k)
+        rows, places = np.nonzero(np.isfinite(distances))
+        peers = cell["peer"].to_numpy()[indexes[rows, places]]
+        return queries.iloc[rows][axes].assign(peer=peers, distance=distances[rows, places])
+
+    def by_cell(rows: DataFrame):
+        # An explicit number of tasks, because a cell costs far more than its bytes suggest.
+        return rows.repartition(n_cells, "cell").groupBy("cell")
+
+    point = ", ".join(f"{axis} double" for axis in axes)
+    cells = by_cell(sites.mapInPandas(to_own_cells, f"peer string, {point}, copy_no int, cell int"))
+    visits = by_cell(cells.applyInPandas(to_cells_in_reach, f"{point}, cell int"))
+    return visits.cogroup(cells).applyInPandas(nearest_in_cell, f"{point}, peer string, distance double")
+
+
 @dataclass(frozen=True)
 class _Cut:
     """Divides space at `value` on `axis`. Each side is cut further, or is a cell, named by its number."""
@@ -44,15 +98,18 @@ def _best_cut(points: np.ndarray) -> tuple[int, float] | None:
     return (axis, float(values[axis])) if merit[axis] > 0 else None
 
 
-def _cut_space(sample: np.ndarray, cell: int = 1) -> _Cut | int:
+def _cut_space(sample: np.ndarray, cell_numbers: Iterator[int]) -> _Cut | int:
     cut = _best_cut(sample) if len(sample) > 1.5 * _SAMPLES_PER_CELL else None
     if cut is None:
-        return cell
-    is_low = sample[:, cut[0]] <= cut[1]
-    return _Cut(*cut, _cut_space(sample[is_low], cell), _cut_space(sample[~is_low], cell + int(is_low.sum())))
+        return next(cell_numbers)
+    axis, value = cut
+    is_low = sample[:, axis] <= value
+    return _Cut(axis, value, _cut_space(sample[is_low], cell_numbers), _cut_space(sample[~is_low], cell_numbers))
 
 
-def _reach(space: _Cut | int, points: np.ndarray, radii: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _reach(
+    space: _Cut | int, points: np.ndarray, radii: np.ndarray, rows: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
     """Each cell, with those of the rows whose point comes within its radius of it."""
     if not len(rows):
         return
@@ -68,69 +125,28 @@ def _search(sites: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray,
     """Each query's distances to its k nearest sites, rising, and their indexes; infinite if there are too few."""
     squares, indexes = np.full((len(queries), k), np.inf), np.zeros((len(queries), k), int)
 
+    def compare(among: np.ndarray, rows: np.ndarray) -> None:
+        found = np.hstack([squares[rows], ((queries[rows, None] - sites[among]) ** 2).sum(axis=2)])
+        names = np.hstack([indexes[rows], np.broadcast_to(among, (len(rows), len(among)))])
+        best = found.argsort(axis=1)[:, :k]
+        squares[rows], indexes[rows] = np.take_along_axis(found, best, 1), np.take_along_axis(names, best, 1)
+
     def visit(among: np.ndarray, rows: np.ndarray) -> None:
+        """Halve the sites. Each query looks in its own half first, and skips any box too far away to matter."""
         box = sites[among]
         gaps = queries[rows] - queries[rows].clip(box.min(axis=0), box.max(axis=0))
         rows = rows[(gaps**2).sum(axis=1) < squares[rows, -1]]
-        cut = _best_cut(box) if len(rows) and len(rows) * len(among) > _LEAF_SIZE**2 and len(among) > _LEAF_SIZE else None
+        is_small = len(among) <= _LEAF_SIZE or len(rows) * len(among) <= _LEAF_SIZE**2
+        cut = None if is_small else _best_cut(box)
         if cut is None:
-            found = np.hstack([squares[rows], ((queries[rows, None] - box) ** 2).sum(axis=2)])
-            names = np.hstack([indexes[rows], np.broadcast_to(among, (len(rows), len(among)))])
-            best = found.argsort(axis=1)[:, :k]
-            squares[rows], indexes[rows] = np.take_along_axis(found, best, 1), np.take_along_axis(names, best, 1)
+            compare(among, rows)
             return
-        is_low, asks_low = box[:, cut[0]] <= cut[1], queries[rows, cut[0]] <= cut[1]
-        visit(among[is_low], rows[asks_low])
+        axis, value = cut
+        is_low, starts_low = box[:, axis] <= value, queries[rows, axis] <= value
+        visit(among[is_low], rows[starts_low])
         visit(among[~is_low], rows)
-        visit(among[is_low], rows[~asks_low])
+        visit(among[is_low], rows[~starts_low])
 
     if len(sites):
         visit(np.arange(len(sites)), np.arange(len(queries)))
     return np.sqrt(squares), indexes
-
-
-def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int) -> DataFrame:
-    """For each point its k nearest others: `key`, `place` from 1, `peer` and the Euclidean `distance`.
-
-    `key` is unique text and `axes` are finite doubles. Points that coincide are searched for once, and k + 1 of them
-    stand for all, since no answer can need more.
-    """
-    axes, wanted = list(axes), k + 1
-    copy_no = F.row_number().over(Window.partitionBy(*axes).orderBy(key))
-    sites = materialize(points.select(F.col(key).alias("peer"), *axes, copy_no.alias("copy_no")).where(f"copy_no <= {wanted}"))
-
-    n_sites = sites.count()
-    n_cells = min(max(task_count(points.sparkSession), math.ceil(n_sites / _POINTS_PER_CELL)), _MAX_CELLS)
-    share = min(1.0, n_cells * _SAMPLES_PER_CELL / max(n_sites, 1))
-    space = _cut_space(sites.select(*axes).sample(share, seed=0).toArrow().to_pandas().to_numpy(float))
-    located = ", ".join(f"{axis} double" for axis in axes)
-
-    def in_reach(rows: pd.DataFrame, radii: np.ndarray) -> Iterator[pd.DataFrame]:
-        for cell, found in _reach(space, rows[axes].to_numpy(), radii, np.arange(len(rows))):
-            yield rows.iloc[found].assign(cell=cell)
-
-    def to_own_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield from in_reach(batch, np.zeros(len(batch)))
-
-    def to_cells_in_reach(cell: pd.DataFrame) -> pd.DataFrame:
-        queries = cell.loc[cell["copy_no"] == 1, axes]
-        distances, _ = _search(cell[axes].to_numpy(), queries.to_numpy(), wanted)
-        return pd.concat(in_reach(queries, distances[:, -1]))
-
-    def nearest_in_cell(queries: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        distances, indexes = _search(cell[axes].to_numpy(), queries[axes].to_numpy(), wanted)
-        rows, places = np.nonzero(np.isfinite(distances))
-        peers = cell["peer"].to_numpy()[indexes[rows, places]]
-        return queries.iloc[rows][axes].assign(peer=peers, distance=distances[rows, places])
-
-    # An explicit number of tasks, because the cost of a cell is far greater than its bytes suggest.
-    cells = sites.mapInPandas(to_own_cells, f"peer string, {located}, copy_no int, cell int").repartition(n_cells, "cell")
-    visits = cells.groupBy("cell").applyInPandas(to_cells_in_reach, f"{located}, cell int").repartition(n_cells, "cell")
-    found = visits.groupBy("cell").cogroup(cells.groupBy("cell")).applyInPandas(
-        nearest_in_cell, f"{located}, peer string, distance double"
-    )
-    nearest = found.groupBy(*axes).agg(F.expr(f"slice(sort_array(collect_list((distance, peer))), 1, {wanted}) AS nearest"))
-    others = f"posexplode(slice(filter(nearest, other -> other.peer != {key}), 1, {k})) AS (place, other)"
-    placed = lookup(points, nearest, axes).selectExpr(key, others)
-    return placed.selectExpr(key, "place + 1L AS place", "other.peer", "other.distance")

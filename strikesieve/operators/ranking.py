@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikesieve.operators.joins import lookup
+from strikesieve.operators.joins import broadcast_if_small, lookup
 from strikesieve.operators.running import BY_MAGNITUDE, with_preceding
 
 
@@ -18,8 +18,7 @@ def value_ranks(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFra
 
 def group_medians(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
     """Per group with non-null keys: `n_values` and `median`, the mean of the middle two for an even count."""
-    sizes = rows.groupBy(*group_by).agg(F.count(value).alias("n_values"))
-    middle = lookup(value_ranks(rows, group_by, value), sizes, group_by).where(
-        "n_below <= n_values DIV 2 AND n_below + n_equal > (n_values - 1) DIV 2"
-    )
-    return middle.groupBy(*group_by, "n_values").agg(F.avg(value).alias("median"))
+    sizes = broadcast_if_small(rows.groupBy(*group_by).agg(F.count(value).alias("n_values")))
+    is_middle = "n_below <= n_values DIV 2 AND n_below + n_equal > (n_values - 1) DIV 2"
+    middle = lookup(value_ranks(rows, group_by, value), sizes, group_by).where(is_middle)
+    return broadcast_if_small(middle.groupBy(*group_by, "n_values").agg(F.avg(value).alias("median")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strikesieve.functions import spellings
 from strikesieve.operators.columns import with_column_once
-from strikesieve.operators.joins import lookup
+from strikesieve.operators.joins import broadcast_if_small, lookup
 
 
 def infer_instants(rows: DataFrame, text: str, source: str) -> DataFrame:
@@ -34,6 +34,7 @@ def infer_instants(rows: DataFrame, text: str, source: str) -> DataFrame:
             ELSE struct('epoch' AS reading, date(NULL) AS day) END))""",
     )
     instant = F.coalesce(spellings.instant_on("day", "simple"), spellings.epoch_instant("simple"))
-    read = lookup(rows, chosen.select(source, text, "reading", instant.alias("instant")), [source, text], "left")
+    meanings = broadcast_if_small(chosen.select(source, text, "reading", instant.alias("instant")))
+    read = lookup(rows, meanings, [source, text], "left")
     reading = F.when(F.isnull(text), "missing").when(F.isnull("instant"), "unreadable").otherwise(F.col("reading"))
     return read.select(*rows.columns, reading.alias("reading"), "instant")

@@ -15,7 +15,8 @@ from strikesieve.operators.joins import lookup
 from strikesieve.operators.numbering import assign_ids
 from strikesieve.operators.picking import last_per_key
 from strikesieve.sources import schemas
-from strikesieve.sources.provider import ANSWER_ORDER, FIELDS, Provider, RateLimit, answers_on, ask_provider, read_answers
+from strikesieve.sources.feed import ANSWER_ORDER, FIELDS, answers_on, read_answers
+from strikesieve.sources.provider import Provider, RateLimit, ask_provider
 from strikesieve.sources.stored import StoredTable, Table, no_rows
 
 log = logging.getLogger(__name__)

@@ -11,6 +11,8 @@ from strikesieve.plans.specs import COVERED_CALLS, CREDIT_SPREADS, REPORTS, SHOR
 from strikesieve.sources.inputs import Inputs
 
 SINGLE_OPTION_REPORTS = (COVERED_CALLS, SHORT_PUTS)
+# Typed ideas of one report that agree in these are listings of the same trade.
+TRADE_KEY = ("symbol", "expiry", "strike")
 
 _ONE_LEG = {"price": "stock_price", "strike": "strike_price", "buy_strike": "string(NULL)"}
 # Where each report keeps the values whose names differ between reports.
@@ -53,8 +55,8 @@ def typed_ideas(inputs: Inputs, reports: Sequence[Report] = REPORTS) -> DataFram
 
 def dated_ideas(inputs: Inputs, reports: Sequence[Report] = REPORTS) -> DataFrame:
     """Typed ideas with `day`, the date of their capture, and `days_left` from then to expiry."""
-    day = "to_date(captured_at)"
-    return typed_ideas(inputs, reports).selectExpr("*", f"{day} AS day", f"bigint(datediff(expiry, {day})) AS days_left")
+    dated = typed_ideas(inputs, reports).withColumn("day", F.to_date("captured_at"))
+    return dated.withColumn("days_left", F.datediff("expiry", "day").cast("bigint"))
 
 
 def idea_problem() -> Column:

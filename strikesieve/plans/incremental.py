@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from strikesieve.functions.text import date_text, money
 from strikesieve.operators.execution import materialize
 from strikesieve.operators.joins import lookup
+from strikesieve.plans.ideas import TRADE_KEY
 from strikesieve.settings import Screen
 from strikesieve.sources.filesystem import Folder
 from strikesieve.sources.schemas import SIGHTING_COLUMNS, VOLUME
 from strikesieve.sources.stored import no_rows
 from strikesieve.sources.warehouse import Warehouse
 
-TRADE_KEY = ("symbol", "expiry", "strike")
-
 
 def arrival_batches(rows: DataFrame, n_batches: int) -> Iterator[DataFrame]:
     """Cut a backlog into batches that follow each other in `src_pos` and together hold every row."""

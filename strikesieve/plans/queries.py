@@ -20,8 +20,8 @@ from strikesieve.plans.incremental import TradeBook, VolumeArchive, arrival_batc
 from strikesieve.plans.specs import ANY_REPORT, COVERED_CALLS, CREDIT_SPREADS, SHORT_PUTS, Report
 from strikesieve.plans.universe import Universe
 from strikesieve.settings import DEFAULT_SCREEN, Screen
+from strikesieve.sources.feed import FIELDS, read_answers
 from strikesieve.sources.inputs import Inputs
-from strikesieve.sources.provider import FIELDS, read_answers
 from strikesieve.sources.stored import no_rows
 from strikesieve.sources.warehouse import Warehouse
 

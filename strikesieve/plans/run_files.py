@@ -45,7 +45,8 @@ def _universe_file_problem() -> Column:
         return F.exists(F.lit(list(names)), lambda name: F.size(F.filter("headers", lambda found: found == name)) != 1)
 
     def has_unreadable(name: str) -> Column:
-        return F.exists("records", lambda record: is_unreadable(grids.cell(record, name, "headers"), _VOLUME_READERS[name]))
+        read = _VOLUME_READERS[name]
+        return F.exists("records", lambda record: is_unreadable(grids.cell(record, name, "headers"), read))
 
     is_volume = F.col("file_name") == VOLUME.csv_name
     return F.coalesce(

@@ -1,7 +1,8 @@
 -- Every field of the readable files. Row 0 is the header.
 WITH tokenized AS (
     SELECT file_id,
-        regexp_extract_all(regexp_replace(content, '^\x{FEFF}', '') || chr(10), '("([^"]|"")*"|[^,\n]*?)(,|\r?\n)') AS tokens
+        regexp_extract_all(regexp_replace(content, '^\x{FEFF}', '') || chr(10),
+            '("([^"]|"")*"|[^,\n]*?)(,|\r?\n)') AS tokens
     FROM run_files
 ), tokens AS (
     SELECT file_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM tokenized

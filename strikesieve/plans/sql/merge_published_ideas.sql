@@ -3,5 +3,6 @@ SELECT symbol, expiry, strike, min(captured_at) AS first_seen, max(captured_at)
     last(premium ORDER BY captured_at, src_pos) AS premium,
     expiry >= DATE '2025-03-28' AS is_active
 FROM typed_ideas
-WHERE report = 'short_puts' AND expiry IS NOT NULL AND strike IS NOT NULL AND symbol IN (SELECT symbol FROM screen_universe)
+WHERE report = 'short_puts' AND expiry IS NOT NULL AND strike IS NOT NULL
+    AND symbol IN (SELECT symbol FROM screen_universe)
 GROUP BY symbol, expiry, strike

@@ -1 +1,2 @@
-SELECT * FROM project_fundamentals QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_date DESC, id DESC) = 1
+SELECT * FROM project_fundamentals
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_date DESC, id DESC) = 1

@@ -9,7 +9,8 @@ WITH parsed AS (
          FOR v IN json_extract(body, ['overallRisk', 'sharesShort'])] AS whole,
         [CASE WHEN json_type(v) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(try_cast(v AS DOUBLE))
               THEN try_cast(v AS DOUBLE) END
-         FOR v IN json_extract(body, ['enterpriseToEbitda', 'ebitda', 'quickRatio', 'currentRatio', 'revenueGrowth'])] AS n
+         FOR v IN json_extract(body,
+             ['enterpriseToEbitda', 'ebitda', 'quickRatio', 'currentRatio', 'revenueGrowth'])] AS n
     FROM parsed
 )
 SELECT answer_id, symbol, answered_at, body, body IS NOT NULL AS answered,

@@ -12,8 +12,8 @@ from strikesieve.plans.ideas import raw_ideas
 from strikesieve.plans.pages import extract_tables
 from strikesieve.plans.specs import COVERED_CALLS, CREDIT_SPREADS
 from strikesieve.settings import DEFAULT_SCREEN, Screen
+from strikesieve.sources.feed import answers_on
 from strikesieve.sources.inputs import Inputs
-from strikesieve.sources.provider import answers_on
 
 
 def fundamentals_feed_scan(spark: SparkSession, data_dir: str, screen: Screen = DEFAULT_SCREEN) -> DataFrame:

@@ -12,13 +12,17 @@ from strikesieve.settings import Screen
 from strikesieve.sources.inputs import Inputs
 
 
-def passes_price(min_price: float | Column) -> Column:
+def passes_price(min_price: float) -> Column:
     return (F.col("price") >= min_price) & ~F.isnan("price")
 
 
+def passes_volume(volume_above: int) -> Column:
+    return F.col("volume") > volume_above
+
+
 def passes_limits(screen: Screen) -> Column:
     """Whether one sighting passes both limits. Null and NaN fail."""
-    return passes_price(screen.min_price) & (F.col("volume") > screen.volume_above)
+    return passes_price(screen.min_price) & passes_volume(screen.volume_above)
 
 
 def is_profitable() -> Column:

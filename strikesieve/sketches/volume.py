@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikesieve.analytics.volume import OPTION_KEY, option_sightings
@@ -21,10 +21,15 @@ _TRACKED_SYMBOLS = 6000
 _MERGE_GROUPS = 64
 
 
+def _sketch(key: Column | str) -> Column:
+    return F.hll_sketch_agg(key, _REGISTER_BITS).alias("sketch")
+
+
 def distinct_options(volume: DataFrame) -> DataFrame:
     """Sightings and estimated distinct options per day, and for all days together under a null day."""
     sightings = option_sightings(volume).select(F.to_date("seen_at").alias("day"), F.xxhash64(*OPTION_KEY).alias("key"))
-    daily = sightings.groupBy("day").agg(F.expr("count(*) AS n"), F.hll_sketch_agg("key", _REGISTER_BITS).alias("sketch"))
+    daily = sightings.groupBy("day").agg(F.expr("count(*) AS n"), _sketch("key"))
+    # This row makes the total appear even without any sightings.
     nothing = volume.sparkSession.sql("SELECT 0L AS n")
     return (
         daily.withColumn("day", F.expr("explode(array(day, NULL))"))
@@ -67,7 +72,7 @@ def store_symbol_sketches(volume: DataFrame, screen: Screen, table: StoredTable)
     """
     # Hashing first makes the empty symbol count; the sketch would skip it.
     symbol = F.when(F.isnotnull("symbol") & passes_limits(screen), F.xxhash64("symbol"))
-    daily = volume.groupBy(F.to_date("seen_at").alias("day")).agg(F.hll_sketch_agg(symbol, _REGISTER_BITS).alias("sketch"))
+    daily = volume.groupBy(F.to_date("seen_at").alias("day")).agg(_sketch(symbol))
     table.merge(daily, lambda stored: stored.union(daily).groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch")))
 
 

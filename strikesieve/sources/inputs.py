@@ -49,7 +49,9 @@ class Inputs:
         return reader.parquet(f"{self._folder.path}/{{{source.name}.parquet}}")
 
     def _stored_name(self, source: Source) -> str | None:
-        names = [f"{source.name}.parquet", source.csv_name, *([source.name] if source.name in _DOCUMENT_READERS else [])]
+        names = [f"{source.name}.parquet", source.csv_name]
+        if source.name in _DOCUMENT_READERS:
+            names.append(source.name)
         return next(filter(self._folder.has, names), None) if self._folder else None
 
     def _open(self, source: Source) -> DataFrame:

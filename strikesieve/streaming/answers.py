@@ -8,7 +8,7 @@ from strikesieve.operators.execution import materialize
 from strikesieve.operators.joins import lookup
 from strikesieve.plans.fundamentals import CACHE_COLUMNS, highest, with_new_ids
 from strikesieve.sources import schemas
-from strikesieve.sources.provider import ANSWER_ORDER, FIELDS, read_answers
+from strikesieve.sources.feed import ANSWER_ORDER, FIELDS, read_answers
 from strikesieve.sources.stored import Batch, StoredTable, no_rows
 from strikesieve.sources.warehouse import Warehouse
 from strikesieve.streaming.job import StreamingJob

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from strikesieve.sources.stored import Batch
+from strikesieve.sources.stored import Batch, no_rows
 from strikesieve.sources.warehouse import Warehouse
 
 
@@ -55,4 +55,6 @@ class StreamingJob(ABC):
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all input that has arrived since the last run, and return the result."""
         self.start(*streams).awaitTermination()
+        if not self.table.exists():
+            self.apply(no_rows(self.table.spark, self.plan(*streams).schema), batch={})
         return self.result()

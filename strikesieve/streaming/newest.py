@@ -25,7 +25,8 @@ class NewestSeen:
         if self._table.exists():
             order = F.struct(*self._order_by)
             seen = self._table.read().select(self._key, order.alias("_seen"))
-            newest = newest.join(seen, self._key, "left").where(F.isnull("_seen") | (order > F.col("_seen"))).drop("_seen")
+            is_news = F.isnull("_seen") | (order > F.col("_seen"))
+            newest = newest.join(seen, self._key, "left").where(is_news).drop("_seen")
         return materialize(newest)
 
     def record(self, news: DataFrame, batch: Batch) -> None:

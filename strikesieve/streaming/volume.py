@@ -51,8 +51,10 @@ class LiveUniverse(StreamingJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         changed = materialize(rows).join(self._eligible, "symbol")
-        members = changed.withColumn("n_rows", F.expr("n_sightings * n_listings"))
-        self.table.upsert(members.select("symbol", "n_rows", "first_seen", "last_seen", "max_volume"), ["symbol"], batch)
+        members = changed.selectExpr(
+            "symbol", "n_sightings * n_listings AS n_rows", "first_seen", "last_seen", "max_volume"
+        )
+        self.table.upsert(members, ["symbol"], batch)
 
 
 class _WindowedMeasures(StreamingJob):

@@ -100,7 +100,9 @@ class _Maker(random.Random):
     def sighting(self) -> dict:
         return {
             "symbol": self.usually(self.symbol(), "UNLISTED", "s1", "--"),
-            "price": self.usually(self.one_of(14.99, 15.0, 20.0, 20.3, 21.5, 25.0), nan, inf, 0.0, -1.0, 0.2, 100.0, 2030.0),
+            "price": self.usually(
+                self.one_of(14.99, 15.0, 20.0, 20.3, 21.5, 25.0), nan, inf, 0.0, -1.0, 0.2, 100.0, 2030.0
+            ),
             "expiry": self.date_text(),
             "strike_price": self.usually(self.one_of(19.9, 20.0, 20.3, 21.0, 25.0), nan, inf, -5.0, 0.0),
             "type": self.usually(self.one_of("Put", "Call"), "PUT", "call", "Other"),
@@ -178,7 +180,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         fields = {key.lower(): value for key, value in make.fundamentals(nan).items()}
         return {"symbol": symbol, **fields, "fetched_date": make.choice(_DAYS) + timedelta(days=make.one_of(-1, 0, 1))}
 
-    cache = [cached(make.symbol()) for _ in range(40)] + [{**cached("HOT"), "ebitda": 1.0, "fetched_date": date(2025, 4, 1)}]
+    cache = [cached(make.symbol()) for _ in range(40)]
+    cache.append({**cached("HOT"), "ebitda": 1.0, "fetched_date": date(2025, 4, 1)})
     deliveries = [(make.symbol(), make.moment()) for _ in range(300)]
     deliveries += [(symbol, datetime(2025, 3, 28, 23)) for symbol in _SYMBOLS[:-3] * 2]
     feed = numbered("answer_id", [{"symbol": s, "answered_at": at, "payload": make.payload()} for s, at in deliveries])
@@ -192,7 +195,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "ticker_cache": [{**row, "id": number} for row, number in zip(cache, make.sample(range(-50, 500), len(cache)))],
         "fundamentals_feed": feed + make.sample(feed, 30),
         "overbought_oversold": [
-            {"symbol": make.usually(make.symbol()), "condition": make.choice(conditions), "list_date": make.choice(_DAYS)}
+            {
+                "symbol": make.usually(make.symbol()),
+                "condition": make.choice(conditions),
+                "list_date": make.choice(_DAYS),
+            }
             for _ in range(150)
         ],
     }

@@ -112,7 +112,8 @@ def extract_table(html: str | None, table_id: str) -> tuple[str | None, list, li
         return "no_html", [], []
     builder = _TreeBuilder()
     builder.feed(html)
-    tables = [each for each in builder.stack[0].descendants() if each.tag == "table" and each.attributes.get("id") == table_id]
+    elements = builder.stack[0].descendants()
+    tables = [element for element in elements if element.tag == "table" and element.attributes.get("id") == table_id]
     if not tables or not tables[0].own("thead"):
         return "no_header" if tables else "no_table", [], []
     table = tables[0]
@@ -123,7 +124,11 @@ def extract_table(html: str | None, table_id: str) -> tuple[str | None, list, li
 
 
 _ONE_OPTION = {"stock_price": money, "expiry": midnight}
-CONVERSIONS = {"CreditSpreadFile": {"price": money, "iv_rank": percent}, "shortPuts": _ONE_OPTION, "coveredCalls": _ONE_OPTION}
+CONVERSIONS = {
+    "CreditSpreadFile": {"price": money, "iv_rank": percent},
+    "shortPuts": _ONE_OPTION,
+    "coveredCalls": _ONE_OPTION,
+}
 
 
 def column_name(header: str | None) -> str | None:
@@ -144,7 +149,9 @@ def checked_pages(data_dir: str) -> list[dict]:
             status = "name_collision"
         elif not {"symbol", *readers} <= set(names):
             status = "missing_column"
-        elif any(row[name] is not None and read(row[name]) is None for row in rows[:-1] for name, read in readers.items()):
+        elif any(
+            row[name] is not None and read(row[name]) is None for row in rows[:-1] for name, read in readers.items()
+        ):
             status = "bad_value"
         else:
             status = "ok"

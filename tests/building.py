@@ -25,7 +25,8 @@ def source_frame(spark: SparkSession, source: Source, rows: list[dict]) -> DataF
     """An input table from rows that name only the columns that matter; its first column defaults to 1, 2, 3."""
     first, kind = next(iter(source.types.items()))
     defaults = ({first: number} if kind == "bigint" else {} for number in range(1, len(rows) + 1))
-    return spark.createDataFrame(to_table(source, [default | row for default, row in zip(defaults, rows)]), source.schema)
+    filled = [default | row for default, row in zip(defaults, rows)]
+    return spark.createDataFrame(to_table(source, filled), source.schema)
 
 
 class Killed(BaseException):

@@ -14,7 +14,8 @@ STATED = [name for name in QUERIES if name in STATEMENTS]
 def comparisons(request, spark):
     """Small queries mostly wait, so those selected for this session are compared side by side."""
     folder = request.getfixturevalue(request.param)
-    selected = {item.callspec.params["name"] for item in request.session.items if item.originalname == "test_matches_its_sql"}
+    tests = (item for item in request.session.items if item.originalname == "test_matches_its_sql")
+    selected = {test.callspec.params["name"] for test in tests}
 
     def compare(name: str) -> None:
         assert_same_table(QUERIES[name](spark, folder), run_sql(folder, STATEMENTS[name]))

@@ -45,7 +45,7 @@ def test_text_is_split_like_the_standard_library_does(spark):
         text = io.StringIO()
         writer = csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"]), quoting=chance.randrange(2))
         writer.writerows(chance.choices(values, k=chance.choice([0, 1, 3, 3, 3])) for _ in range(chance.randrange(5)))
-        # Some files are cut off on purpose.
+        # These files are made up for the test, and some are cut off on purpose.
         kept = chance.choice([None, None, chance.randrange(40)])
         contents.append(chance.choice(["", BYTE_ORDER_MARK]) + text.getvalue()[:kept].rstrip("\r"))
     found = grids_of(spark, contents).selectExpr("content", "array_prepend(records, headers)")
@@ -66,17 +66,25 @@ def test_tells_why_a_file_is_unreadable(spark):
 
 def test_a_very_long_file_is_read_whole(spark):
     content = "a,b\n" + '"x""y",z\n' * 50_000 + '"' + 'long""' * 50_000 + '",end'
-    assert rows_of(grids_of(spark, [content]).selectExpr("size(records)", "length(records[50000][0])")) == [(50_001, 250_000)]
+    sizes = grids_of(spark, [content]).selectExpr("size(records)", "length(records[50000][0])")
+    assert rows_of(sizes) == [(50_001, 250_000)]
 
 
 def test_a_folder_of_files_is_scanned_like_their_stored_text(spark, tmp_path, warehouse):
-    files = {"run 1/a+b.csv": "x\n1\n", "run 1/empty.csv": "", "run2/a+b.csv": BYTE_ORDER_MARK + "y\n2", "run2/note.txt": "z\n3"}
+    files = {
+        "run 1/a+b.csv": "x\n1\n",
+        "run 1/empty.csv": "",
+        "run2/a+b.csv": BYTE_ORDER_MARK + "y\n2",
+        "run2/note.txt": "z\n3",
+    }
     for name, content in files.items():
         (tmp_path / "run_files" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "run_files" / name).write_text(content)
 
-    assert_same_rows(queries.csv_scan(spark, str(tmp_path), warehouse.root).select("header", "value"), [("x", "1"), ("y", "2")])
-    assert_same_rows(warehouse.quarantine("run_files").read().select("file_name", "reason"), [("empty.csv", "no_record")])
+    cells = queries.csv_scan(spark, str(tmp_path), warehouse.root)
+    assert_same_rows(cells.select("header", "value"), [("x", "1"), ("y", "2")])
+    unreadable = warehouse.quarantine("run_files").read()
+    assert_same_rows(unreadable.select("file_name", "reason"), [("empty.csv", "no_record")])
     runs = Inputs(spark, str(tmp_path)).files.groupBy("run_id").agg({"file_name": "min"})
     assert [name for _, name in rows_of(runs)] == ["a+b.csv"] * 2
 
@@ -84,7 +92,8 @@ def test_a_folder_of_files_is_scanned_like_their_stored_text(spark, tmp_path, wa
 def test_runs_without_a_readable_snapshot_use_their_page(spark, any_dir, warehouse):
     files = sorted(brute_force.read_rows(any_dir, "run_files"), key=lambda file: file["file_id"])
     snapshots = {file["run_id"]: parse(file["content"]) for file in files if file["file_name"] == "credit_spread.csv"}
-    pages = {page["run_id"]: page for page in brute_force.checked_pages(any_dir) if page["report"] == "CreditSpreadFile"}
+    captures = (page for page in brute_force.checked_pages(any_dir) if page["report"] == "CreditSpreadFile")
+    pages = {page["run_id"]: page for page in captures}
     expected = []
     for run_id in {*snapshots, *pages}:
         source, ideas = "page", pages.get(run_id, {}).get("ideas", [])
@@ -92,7 +101,8 @@ def test_runs_without_a_readable_snapshot_use_their_page(spark, any_dir, warehou
             names = [brute_force.column_name(header) for header in snapshots[run_id][0]]
             padded = (record + [None] * (len(names) - len(record)) for record in snapshots[run_id][1:])
             source, ideas = "file", [dict(zip(reversed(names), reversed(record))) for record in padded]
-        expected += [(run_id, n, source, *map(idea.get, CREDIT_SPREADS.columns)) for n, idea in enumerate(ideas, start=1)]
+        for row_no, idea in enumerate(ideas, start=1):
+            expected.append((run_id, row_no, source, *map(idea.get, CREDIT_SPREADS.columns)))
 
     assert_same_rows(queries.csv_scan_fallback(spark, any_dir, warehouse.root), expected)
     all_runs = {row["run_id"] for row in files + brute_force.checked_pages(any_dir)}

@@ -28,7 +28,13 @@ DELIVERED = [
     ("LATE", datetime(2025, 3, 27, 23, 59), '{"ebitda": 9}'),
     ("UNWANTED", AS_OF, '{"ebitda": 9}'),
 ]
-RESOLVED = [("FRESH", "cache", None), ("EMPTY", "feed", None), ("FAILS", "none", None), ("NEW", "feed", 7.0), ("LATE", "none", None)]
+RESOLVED = [
+    ("FRESH", "cache", None),
+    ("EMPTY", "feed", None),
+    ("FAILS", "none", None),
+    ("NEW", "feed", 7.0),
+    ("LATE", "none", None),
+]
 SHOWN = ("id", "symbol", "ebitda", "fetched_date")
 
 
@@ -42,7 +48,8 @@ def cache(spark, warehouse):
 @pytest.fixture
 def refresh(spark):
     symbols = frame(spark, "symbol string", [row[:1] for row in RESOLVED])
-    feed = source_frame(spark, schemas.FEED, [dict(zip(("symbol", "answered_at", "payload"), row)) for row in DELIVERED])
+    deliveries = [{"symbol": symbol, "answered_at": at, "payload": payload} for symbol, at, payload in DELIVERED]
+    feed = source_frame(spark, schemas.FEED, deliveries)
 
     def run(cache) -> tuple[list[tuple], str | None]:
         result = fundamentals.refresh_cache(symbols, cache, feed, AS_OF)
@@ -61,7 +68,8 @@ def test_refresh_replaces_only_the_symbols_that_the_provider_answered(cache, ref
 def test_a_second_refresh_hits_the_cache_and_writes_nothing(cache, refresh):
     refresh(cache)
     folders = cache.folders()
-    assert refresh(cache) == (sorted((symbol, source.replace("feed", "cache"), value) for symbol, source, value in RESOLVED), None)
+    from_cache = [(symbol, source.replace("feed", "cache"), ebitda) for symbol, source, ebitda in RESOLVED]
+    assert refresh(cache) == (sorted(from_cache), None)
     assert cache.folders() == folders
 
 
@@ -106,4 +114,5 @@ def test_a_stopped_compaction_loses_no_row_and_is_finished_by_the_next(cache, wa
     for _ in range(2):
         fundamentals.compact_cache(cache, archive, TODAY)
         assert_same_rows(cache.read().select("id"), [(1,), (4,), (5,)])
-        assert_same_rows(archive.read().select("id", "ebitda", "fate"), [(2, 1.0, "superseded"), (3, 1.0, "superseded"), (6, 1.0, "expired")])
+        archived = archive.read().select("id", "ebitda", "fate")
+        assert_same_rows(archived, [(2, 1.0, "superseded"), (3, 1.0, "superseded"), (6, 1.0, "expired")])

@@ -1,12 +1,14 @@
 import random
+from collections import defaultdict
 
 import pytest
 
-from strikesieve.audits.queries import page_capture_audit
+from strikesieve.audits.queries import page_capture_audit, watch_list_health
 from strikesieve.functions.html_tables import plain_table_markup
 from strikesieve.operators import grids
 from strikesieve.plans.queries import html_table_extract
 from strikesieve.plans.steps import drop_last_row
+from strikesieve.settings import DEFAULT_SCREEN
 from tests import brute_force
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
@@ -29,7 +31,10 @@ REAL = table("<tr><td>real</td></tr>")
 @pytest.mark.parametrize(
     "html, records",
     [
-        (f"<!-- {DECOY} --><script>x = '{DECOY}'</script><div style='DISPLAY : none'><div></div>{DECOY}</div>{REAL}", [["real"]]),
+        (
+            f"<!-- {DECOY} --><script>x = '{DECOY}'</script><div style='DISPLAY : none'><div></div>{DECOY}</div>{REAL}",
+            [["real"]],
+        ),
         (table("<tr><td>decoy</td></tr>", ' data-id="t" id="T"') + REAL + DECOY, [["real"]]),
         (f"<table><tr><td>{REAL}</td></tr></table>", [["real"]]),
         (REAL.replace('id="t"', 'id="&#116;"') + DECOY, [["real"]]),
@@ -39,32 +44,43 @@ REAL = table("<tr><td>real</td></tr>")
         (table('<tr><td>x</td><td rowspan="0">y</td></tr><tr></tr>'), [["x", "y"], [None, "y"]]),
         (table('<tr><td colspan="0">x</td><td colspan="wide">y</td></tr>'), [["x", "y"]]),
         (table(f"<tr><td>({REAL})</td><td><img style='display:none'>z</td></tr>"), [["(ABreal)", "z"]]),
-        (f'<table id="t"><tfoot><tr><td>foot</td></tr></tfoot>{HEAD}<tr><td>body</td></tr></table>', [["body"], ["foot"]]),
+        (
+            f'<table id="t"><tfoot><tr><td>foot</td></tr></tfoot>{HEAD}<tr><td>body</td></tr></table>',
+            [["body"], ["foot"]],
+        ),
         (table(f"<tr><td>{'📉' * 300}</td></tr>"), [["📉" * 255]]),
         ("<![if IE]><![odd]>" + REAL, [["real"]]),
     ],
 )
 def test_reads_the_first_visible_table(spark, html, records):
-    assert rows_of(grids.html_grids(pages_of(spark, [html]), "report").select("headers", "records")) == [(["A", "B"], records)]
+    found = grids.html_grids(pages_of(spark, [html]), "report")
+    assert rows_of(found.select("headers", "records")) == [(["A", "B"], records)]
 
 
 def test_tells_why_a_page_has_no_grid(spark):
-    htmls = [None, "", "<p>Sign in</p>", '<table id="t"><tr><td>1</td></tr></table>', '<table id="t"><thead></thead></table>']
+    without_head, with_empty_head = '<table id="t"><tr><td>1</td></tr></table>', '<table id="t"><thead></thead></table>'
+    htmls = [None, "", "<p>Sign in</p>", without_head, with_empty_head]
     problems = grids.html_grids(pages_of(spark, htmls), "report").select("page_id", "problem")
     assert_same_rows(problems, list(enumerate(["no_html", "no_table", "no_table", "no_header", None])))
 
 
 def random_page(chance: random.Random) -> str:
     is_plain = chance.random() < 0.5
-    texts = ["x", " y ", "&amp;", "&lt;b&gt;", "&#36;5", "&nbsp;", "\n", "<br>", "<b>z</b>", '<a href="a>b">l</a>', "2", ">"]
+    texts = ["x", " y ", "&amp;", "&lt;b&gt;", "&#36;5", "&nbsp;", "\n"]
+    texts += ["<br>", "<b>z</b>", '<a href="a>b">l</a>', "2", ">"]
     attributes = ["", "", ' class="c"', ' colspan="2"', ' class="c" colspan="3" data-x="colspan"']
     if not is_plain:
-        texts += ["&eacute;", "<!-- <td>c</td> -->", '<i style="display:none"><i>h</i>h</i>', DECOY, "<br/>", "<p>p</p>"]
-        attributes += [' rowspan="2"', ' rowspan="3" colspan="2"', ' style="color:red; display: none"', ' style="color:red"']
+        hidden = '<i style="display:none"><i>h</i>h</i>'
+        texts += ["&eacute;", "<!-- <td>c</td> -->", hidden, DECOY, "<br/>", "<p>p</p>"]
+        attributes += [' rowspan="2"', ' rowspan="3" colspan="2"']
+        attributes += [' style="color:red; display: none"', ' style="color:red"']
 
     def row() -> str:
         tags = chance.choices(["td", "th"], k=chance.randrange(5))
-        cells = (f"<{tag}{chance.choice(attributes)}>{''.join(chance.choices(texts, k=chance.randrange(4)))}</{tag}>" for tag in tags)
+        cells = (
+            f"<{tag}{chance.choice(attributes)}>{''.join(chance.choices(texts, k=chance.randrange(4)))}</{tag}>"
+            for tag in tags
+        )
         return f"<tr>{chance.choice(['', ' ']).join(cells)}</tr>\n"
 
     def section(tag: str) -> str:
@@ -73,7 +89,8 @@ def random_page(chance: random.Random) -> str:
     sections = [section("tbody") for _ in range(chance.randrange(3))] + [section("tfoot")] * chance.randrange(2)
     other = table("<tr><td>other</td></tr>", ' data-id="t" id="t2"')
     before = chance.choice(["", "<p>a &copy; b</p>", other, f"<!-- {DECOY} -->", f"<script>s = '{DECOY}'</script>"])
-    return f'{before}<div class="bar"><table class="grid" id="t"><thead>{row()}</thead>{"".join(sections)}</table></div>'
+    wanted = f'<table class="grid" id="t"><thead>{row()}</thead>{"".join(sections)}</table>'
+    return f'{before}<div class="bar">{wanted}</div>'
 
 
 def test_both_paths_agree_with_a_document_tree(spark):
@@ -100,7 +117,9 @@ def test_a_very_long_page_is_read_whole(spark):
 
 def test_extracted_cells(spark, any_dir):
     records = [
-        (page, row_no, record) for page in brute_force.checked_pages(any_dir) for row_no, record in enumerate(page["records"], 1)
+        (page, row_no, record)
+        for page in brute_force.checked_pages(any_dir)
+        for row_no, record in enumerate(page["records"], start=1)
     ]
     cells = [
         (page["page_id"], row_no, col_no, header, value)
@@ -108,7 +127,8 @@ def test_extracted_cells(spark, any_dir):
         for col_no, (header, value) in enumerate(zip(page["headers"], record), start=1)
     ]
     assert_same_rows(html_table_extract(spark, any_dir), cells)
-    assert_same_rows(drop_last_row(spark, any_dir).drop("cells"), [(page["page_id"], row_no) for page, row_no, _ in records])
+    kept_rows = [(page["page_id"], row_no) for page, row_no, _ in records]
+    assert_same_rows(drop_last_row(spark, any_dir).drop("cells"), kept_rows)
 
 
 def test_capture_audit(spark, any_dir):
@@ -119,3 +139,15 @@ def test_capture_audit(spark, any_dir):
         return page["page_id"], page["report"], page["status"], len(page["records"]) if has_rows else None, lost
 
     assert_same_rows(page_capture_audit(spark, any_dir), [audited(page) for page in brute_force.checked_pages(any_dir)])
+
+
+def test_watch_list_health(spark, any_dir):
+    captures, expected = defaultdict(list), []
+    for page in sorted(brute_force.checked_pages(any_dir), key=lambda page: page["captured_at"]):
+        captures[page["url"]].insert(0, page)
+    for url, newest_first in captures.items():
+        n_failed = [*(page["status"] for page in newest_first), "ok"].index("ok")
+        good_at = newest_first[n_failed]["captured_at"] if n_failed < len(newest_first) else None
+        age = good_at and (DEFAULT_SCREEN.day - good_at.date()).days
+        expected.append((url, len(newest_first), newest_first[0]["status"], n_failed, good_at, age))
+    assert_same_rows(watch_list_health(spark, any_dir), expected)

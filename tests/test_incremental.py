@@ -45,7 +45,8 @@ def test_the_archive_takes_each_batch_once_and_leaves_other_days_untouched(input
     assert_same_rows(archive.summary(), run_sql(awkward_dir, STATEMENTS["archive_volume_by_day"]))
 
     files = set(archive.read().inputFiles())
-    late = third.where("symbol IS NOT NULL").orderBy("src_pos").limit(1).selectExpr("* EXCEPT (multiple, src_pos)", "99L AS multiple", "1L AS src_pos")
+    known = third.where("symbol IS NOT NULL").orderBy("src_pos").limit(1)
+    late = known.selectExpr("* EXCEPT (multiple, src_pos)", "99L AS multiple", "1L AS src_pos")
     archive.load(late.unionByName(second))
     (added,) = set(archive.read().inputFiles()) ^ files
     assert Path(added).parent.name == f"day={late.first().seen_at.date()}"
@@ -67,5 +68,6 @@ def test_a_backfill_resumes_and_rebuilds_single_days(spark, inputs, awkward_dir,
     backfill(inputs, warehouse, DEFAULT_SCREEN, days=[day], rebuild=True)
     assert_same_rows(table.read(), expected)
 
-    unreadable = run_sql(awkward_dir, STATEMENTS["checked_ideas"] + " WHERE is_unreadable").select(["report", "src_pos"])
+    statement = STATEMENTS["checked_ideas"] + " WHERE is_unreadable"
+    unreadable = run_sql(awkward_dir, statement).select(["report", "src_pos"])
     assert_same_rows(warehouse.quarantine("daily_reports").read().select("report", "src_pos"), unreadable)

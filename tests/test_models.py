@@ -70,13 +70,16 @@ def test_implied_volatility_gives_back_the_premium(spark, any_dir):
     def is_solvable(idea: dict) -> bool:
         if not all((idea[name] or 0) > 0 for name in ("price", "strike", "premium")):
             return False
-        if (idea["expiry"] or date.min) <= idea["captured_at"].date() or idea["premium"] - value(idea, 1e-15) < 0.005 - 1e-10:
+        has_expired = (idea["expiry"] or date.min) <= idea["captured_at"].date()
+        if has_expired or idea["premium"] - value(idea, 1e-15) < 0.005 - 1e-10:
             return False
         return value(idea, 0.01) <= idea["premium"] <= value(idea, 5)
 
-    found = {(report, position): volatility for report, position, _, volatility in rows_of(implied_volatility(spark, any_dir))}
-    ideas = {(row["report"], row["src_pos"]): row for row in sql_rows(any_dir, "typed_ideas") if row["report"] != "credit_spreads"}
-    assert {key: volatility is not None for key, volatility in found.items()} == {key: is_solvable(idea) for key, idea in ideas.items()}
+    found = {row[:2]: row[-1] for row in rows_of(implied_volatility(spark, any_dir))}
+    options = (row for row in sql_rows(any_dir, "typed_ideas") if row["report"] != "credit_spreads")
+    ideas = {(row["report"], row["src_pos"]): row for row in options}
+    is_solved = {key: volatility is not None for key, volatility in found.items()}
+    assert is_solved == {key: is_solvable(idea) for key, idea in ideas.items()}
     for key, volatility in found.items():
         assert volatility is None or value(ideas[key], volatility) == pytest.approx(ideas[key]["premium"], abs=1e-9)
 
@@ -85,7 +88,8 @@ def test_profitability_model(spark, any_dir, data_dir):
     def example(answer: dict) -> tuple:
         if answer["ebitda"] is None:
             return answer["symbol"], "unknown", None
-        return answer["symbol"], "test" if md5(answer["symbol"].encode()).hexdigest()[0] in "0123" else "train", answer["ebitda"] > 0
+        is_held_out = md5(answer["symbol"].encode()).hexdigest()[0] in "0123"
+        return answer["symbol"], "test" if is_held_out else "train", answer["ebitda"] > 0
 
     scored = rows_of(queries.profitability_model(spark, any_dir))
     assert_same_rows([row[:-1] for row in scored], [example(answer) for answer in sql_rows(any_dir, "latest_answers")])
@@ -94,9 +98,12 @@ def test_profitability_model(spark, any_dir, data_dir):
 
 def test_idea_outcome_model(spark, any_dir, data_dir):
     def split(idea: dict) -> str:
-        return "train" if idea["expiry"] < date(2025, 3, 3) else "test" if idea["captured_at"].date() >= date(2025, 3, 3) else "gap"
+        if idea["expiry"] < date(2025, 3, 3):
+            return "train"
+        return "test" if idea["captured_at"].date() >= date(2025, 3, 3) else "gap"
 
-    splits = {(idea["report"], idea["src_pos"]): split(idea) for idea in sql_rows(any_dir, "typed_ideas") if idea["expiry"]}
+    ideas = sql_rows(any_dir, "typed_ideas")
+    splits = {(idea["report"], idea["src_pos"]): split(idea) for idea in ideas if idea["expiry"]}
     outcomes = {(row["report"], row["src_pos"]): row["worthless"] for row in sql_rows(any_dir, "idea_outcomes")}
     scored = rows_of(queries.idea_outcome_model(spark, any_dir))
     assert_same_rows([row[:-1] for row in scored], [(*key, splits[key], label) for key, label in outcomes.items()])
@@ -136,7 +143,8 @@ def test_held_out_premiums_affect_no_prediction(spark, awkward_dir, tmp_path):
 
 @pytest.mark.parametrize("label", [True, False])
 def test_a_stored_model_scores_later_even_if_it_saw_one_class(spark, warehouse, label):
-    features, rows = Features({"x": "x"}), frame(spark, "x double, label boolean", [(1.0, label), (None, label), (math.inf, label)])
+    features = Features({"x": "x"})
+    rows = frame(spark, "x double, label boolean", [(1.0, label), (None, label), (math.inf, label)])
     StoredClassifier(warehouse, "model", features).train(rows)
     assert all(round(row[-1]) == label for row in rows_of(StoredClassifier(warehouse, "model", features).score(rows)))
     with pytest.raises(ValueError, match="other features"):

@@ -46,7 +46,8 @@ def test_ids_have_no_gaps_however_positions_are_spread(spark, partitions):
 def test_one_rows_many_copies_are_shared_among_tasks(spark):
     rows = frame(spark, "position bigint, copies bigint", [(1, 2), (2, 1_000_003), (3, 1)])
     copies = number_copies(rows, "copies", ["position"])
-    assert rows_of(copies.selectExpr("count(*)", "count(DISTINCT id)", "min(id)", "max(id)")) == [(1_000_006, 1_000_006, 1, 1_000_006)]
+    ids = copies.selectExpr("count(*)", "count(DISTINCT id)", "min(id)", "max(id)")
+    assert rows_of(ids) == [(1_000_006, 1_000_006, 1, 1_000_006)]
     assert max(count for _, count in rows_of(copies.groupBy(F.spark_partition_id()).count())) < 200_000
 
 
@@ -61,7 +62,8 @@ def test_as_of_folds_agree_with_looking_at_every_event(spark):
     expected = []
     for key, at in asks:
         before = [event for event in events if event[0] == key and event[1] <= at]
-        expected.append((key, at, sum(event[2] for event in before) or None, max((event[3] for event in before), default=None)))
+        total, peak = sum(event[2] for event in before) or None, max((event[3] for event in before), default=None)
+        expected.append((key, at, total, peak))
 
     schema = "key string, at timestamp_ntz"
     asked, happened = frame(spark, schema, asks), frame(spark, f"{schema}, total bigint, peak double", events)
@@ -70,12 +72,20 @@ def test_as_of_folds_agree_with_looking_at_every_event(spark):
 
 def test_ranks_and_medians_are_exact(spark):
     chance = random.Random(9)
-    pool = [0.0, 5e-324, 1.0, 1.0000001, 1e300, *(chance.uniform(-3, 3) * 10 ** chance.randint(-3, 3) for _ in range(60))]
+    pool = [0.0, 5e-324, 1.0, 1.0000001, 1e300]
+    pool += [chance.uniform(-3, 3) * 10 ** chance.randint(-3, 3) for _ in range(60)]
     groups = {size: chance.choices(pool, k=size) for size in (1, 2, 3, 4, 101, 400)}
-    rows = frame(spark, "key int, value double", [(key, value) for key, values in groups.items() for value in [*values, None]])
+    rows = frame(
+        spark, "key int, value double", [(key, value) for key, values in groups.items() for value in [*values, None]]
+    )
 
-    assert_same_rows(group_medians(rows, ["key"], "value"), [(key, key, statistics.median(values)) for key, values in groups.items()])
-    ranks = [(key, v, values.count(v), sum(other < v for other in values)) for key, values in groups.items() for v in set(values)]
+    medians = [(key, key, statistics.median(values)) for key, values in groups.items()]
+    assert_same_rows(group_medians(rows, ["key"], "value"), medians)
+    ranks = [
+        (key, v, values.count(v), sum(other < v for other in values))
+        for key, values in groups.items()
+        for v in set(values)
+    ]
     assert_same_rows(value_ranks(rows, ["key"], "value"), ranks)
 
 
@@ -101,7 +111,11 @@ def test_nearest_neighbours_are_exact_also_among_copies(spark, count):
     chance = np.random.default_rng(count)
     points = np.column_stack([chance.integers(0, 4, count), chance.normal(size=count), chance.lognormal(0, 2, count)])
     points[: count // 3] = points[0]
-    rows = frame(spark, "name string, x double, y double, z double", [(str(n), *point) for n, point in enumerate(points.tolist())])
+    rows = frame(
+        spark,
+        "name string, x double, y double, z double",
+        [(str(n), *point) for n, point in enumerate(points.tolist())],
+    )
 
     found = rows_of(neighbours.nearest_neighbours(rows, "name", ["x", "y", "z"], k=5))
     distances = np.linalg.norm(points[:, None] - points, axis=2)

@@ -47,7 +47,8 @@ def test_an_idea_is_published_once_per_universe_row(spark):
     raw = source_frame(spark, schemas.CREDIT_SPREADS, [{"symbol": symbol, "price": "$1"} for symbol in [*STOCKS, None]])
 
     def published(screen: Screen = DEFAULT_SCREEN, once: bool = False) -> list[str]:
-        rows = rows_of(build_report(raw, CREDIT_SPREADS, universe(spark, screen).sizes(), once=once).select("id", "symbol"))
+        report = build_report(raw, CREDIT_SPREADS, universe(spark, screen).sizes(), once=once)
+        rows = rows_of(report.select("id", "symbol"))
         return [dict(rows)[number] for number in range(1, len(rows) + 1)]
 
     assert published() == ["INSIDE", *["FOURFOLD"] * 4]
@@ -60,7 +61,8 @@ def test_any_report_passes_its_own_columns_through_in_order(spark):
     raw = frame(spark, schema, [(0.5, 7, "INSIDE", 1, "3/9/2025", "mine"), (0.1, 7, "UNSEEN", 2, "weekly", None)])
     report = build_report(raw, ANY_REPORT, universe(spark).sizes())
 
-    assert report.columns == ["yield_p.a.", "comment", "symbol", "expiry", "copies", "on_date", "is_active", "is_featured", "id"]
+    own_columns = ["yield_p.a.", "comment", "symbol", "expiry", "copies"]
+    assert report.columns == [*own_columns, "on_date", "is_active", "is_featured", "id"]
     assert rows_of(report) == [(0.5, " ", "INSIDE", datetime(2025, 3, 9), "mine", " ", True, True, 1)]
     assert rows_of(unreadable_rows(raw, ANY_REPORT).select("symbol", "reason")) == [("UNSEEN", "unreadable expiry")]
     with pytest.raises(ColumnError, match="expiry"):
@@ -81,7 +83,8 @@ def test_a_folder_of_csv_files_is_enough_to_publish(spark, tmp_path, warehouse):
     report = queries.credit_spread_report(spark, str(tmp_path), warehouse=warehouse.root)
     assert report.columns == ["symbol", "price", "prem_width", "rank", "id"]
     assert_same_rows(report, [("ZZ", 1200.5, "40%", 14.0, 1), ("NA", None, "30%", 5.0, 2), ("NA", None, "30%", 5.0, 3)])
-    assert rows_of(warehouse.quarantine("credit_spreads").read().select("price", "reason")) == [("halted", "unreadable price")]
+    quarantined = warehouse.quarantine("credit_spreads").read()
+    assert rows_of(quarantined.select("price", "reason")) == [("halted", "unreadable price")]
 
 
 def test_a_folder_of_saved_pages_is_published_in_the_order_of_their_paths(spark, tmp_path, warehouse):
@@ -104,16 +107,20 @@ def test_one_report_from_its_pages(spark, any_dir, warehouse, report):
     pages = [page for page in brute_force.checked_pages(any_dir) if page["report"] == report.table_id]
     rejected = [(page["page_id"], page["html"], page["status"]) for page in pages if page["status"] != "ok"]
     assert_same_rows(warehouse.quarantine(f"{report.name}_pages").read().select("page_id", "html", "reason"), rejected)
-    assert warehouse.snapshot(report.source.csv_name).read().count() == sum(len(page["ideas"]) for page in pages if page["status"] == "ok")
+    n_ideas = sum(len(page["ideas"]) for page in pages if page["status"] == "ok")
+    snapshot = warehouse.snapshot(report.source.csv_name).read()
+    assert snapshot.count() == n_ideas
 
 
 def test_the_whole_run_describes_what_it_published(spark, any_dir, warehouse):
     expected = []
     for report in REPORTS:
         pages = [page for page in brute_force.checked_pages(any_dir) if page["report"] == report.table_id]
-        accepted, rows = [page for page in pages if page["status"] == "ok"], brute_force.published_from_pages(any_dir, report)
+        accepted = [page for page in pages if page["status"] == "ok"]
+        rows = brute_force.published_from_pages(any_dir, report)
         counts = (len(pages), len(pages) - len(accepted), sum(len(page["ideas"]) for page in accepted))
-        expected.append((report.table_id, report.target, "published", *counts, len(rows), len({row[0] for row in rows})))
+        n_symbols = len({row[0] for row in rows})
+        expected.append((report.table_id, report.target, "published", *counts, len(rows), n_symbols))
     assert_same_rows(queries.publish_reports(spark, any_dir, warehouse=warehouse.root), expected)
 
     unknown = [(page["page_id"],) for page in brute_force.checked_pages(any_dir) if page["status"] == "unknown_report"]
@@ -123,13 +130,16 @@ def test_the_whole_run_describes_what_it_published(spark, any_dir, warehouse):
 def test_failed_reports_keep_their_old_tables_and_dont_stop_the_other(spark, awkward_dir, warehouse):
     for report in REPORTS:
         warehouse.table(report.target).replace(spark.range(1))
-    pages = Inputs(spark, awkward_dir).pages.selectExpr("* EXCEPT (html)", "if(report = 'shortPuts', 'Sign in', html) AS html")
+    signed_out = "if(report = 'shortPuts', 'Sign in', html) AS html"
+    pages = Inputs(spark, awkward_dir).pages.selectExpr("* EXCEPT (html)", signed_out)
+    inputs = Inputs(spark, awkward_dir, report_pages=pages)
     unreachable = {CREDIT_SPREADS: Database(spark, "jdbc:derby:memory:absent").table(CREDIT_SPREADS.target)}
 
-    outcomes = publishing.run_screen(Inputs(spark, awkward_dir, report_pages=pages), warehouse, DEFAULT_SCREEN, targets=unreachable)
+    outcomes = publishing.run_screen(inputs, warehouse, DEFAULT_SCREEN, targets=unreachable)
     assert [outcome.status for outcome in outcomes] == ["failed", "failed", "published"]
     assert rows_of(warehouse.table(SHORT_PUTS.target).read()) == [(0,)]
-    assert_same_rows(warehouse.table(COVERED_CALLS.target).read(), brute_force.published_from_pages(awkward_dir, COVERED_CALLS))
+    covered_calls = warehouse.table(COVERED_CALLS.target).read()
+    assert_same_rows(covered_calls, brute_force.published_from_pages(awkward_dir, COVERED_CALLS))
 
 
 def test_extracted_rows_stand_in_for_an_unreadable_snapshot(spark, awkward_dir):
@@ -156,11 +166,14 @@ def test_strict_publishing_fails_a_report_for_a_row_that_the_screen_would_drop(s
     raw["short_puts"] = source_frame(spark, schemas.SHORT_PUTS, [good, {"symbol": "UNSEEN", "expiry": "weekly"}])
     cache = source_frame(spark, schemas.CACHE, [{"symbol": "INSIDE", "ebitda": 1.0, "fetched_date": date(2025, 3, 28)}])
     known, feed = universe(spark), source_frame(spark, schemas.FEED, [])
-    inputs = Inputs(spark, unusual_volume=known.volume, liquidity=known.liquidity, ticker_cache=cache, fundamentals_feed=feed, **raw)
+    inputs = Inputs(
+        spark, unusual_volume=known.volume, liquidity=known.liquidity, ticker_cache=cache, fundamentals_feed=feed, **raw
+    )
     warehouse.table(SHORT_PUTS.target).replace(spark.range(7))
 
     outcomes = publishing.publish_strictly(inputs, warehouse, DEFAULT_SCREEN)
-    assert [(each.status, each.n_bad, each.first_bad_pos) for each in outcomes] == [("published", 0, None), ("failed", 1, 2), ("published", 0, None)]
+    found = [(outcome.status, outcome.n_bad, outcome.first_bad_pos) for outcome in outcomes]
+    assert found == [("published", 0, None), ("failed", 1, 2), ("published", 0, None)]
     assert [warehouse.table(report.target).read().count() for report in REPORTS] == [1, 7, 1]
 
 
@@ -179,6 +192,8 @@ def test_the_command_line_publishes_to_a_database(spark, awkward_dir, warehouse,
 
 
 def test_the_command_line_runs_a_query_with_its_own_limits(spark, awkward_dir, tmp_path):
-    options = ["--inputs", awkward_dir, "--as-of", "2025-03-28T22:00", "--min-price", "25", "--output", str(tmp_path / "out")]
+    output = str(tmp_path / "out")
+    options = ["--inputs", awkward_dir, "--as-of", "2025-03-28T22:00", "--min-price", "25", "--output", output]
     assert cli.main(["query", "screen_universe", *options]) == 0
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), run_sql(awkward_dir, STATEMENTS["screen_universe"] + " WHERE price >= 25"))
+    expected = run_sql(awkward_dir, STATEMENTS["screen_universe"] + " WHERE price >= 25")
+    assert_same_rows(spark.read.parquet(output), expected)

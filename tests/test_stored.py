@@ -26,7 +26,9 @@ def database(spark) -> Database:
 
 @pytest.fixture(params=["files", "database"])
 def table(request, warehouse, database):
-    return warehouse.table("ideas") if request.param == "files" else database.table("ideas", column_types="symbol VARCHAR(9)")
+    if request.param == "files":
+        return warehouse.table("ideas")
+    return database.table("ideas", column_types="symbol VARCHAR(9)")
 
 
 def test_replace_changes_rows_and_columns_even_to_no_rows(spark, table):

@@ -40,11 +40,12 @@ class Landing:
         shutil.copytree(data_dir, folder, ignore=shutil.ignore_patterns(*(f"{name}.parquet" for name in streamed)))
         self.folder = str(folder)
         self._tables = {folder / f"{name}.parquet": pq.read_table(f"{data_dir}/{name}.parquet") for name in streamed}
+        for path in self._tables:
+            path.mkdir()
 
     def land(self, part: int) -> None:
         for path, table in self._tables.items():
             shuffled = random.Random(0).sample(range(len(table)), len(table))
-            path.mkdir(exist_ok=True)
             pq.write_table(table.take(shuffled[part::PARTS]), path / f"_{part}")
             (path / f"_{part}").rename(path / f"{part}.parquet")
 
@@ -77,15 +78,18 @@ def test_survives_disorder_restarts_and_crashes(spark, awkward_dir, tmp_path, wa
 
 
 def test_watch_lists_of_the_sample_pages(spark, data_dir, warehouse):
-    assert_same_rows(queries.stream_publish_pages(spark, data_dir, warehouse=warehouse.root), brute_force.watch_lists(data_dir))
-    rejected = [(page["page_id"], page["status"]) for page in brute_force.checked_pages(data_dir) if page["status"] != "ok"]
+    published = queries.stream_publish_pages(spark, data_dir, warehouse=warehouse.root)
+    assert_same_rows(published, brute_force.watch_lists(data_dir))
+    pages = brute_force.checked_pages(data_dir)
+    rejected = [(page["page_id"], page["status"]) for page in pages if page["status"] != "ok"]
     assert_same_rows(warehouse.quarantine("watch_lists").read().select("page_id", "reason"), rejected)
 
 
 def test_a_running_job_picks_up_files_as_they_land(spark, awkward_dir, tmp_path, warehouse):
     landing, job = Landing(awkward_dir, tmp_path / "inputs", ["unusual_volume"]), HourlyVolume(warehouse)
     landing.land(0)
-    running = job.start(Inputs(spark, landing.folder).stream(schemas.VOLUME, files_per_batch=1), every="100 milliseconds")
+    sightings = Inputs(spark, landing.folder).stream(schemas.VOLUME, files_per_batch=1)
+    running = job.start(sightings, every="100 milliseconds")
     try:
         for part in range(1, PARTS):
             landing.land(part)
@@ -102,3 +106,9 @@ def test_a_limit_on_lateness_frees_the_state_of_the_alerts(spark, awkward_dir, w
     held = [progress.stateOperators[0].numRowsTotal for progress in running.recentProgress]
     assert held[-1] < held[0] / 3
     assert_same_rows(job.result(), expected_rows(awkward_dir, "stream_idea_alerts"))
+
+
+@pytest.mark.parametrize("name", ["stream_screen_universe", "stream_dedupe_volume", "stream_file_ingest"])
+def test_the_result_is_empty_before_anything_has_landed(spark, awkward_dir, tmp_path, name):
+    landing = Landing(awkward_dir, tmp_path / "inputs", STREAMS[name][0])
+    assert getattr(queries, name)(spark, landing.folder).isEmpty()

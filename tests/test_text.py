@@ -13,7 +13,8 @@ from tests.comparing import rows_of
 
 
 def read_all(spark, reader, values, data_type="string") -> dict:
-    return dict(rows_of(frame(spark, f"value {data_type}", [(value,) for value in values]).select("value", reader("value"))))
+    rows = frame(spark, f"value {data_type}", [(value,) for value in values])
+    return dict(rows_of(rows.select("value", reader("value"))))
 
 
 @pytest.mark.parametrize(
@@ -24,8 +25,14 @@ def read_all(spark, reader, values, data_type="string") -> dict:
         (text.percent, {"14%": 14.0, "45.9": 45.9, "%": None, ">99%": None, "$5": None}),
         (text.whole_number, {" +7 ": 7, str(-(2**63)): -(2**63), str(2**63): None, "7.0": None}),
         (text.date_text, dict.fromkeys(["3/4/2021", "03/04/2021", " 2021-03-04 "], date(2021, 3, 4))),
-        (text.date_text, dict.fromkeys(["2/30/2021", "2021-3-4", "3/4/21", "1/1/0000", "3/4/2021\n", "2021", "", None])),
-        (text.earnings_date, {"AM 4/1/2025 (4)": date(2025, 4, 1), "2/30/2025 2025-05-01": date(2025, 5, 1), "TBD": None}),
+        (
+            text.date_text,
+            dict.fromkeys(["2/30/2021", "2021-3-4", "3/4/21", "1/1/0000", "3/4/2021\n", "2021", "", None]),
+        ),
+        (
+            text.earnings_date,
+            {"AM 4/1/2025 (4)": date(2025, 4, 1), "2/30/2025 2025-05-01": date(2025, 5, 1), "TBD": None},
+        ),
         (text.option_type, {"CALL": "Call", "put": "Put", "Put ": None}),
         (times.expiry_to_utc, {"3/9/2025": datetime(2025, 3, 9), "1/20/2040": datetime(2040, 1, 20), "soon": None}),
     ],
@@ -36,10 +43,11 @@ def test_forms(spark, reader, expected):
 
 @pytest.mark.parametrize("name", ["money", "percent", "date_text"])
 def test_random_text_reads_as_in_plain_python(spark, name):
-    pieces = ["1", "02", "2", "29", "13", "2024", "2025", "/", "/", "-", "-", ".", ",", "$", "%", " ", "+", "e", "2/", "/2024"]
+    pieces = ["1", "02", "2", "29", "13", "2024", "2025", *"//--.,$% +e", "2/", "/2024"]
     chance = random.Random(1)
     values = {"".join(chance.choices(pieces, k=chance.randint(0, 5))) for _ in range(8000)}
-    assert read_all(spark, getattr(text, name), values) == {value: getattr(brute_force, name)(value) for value in values}
+    expected = {value: getattr(brute_force, name)(value) for value in values}
+    assert read_all(spark, getattr(text, name), values) == expected
 
 
 def test_headers_get_the_same_name_as_columns_and_as_values(spark):
@@ -78,7 +86,18 @@ def test_expiries_are_read_from_many_spellings(spark):
         *("2025-04-18T20:00:00Z", "2025-04-18 16:00:00.000-04:00", "Apr 18, 2025 at 4:00 PM ET"),
         *("Fri, 18 Apr 2025 20:00:00 GMT", "Fri Apr 18 16:00:00 EDT 2025", "4/18/2025 22:00 +0200"),
     ]
-    unreadable = ["TBD", "", "weekly", "2/30/2025", "00/00/0000", "Apr 18", "4/18/2025 25:00", "Apr May 2025", "4/18/2025 or so", "7"]
+    unreadable = [
+        "TBD",
+        "",
+        "weekly",
+        "2/30/2025",
+        "00/00/0000",
+        "Apr 18",
+        "4/18/2025 25:00",
+        "Apr May 2025",
+        "4/18/2025 or so",
+        "7",
+    ]
     expected = dict.fromkeys(days, day) | dict.fromkeys(closes, close) | dict.fromkeys(unreadable)
     found = inferred(spark, [("one", spelling) for spelling in expected])
     assert {spelling: instant for (_, spelling), (_, instant) in found.items()} == expected
@@ -86,7 +105,8 @@ def test_expiries_are_read_from_many_spellings(spark):
 
 
 def test_an_ambiguous_expiry_follows_its_source(spark):
-    rows = [("eu", "25/03/2025"), ("eu", "04/03/2025"), ("eu", "04-03-2025"), ("us", "03/25/2025"), ("us", "04/03/2025"), ("us", None)]
+    rows = [("eu", "25/03/2025"), ("eu", "04/03/2025"), ("eu", "04-03-2025")]
+    rows += [("us", "03/25/2025"), ("us", "04/03/2025"), ("us", None)]
     found = inferred(spark, rows)
     assert found["eu", "04/03/2025"] == ("day_first", datetime(2025, 3, 4))
     assert found["us", "04/03/2025"] == found["eu", "04-03-2025"] == ("month_first", datetime(2025, 4, 3))
