@@ -7,7 +7,7 @@ from strikesieve.operators.execution import materialize
 from strikesieve.operators.joins import lookup
 from strikesieve.operators.picking import last_per_key
 from strikesieve.operators.ranking import group_medians, value_ranks
-from strikesieve.operators.running import BY_MINUTE, with_preceding, with_previous
+from strikesieve.operators.running import BY_MINUTE, by_time_then, with_preceding, with_previous
 from strikesieve.sources.feed import ANSWER_ORDER, good_answers
 
 
@@ -62,7 +62,8 @@ def ebitda_readings(feed: DataFrame) -> DataFrame:
 
 def profitability_flips(readings: DataFrame) -> DataFrame:
     """The readings with which a symbol turns profitable or unprofitable."""
-    compared = with_previous(readings, ["ebitda"], group_by=["symbol"], order_by=ANSWER_ORDER, tiers=BY_MINUTE)
+    tiers = by_time_then("answer_id")
+    compared = with_previous(readings, ["ebitda"], group_by=["symbol"], order_by=ANSWER_ORDER, tiers=tiers)
     return compared.where("(ebitda > 0) != (previous.ebitda > 0)").selectExpr(
         "answer_id",
         "symbol",

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from strikesieve.functions.numbers import is_finite_positive
 from strikesieve.functions.text import earnings_date
 from strikesieve.operators.execution import materialize
-from strikesieve.operators.joins import fold_as_of, lookup
+from strikesieve.operators.joins import lookup
 from strikesieve.operators.picking import last_per_key
+from strikesieve.operators.running import fold_as_of
 from strikesieve.plans.universe import passes_limits
 from strikesieve.settings import Screen
 from strikesieve.sources.feed import good_answers
@@ -15,11 +16,10 @@ from strikesieve.sources.feed import good_answers
 
 def last_seen_prices(ideas: DataFrame, volume: DataFrame) -> DataFrame:
     """Each idea's quoted stock price beside the last price seen at or before its capture."""
-    asks = ideas.select("symbol", "captured_at").dropna().distinct()
     prices = volume.where(is_finite_positive("price")).selectExpr(
         "symbol", "seen_at AS captured_at", "struct(seen_at, src_pos, price) AS seen"
     )
-    known = fold_as_of(asks, prices, "symbol", "captured_at", {"seen": F.max})
+    known = fold_as_of(ideas, prices, "symbol", "captured_at", {"seen": F.max})
     return lookup(ideas, known, ["symbol", "captured_at"], "left").selectExpr(
         "report",
         "src_pos",
@@ -41,17 +41,17 @@ def screen_as_captured(
     liquid = liquidity.select("symbol").distinct()
     captures = materialize(lookup(ideas.select("symbol", "captured_at").distinct(), liquid, ["symbol"]))
     start = f"captured_at - INTERVAL {recent_days} DAYS"
-    asks = captures.selectExpr("*", f"stack(2, 1, captured_at, -1, {start}) AS (sign, at)")
+    ends = captures.selectExpr("*", f"stack(2, 1, captured_at, -1, {start}) AS (sign, at)")
     sightings = volume.where(passes_limits(screen)).selectExpr("symbol", "seen_at AS at", "1L AS n_so_far")
     answers = good_answers(feed, ["ebitda"]).selectExpr(
-        "symbol", "answered_at AS captured_at", "struct(answered_at, answer_id, ebitda) AS answer"
+        "symbol", "answered_at AS at", "struct(answered_at, answer_id, ebitda) AS answer"
     )
-    counts = fold_as_of(asks, sightings, "symbol", "at", {"n_so_far": F.sum})
-    known = fold_as_of(captures, answers, "symbol", "captured_at", {"answer": F.max})
+    events = sightings.unionByName(answers, allowMissingColumns=True)
+    known = fold_as_of(ends, events, "symbol", "at", {"n_so_far": F.sum, "answer": F.max})
     passing = (
-        counts.unionByName(known, allowMissingColumns=True)
+        ends.join(known, ["symbol", "at"])
         .groupBy("symbol", "captured_at")
-        .agg(F.expr("sum(sign * n_so_far) AS n_recent"), F.expr("max(answer.ebitda) AS ebitda"))
+        .agg(F.expr("sum(sign * n_so_far) AS n_recent"), F.expr("max_by(answer.ebitda, at) AS ebitda"))
         .where("n_recent > 0 AND ebitda > 0")
     )
     return lookup(ideas, passing, ["symbol", "captured_at"]).select("report", "src_pos", "symbol", "n_recent", "ebitda")

@@ -94,8 +94,8 @@ def settle(ideas: DataFrame, volume: DataFrame, today: date, stale_days: int = 4
     prices = volume.where(is_finite_positive("price")).selectExpr(
         "symbol", "to_date(seen_at) AS day", "seen_at", "src_pos", "price AS settle"
     )
-    recent_prices = lookup(prices, wanted, ["symbol", "day"])
-    last_prices = last_per_key(recent_prices, ["symbol", "expiry"], ["seen_at", "src_pos"])
+    closes = last_per_key(prices, ["symbol", "day"], ["seen_at", "src_pos"])
+    last_prices = last_per_key(closes.join(wanted, ["symbol", "day"]), ["symbol", "expiry"], ["day"])
     settled = lookup(expired, last_prices.select("symbol", "expiry", "settle"), ["symbol", "expiry"])
 
     sold = pricing.payoff("settle", "strike")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from strikesieve.functions.payloads import key_types
 from strikesieve.operators.columns import with_column_once
 from strikesieve.operators.execution import materialize
-from strikesieve.operators.joins import fold_as_of, lookup
+from strikesieve.operators.joins import lookup
+from strikesieve.operators.running import fold_as_of
 from strikesieve.plans.fundamentals import current_rows
 from strikesieve.sources.feed import ANSWER_ORDER, good_answers, latest_answers, read_answers
 
@@ -87,7 +88,7 @@ def staleness_by_age(feed: DataFrame, ages_in_days: Sequence[int]) -> DataFrame:
     aged = asked.withColumn("age_days", F.explode(F.lit(list(ages_in_days)).cast("array<bigint>")))
     asks = aged.withColumn("at", F.expr("answered_at - age_days * INTERVAL 1 DAY"))
     history = answers.selectExpr("symbol", "answered_at AS at", "struct(answered_at, answer_id, ebitda) AS cached")
-    known = fold_as_of(asks.select("symbol", "at").distinct(), history, "symbol", "at", {"cached": F.max})
+    known = fold_as_of(asks, history, "symbol", "at", {"cached": F.max})
     compared = lookup(asks, known.where("cached IS NOT NULL"), ["symbol", "at"])
     return compared.groupBy("age_days").agg(
         F.expr("sum(count) AS n_compared"),

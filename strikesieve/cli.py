@@ -10,23 +10,28 @@ from pyspark.sql import SparkSession
 
 from strikesieve.catalog import QUERIES
 from strikesieve.plans.backfill import backfill
-from strikesieve.plans.fundamentals import CACHE_TABLE
+from strikesieve.plans.fundamentals import CACHE_TABLE, LiveFeed
 from strikesieve.plans.publishing import run_screen
 from strikesieve.plans.specs import REPORTS
 from strikesieve.session import build_session
 from strikesieve.settings import Screen
 from strikesieve.sources.database import Database
 from strikesieve.sources.inputs import Inputs
+from strikesieve.sources.provider import RateLimit, UrlProvider
+from strikesieve.sources.schemas import FEED
 from strikesieve.sources.warehouse import Warehouse
 
 
 def _publish(spark: SparkSession, screen: Screen, options: argparse.Namespace) -> int:
-    in_database = {}
+    inputs, warehouse = Inputs(spark, options.inputs), Warehouse.at(spark, options.warehouse)
+    targets = cache = feed = None
     if options.database:
         database = Database.from_file(spark, options.database)
         targets = {report: database.table(report.target) for report in REPORTS}
-        in_database = {"targets": targets, "cache": database.table(CACHE_TABLE, column_types="symbol VARCHAR(255)")}
-    outcomes = run_screen(Inputs(spark, options.inputs), Warehouse.at(spark, options.warehouse), screen, **in_database)
+        cache = database.table(CACHE_TABLE, column_types="symbol VARCHAR(255)")
+    if options.provider:
+        feed = LiveFeed(warehouse.table(FEED.name), UrlProvider(options.provider), RateLimit(options.rate))
+    outcomes = run_screen(inputs, warehouse, screen, targets=targets, cache=cache, feed=feed)
     for outcome in outcomes:
         counts = f"{outcome.n_pages} pages, {outcome.n_rejected} rejected, {outcome.n_ideas} ideas"
         print(f"{outcome.report.target}: {outcome.status} ({counts}) {outcome.error or ''}".rstrip())
@@ -67,10 +72,13 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--as-of", type=datetime.fromisoformat, help="the run's time in UTC (default: now)")
         added.add_argument("--min-price", type=float, default=Screen.min_price)
         added.add_argument("--volume-above", type=int, default=Screen.volume_above)
+        added.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
         return added
 
     publish = command("publish", _publish, "take captured pages to the three published tables", needs_warehouse=True)
     publish.add_argument("--database", help="a file of JDBC settings; the cache and the targets are then tables there")
+    publish.add_argument("--provider", help="a URL with {symbol} in it, asked for fundamentals that the cache lacks")
+    publish.add_argument("--rate", type=float, default=5, help="requests per second to the provider (default: 5)")
     past = command("backfill", _backfill, "build what past days would have published", needs_warehouse=True)
     past.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     past.add_argument("--rebuild", action="store_true", help="also replace days that are already built")
@@ -89,4 +97,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("strikesieve").setLevel(logging.INFO)
     screen = Screen(options.as_of or datetime.now(UTC), options.min_price, options.volume_above)
-    return options.run(SparkSession.getActiveSession() or build_session(), screen, options)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    return options.run(SparkSession.getActiveSession() or build_session(settings=settings), screen, options)

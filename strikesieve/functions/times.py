@@ -21,7 +21,7 @@ def is_within_days(name: str, first: date, last: date) -> Column:
 
 
 def _since_epoch(name: str) -> str:
-    return f"(`{name}` - TIMESTAMP_NTZ '1970-01-01')"
+    return f"({name} - TIMESTAMP_NTZ '1970-01-01')"
 
 
 def time_slot(name: str, seconds: int) -> Column:

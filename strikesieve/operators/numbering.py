@@ -1,4 +1,7 @@
-"""Gapless row numbers without a global sort, also for rows that stand for many copies."""
+"""Gapless row numbers without a global sort, also for rows that stand for many copies.
+
+Numbering reads its rows twice, so materialize those that are costly to compute.
+"""
 
 from collections.abc import Sequence
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikesieve.functions.times import time_slot
+from strikesieve.operators.execution import materialize
 
 # An aggregate that can be applied to its own results, such as sum, min or max.
 Fold = Callable[[Column | str], Column]
@@ -31,6 +32,14 @@ BY_MINUTE: Tiers = (lambda name: time_slot(name, 60),)
 BY_MAGNITUDE: Tiers = (_magnitude,)
 
 
+def by_time_then(position: str) -> Tiers:
+    """For an order by timestamp and then a 64-bit position, in which any number of rows may share an instant."""
+    return (
+        lambda name: F.struct(F.col(name).alias("time"), F.shiftright(position, 16).alias("positions")),
+        lambda name: time_slot(f"{name}.time", 60),
+    )
+
+
 def with_preceding(
     rows: DataFrame,
     folds: Mapping[str, tuple[Fold, str]],
@@ -65,3 +74,18 @@ def with_previous(
     packed = rows.withColumn("_entry", F.struct(*order_by, *values))
     folds = {"previous": (F.max, "_entry")}
     return with_preceding(packed, folds, order_by=order_by, tiers=tiers, group_by=group_by).drop("_entry")
+
+
+def fold_as_of(asks: DataFrame, events: DataFrame, key: str, at: str, folds: Mapping[str, Fold]) -> DataFrame:
+    """For each distinct `key` and time `at` in `asks`, aggregates over that key's events up to then; null if none.
+
+    `folds` maps columns of `events` to their aggregates: `max` of a struct that starts with the time gives an as-of
+    join, `sum` a running count. Asks are never paired with events. Both are put on one timeline, with one entry
+    for all events of an instant and, after it, one for its asks.
+    """
+    entries = asks.selectExpr(key, at, "true AS _asked").unionByName(events, allowMissingColumns=True)
+    totals = [fold(name).alias(f"_{name}") for name, fold in folds.items()]
+    timeline = materialize(entries.dropna(subset=[key, at]).groupBy(key, at, "_asked").agg(*totals))
+    so_far = {name: (fold, f"_{name}") for name, fold in folds.items()}
+    folded = with_preceding(timeline, so_far, order_by=[at, "_asked"], tiers=BY_MINUTE, group_by=[key])
+    return folded.where("_asked").select(key, at, *folds)

@@ -93,6 +93,34 @@ def stamp_fetch_date(rows: DataFrame, as_of: datetime) -> DataFrame:
     return rows.withColumn("fetched_date", F.to_date(instant(as_of)))
 
 
+@dataclass(frozen=True)
+class LiveFeed:
+    """A provider that is asked on demand, and the table in which its answers land."""
+
+    table: StoredTable
+    provider: Provider
+    limit: RateLimit
+
+    def fetch(self, symbols: DataFrame, as_of: datetime) -> DataFrame:
+        """Ask for the symbols, append the answers, failures with a null payload, and return the whole feed.
+
+        Answers are committed in waves. Symbols that the feed already resolves on that day aren't asked again, so
+        a rerun carries on after the last wave and retries the failures.
+        """
+        spark, wave_size = symbols.sparkSession, self.limit.symbols_per_wave
+        if not self.table.exists():
+            self.table.replace(no_rows(spark, schemas.FEED.schema))
+        landed = self.table.read()
+        answered = known_fundamentals(no_rows(spark, schemas.CACHE.schema), landed, as_of, fields=())
+        last_id = highest(landed, "answer_id")
+        unanswered = materialize(symbols.join(answered, "symbol", "left_anti"))
+        pending = materialize(with_new_ids(unanswered, last_id, "answer_id"))
+        for first in range(last_id + 1, last_id + 1 + pending.count(), wave_size):
+            wave = pending.where(F.col("answer_id").between(first, first + wave_size - 1))
+            self.table.append(ask_provider(wave, self.provider, self.limit).withColumn("answered_at", instant(as_of)))
+        return self.table.read()
+
+
 @dataclass(frozen=True)
 class Refresh:
     """The resolved fundamentals, and `fault`: `read` or `write` if the cache failed in that way."""
@@ -101,23 +129,29 @@ class Refresh:
     fault: str | None = None
 
 
-def refresh_cache(symbols: DataFrame, cache: Table, feed: DataFrame, as_of: datetime) -> Refresh:
+def refresh_cache(symbols: DataFrame, cache: Table, feed: DataFrame | LiveFeed, as_of: datetime) -> Refresh:
     """Resolve symbols, and replace the cached rows of those that the provider answered, all in one commit.
 
-    The provider's answers are read only for symbols without a fresh row, so a second refresh writes nothing.
-    A failing cache is reported and doesn't end the run. One that can't be read isn't written either.
+    `feed` is the landed answers or a live provider. It is used only for symbols without a fresh row, so a second
+    refresh writes nothing. A failing cache is reported and doesn't end the run; an unreadable one isn't written.
     """
+
+    def resolved_with(hits: DataFrame) -> DataFrame:
+        if isinstance(feed, LiveFeed):
+            answers = feed.fetch(cache_misses(symbols, hits, as_of), as_of)
+        else:
+            answers = lookup(feed, hits.select("symbol").distinct(), ["symbol"], "left_anti")
+        return materialize(resolve(symbols, hits, answers, as_of))
+
     empty = no_rows(symbols.sparkSession, schemas.CACHE.schema)
     try:
         stored = cache.read() if cache.exists() else empty
-        hits = materialize(fresh_rows(stored, as_of))
-        last_id = highest(stored)
+        fresh, last_id = materialize(fresh_rows(stored, as_of)), highest(stored)
     except Exception as error:
         log.warning("the fundamentals cache can't be read; using the provider alone: %s", error)
-        return Refresh(resolve(symbols, empty, feed, as_of), "read")
+        return Refresh(resolved_with(empty), "read")
 
-    needed_answers = lookup(feed, hits.select("symbol").distinct(), ["symbol"], "left_anti")
-    resolved = materialize(resolve(symbols, hits, needed_answers, as_of))
+    resolved = resolved_with(fresh)
     fetched = resolved.where("source = 'feed'")
     try:
         if not fetched.isEmpty():
@@ -128,25 +162,6 @@ def refresh_cache(symbols: DataFrame, cache: Table, feed: DataFrame, as_of: date
     return Refresh(resolved)
 
 
-def fetch_misses(
-    symbols: DataFrame, cache: DataFrame, feed: StoredTable, provider: Provider, limit: RateLimit, as_of: datetime
-) -> None:
-    """Ask the provider for all cache misses and append its answers to the feed, failures with a null payload.
-
-    Answers are committed in waves. Symbols that the feed already resolves on that day aren't asked again, so a
-    rerun carries on after the last wave and retries the failures.
-    """
-    if not feed.exists():
-        feed.replace(no_rows(symbols.sparkSession, schemas.FEED.schema))
-    landed = feed.read()
-    unresolved = symbols.join(known_fundamentals(cache, landed, as_of, fields=()), "symbol", "left_anti")
-    last_id = highest(landed, "answer_id")
-    pending = materialize(with_new_ids(unresolved, last_id, "answer_id"))
-    for first in range(last_id + 1, last_id + 1 + pending.count(), limit.symbols_per_wave):
-        wave = pending.where(F.col("answer_id").between(first, first + limit.symbols_per_wave - 1))
-        feed.append(ask_provider(wave, provider, limit).withColumn("answered_at", instant(as_of)))
-
-
 def compact_cache(cache: Table, archive: StoredTable, today: date, keep_days: int = 30) -> None:
     """Keep each symbol's latest row unless it is older than `keep_days`, and move the rest to the archive.
 

@@ -81,7 +81,7 @@ class TradeBook:
 class VolumeArchive:
     """Sightings without repeats, as plain Parquet with one folder per day that is only ever appended to.
 
-    Rows that are left out go to `left_out` with a `reason`: `no symbol` or `repeat`.
+    Rows without a symbol go to the `quarantine`, and the positions of repeats are noted in `repeats`.
     """
 
     _NAME = "volume_archive"
@@ -90,7 +90,8 @@ class VolumeArchive:
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
         self.path = warehouse.path("tables", self._NAME)
-        self.left_out = warehouse.quarantine(self._NAME)
+        self.quarantine = warehouse.quarantine(self._NAME)
+        self.repeats = warehouse.table("volume_repeats")
 
     def read(self) -> DataFrame:
         if not Folder(self._spark, self.path).has(""):
@@ -100,39 +101,33 @@ class VolumeArchive:
     def load(self, sightings: DataFrame) -> None:
         """Add a batch; batches come in order of arrival. Only the folders of its own days are read."""
         batch = sightings.select(*VOLUME.types, F.to_date("seen_at").alias("day"))
+        self.quarantine.append_new(batch.where("symbol IS NULL").withColumn("reason", F.lit("no symbol")), ["src_pos"])
+
         named = batch.where("symbol IS NOT NULL")
-        days = [day for (day,) in batch.select("day").distinct().collect()]
+        days = [day for (day,) in named.select("day").distinct().collect()]
         stored = self.read().where(F.col("day").isin(days)).withColumnRenamed("src_pos", "stored_pos")
-        distinct = materialize(
+        firsts = materialize(
             named.unionByName(stored, allowMissingColumns=True)
             .groupBy(*SIGHTING_COLUMNS, "day")
-            .agg(
-                F.expr("coalesce(min(stored_pos), min(src_pos)) AS kept_pos"),
-                F.expr("count(stored_pos) = 0 AS is_new"),
-                F.expr("min(coalesce(src_pos, stored_pos)) < max(coalesce(src_pos, stored_pos)) AS is_repeated"),
-            )
-            .where("is_new OR is_repeated")
+            .agg(F.min("src_pos").alias("src_pos"), F.min("stored_pos").alias("stored_pos"))
+            .where("src_pos IS NOT NULL")
         )
+        kept = firsts.selectExpr("coalesce(stored_pos, src_pos) AS src_pos")
+        self.repeats.append_new(named.select("src_pos", "day").join(kept, "src_pos", "left_anti"), ["src_pos"])
 
-        # Within a struct, null equals null.
-        values = F.struct(*SIGHTING_COLUMNS).alias("values")
-        repeated = distinct.where("is_repeated").select(values, "kept_pos")
-        repeats = lookup(named.select("*", values), repeated, ["values"]).where("src_pos != kept_pos")
-        nameless = batch.where("symbol IS NULL").selectExpr("*", "'no symbol' AS reason")
-        self.left_out.append_new(nameless.union(repeats.selectExpr(*batch.columns, "'repeat'")), ["src_pos"])
-
-        new = distinct.where("is_new").withColumnRenamed("kept_pos", "src_pos").select(*batch.columns)
+        new = firsts.where("stored_pos IS NULL").select(*batch.columns)
         new.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(self.path)
 
     def summary(self) -> DataFrame:
         """Per day, what the archive holds and what was left out."""
-        stored = self.read().select("day", "symbol", "src_pos")
-        rows = stored.unionByName(self.left_out.read().select("day", "reason"), allowMissingColumns=True)
+        quarantined = self.quarantine.read().selectExpr("day", "'quarantined' AS fate")
+        left_out = quarantined.union(self.repeats.read().selectExpr("day", "'repeat'"))
+        rows = self.read().unionByName(left_out, allowMissingColumns=True)
         return rows.groupBy("day").agg(
             F.expr("count(src_pos) AS n_stored"),
             F.expr("count(DISTINCT symbol) AS n_symbols"),
             F.expr("min(src_pos) AS first_pos"),
             F.expr("max(src_pos) AS last_pos"),
-            F.expr("count_if(reason = 'no symbol') AS n_quarantined"),
-            F.expr("count_if(reason = 'repeat') AS n_repeats"),
+            F.expr("count_if(fate = 'quarantined') AS n_quarantined"),
+            F.expr("count_if(fate = 'repeat') AS n_repeats"),
         )

@@ -131,7 +131,7 @@ def screen_universe(spark: SparkSession, data_dir: str, screen: Screen = DEFAULT
 def screened_ideas_once(spark: SparkSession, data_dir: str, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
     """Every publishable idea in the universe a single time, numbered within its report."""
     inputs = Inputs(spark, data_dir)
-    screened = Universe.of(inputs, screen).keep_members(ideas.readable_ideas(inputs))
+    screened = materialize(Universe.of(inputs, screen).keep_members(ideas.readable_ideas(inputs)))
     return assign_ids(screened, ["src_pos"], ["report"]).select("report", "id", "src_pos", "symbol", "price")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikesieve.operators.columns import normalize_headers, quoted, rename_columns, require_columns
+from strikesieve.operators.execution import materialize
 from strikesieve.operators.joins import lookup
 from strikesieve.operators.numbering import assign_ids, number_copies
 from strikesieve.plans.specs import BOOKKEEPING, Cleaning
@@ -46,10 +47,11 @@ def build_report(
     """The published rows: each readable idea once per universe row of its symbol, with `id` running 1..N.
 
     `sizes` is `Universe.sizes()`. With `once`, an idea appears a single time however many universe rows match.
+    The screen runs at once; numbering and copying are left to the returned plan.
     """
     cleaned = clean(_checked(raw, cleaning, order_by), cleaning)
     copies = sizes.selectExpr("symbol", "copies AS _universe_rows")
-    screened = lookup(cleaned, copies, ["symbol"])
+    screened = materialize(lookup(cleaned, copies, ["symbol"]))
     numbered = assign_ids(screened, order_by) if once else number_copies(screened, "_universe_rows", order_by)
     published = dict.fromkeys(name for name in [*cleaned.columns, "id"] if name not in (*BOOKKEEPING, *order_by))
     return numbered.selectExpr(*map(quoted, published))

@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Copies of one row compress so well that their partition seems less skewed than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Stream state lies on disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,6 +20,8 @@ RECOMMENDED = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Spark removes an intermediate result from the shared folder once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The three reports, and a stream's batches, run the same plans and can share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    # By default this is the NUL character, which the reader would then drop next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "false",

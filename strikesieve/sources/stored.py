@@ -35,6 +35,7 @@ class Table(Protocol):
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, unlike one from `createDataFrame`."""
     return spark.read.schema(schema).parquet().limit(0)
 
 
@@ -48,8 +49,8 @@ class Versions:
     def _name(number: int) -> str:
         return f"_versions/{number:012d}.json"
 
-    def any(self) -> bool:
-        return self._folder.has(self._name(1))
+    def is_empty(self) -> bool:
+        return not self._folder.has(self._name(1))
 
     def latest(self) -> tuple[int, dict]:
         """The current number and content, or 0 and nothing. Numbers have no gaps, so no listing is needed."""
@@ -85,7 +86,7 @@ class StoredTable:
         self.path = self._folder.path
 
     def exists(self) -> bool:
-        return self._versions.any()
+        return not self._versions.is_empty()
 
     def applied(self) -> Batch:
         """The highest batch number that the table holds of each writer."""

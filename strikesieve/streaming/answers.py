@@ -35,8 +35,8 @@ class CacheUpdater(StreamingJob):
         stored = self.cache.read() if self.cache.exists() else no_rows(rows.sparkSession, schemas.CACHE.schema)
         cached_days = stored.groupBy("symbol").agg(F.max("fetched_date").alias("cached_day"))
         dated = news.withColumn("fetched_date", F.to_date("answered_at")).join(cached_days, "symbol", "left")
-        updates = with_new_ids(dated.where("cached_day IS NULL OR cached_day <= fetched_date"), highest(stored))
-        self.cache.upsert(updates.select(*CACHE_COLUMNS), ["symbol"], batch)
+        updates = materialize(dated.where("cached_day IS NULL OR cached_day <= fetched_date"))
+        self.cache.upsert(with_new_ids(updates, highest(stored)).select(*CACHE_COLUMNS), ["symbol"], batch)
         self._answers.record(news, batch)
 
     def result(self) -> DataFrame:

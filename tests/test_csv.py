@@ -22,7 +22,7 @@ BYTE_ORDER_MARK = chr(0xFEFF)
 
 def random_texts(count: int, seed: int) -> list[str | None]:
     chance = random.Random(seed)
-    pieces = ['"', '"', ",", "\\", "\n", "\r\n", "\r", " ", "\t", "#", "a", "NA", "NULL", "📉", "'"]
+    pieces = ['"', '"', ",", "\\", "\n", "\r\n", "\r", " ", "\t", "#", "a", "NA", "NULL", "📉", "'", "\x00"]
     return [None, *("".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(count - 1))]
 
 

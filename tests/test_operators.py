@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from strikesieve.operators import columns, neighbours
-from strikesieve.operators.joins import fold_as_of, lookup
+from strikesieve.operators.joins import lookup
 from strikesieve.operators.numbering import assign_ids, number_copies
 from strikesieve.operators.ranking import group_medians, value_ranks
+from strikesieve.operators.running import fold_as_of
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 

@@ -10,8 +10,7 @@ from strikesieve.catalog import QUERIES
 from strikesieve.operators import execution, joins
 from tests.comparing import rows_of
 
-# Queries that do all their work in the plan they return.
-LAZY = [
+NATIVE = [
     *("screen_universe", "generic_report", "screened_ideas_once", "resolve_fundamentals", "extract_payload_fields"),
     *("screen_funnel", "fanout_audit", "threshold_sweep", "late_arrival_audit", "csv_type_inference"),
     *("best_spreads_daily", "idea_price_check", "idea_outcomes", "spread_strike_activity", "volume_spikes"),
@@ -22,22 +21,40 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", LAZY)
-def test_stays_in_the_jvm_and_joins_only_on_keys(spark, data_dir, name):
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(QUERIES[name](spark, data_dir)))
+@pytest.fixture
+def plans_of(spark, data_dir, monkeypatch):
+    """Gives the plan of a query's result together with the plans of everything it materializes on the way."""
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
 
+    def recording(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
 
-def test_a_report_reads_three_volume_columns_with_both_limits_pushed_down(spark, data_dir, configure):
+    def all_plans(name: str) -> str:
+        result = QUERIES[name](spark, data_dir)
+        return "\n".join([*plans, plan_of(result)])
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    return all_plans
+
+
+@pytest.mark.parametrize("name", NATIVE)
+def test_stays_in_the_jvm_and_joins_only_on_keys(plans_of, name):
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plans_of(name))
+
+
+def test_a_report_reads_three_volume_columns_with_both_limits_pushed_down(plans_of, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    scans = re.findall("FileScan .*unusual_volume.*", plan_of(QUERIES["generic_report"](spark, data_dir)))
+    scans = re.findall("FileScan .*unusual_volume.*", plans_of("generic_report"))
     assert scans
     for scan in scans:
         assert "GreaterThanOrEqual(price,15.0), GreaterThan(volume,1000)" in scan
         assert scan.endswith("struct<symbol:string,price:double,volume:bigint>")
 
 
-def test_the_daily_top_ten_is_cut_before_the_shuffle(spark, data_dir):
-    assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(QUERIES["best_spreads_daily"](spark, data_dir)))
+def test_the_daily_top_ten_is_cut_before_the_shuffle(plans_of):
+    assert re.search(r"WindowGroupLimit .* 10, Partial", plans_of("best_spreads_daily"))
 
 
 @pytest.mark.parametrize("n_rows, is_broadcast", [(10, True), (1000, False)])
