@@ -57,7 +57,8 @@ class Inputs:
     def _open(self, source: Source) -> DataFrame:
         name = self._stored_name(source)
         if name is None:
-            raise FileNotFoundError(f"the input {source.name} is missing")
+            place = self._folder.path if self._folder else "the given tables"
+            raise FileNotFoundError(f"the input {source.name} is missing from {place}")
         path = f"{self._folder.path}/{name}"
         if name == source.csv_name:
             return read_csv(self.spark, path, source.types, multi_line=source is not schemas.VOLUME)

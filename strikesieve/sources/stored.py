@@ -149,7 +149,8 @@ class StoredTable:
         self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None, cleared: DataFrame | None = None
     ) -> None:
         """Delete all stored rows with the keys of `rows`, or of `cleared` if given, and insert `rows`."""
-        self.merge(rows, lambda stored: upserted(stored, rows, keys, cleared), batch)
+        touching = cleared if cleared is not None and self.exists() else rows
+        self.merge(touching, lambda stored: upserted(stored, rows, keys, cleared), batch)
 
     def compact(self) -> None:
         """Rewrite a table that many appends have scattered into few, evenly sized files."""

@@ -36,7 +36,10 @@ def _of_subtotals(measures: Measures) -> list[Column]:
 
 
 class LiveUniverse(StreamingJob):
-    """One row per symbol in the universe. The state holds a row per symbol, and only changed ones are screened."""
+    """One row per symbol in the universe, for a liquidity list and fundamentals that stay the same.
+
+    The state holds one row per symbol, and only those that a batch changes are screened.
+    """
 
     name = "live_universe"
     output_mode = "update"
@@ -142,7 +145,8 @@ class PutAlerts(StreamingJob):
     """Pairs each short put with the heavy put trading in its stock during the hour after its capture.
 
     The two streams are joined on symbol, hour and a salt: a sighting goes to one salt and an idea to all of them,
-    so a busy symbol's sightings are shared among tasks and meet only the ideas of their own hours.
+    so a busy symbol's sightings are shared among tasks and meet only the ideas of their own hours. The number of
+    `salts` must stay the same for the life of a checkpoint.
 
     Both sides stay in the join's state, to meet partners however late. With `max_lateness`, Spark drops rows
     from the state once that has passed, and may ignore rows that come later still.

@@ -127,8 +127,8 @@ def test_extracted_cells(spark, any_dir):
         for col_no, (header, value) in enumerate(zip(page["headers"], record), start=1)
     ]
     assert_same_rows(html_table_extract(spark, any_dir), cells)
-    kept_rows = [(page["page_id"], row_no) for page, row_no, _ in records]
-    assert_same_rows(drop_last_row(spark, any_dir).drop("cells"), kept_rows)
+    kept_rows = [(page["page_id"], row_no, " | ".join(filter(None, record))) for page, row_no, record in records]
+    assert_same_rows(drop_last_row(spark, any_dir), kept_rows)
 
 
 def test_capture_audit(spark, any_dir):

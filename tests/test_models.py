@@ -132,6 +132,18 @@ def test_premium_model_beats_the_median(spark, data_dir):
     assert (test.actual - test.predicted).abs().mean() <= 0.8 * (test.actual - train.actual.median()).abs().mean()
 
 
+def test_premium_model_scores_every_tradable_idea(spark, awkward_dir):
+    expected = []
+    for idea in sql_rows(awkward_dir, "typed_ideas"):
+        day = idea["captured_at"].date()
+        is_quoted = all((idea[name] or 0) > 0 for name in ("price", "strike", "premium"))
+        is_open = (idea["expiry"] or day) > day
+        if idea["report"] != "credit_spreads" and is_quoted and is_open and idea["iv_rank"] is not None:
+            split = "train" if day < date(2025, 3, 10) else "test"
+            expected.append((idea["report"], idea["src_pos"], split, idea["premium"] / idea["price"]))
+    assert_same_rows(queries.premium_model(spark, awkward_dir).where("predicted >= 0").drop("predicted"), expected)
+
+
 def test_held_out_premiums_affect_no_prediction(spark, awkward_dir, tmp_path):
     before = queries.premium_model(spark, awkward_dir).drop("actual")
     held_out, tables = {row[:2] for row in rows_of(before) if row[2] == "test"}, awkward_tables()

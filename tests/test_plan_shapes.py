@@ -1,6 +1,7 @@
 """Properties of the query plans that matter on a cluster."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -76,3 +77,10 @@ def test_a_scan_with_enough_splits_isnt_spread(spark):
 def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):
     stored = execution.materialize(spark.range(3))._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
     assert spark.conf.get("spark.checkpoint.dir") in stored
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        execution.shared_folder(session)

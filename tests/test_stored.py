@@ -92,6 +92,14 @@ def test_partitions_are_replaced_and_read_on_their_own(spark, warehouse):
     assert [Path(folder).name for folder in table.unused_folders()] == [f"day={TUESDAY}", f"day={WEDNESDAY}"]
 
 
+def test_upsert_clears_keys_in_partitions_that_get_no_rows(spark, warehouse):
+    table, schema = warehouse.table("daily", ["day"]), "day date, n int"
+    table.replace(frame(spark, schema, [(MONDAY, 1), (MONDAY, 2), (TUESDAY, 3)]))
+    cleared = frame(spark, schema, [(MONDAY, 1), (WEDNESDAY, 4)])
+    table.upsert(cleared.where("n = 4"), ["n"], cleared=cleared)
+    assert_same_rows(table.read(), [(MONDAY, 2), (TUESDAY, 3), (WEDNESDAY, 4)])
+
+
 def test_versions_are_found_without_listing_and_never_overwritten(spark, tmp_path):
     versions = Versions(Folder(spark, str(tmp_path)))
     for number in range(20):

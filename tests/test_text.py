@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from strikesieve.functions import text, times
 from strikesieve.operators.columns import normalize_name
 from strikesieve.plans.expiries import infer_instants
+from strikesieve.plans.queries import free_form_expiry
 from tests import brute_force
 from tests.building import frame
 from tests.comparing import rows_of
@@ -111,3 +112,12 @@ def test_an_ambiguous_expiry_follows_its_source(spark):
     assert found["eu", "04/03/2025"] == ("day_first", datetime(2025, 3, 4))
     assert found["us", "04/03/2025"] == found["eu", "04-03-2025"] == ("month_first", datetime(2025, 4, 3))
     assert found["us", None] == ("missing", None)
+
+
+def test_free_form_expiries_agree_with_the_declared_forms_wherever_those_apply(spark, any_dir):
+    found = {row[:2]: row[-1] for row in rows_of(free_form_expiry(spark, any_dir))}
+    declared = brute_force.sql_rows(any_dir, "expiry_to_utc")
+    only_free_form = {"2025-3-7": datetime(2025, 3, 7), "3/7/25": datetime(2025, 3, 7)}
+    assert len(found) == len(declared)
+    for row in declared:
+        assert found[row["report"], row["src_pos"]] == (row["value"] or only_free_form.get(row["raw_value"]))
