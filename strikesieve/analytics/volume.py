@@ -9,7 +9,7 @@ from strikesieve.functions.numbers import is_finite, is_finite_positive
 from strikesieve.functions.text import date_text, option_type
 from strikesieve.operators.calendar import active_days
 from strikesieve.operators.columns import with_column_once
-from strikesieve.operators.execution import materialize
+from strikesieve.operators.execution import materialize_as_table
 from strikesieve.operators.joins import broadcast_if_small, lookup
 from strikesieve.operators.picking import last_per_key
 from strikesieve.plans.universe import Universe
@@ -129,6 +129,6 @@ def clip_price_outliers(volume: DataFrame, deviations: float = 3.5) -> DataFrame
         if losing.isEmpty():
             return removed
         tested = lookup(remaining, losing, ["symbol"]).select(*columns, is_outlier("price").alias("is_out"))
-        tested = materialize(tested)
+        tested = materialize_as_table(tested)
         removed = removed.union(tested.where("is_out").selectExpr(*columns, f"{pass_no}L"))
         remaining = tested.where("NOT is_out").select(*columns)

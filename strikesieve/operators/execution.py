@@ -1,6 +1,7 @@
 """Where intermediate results are kept, and over how many tasks work is spread."""
 
 import tempfile
+import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for rows that a loop feeds back into a join.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies, until planning itself stalls on
+    the size of the number. A written table is measured instead.
+    """
+    path = f"{shared_folder(rows.sparkSession)}/strikesieve-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose work can't be told from its input size: the shuffle width if set, else the cores."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
