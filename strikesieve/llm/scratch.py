@@ -1,0 +1,39 @@
+"""Intermediate tables of an operator that runs as several Spark jobs."""
+
+import uuid
+from itertools import count
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+from strikesieve.operators.execution import shared_folder
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+class Scratch:
+    """A new folder inside `spark.checkpoint.dir`, whose tables outlive any executor, for the length of a `with` block.
+
+    Within the block Spark frees each job's shuffle files as the job ends, so an operator needs the disk of its
+    largest step rather than that of all steps. The folder is removed at the end: checkpoint what is to be returned.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = f"{shared_folder(spark)}/strikesieve-{uuid.uuid4().hex}"
+        self._numbers = count()
+
+    def __enter__(self) -> Self:
+        self._setting = self._spark.conf.get(_RELEASE_SHUFFLES)
+        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._spark.conf.set(_RELEASE_SHUFFLES, self._setting)
+        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        path = f"{self._folder}/{next(self._numbers)}"
+        rows.write.parquet(path, compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(path)
