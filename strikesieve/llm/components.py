@@ -4,8 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikesieve.llm.scratch import Scratch
 from strikesieve.operators.joins import lookup
+from strikesieve.operators.scratch import Scratch
 
 LINKS = "node long, other long"
 

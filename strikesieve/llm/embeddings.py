@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from strikesieve.llm.arrays import flat_lists, ranges, run_bounds
 from strikesieve.llm.batches import Columns, map_batches, map_groups, numbers, with_results
 from strikesieve.llm.components import LINKS, connected_components, united, with_component
-from strikesieve.llm.scratch import Scratch
 from strikesieve.llm.tiles import sides, tiled
 from strikesieve.operators.execution import materialize, task_count
 from strikesieve.operators.joins import lookup
+from strikesieve.operators.scratch import Scratch
 
 _KEY_BITS = 63
 _USABLE = "exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('inf'))"

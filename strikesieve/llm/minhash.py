@@ -24,11 +24,11 @@ from strikesieve.llm.arrays import as_lists, flat_lists, run_bounds
 from strikesieve.llm.batches import Columns, map_groups, numbers, with_results
 from strikesieve.llm.components import LINKS, connected_components, with_component
 from strikesieve.llm.identity import IDENTITY, identity
-from strikesieve.llm.scratch import Scratch
 from strikesieve.llm.shingles import match_threshold, overlap, shingle_sets, signatures
 from strikesieve.llm.tiles import sides, tiled
 from strikesieve.operators.execution import materialize
 from strikesieve.operators.joins import lookup
+from strikesieve.operators.scratch import Scratch
 
 # In a block, a text weighs its shingles plus this many, which bounds both the block's bytes and its texts.
 _TEXT_WEIGHT = 1000

@@ -23,9 +23,9 @@ from strikesieve.llm.anchors import anchored_runs
 from strikesieve.llm.arrays import bounds_of, flat_bytes, ranges, sorted_distinct
 from strikesieve.llm.batches import Columns, map_batches, map_groups, numbers, with_results
 from strikesieve.llm.identity import IDENTITY, identity
-from strikesieve.llm.scratch import Scratch
 from strikesieve.llm.suffixes import MIN_DEPTH, SuffixSorter
 from strikesieve.operators.execution import materialize
+from strikesieve.operators.scratch import Scratch
 
 _RANGE = "doc long, variant long, start int, end int"
 _SPANS = "array<struct<start: int, end: int>>"

@@ -6,9 +6,9 @@ import numpy as np
 
 from strikesieve.llm.batches import map_groups
 from strikesieve.llm.components import LINKS, connected_components, united
-from strikesieve.llm.scratch import Scratch
 from strikesieve.llm.tiles import sides, tiled
 from strikesieve.operators.execution import shared_folder
+from strikesieve.operators.scratch import Scratch
 from tests.llm.corpora import smallest_reachable
 
 
