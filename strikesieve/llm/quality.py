@@ -137,7 +137,7 @@ def _minimum(gradient: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int
     """Adam with a falling rate, and a penalty on all weights but the first that fades as the sample grows."""
     n_rows, size = shape
     weights, momentum, energy = np.zeros((3, size))
-    penalty = (np.arange(size) > 0) * (1 / n_rows + 1e-4)
+    penalty = (np.arange(size) > 0) * (0.3 / n_rows + 3e-4)
     for step in range(1, _STEPS + 1):
         slope = gradient(weights) + penalty * weights
         momentum, energy = 0.9 * momentum + 0.1 * slope, 0.99 * energy + 0.01 * slope**2

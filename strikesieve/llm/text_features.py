@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from strikesieve.llm.arrays import flat_bytes, mixed, owners, run_bounds, sums
+from strikesieve.llm.arrays import changes, flat_bytes, mixed, owners, run_bounds, sums
 from strikesieve.llm.words import Words
 
 _CHARACTER_CLASSES = (
@@ -35,7 +35,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     """A row per text: its number of words, and then shares between 0 and 1, which are 0 for an empty text."""
     words = Words.between_spaces(texts)
     lines = Words.of(pc.split_pattern(texts, "\n"))
-    shares = [*_character_shares(texts), *_word_shapes(words)]
+    shares = [*_character_shares(texts), *_word_shapes(words), _stutter(words)]
     for units, run in ((words, 1), (words, 2), (words, 5), (lines, 1)):
         shares += _repetition(units, run)
     return np.column_stack([np.diff(words.bounds), *shares])
@@ -58,6 +58,12 @@ def _word_shapes(words: Words) -> list[np.ndarray]:
     return [sums(shape[words.ids], words.bounds) / np.maximum(np.diff(words.bounds), 1) for shape in shapes]
 
 
+def _stutter(words: Words) -> np.ndarray:
+    """The share of words that repeat the word just before."""
+    repeats = ~changes(words.ids) & ~changes(owners(words.bounds))
+    return sums(repeats, words.bounds) / np.maximum(np.diff(words.bounds), 1)
+
+
 def _repetition(units: Words, run: int) -> list[np.ndarray]:
     """The share of runs of `run` words or lines that repeat an earlier one, and that repeat the commonest one."""
     text, n_texts = owners(units.bounds), len(units.bounds) - 1
