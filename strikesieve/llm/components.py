@@ -1,24 +1,32 @@
 """Connected components of a graph of any size, and of the small graphs that one task sees."""
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strikesieve.llm.batches import Columns, map_batches, numbers
 from strikesieve.operators.joins import lookup
 from strikesieve.operators.scratch import Scratch
 
 LINKS = "node long, other long"
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch, task_links: int = 2**18) -> DataFrame:
     """Rewrite `(node, other)` links so that every node but its component's smallest has one link, to that smallest.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). Links never multiply, and a node's neighbours are only aggregated, so hubs cost nothing extra.
+    Before each step, tasks contract about `task_links` links at a time into stars, which shortens the paths.
     """
     links = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").where("node > other")
     while True:
-        links = scratch.table(links.distinct())
+        links = scratch.table(links)
+        portions = links.coalesce(1 + links.count() // task_links)
+        links = scratch.table(map_batches(portions, partial(_contracted, task_links), LINKS))
         both_ways = links.union(links.select("other", "node"))
         around = both_ways.groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("degree"))
         if around.where("lowest < node AND degree > 1").count() == 0:
@@ -26,7 +34,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         targets = around.selectExpr("node AS other", "least(node, lowest) AS target")
         raised = lookup(links, targets, ["other"]).select("node", "target")
         joined = lookup(raised, raised.groupBy("node").agg(F.min("target").alias("other")), ["node"])
-        links = joined.selectExpr("if(target = other, node, target) AS node", "other")
+        links = joined.selectExpr("if(target = other, node, target) AS node", "other").distinct()
 
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -43,3 +51,20 @@ def united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
         while ((above := roots[roots]) != roots).any():
             roots = above
     return roots
+
+
+def _contracted(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= limit:
+            yield _stars(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _stars(pa.concat_batches(held))
+
+
+def _stars(links: pa.RecordBatch) -> Columns:
+    nodes, ends = np.unique_inverse(np.concatenate(numbers(links, "node", "other")))
+    roots = nodes[united(np.arange(len(nodes)), *ends.reshape(2, -1))]
+    return nodes[nodes != roots], roots[nodes != roots]

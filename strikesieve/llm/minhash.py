@@ -13,7 +13,6 @@ coordinates collide, and are linked if their full shingle sets confirm it. Two t
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count, pairwise
-from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,8 @@ from strikesieve.operators.scratch import Scratch
 
 # In a block, a text weighs its shingles plus this many, which bounds both the block's bytes and its texts.
 _TEXT_WEIGHT = 1000
+# A list with fewer blocks of open members than this is finished in tiles about as fast as by drawing another leader.
+_CROWDED_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class MinHash:
     similarity: float = 0.8
     n_coordinates: int = 128
     miss_probability: float = 1e-6
-    block_texts: int = 512
+    block_texts: int = 256
 
     def __post_init__(self):
         if not 0 < self.similarity <= 1 or self.shingle_words < 1 or self.min_collisions < 1:
@@ -173,18 +174,22 @@ def _merge_lists(prefixes: DataFrame, sets: DataFrame, method: MinHash, scratch:
         pairs = map_groups(tiles, "tile", method.collide, "tile long, node long, component long, partners array<long>")
         return map_groups(pairs.join(sets, "node"), "tile", method.confirm, LINKS)
 
+    def n_crowded(members: DataFrame) -> int:
+        return members.where(f"NOT settled AND n_open > {_CROWDED_BLOCKS * method.block_texts}").count()
+
     entries = prefixes.select("*", F.posexplode("prefix.list").alias("place", "list"))
     postings = entries.selectExpr(
         "list", "node", f"n_shingles + {_TEXT_WEIGHT} AS weight", "slice(prefix.coordinate, 1, place) AS rarer"
     )
     components = prefixes.selectExpr("node", "node AS other").limit(0)
-    members, crowd = scratch.table(_divided_lists(postings, components, draw=0)), inf
-    # Leaders are drawn again for as long as that thins out the lists in which many members are still open.
+    members = scratch.table(_divided_lists(postings, components, draw=0))
+    crowd = n_crowded(members)
+    # Leaders are drawn again for as long as that halves the open members of crowded lists.
     for draw in count(1):
         components = connected_components(components.union(links_among(_around_leaders(members))), scratch)
         members = scratch.table(_divided_lists(postings, components, draw))
-        before, crowd = crowd, members.where(f"NOT settled AND n_open > {method.block_texts}").count()
-        if not 0 < crowd < 0.9 * before:
+        before, crowd = crowd, n_crowded(members)
+        if not 0 < crowd < before / 2:
             break
     if members.isEmpty():
         return components

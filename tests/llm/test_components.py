@@ -3,6 +3,7 @@ from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import pytest
 
 from strikesieve.llm.batches import map_groups
 from strikesieve.llm.components import LINKS, connected_components, united
@@ -12,14 +13,16 @@ from strikesieve.operators.scratch import Scratch
 from tests.llm.corpora import smallest_reachable
 
 
-def test_components_of_a_path_a_hub_and_random_links(spark):
+@pytest.mark.parametrize("task_links", [10, 10_000])
+def test_components_of_a_path_a_hub_and_random_links(spark, task_links):
     draw = random.Random(1)
     path = draw.sample(range(60), 60)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 300)), (7, 7), (900, 900)]
     links += [(draw.randrange(1000, 1200), draw.randrange(1000, 1200)) for _ in range(120)]
+    draw.shuffle(links)
     expected = smallest_reachable(range(1200), links)
     with Scratch(spark) as scratch:
-        found = connected_components(spark.createDataFrame(links, LINKS), scratch).collect()
+        found = connected_components(spark.createDataFrame(links, LINKS), scratch, task_links).collect()
     assert sorted(found) == [(node, root) for node, root in expected.items() if node != root]
     assert united(np.arange(1200), *np.array(links).T).tolist() == list(expected.values())
 

@@ -38,7 +38,7 @@ def test_families_around_the_threshold_lose_no_link(spark):
         *(prose(5, 60_000), edited(prose(5, 60_000), 1, 500)),
     ]
     rows = {(at * 7919) % 1009 - 500: text for at, text in enumerate(texts)}
-    found = near_duplicates(documents(spark, rows.items()), MinHash(block_texts=16))
+    found = near_duplicates(documents(spark, rows.items()), MinHash(block_texts=8))
     assert_same_rows(found, all_pairs_result(rows, 5))
 
 
