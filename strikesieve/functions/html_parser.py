@@ -2,16 +2,15 @@
 
 import re
 from html.parser import HTMLParser
+from math import inf
 
-# From the HTML standard: the elements that have no end tag, and the greatest spans.
+# From the HTML standard: the elements that have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_MAX_COLSPAN = 1000
-_MAX_ROWSPAN = 65534
 
 # Unicode white space, which unlike Python's doesn't include the four separator controls.
 _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 _HIDDEN = re.compile(r"(?:^|;)\s*display\s*:\s*none\s*(?:!\s*important\s*)?(?:;|$)", re.IGNORECASE)
-_SPAN = re.compile(r"\s*\+?0*([0-9]{1,9})")
+_SPAN = re.compile(r"\s*\+?([0-9]+)")
 
 
 class _TableReader(HTMLParser):
@@ -66,13 +65,13 @@ class _TableReader(HTMLParser):
             self.parts.append(data)
 
 
-def _span(value: str | None, limit: int, if_zero: int) -> int:
+def _span(value: str | None, if_zero: float) -> float:
     digits = value and _SPAN.match(value)
-    return min(int(digits[1]) or if_zero, limit) if digits else 1
+    return (float(digits[1]) or if_zero) if digits else 1
 
 
-def _lay_out(rows: list, max_length: int) -> list[list[str | None]]:
-    """The text at every position of one section's rows, with spanning cells repeated."""
+def _lay_out(rows: list, width: float, max_length: int) -> list[list[str | None]]:
+    """The text at every position of one section's rows, with spanning cells repeated as far as the header's `width`."""
     grid = [{} for _ in rows]
     for top, cells in enumerate(rows):
         left = 0
@@ -80,8 +79,8 @@ def _lay_out(rows: list, max_length: int) -> list[list[str | None]]:
             while left in grid[top]:
                 left += 1
             text = _SPACES.sub(" ", "".join(parts)).strip(" ")[:max_length] or None
-            right = left + _span(attributes.get("colspan"), _MAX_COLSPAN, 1)
-            for covered in grid[top : top + _span(attributes.get("rowspan"), _MAX_ROWSPAN, _MAX_ROWSPAN)]:
+            right = left + int(min(_span(attributes.get("colspan"), 1), max(width - left, 1)))
+            for covered in grid[top : top + int(min(_span(attributes.get("rowspan"), inf), len(rows)))]:
                 for column in range(left, right):
                     covered.setdefault(column, text)
             left = right
@@ -96,8 +95,9 @@ def parse_table(html: str, table_id: str, max_length: int) -> dict | None:
     reader.close()
     if reader.sections is None:
         return None
-    grids = {"thead": [], "tbody": [], "tfoot": []}
+    sections = {"thead": [], "tbody": [], "tfoot": []}
     for tag, rows in reader.sections:
-        grids[tag].append(_lay_out(rows, max_length))
-    headers = next(iter(grids["thead"][0]), []) if grids["thead"] else None
-    return {"headers": headers, "records": [row for grid in grids["tbody"] + grids["tfoot"] for row in grid]}
+        sections[tag].append(rows)
+    headers = next(iter(_lay_out(sections["thead"][0][:1], inf, max_length)), []) if sections["thead"] else None
+    grids = (_lay_out(rows, len(headers or ()), max_length) for rows in sections["tbody"] + sections["tfoot"])
+    return {"headers": headers, "records": [row for grid in grids for row in grid]}

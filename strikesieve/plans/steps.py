@@ -110,7 +110,8 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_last_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each page's table that are left when the last is dropped, with their values joined by ` | `."""
     records = grids.numbered_records(extract_tables(Inputs(spark, data_dir).pages), ["page_id", "headers"])
-    return records.selectExpr("page_id", "row_no", "array_join(slice(record, 1, size(headers)), ' | ') AS cells")
+    values = "transform(headers, (header, at) -> get(record, at))"
+    return records.selectExpr("page_id", "row_no", f"array_join({values}, ' | ', '') AS cells")
 
 
 def truncate_strings(spark: SparkSession, data_dir: str) -> DataFrame:

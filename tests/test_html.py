@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from strikesieve.functions import html_parser
 from strikesieve.audits.queries import page_capture_audit, watch_list_health
 from strikesieve.functions.html_tables import plain_table_markup
 from strikesieve.operators import grids
@@ -127,10 +128,17 @@ def test_extracted_cells(spark, any_dir):
         for col_no, (header, value) in enumerate(zip(page["headers"], record), start=1)
     ]
     assert_same_rows(html_table_extract(spark, any_dir), cells)
-    kept_rows = [(page["page_id"], row_no, " | ".join(filter(None, record))) for page, row_no, record in records]
+    kept_rows = [(page["page_id"], at, " | ".join(value or "" for value in record)) for page, at, record in records]
     assert_same_rows(drop_last_row(spark, any_dir), kept_rows)
 
 
+def test_spans_of_any_size_fill_every_position_that_they_cover():
+    body = f'<tr><td rowspan="70000">x</td><td colspan="{"9" * 5000}">y</td></tr>' + "<tr></tr>" * 70_000
+    parsed = html_parser.parse_table(f'<table id="t"><thead><tr><th colspan="1500">h</th></tr></thead>{body}', "t", 9)
+    assert parsed["headers"] == ["h"] * 1500
+    assert parsed["records"] == [["x", *["y"] * 1499], *[["x"]] * 69_999, []]
+
+
 def test_capture_audit(spark, any_dir):
     def audited(page: dict) -> tuple:
         has_rows = page["status"] not in ("unknown_report", "no_html", "no_table", "no_header")
