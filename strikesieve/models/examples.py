@@ -81,12 +81,12 @@ def profitability_examples(feed: DataFrame) -> DataFrame:
 
 
 def premium_examples(ideas: DataFrame, test_from: date) -> DataFrame:
-    """Tradable ideas with `actual`, their premium per dollar of stock. The `label` caps it, against misprints."""
+    """Tradable ideas with `actual`, their premium per dollar of stock. It is also the `label`."""
     return ideas.where(f"{IS_TRADABLE} AND iv_rank IS NOT NULL").selectExpr(
         "*",
         f"if(day < DATE '{test_from}', 'train', 'test') AS split",
         "premium / price AS actual",
-        f"least(premium / price, {_PAYOFF} + 0.5) AS label",
+        "premium / price AS label",
     )
 
 

@@ -86,10 +86,10 @@ class StoredClassifier(_StoredModel):
 
 
 class StoredRegressor(_StoredModel):
-    """Least squares for a numeric label, solved in one pass over the rows."""
+    """Linear regression for a numeric label, with a Huber loss so that misprinted labels can't steer it."""
 
     def train(self, rows: DataFrame, label: str = "label") -> None:
-        regression = LinearRegression(labelCol="_label", weightCol="_weight", regParam=1e-5, solver="normal")
+        regression = LinearRegression(labelCol="_label", weightCol="_weight", loss="huber", maxIter=50, tol=1e-4)
         self._store(regression.fit(self._training_rows(rows, label, "0D")))
 
     def score(self, rows: DataFrame) -> DataFrame:
