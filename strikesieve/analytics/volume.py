@@ -1,17 +1,16 @@
 """What the sightings of unusual option volume say about symbols, strikes and industries."""
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikesieve.functions.numbers import is_finite, is_finite_positive
 from strikesieve.functions.text import date_text, option_type
 from strikesieve.operators.calendar import active_days
 from strikesieve.operators.columns import with_column_once
-from strikesieve.operators.execution import materialize_as_table
-from strikesieve.operators.joins import broadcast_if_small, lookup
+from strikesieve.operators.execution import materialize
+from strikesieve.operators.joins import lookup
 from strikesieve.operators.picking import last_per_key
+from strikesieve.operators.scratch import Scratch
 from strikesieve.plans.universe import Universe
 
 # The columns that identify an option.
@@ -109,26 +108,37 @@ def industry_totals(universe: Universe) -> DataFrame:
 def clip_price_outliers(volume: DataFrame, deviations: float = 3.5) -> DataFrame:
     """The sightings whose log price lies too far from their symbol's mean, removed pass by pass until none is left.
 
-    A pass is one aggregation and one join, and only symbols that lost a row go on to the next.
+    The sightings are read twice however many passes there are. They are reduced to distinct prices, each pass narrows
+    the limits of the symbols that lost a price in the one before, and the limits are then held against the sightings.
+    """
+    valid = volume.where(F.isnotnull("symbol") & is_finite_positive("price"))
+    sightings = valid.selectExpr("src_pos", "symbol", "price", "ln(price) AS level")
+    with Scratch(volume.sparkSession) as scratch:
+        levels = scratch.table(sightings.groupBy("symbol", "level").count())
+        no_limits = "cast(array() AS array<struct<low: double, high: double>>) AS limits"
+        losing = levels.groupBy("symbol").agg(F.expr("sum(count * level) / sum(count) AS centre"), F.expr(no_limits))
+        passes = losing.limit(0)
+        while not (losing := scratch.table(_narrowed_limits(levels, losing, deviations))).isEmpty():
+            passes = passes.union(losing)
+        final = materialize(passes.groupBy("symbol").agg(F.expr("max_by(limits, size(limits)) AS limits")))
+    round_no = "array_position(transform(limits, pass -> level NOT BETWEEN pass.low AND pass.high), true) AS round_no"
+    return lookup(sightings, final, ["symbol"]).selectExpr("src_pos", "symbol", "price", round_no).where("round_no > 0")
+
+
+def _narrowed_limits(levels: DataFrame, symbols: DataFrame, deviations: float) -> DataFrame:
+    """The symbols that lose a price in the next pass, with its limits appended.
+
+    Moments are taken about the `centre` of the pass before, so that they don't drown in rounding.
     """
-    columns = ["src_pos", "symbol", "price"]
-    remaining = volume.where(F.isnotnull("symbol") & is_finite_positive("price")).select(*columns)
-    removed = remaining.selectExpr("*", "0L AS round_no").limit(0)
-
-    def is_outlier(price: str) -> Column:
-        return F.expr(f"low < high AND deviation > 0 AND abs(ln({price}) - mean) > {deviations} * deviation")
-
-    for pass_no in count(1):
-        moments = remaining.groupBy("symbol").agg(
-            F.expr("avg(ln(price)) AS mean"),
-            F.expr("stddev_pop(ln(price)) AS deviation"),
-            F.expr("min(price) AS low"),
-            F.expr("max(price) AS high"),
-        )
-        losing = broadcast_if_small(moments.where(is_outlier("low") | is_outlier("high")))
-        if losing.isEmpty():
-            return removed
-        tested = lookup(remaining, losing, ["symbol"]).select(*columns, is_outlier("price").alias("is_out"))
-        tested = materialize_as_table(tested)
-        removed = removed.union(tested.where("is_out").selectExpr(*columns, f"{pass_no}L"))
-        remaining = tested.where("NOT is_out").select(*columns)
+    is_left = "forall(limits, pass -> level BETWEEN pass.low AND pass.high)"
+    remaining = lookup(levels, symbols, ["symbol"]).where(is_left)
+    moments = remaining.groupBy("symbol", "centre", "limits").agg(
+        F.expr("sum(count * (level - centre)) / sum(count) AS shift"),
+        F.expr("sum(count * pow(level - centre, 2)) / sum(count) AS square"),
+        F.expr("min(level) AS least"),
+        F.expr("max(level) AS most"),
+    )
+    reach = f"{deviations}D * sqrt(greatest(square - shift * shift, 0))"
+    tested = moments.selectExpr("*", f"centre + shift - {reach} AS low", f"centre + shift + {reach} AS high")
+    losing = tested.where("least < most AND low < high AND (least < low OR most > high)")
+    return losing.selectExpr("symbol", "centre + shift AS centre", "array_append(limits, struct(low, high)) AS limits")

@@ -8,8 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MIN_VOLATILITY, MAX_VOLATILITY = 0.01, 5.0
-# Halving the range this often narrows it to below 1e-13.
-_HALVINGS = 46
+# Enough even if every Newton step were refused in favour of halving the range.
+_MAX_STEPS, _TOLERANCE = 100, 1e-13
+# Beyond this, the complementary error function is too small for a double.
+_ERFC_LIMIT = 26.0
+# erfc(x) * exp(x * x) is smooth in 2 / (2 + x), where a polynomial gives it to about 13 digits.
+_SCALED_ERFC = np.polynomial.Chebyshev.interpolate(
+    lambda points: [math.erfc(x) * math.exp(x * x) for x in 2 / points - 2], 24, domain=[2 / (2 + _ERFC_LIMIT), 1]
+)
 
 
 def payoff(stock_price: str, strike: str) -> Column:
@@ -18,7 +24,9 @@ def payoff(stock_price: str, strike: str) -> Column:
 
 
 def _normal_cdf(x: np.ndarray) -> np.ndarray:
-    return np.frompyfunc(math.erfc, 1, 1)(-x / math.sqrt(2)).astype(float) / 2
+    distance = np.abs(x) / math.sqrt(2)
+    tail = _SCALED_ERFC(2 / (2 + np.minimum(distance, _ERFC_LIMIT))) * np.exp(-(distance**2)) / 2
+    return np.where(x < 0, tail, 1 - tail)
 
 
 def time_value(price: np.ndarray, strike: np.ndarray, deviation: np.ndarray) -> np.ndarray:
@@ -29,16 +37,25 @@ def time_value(price: np.ndarray, strike: np.ndarray, deviation: np.ndarray) ->
 
 
 def _solve(price: np.ndarray, strike: np.ndarray, years: np.ndarray, target: np.ndarray) -> np.ndarray:
-    def excess(volatility: np.ndarray) -> np.ndarray:
-        return time_value(price, strike, volatility * np.sqrt(years)) - target
-
-    low, high = np.full(len(target), MIN_VOLATILITY), np.full(len(target), MAX_VOLATILITY)
-    fits = (excess(low) <= 0) & (excess(high) >= 0)
-    for _ in range(_HALVINGS):
-        middle = (low + high) / 2
-        is_below = excess(middle) < 0
-        low, high = np.where(is_below, middle, low), np.where(is_below, high, middle)
-    return np.where(fits, (low + high) / 2, np.nan)
+    """Newton's method within a shrinking range. A row stops on its own, so its answer doesn't depend on others."""
+    root_years, solved = np.sqrt(years), np.full(len(target), np.nan)
+    least, most = (time_value(price, strike, limit * root_years) for limit in (MIN_VOLATILITY, MAX_VOLATILITY))
+    rows = np.flatnonzero((least <= target) & (target <= most))
+    low, guess, high = (np.full(len(rows), value) for value in (MIN_VOLATILITY, 0.5, MAX_VOLATILITY))
+    for _ in range(_MAX_STEPS):
+        deviation = guess * root_years[rows]
+        excess = time_value(price[rows], strike[rows], deviation) - target[rows]
+        upper = np.log(price[rows] / strike[rows]) / deviation + deviation / 2
+        vega = price[rows] * root_years[rows] * np.exp(-(upper**2) / 2) / math.sqrt(2 * math.pi)
+        low, high = np.where(excess < 0, guess, low), np.where(excess < 0, high, guess)
+        newton = guess - excess / vega
+        solved[rows] = np.where((low < newton) & (newton < high) | (newton == guess), newton, (low + high) / 2)
+        moving = np.abs(solved[rows] - guess) > _TOLERANCE
+        if not moving.any():
+            break
+        rows, low, high = rows[moving], low[moving], high[moving]
+        guess = solved[rows]
+    return solved
 
 
 def implied_volatility(price: Column | str, strike: Column | str, years: Column, target: Column) -> Column:
