@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strikesieve.analytics import companies, context, listings, returns, volume
+from strikesieve.analytics import closes, companies, context, listings, returns, volume
 from strikesieve.plans.fundamentals import resolve, wanted_symbols
 from strikesieve.plans.ideas import SINGLE_OPTION_REPORTS, dated_ideas, raw_ideas, typed_ideas
 from strikesieve.plans.specs import CREDIT_SPREADS, SHORT_PUTS
@@ -25,7 +25,24 @@ def income_yields(spark: SparkSession, data_dir: str, screen: Screen = DEFAULT_S
 
 def implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly volatility that each covered call's and short put's premium implies."""
-    return returns.implied_volatilities(dated_ideas(Inputs(spark, data_dir), SINGLE_OPTION_REPORTS))
+    solved = returns.implied_volatilities(dated_ideas(Inputs(spark, data_dir), SINGLE_OPTION_REPORTS))
+    return solved.select("report", "src_pos", "symbol", "implied_vol")
+
+
+def volatility_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each covered call's and short put's implied volatility over how much its stock moved in the month before."""
+    inputs = Inputs(spark, data_dir)
+    solved = returns.implied_volatilities(dated_ideas(inputs, SINGLE_OPTION_REPORTS))
+    return closes.realized_volatilities(solved, inputs.closes).selectExpr(
+        *("report", "src_pos", "symbol", "implied_vol", "n_returns", "realized_vol"),
+        "CASE WHEN realized_vol >= 1e-6 THEN implied_vol / realized_vol END AS vol_ratio",
+    )
+
+
+def paper_portfolio_daily(spark: SparkSession, data_dir: str, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
+    """Every idea that passed the screen at its capture, traded on paper: each day's book, profit and drawdown."""
+    inputs, passed = Inputs(spark, data_dir), point_in_time_screen(spark, data_dir, screen)
+    return closes.paper_portfolio(dated_ideas(inputs).join(passed, ["report", "src_pos"], "left_semi"), inputs.closes)
 
 
 def idea_outcomes(spark: SparkSession, data_dir: str, screen: Screen = DEFAULT_SCREEN) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikesieve.functions import pricing, text
+from strikesieve.functions.exact import with_exact
 from strikesieve.functions.numbers import is_finite_positive
 from strikesieve.operators.execution import materialize
 from strikesieve.operators.joins import lookup
@@ -22,29 +23,25 @@ IS_TRADABLE = "price > 0 AND strike > 0 AND premium > 0 AND days_left > 0"
 
 def best_spreads(spreads: DataFrame, universe: Universe, places: int = 10) -> DataFrame:
     """Per day and option type, the screened spreads that pay most for their width, at most one per symbol."""
-    amounts = ("sell_strike", "buy_strike", "premium")
+    amounts = ["sell_strike", "buy_strike", "premium"]
     read = spreads.select(
         F.to_date("captured_at").alias("day"),
         text.option_type("type").alias("type"),
         "symbol",
         "src_pos",
         text.percent("prem_width").alias("prem_width"),
-        *(text.exact_money(name).alias(name) for name in amounts),
+        *amounts,
     )
-    is_sound = text.exactly(lambda sell, buy, premium: (premium > 0) & (premium < F.abs(sell - buy)), *amounts)
-    candidates = universe.keep_members(read.dropna(subset=["type", "prem_width"]).where(is_sound))
+    members = universe.keep_members(read.dropna(subset=["type", "prem_width"]))
+    members, (sell, buy, premium) = with_exact(members, money=amounts, percent=[])
+    candidates = members.where((premium.sign() > 0) & (premium < abs(sell - buy)))
     ordered = candidates.withColumn("order", F.expr("struct(-prem_width, src_pos)"))
     per_symbol = first_per_key(ordered, ["day", "type", "symbol"], ["order"])
     # Spark applies the limit on the place in every task before the shuffle, so no day is ever sorted whole.
     place = F.row_number().over(Window.partitionBy("day", "type").orderBy("order"))
     best = per_symbol.withColumn("place", place).where(F.col("place") <= places)
 
-    side = F.expr("if(type = 'Call', 1, -1)")
-    figures = {
-        "max_profit": lambda sell, buy, premium: SHARES_PER_OPTION * premium,
-        "max_loss": lambda sell, buy, premium: SHARES_PER_OPTION * (F.abs(sell - buy) - premium),
-        "break_even": lambda sell, buy, premium: sell + side * premium,
-    }
+    is_call = F.col("type") == "Call"
     return best.select(
         "day",
         "type",
@@ -52,7 +49,9 @@ def best_spreads(spreads: DataFrame, universe: Universe, places: int = 10) -> Da
         "src_pos",
         "symbol",
         "prem_width",
-        *(text.exactly(formula, *amounts, returns="double").alias(name) for name, formula in figures.items()),
+        (premium * SHARES_PER_OPTION).to_double().alias("max_profit"),
+        ((abs(sell - buy) - premium) * SHARES_PER_OPTION).to_double().alias("max_loss"),
+        F.when(is_call, (sell + premium).to_double()).otherwise((sell - premium).to_double()).alias("break_even"),
     )
 
 
@@ -72,12 +71,27 @@ def annual_yields(ideas: DataFrame, universe: Universe) -> DataFrame:
 
 
 def implied_volatilities(ideas: DataFrame, min_time_value: float = 0.005) -> DataFrame:
-    """The volatility that each idea's premium implies; null where the premium is little more than the payoff."""
+    """Add `implied_vol`, the volatility that the premium implies; null where that is little more than the payoff."""
     time_value = F.col("premium") - pricing.payoff("price", "strike")
     # Amounts are decimal text, so anything beyond the ninth place is noise from the subtraction.
     target = F.when(F.expr(IS_TRADABLE) & (F.round(time_value, 9) >= min_time_value), time_value)
     volatility = pricing.implied_volatility("price", "strike", F.expr("days_left / 365"), target)
-    return ideas.select("report", "src_pos", "symbol", volatility.alias("implied_vol"))
+    return ideas.withColumn("implied_vol", volatility)
+
+
+def can_be_valued() -> Column:
+    """For `dated_ideas`: the idea is tradable and names all its options in full."""
+    return F.expr(f"type IS NOT NULL AND {IS_TRADABLE} AND (report != '{CREDIT_SPREADS.name}' OR buy_strike > 0)")
+
+
+def profit(stock_price: str) -> Column:
+    """What one contract of an idea earns if it expires at a stock price, rounded to cents."""
+    cover = (
+        F.when(F.col("report") == CREDIT_SPREADS.name, pricing.payoff(stock_price, "buy_strike"))
+        .when(F.col("report") == COVERED_CALLS.name, F.col(stock_price) - F.col("price"))
+        .otherwise(0)
+    )
+    return F.round(SHARES_PER_OPTION * (F.col("premium") - pricing.payoff(stock_price, "strike") + cover), 2)
 
 
 def settle(ideas: DataFrame, volume: DataFrame, today: date, stale_days: int = 4) -> DataFrame:
@@ -85,10 +99,7 @@ def settle(ideas: DataFrame, volume: DataFrame, today: date, stale_days: int = 4
 
     An idea settles at the last price seen on its expiry day or the `stale_days` before, and is left out without one.
     """
-    is_spread = F.col("report") == CREDIT_SPREADS.name
-    expired = ideas.where(f"type IS NOT NULL AND {IS_TRADABLE} AND expiry <= DATE '{today}'").where(
-        ~is_spread | F.expr("buy_strike > 0")
-    )
+    expired = ideas.where(can_be_valued() & (F.col("expiry") <= F.lit(today)))
     days = F.array(*(F.date_sub("expiry", age) for age in range(stale_days + 1)))
     wanted = expired.select("symbol", "expiry").distinct().withColumn("day", F.explode(days))
     prices = volume.where(is_finite_positive("price")).selectExpr(
@@ -97,15 +108,7 @@ def settle(ideas: DataFrame, volume: DataFrame, today: date, stale_days: int = 4
     closes = last_per_key(prices, ["symbol", "day"], ["seen_at", "src_pos"])
     last_prices = last_per_key(closes.join(wanted, ["symbol", "day"]), ["symbol", "expiry"], ["day"])
     settled = lookup(expired, last_prices.select("symbol", "expiry", "settle"), ["symbol", "expiry"])
-
-    sold = pricing.payoff("settle", "strike")
-    cover = (
-        F.when(is_spread, pricing.payoff("settle", "buy_strike"))
-        .when(F.col("report") == COVERED_CALLS.name, F.expr("settle - price"))
-        .otherwise(0)
-    )
-    pnl = F.round(SHARES_PER_OPTION * (F.col("premium") - sold + cover), 2)
-    return settled.withColumns({"worthless": sold == 0, "pnl": pnl})
+    return settled.withColumns({"worthless": pricing.payoff("settle", "strike") == 0, "pnl": profit("settle")})
 
 
 def backtest(settled: DataFrame, passed: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Checks on the raw reports and on the symbols they use."""
 
 from collections.abc import Mapping
-from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikesieve.functions import text
+from strikesieve.functions.exact import with_exact
 from strikesieve.operators.joins import lookup
 from strikesieve.plans.specs import Report
 from strikesieve.sources.schemas import LIQUIDITY
@@ -20,7 +20,7 @@ _READERS = {
     "expiry": text.date_text,
     "earnings_date": text.earnings_date,
 }
-_HALF_A_CENT = Decimal("0.005")
+_HALF_A_CENT = "0.005"
 
 
 def unreadable_values(raw: DataFrame, report: Report) -> DataFrame:
@@ -43,38 +43,18 @@ def broken_spread_rules(spreads: DataFrame) -> DataFrame:
     `width` must be the distance between the strikes, `premium` lie between zero and the width, `ratio` be their
     quotient within one point, and `direction` be a bullish put or a bearish call with its legs the right way up.
     """
-
-    def wrong_width(sell: Column, buy: Column, width: Column) -> Column:
-        return F.abs(width - F.abs(sell - buy)) > _HALF_A_CENT
-
-    def wrong_premium(premium: Column, width: Column) -> Column:
-        return F.when(width.isNotNull(), (premium <= 0) | (premium >= width))
-
-    def wrong_ratio(ratio: Column, premium: Column, width: Column) -> Column:
-        return (width > 0) & (F.abs(ratio * width - 100 * premium) > width)
-
-    def wrong_direction(sell: Column, buy: Column) -> Column:
-        kind = F.col("kind")
-        is_right = ((kind == "bullish/put") & (sell > buy)) | ((kind == "bearish/call") & (sell < buy))
-        return F.when(kind.isNotNull() & sell.isNotNull() & buy.isNotNull(), ~is_right)
-
-    values = spreads.select(
-        "src_pos",
-        "symbol",
-        F.expr("lower(strategy || '/' || type) AS kind"),
-        text.exact_percent("prem_width").alias("prem_width"),
-        *(text.exact_money(name).alias(name) for name in ("sell_strike", "buy_strike", "width", "premium")),
-    )
-    rules = values.select(
-        "src_pos",
-        "symbol",
-        text.exactly(wrong_width, "sell_strike", "buy_strike", "width").alias("width"),
-        text.exactly(wrong_premium, "premium", "width").alias("premium"),
-        text.exactly(wrong_ratio, "prem_width", "premium", "width").alias("ratio"),
-        text.exactly(wrong_direction, "sell_strike", "buy_strike").alias("direction"),
-    )
-    broken = rules.unpivot(["src_pos", "symbol"], None, "rule", "is_broken").where("is_broken")
-    return broken.select("src_pos", "rule", "symbol")
+    amounts = ["sell_strike", "buy_strike", "width", "premium"]
+    values, (sell, buy, width, premium, ratio) = with_exact(spreads, money=amounts, percent=["prem_width"])
+    kind, lean = F.expr("lower(strategy || '/' || type)"), (sell - buy).sign()
+    is_upright = ((kind == "bullish/put") & (lean > 0)) | ((kind == "bearish/call") & (lean < 0))
+    broken = {
+        "width": abs(width - abs(sell - buy)) > _HALF_A_CENT,
+        "premium": width.is_known() & ~((premium.sign() > 0) & (premium < width)),
+        "ratio": (width.sign() > 0) & (abs(ratio * width - premium * 100) > width),
+        "direction": kind.isNotNull() & lean.isNotNull() & ~is_upright,
+    }
+    rules = F.array_compact(F.array(*(F.when(is_broken, rule) for rule, is_broken in broken.items())))
+    return values.select("src_pos", F.explode(rules).alias("rule"), "symbol")
 
 
 def unlisted_symbols(sources: Mapping[str, DataFrame], liquidity: DataFrame) -> DataFrame:

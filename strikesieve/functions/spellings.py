@@ -1,8 +1,8 @@
 """Taking a date apart without knowing its format.
 
 Understood are numeric dates in any order and with any of `/ - .` or spaces between the parts, two-digit years,
-`yyyyMMdd` and `yyMMdd`, English month names, ordinals, weekdays, a month alone (its standard expiry, the third
-Friday), a trailing note in brackets, a time of day with a zone, and epoch seconds or milliseconds.
+`yyyyMMdd`, `yyMMdd` and `MMddyyyy`, English month names, ordinals, weekdays, a month alone (its standard expiry, the
+third Friday), a trailing note in brackets, a time of day with a zone, and epoch seconds or milliseconds.
 """
 
 from pyspark.sql import Column
@@ -17,7 +17,10 @@ _NOISE = (
     r"\([^()]*+\)|(?<=[0-9])(?:st|nd|rd|th)\b|\b(?:the|of|at)\b"
     r"|\b(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?\b"
 )
-# Zone abbreviations used by North American exchanges.
+# The zones of the main option exchanges, by name and by abbreviation.
+_REGIONS = """America/New_York America/Chicago America/Denver America/Los_Angeles America/Toronto America/Sao_Paulo
+    US/Eastern US/Central US/Mountain US/Pacific Europe/London Europe/Amsterdam Europe/Berlin Europe/Paris Europe/Zurich
+    Asia/Kolkata Asia/Hong_Kong Asia/Shanghai Asia/Singapore Asia/Seoul Asia/Tokyo Australia/Sydney Etc/UTC""".split()
 _ZONES = {
     "z": "Z",
     "utc": "Z",
@@ -28,20 +31,39 @@ _ZONES = {
     "ct": "America/Chicago",
     "cst": "-06:00",
     "cdt": "-05:00",
+    "mt": "America/Denver",
+    "mst": "-07:00",
+    "mdt": "-06:00",
     "pt": "America/Los_Angeles",
     "pst": "-08:00",
     "pdt": "-07:00",
+    "bst": "+01:00",
+    "cet": "+01:00",
+    "cest": "+02:00",
+    "hkt": "+08:00",
+    "jst": "+09:00",
+    **{region.lower(): region for region in _REGIONS},
 }
 _OFFSET = r"[+-](?:0[0-9]|1[0-4])(?::?[0-5][0-9])?"
 _CLOCK = (
     r"(?:(?<=[0-9])t|(?<![0-9]))([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}(?:\.[0-9]{1,6})?)[0-9]*+)?"
     rf" *(?:([ap])\.?m\.?)? *(?:(?:utc|gmt)?({_OFFSET})|({'|'.join(_ZONES)}))?(?![a-z0-9:])"
 )
+_SHORTHANDS = {
+    r"(?<=[0-9]t)([0-9]{2})([0-9]{2})([0-9]{2})(?![0-9])": "$1:$2:$3",
+    r"(?<=[0-9]t)([0-9]{2})([0-9]{2})(?![0-9])": "$1:$2",
+    r"(?<= )([0-9]{1,2})(?= ?[ap]\.?m\b)": "$1:00",
+    # As `yyyyMMdd`, these would be in month 19 or 20.
+    r"\A([0-9]{2})([0-9]{2})((?:19|20)[0-9]{2})(?![0-9])": "$1 $2 $3",
+}
 
 
 def simplified(text: Column | str) -> Column:
-    """Lower-case text with single spaces, and without the words and notes that say nothing about the date."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), _NOISE, " "), r"(?U)\s++", " "))
+    """Lower-case text with single spaces, with minutes in every time, and without what says nothing about the date."""
+    plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), _NOISE, " "), r"(?U)\s++", " "))
+    for packed, spelt_out in _SHORTHANDS.items():
+        plain = F.regexp_replace(plain, packed, spelt_out)
+    return plain
 
 
 def date_parts(simple: str) -> Column:

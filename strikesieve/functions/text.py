@@ -16,7 +16,6 @@ Reader = Callable[[Text], Column]
 DIGITS = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _NUMBER = rf"\A *+({DIGITS}) *+\z"
 _WHOLE_NUMBER = r"\A *+([+-]?+[0-9]++) *+\z"
-_SHORT_NUMBER = r"\A *+([+-]?+0*+[0-9]{0,9}+(?:\.[0-9]{0,9}+0*+)?) *+\z"
 
 _YEAR = r"((?!0000)[0-9]{4})"
 _MONTH_FIRST = rf"([0-9]{{1,2}})/([0-9]{{1,2}})/{_YEAR}"
@@ -49,6 +48,16 @@ def percent(text: Text) -> Column:
     return number(_without(text, "%"))
 
 
+def money_digits(text: Text) -> Column:
+    """An amount as plain decimal text, which is empty if it is unreadable."""
+    return F.regexp_extract(_without(text, "$,"), _NUMBER, 1)
+
+
+def percent_digits(text: Text) -> Column:
+    """A percentage as plain decimal text, which is empty if it is unreadable."""
+    return F.regexp_extract(_without(text, "%"), _NUMBER, 1)
+
+
 def date_text(text: Text) -> Column:
     """A real calendar day, written month/day/year or yyyy-MM-dd."""
     return F.regexp_replace(text, _DATE, "$3$4-$1$5-$2$6").try_cast("date")
@@ -73,27 +82,3 @@ def column_name(header: Text) -> Column:
 def is_unreadable(text: Text, reader: Reader) -> Column:
     """Whether there is text that `reader` can't read. Null is missing, not unreadable."""
     return F.isnotnull(text) & F.isnull(reader(text))
-
-
-def exact_money(text: Text) -> Column:
-    """An amount in the form that `exactly` computes with."""
-    return _exact(_without(text, "$,"))
-
-
-def exact_percent(text: Text) -> Column:
-    """A percentage in the form that `exactly` computes with."""
-    return _exact(_without(text, "%"))
-
-
-def _exact(text: Column) -> Column:
-    decimal = F.regexp_extract(text, _SHORT_NUMBER, 1).try_cast("decimal(18,9)")
-    return F.struct(decimal.alias("decimal"), number(text).alias("double"))
-
-
-def exactly(formula: Callable[..., Column], *names: str, returns: str = "boolean") -> Column:
-    """Apply `formula` to columns of `exact_money` or `exact_percent` in decimals, so that 0.3 - 0.1 equals 0.2.
-
-    Numbers with more than nine digits on either side of the point are computed as doubles instead.
-    """
-    decimals, doubles = ([F.col(f"{name}.{form}") for name in names] for form in ("decimal", "double"))
-    return F.coalesce(formula(*decimals).cast(returns), formula(*doubles))

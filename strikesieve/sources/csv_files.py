@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strikesieve.operators.columns import ColumnError, normalize_headers, normalize_name, quoted
 from strikesieve.operators.joins import lookup
+from strikesieve.operators.numbering import assign_ids
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,9 @@ CSV_OPTIONS = {
     "enforceSchema": "false",
     "mode": "FAILFAST",
 }
+# The columns that order the rows of a snapshot of pages.
+PAGE_ORDER = ("page_id", "row_no")
+_MADE_UP = {"made_up": True}
 # `monotonically_increasing_id` counts a task's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -32,18 +36,19 @@ def read_csv(
     path: str,
     types: Mapping[str, str] | None = None,
     *,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     fallback: DataFrame | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, under normalized column names.
 
     `types` declares columns by name, wherever they stand, and leaves the others as text; without it all types are
-    inferred. Unless the files have a `src_pos`, one is added that follows the order of files and records.
-    Turn `multi_line` off if no field holds a line break: a large file is then read by many tasks.
+    inferred. Unless the files have a `src_pos`, one is added that follows the order of files and records. In a
+    snapshot of pages it follows, and replaces, `page_id` and `row_no`. A large file is read by many tasks unless a
+    field holds a line break; a scan finds that out if `multi_line` doesn't say.
     `fallback` is returned in place of a file that is missing or has no usable header.
     """
-    options = {**CSV_OPTIONS, "multiLine": multi_line}
     try:
+        options = {**CSV_OPTIONS, "multiLine": _has_broken_lines(spark, path) if multi_line is None else multi_line}
         rows = spark.read.options(**options, inferSchema=types is None).csv(path)
         if not normalize_headers(rows).columns:
             raise ColumnError(f"{path} has no header")
@@ -55,8 +60,28 @@ def read_csv(
     if types is not None:
         declared = (f"{quoted(header)} {types.get(normalize_name(header), 'string')}" for header in rows.columns)
         rows = spark.read.options(**options).schema(", ".join(declared)).csv(path)
-    has_position = "src_pos" in map(normalize_name, rows.columns)
-    return normalize_headers(rows if has_position else _with_position(rows))
+    names = normalize_headers(rows).columns
+    if "src_pos" in names:
+        return normalize_headers(rows)
+    placed = _in_page_order(rows.toDF(*names)) if {*PAGE_ORDER} <= {*names} else _with_position(rows)
+    return normalize_headers(placed).withMetadata("src_pos", _MADE_UP)
+
+
+def has_made_up_positions(rows: DataFrame) -> bool:
+    """Whether `src_pos` was added by `read_csv`, and so begins at the same number in every file."""
+    return rows.schema["src_pos"].metadata == _MADE_UP
+
+
+def _has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends within quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def _in_page_order(rows: DataFrame) -> DataFrame:
+    others = F.struct(*(quoted(name) for name in rows.columns if name not in PAGE_ORDER))
+    placed = rows.select(*(F.col(name).cast("long") for name in PAGE_ORDER), others.alias("row"))
+    return assign_ids(placed, PAGE_ORDER).selectExpr("id AS src_pos", "row.*")
 
 
 def _with_position(scan: DataFrame) -> DataFrame:

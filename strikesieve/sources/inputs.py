@@ -61,7 +61,7 @@ class Inputs:
             raise FileNotFoundError(f"the input {source.name} is missing from {place}")
         path = f"{self._folder.path}/{name}"
         if name == source.csv_name:
-            return read_csv(self.spark, path, source.types, multi_line=source is not schemas.VOLUME)
+            return read_csv(self.spark, path, source.types, multi_line=False if source is schemas.VOLUME else None)
         if name == source.name:
             return _DOCUMENT_READERS[name](self.spark, path)
         return self.spark.read.schema(_parquet_schema(self.spark, path, self._folder.modified(name))).parquet(path)
@@ -106,6 +106,10 @@ class Inputs:
     def signals(self) -> DataFrame:
         return self.table(schemas.SIGNALS)
 
+    @property
+    def closes(self) -> DataFrame:
+        return self.table(schemas.CLOSES)
+
 
 @lru_cache(maxsize=128)
 def _parquet_schema(spark: SparkSession, path: str, modified: int) -> StructType:

@@ -119,3 +119,9 @@ SIGNALS = Source(
     needed=("symbol", "condition"),
     csv_name="overbought_oversold.csv",
 )
+CLOSES = Source(
+    "daily_closes",
+    {"quote_id": "bigint", "symbol": "string", "close_date": "date", "close": "double"},
+    needed=("quote_id", "symbol", "close_date", "close"),
+    csv_name="daily_closes.csv",
+)

@@ -202,4 +202,15 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             }
             for _ in range(150)
         ],
+        "daily_closes": numbered(
+            "quote_id",
+            [
+                {
+                    "symbol": make.usually(make.symbol()),
+                    "close_date": date(2025, 2, 10) + timedelta(days=make.randrange(50)),
+                    "close": make.one_of(14.5, 15.0, 20.25, 22.0, 25.0, 31.5, 0.0, nan, None),
+                }
+                for _ in range(900)
+            ],
+        ),
     }

@@ -1,16 +1,18 @@
 import random
 from datetime import date, datetime
+from decimal import Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
 
 from strikesieve.functions import text, times
+from strikesieve.functions.exact import with_exact
 from strikesieve.operators.columns import normalize_name
 from strikesieve.plans.expiries import infer_instants
 from strikesieve.plans.queries import free_form_expiry
 from tests import brute_force
 from tests.building import frame
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 
 def read_all(spark, reader, values, data_type="string") -> dict:
@@ -56,10 +58,16 @@ def test_headers_get_the_same_name_as_columns_and_as_values(spark):
     assert read_all(spark, text.column_name, names) == names == {header: normalize_name(header) for header in names}
 
 
-def test_exact_arithmetic_falls_back_on_doubles_only_for_long_numbers(spark):
-    amounts = [("0.3", "0.1", "0.2"), ("3,000,000,000,000", "1,000,000,000,000", "2,000,000,000,000"), ("", "1", "1")]
-    rows = frame(spark, "a string, b string, c string", amounts).withColumns({n: text.exact_money(n) for n in "abc"})
-    assert rows_of(rows.select(text.exactly(lambda a, b, c: a - b == c, "a", "b", "c"))) == [(True,), (True,), (None,)]
+def test_arithmetic_is_exact_for_numbers_of_any_length(spark):
+    draw, rows, expected = random.Random(1), [("", "1", "1")], [(None, None)]
+    with localcontext(prec=300):
+        for _ in range(300):
+            a, b = (Decimal(draw.randint(-(10**size), 10**size)).scaleb(-draw.randrange(50)) for size in (3, 60))
+            c = abs(a * b) + draw.choice([-1, 0, 1]) * Decimal("1e-110")
+            rows.append((f"{a:f}", f"${b:,f}", f"{c:f}%"))
+            expected.append((float(abs(a * b).compare(c)), float(a - b)))
+    values, (a, b, c) = with_exact(frame(spark, "a string, b string, c string", rows), money=["a", "b"], percent=["c"])
+    assert_same_rows(values.select((abs(a * b) - c).sign(), (a - b).to_double()), expected)
 
 
 def test_yesterday_is_fresh_only_at_midnight(spark):
@@ -82,10 +90,13 @@ def test_expiries_are_read_from_many_spellings(spark):
         *("4/18/2025", "04-18-25", "18.04.2025", "2025/4/18", "2025-04-18", "20250418", "250418", "18APR25"),
         *("Apr 18, 2025", "18-Apr-2025", "Friday, April 18th 2025", "the 18th of April, 2025", "2025 Apr 18"),
         *("Apr. 18 '25", "April 2025", " 04/18/2025 (21) ", "1744934400", "1744934400000", "4/18/2025 12:00 AM"),
+        *("04182025", "18042025"),
     ]
     closes = [
         *("2025-04-18T20:00:00Z", "2025-04-18 16:00:00.000-04:00", "Apr 18, 2025 at 4:00 PM ET"),
         *("Fri, 18 Apr 2025 20:00:00 GMT", "Fri Apr 18 16:00:00 EDT 2025", "4/18/2025 22:00 +0200"),
+        *("20250418T200000Z", "20250418T2000Z", "April 18, 2025 8 PM", "4/18/2025 1pm MST", "18.4.2025 21:00 CET"),
+        "2025-04-18 16:00 America/New_York",
     ]
     unreadable = [
         "TBD",
