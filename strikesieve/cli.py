@@ -35,6 +35,8 @@ def _publish(spark: SparkSession, screen: Screen, options: argparse.Namespace) -
     for outcome in outcomes:
         counts = f"{outcome.n_pages} pages, {outcome.n_rejected} rejected, {outcome.n_ideas} ideas"
         print(f"{outcome.report.target}: {outcome.status} ({counts}) {outcome.error or ''}".rstrip())
+    if outcomes[0].cache_fault:
+        print(f"{CACHE_TABLE}: not refreshed (its {outcomes[0].cache_fault} failed)")
     return int(any(outcome.error for outcome in outcomes))
 
 
@@ -72,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--as-of", type=datetime.fromisoformat, help="the run's time in UTC (default: now)")
         added.add_argument("--min-price", type=float, default=Screen.min_price)
         added.add_argument("--volume-above", type=int, default=Screen.volume_above)
+        added.add_argument("--any-date", action="store_true", help="accept any date spelling in report files")
         added.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
         return added
 
@@ -81,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--rate", type=float, default=5, help="requests per second to the provider (default: 5)")
     past = command("backfill", _backfill, "build what past days would have published", needs_warehouse=True)
     past.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
-    past.add_argument("--rebuild", action="store_true", help="also replace days that are already built")
+    past.add_argument("--rebuild", action="store_true", help="also replace days whose input is unchanged")
     query = command("query", _query, "run a named query", needs_warehouse=False)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", help="a new folder for the result as Parquet (default: show its first rows)")
@@ -96,6 +99,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("strikesieve").setLevel(logging.INFO)
-    screen = Screen(options.as_of or datetime.now(UTC), options.min_price, options.volume_above)
+    screen = Screen(options.as_of or datetime.now(UTC), options.min_price, options.volume_above, options.any_date)
     settings = dict(setting.split("=", 1) for setting in options.conf)
     return options.run(SparkSession.getActiveSession() or build_session(settings=settings), screen, options)

@@ -27,14 +27,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for rows that a loop feeds back into a join.
-
-    A checkpoint inherits its plan's size estimate, which every join multiplies, until planning itself stalls on
-    the size of the number. A written table is measured instead.
-    """
+def materialize_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that later steps read only the columns and partitions that they need."""
     path = f"{shared_folder(rows.sparkSession)}/strikesieve-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

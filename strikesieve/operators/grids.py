@@ -67,6 +67,10 @@ def with_names(grids: DataFrame) -> DataFrame:
     return with_column_once(grids, "names", F.transform("headers", column_name))
 
 
+def has_name_collision() -> Column:
+    return F.expr("size(array_distinct(array_compact(names))) < size(array_compact(names))")
+
+
 def cell(record: Column | str, name: str, names: str = "names") -> Column:
     """A record's value under the leftmost header called `name`; null if there is none or the record is short."""
     return F.get(record, F.array_position(names, name).cast("int") - 1)

@@ -14,7 +14,7 @@ from strikesieve.operators.execution import materialize
 from strikesieve.operators.joins import lookup
 from strikesieve.operators.numbering import number_copies
 from strikesieve.plans.ideas import idea_problem, raw_ideas, readable_ideas
-from strikesieve.plans.universe import Universe
+from strikesieve.plans.universe import Universe, passes_limits
 from strikesieve.settings import Screen
 from strikesieve.sources.inputs import Inputs
 from strikesieve.sources.stored import StoredTable, no_rows
@@ -38,15 +38,13 @@ def backfill(
     """Screen each day's ideas against that day's volume, into a table with a folder per day and report.
 
     Liquidity and fundamentals are those of `screen.as_of` for all days. `days` defaults to all days with ideas.
-    Days are committed in groups and those already built are skipped, so a stopped backfill resumes where it was.
-    With `rebuild`, the given days are replaced; other days are never touched.
+    Days are committed in groups, with a fingerprint of their input. Those whose input is unchanged are skipped unless
+    `rebuild` is set, so a stopped backfill resumes where it was and a late row rebuilds just its day.
     """
     table = warehouse.table(_NAME, partition_by=["day", "report"], prearranged=True)
-    empty = no_rows(inputs.spark, _SCHEMA)
-    if days is None:
-        days = [day for (day,) in raw_ideas(inputs).select(F.to_date("captured_at")).distinct().collect()]
-    builds = table.applied()
-    pending = sorted(day for day in set(days) if rebuild or str(day) not in builds)
+    empty, built, current = no_rows(inputs.spark, _SCHEMA), table.notes(), _fingerprints(inputs, screen)
+    wanted = set(current if days is None else days)
+    pending = sorted(day for day in wanted if rebuild or built.get(str(day)) != current.get(day))
     if not pending:
         if not table.exists():
             table.replace(empty)
@@ -56,12 +54,21 @@ def backfill(
     screened = materialize(_screened_by_day(inputs, pending, screen))
     for group in batched(pending, days_per_commit):
         rows = number_copies(screened.where(F.col("day").isin(*group)), "copies", ["src_pos"], ["report", "day"])
-        next_builds = {str(day): builds.get(str(day), 0) + 1 for day in group}
-        table.replace_partitions(rows.select(*empty.columns), group, next_builds)
+        built |= {str(day): current.get(day) for day in group}
+        table.replace_partitions(rows.select(*empty.columns), group, notes=built)
         log.info("backfilled %s to %s", group[0], group[-1])
     return table
 
 
+def _fingerprints(inputs: Inputs, screen: Screen) -> dict[date, str]:
+    """For each day with ideas, a text that changes with its ideas, its passing sightings and the limits."""
+    ideas = raw_ideas(inputs).selectExpr("to_date(captured_at) AS day", "xxhash64(*) AS mark", "true AS is_idea")
+    passing = inputs.volume.where(passes_limits(screen))
+    marks = ideas.union(passing.selectExpr("to_date(seen_at)", "xxhash64(symbol)", "false")).groupBy("day")
+    totals = marks.agg(F.expr("sum(CAST(mark AS DECIMAL(20)))"), F.max("is_idea")).collect()
+    return {day: f"{total} {screen.min_price:g} {screen.volume_above}" for day, total, has_ideas in totals if has_ideas}
+
+
 def _captured_on(ideas: DataFrame, days: Sequence[date]) -> DataFrame:
     within = ideas.where(is_within_days("captured_at", days[0], days[-1]))
     return within.withColumn("day", F.to_date("captured_at")).where(F.col("day").isin(*days))

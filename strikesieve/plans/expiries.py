@@ -1,12 +1,14 @@
 """Reading expiries from sources that don't declare how they spell dates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikesieve.functions import spellings
 from strikesieve.operators.columns import with_column_once
 from strikesieve.operators.joins import broadcast_if_small, lookup
 
+_MICROSECONDS = " microseconds after 1970"
+
 
 def infer_instants(rows: DataFrame, text: str, source: str) -> DataFrame:
     """Add `instant`, the UTC instant that the column `text` names, and `reading`, how it was understood.
@@ -38,3 +40,15 @@ def infer_instants(rows: DataFrame, text: str, source: str) -> DataFrame:
     read = lookup(rows, meanings, [source, text], "left")
     reading = F.when(F.isnull(text), "missing").when(F.isnull("instant"), "unreadable").otherwise(F.col("reading"))
     return read.select(*rows.columns, reading.alias("reading"), "instant")
+
+
+def respell_expiries(rows: DataFrame) -> DataFrame:
+    """Rewrite one source's `expiry` texts in the form that `respelt_instant` reads. Unreadable ones stay."""
+    packed = rows.select(F.struct("*").alias("row"), "expiry", F.lit(0).alias("source"))
+    respelt = F.coalesce(F.concat(F.unix_micros("instant"), F.lit(_MICROSECONDS)), "expiry")
+    read = infer_instants(packed, "expiry", "source")
+    return read.select(F.col("row").withField("expiry", respelt).alias("row")).select("row.*")
+
+
+def respelt_instant(text: Column | str) -> Column:
+    return F.timestamp_micros(F.regexp_extract(text, rf"\A(-?[0-9]+){_MICROSECONDS}\z", 1).try_cast("long"))

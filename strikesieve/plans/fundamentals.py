@@ -1,21 +1,22 @@
 """Company fundamentals, looked up through a cache that holds them for a day."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikesieve.functions.payloads import FIELD_TYPES
 from strikesieve.functions.times import instant, oldest_fresh_date
 from strikesieve.operators.execution import materialize
-from strikesieve.operators.joins import lookup
+from strikesieve.operators.joins import lookup, upserted
 from strikesieve.operators.numbering import assign_ids
 from strikesieve.operators.picking import last_per_key
 from strikesieve.sources import schemas
 from strikesieve.sources.feed import ANSWER_ORDER, FIELDS, answers_on, read_answers
+from strikesieve.sources.inputs import Inputs
 from strikesieve.sources.provider import Provider, RateLimit, ask_provider
 from strikesieve.sources.stored import StoredTable, Table, no_rows
 
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 
 CACHE_COLUMNS = tuple(schemas.CACHE.types)
 CACHE_TABLE = "investing_ticker_data"
+_ROWS_PER_ID_SLOT = 2**16
 
 
 def wanted_symbols(volume: DataFrame, liquidity: DataFrame) -> DataFrame:
@@ -72,6 +74,16 @@ def known_fundamentals(cache: DataFrame, feed: DataFrame, as_of: datetime, field
     return best.where("answered").selectExpr("symbol", "if(is_cached, 'cache', 'feed') AS source", *fields)
 
 
+def available_fundamentals(inputs: Inputs, as_of: datetime, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """`known_fundamentals` of the inputs. A cache that can't be read is reported, and the provider is used alone."""
+    try:
+        cache = materialize(fresh_rows(inputs.cache, as_of).select("id", "symbol", "fetched_date", *fields))
+    except Exception as error:
+        log.warning("the fundamentals cache can't be read; using the provider alone: %s", error)
+        cache = no_rows(inputs.spark, schemas.CACHE.schema)
+    return known_fundamentals(cache, inputs.feed, as_of, fields)
+
+
 def resolve(
     symbols: DataFrame, cache: DataFrame, feed: DataFrame, as_of: datetime, fields: Sequence[str] = FIELDS
 ) -> DataFrame:
@@ -83,10 +95,21 @@ def highest(rows: DataFrame, id_column: str = "id") -> int:
     return rows.agg(F.max(id_column)).first()[0] or 0
 
 
-def with_new_ids(rows: DataFrame, last_id: int, name: str = "id") -> DataFrame:
-    """Give rows with distinct symbols the ids that follow `last_id`. A retried task gives the same ids."""
+def with_new_ids(rows: DataFrame, last_id: int, n_rows: int) -> DataFrame:
+    """Give `n_rows` rows with distinct symbols distinct ids just above `last_id`, the same ones in a retried task.
+
+    Rows are dealt to slots, and each slot takes every so-many-th id. That is one shuffle, and leaves a few gaps.
+    """
+    n_slots = 1 + n_rows // _ROWS_PER_ID_SLOT
+    slot = F.pmod(F.xxhash64("symbol"), n_slots)
+    place = F.row_number().over(Window.partitionBy(slot).orderBy("symbol")).cast("long")
+    return rows.withColumn("id", last_id + (place - 1) * n_slots + slot + 1)
+
+
+def _with_answer_ids(rows: DataFrame, last_id: int) -> DataFrame:
+    """Number rows with distinct symbols from `last_id` + 1, without gaps."""
     numbered = assign_ids(rows.withColumn("_slot", F.expr("shiftright(xxhash64(symbol), 32)")), ["_slot", "symbol"])
-    return numbered.withColumn("id", F.col("id") + last_id).withColumnRenamed("id", name).drop("_slot")
+    return numbered.withColumn("answer_id", F.col("id") + last_id).drop("_slot", "id")
 
 
 def stamp_fetch_date(rows: DataFrame, as_of: datetime) -> DataFrame:
@@ -114,7 +137,7 @@ class LiveFeed:
         answered = known_fundamentals(no_rows(spark, schemas.CACHE.schema), landed, as_of, fields=())
         last_id = highest(landed, "answer_id")
         unanswered = materialize(symbols.join(answered, "symbol", "left_anti"))
-        pending = materialize(with_new_ids(unanswered, last_id, "answer_id"))
+        pending = materialize(_with_answer_ids(unanswered, last_id))
         for first in range(last_id + 1, last_id + 1 + pending.count(), wave_size):
             wave = pending.where(F.col("answer_id").between(first, first + wave_size - 1))
             self.table.append(ask_provider(wave, self.provider, self.limit).withColumn("answered_at", instant(as_of)))
@@ -129,11 +152,18 @@ class Refresh:
     fault: str | None = None
 
 
-def refresh_cache(symbols: DataFrame, cache: Table, feed: DataFrame | LiveFeed, as_of: datetime) -> Refresh:
+def refresh_cache(
+    symbols: DataFrame,
+    cache: Table,
+    feed: DataFrame | LiveFeed,
+    as_of: datetime,
+    seed: Callable[[], DataFrame] | None = None,
+) -> Refresh:
     """Resolve symbols, and replace the cached rows of those that the provider answered, all in one commit.
 
     `feed` is the landed answers or a live provider. It is used only for symbols without a fresh row, so a second
     refresh writes nothing. A failing cache is reported and doesn't end the run; an unreadable one isn't written.
+    A cache that doesn't exist yet starts from the rows that `seed` opens.
     """
 
     def resolved_with(hits: DataFrame) -> DataFrame:
@@ -145,17 +175,23 @@ def refresh_cache(symbols: DataFrame, cache: Table, feed: DataFrame | LiveFeed,
 
     empty = no_rows(symbols.sparkSession, schemas.CACHE.schema)
     try:
-        stored = cache.read() if cache.exists() else empty
-        fresh, last_id = materialize(fresh_rows(stored, as_of)), highest(stored)
+        is_new = not cache.exists()
+        stored = (seed() if seed else empty) if is_new else cache.read()
+        fresh = materialize(fresh_rows(stored, as_of))
     except Exception as error:
         log.warning("the fundamentals cache can't be read; using the provider alone: %s", error)
         return Refresh(resolved_with(empty), "read")
 
     resolved = resolved_with(fresh)
-    fetched = resolved.where("source = 'feed'")
+    fetched = stamp_fetch_date(resolved.where("source = 'feed'"), as_of).select(*CACHE_COLUMNS[1:])
     try:
-        if not fetched.isEmpty():
-            cache.upsert(with_new_ids(stamp_fetch_date(fetched, as_of), last_id).select(*CACHE_COLUMNS), ["symbol"])
+        n_fetched = fetched.count()
+        if n_fetched and not cache.generates_ids():
+            fetched = with_new_ids(fetched, highest(stored), n_fetched).select(*CACHE_COLUMNS)
+        if is_new:
+            cache.replace(upserted(stored, fetched, ["symbol"]).select(*stored.columns))
+        elif n_fetched:
+            cache.upsert(fetched, ["symbol"])
     except Exception as error:
         log.warning("the fundamentals cache can't be written and stays as it was: %s", error)
         return Refresh(resolved, "write")

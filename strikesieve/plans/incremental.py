@@ -1,9 +1,11 @@
 """Lasting tables that grow batch by batch: short-put trades, and the archive of volume sightings.
 
-Both know a row by its `src_pos`, so batches may be repeated, overlap, or be stopped midway and given again.
+Both know a row by its `origin` and `src_pos`, so batches may be repeated, overlap, or be stopped midway and given
+again. A row's timestamp never changes, so a batch looks for its rows only among those of its own days.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +15,26 @@ from strikesieve.operators.execution import materialize
 from strikesieve.operators.joins import lookup
 from strikesieve.plans.ideas import TRADE_KEY
 from strikesieve.settings import Screen
+from strikesieve.sources.csv_files import has_made_up_positions
 from strikesieve.sources.filesystem import Folder
 from strikesieve.sources.schemas import SIGHTING_COLUMNS, VOLUME
-from strikesieve.sources.stored import no_rows
+from strikesieve.sources.stored import by_day, no_rows
 from strikesieve.sources.warehouse import Warehouse
 
+_PLACE = ["origin", "src_pos"]
+
+
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add `origin`: 0 if the source numbers its own rows, and otherwise a checksum of the file that they came from."""
+    if "origin" in rows.columns:
+        return rows
+    checksum = rows.selectExpr("bit_xor(xxhash64(*))").first()[0] if has_made_up_positions(rows) else 0
+    return rows.withColumn("origin", F.lit(checksum or 0).cast("long"))
+
 
 def arrival_batches(rows: DataFrame, n_batches: int) -> Iterator[DataFrame]:
     """Cut a backlog into batches that follow each other in `src_pos` and together hold every row."""
+    rows = with_origin(rows)
     low, high = rows.selectExpr("coalesce(min(src_pos), 0)", "coalesce(max(src_pos), 0)").first()
     step = (high - low) // n_batches + 1
     for first in range(low, high + 1, step):
@@ -36,22 +50,28 @@ class TradeBook:
 
     def __init__(self, warehouse: Warehouse):
         self.trades = warehouse.table("short_put_trades", partition_by=["expiry_month"])
-        self.journal = warehouse.table("short_put_listings")
-        self.quarantine = warehouse.quarantine("short_put_trades")
+        self.journal = warehouse.table("short_put_listings", divided_by=by_day("captured_at"))
+        self.quarantine = warehouse.quarantine("short_put_trades", divided_by=by_day("captured_at"))
 
     def merge(self, short_puts: DataFrame, members: DataFrame) -> None:
         """Merge a batch of raw short puts, keeping those on the symbols in `members`."""
+        short_puts = with_origin(short_puts)
         key = {"symbol": F.col("symbol"), "expiry": date_text("expiry"), "strike": money("strike_price")}
         reason = F.coalesce(*(F.when(value.isNull(), f"no {name}") for name, value in key.items()))
-        self.quarantine.append_new(short_puts.withColumn("reason", reason).where("reason IS NOT NULL"), ["src_pos"])
+        self.quarantine.append_new(short_puts.withColumn("reason", reason).where("reason IS NOT NULL"), _PLACE)
 
         step = self.journal.applied().get("step", 0) + 1
-        quote = F.struct("captured_at", "src_pos", *(money(name).alias(name) for name in ("stock_price", "premium")))
+        # Positions that begin again in every file order rows only within it; a later file's rows are the later ones.
+        arrival = F.when(F.col("origin") != 0, step).otherwise(0).alias("arrival")
+        amounts = (money(name).alias(name) for name in ("stock_price", "premium"))
+        quote = F.struct("captured_at", arrival, "src_pos", *amounts)
         listings = short_puts.withColumns({**key, "quote": quote, "step": F.lit(step)}).dropna(subset=TRADE_KEY)
-        screened = lookup(listings.select("src_pos", *TRADE_KEY, "quote", "step"), members, ["symbol"], "left_semi")
-        self.journal.append_new(screened, ["src_pos"], {"step": step})
+        listings = listings.select(*_PLACE, *TRADE_KEY, "captured_at", "quote", "step")
+        screened = materialize(lookup(listings, members, ["symbol"], "left_semi"))
+        self.journal.append_new(screened, _PLACE, {"step": step})
 
-        lacking = self.journal.read().where(F.col("step") > self.trades.applied().get("step", 0))
+        taken = self.trades.applied().get("step", 0)
+        lacking = self.journal.read(after=taken).where(F.col("step") > taken)
         news = self._combine(lacking.selectExpr("*", "quote.captured_at AS first_seen", "1L AS n_listings"))
         self.trades.merge(news, lambda stored: self._combine(stored.unionByName(news)), {"step": step})
 
@@ -85,37 +105,37 @@ class VolumeArchive:
     """
 
     _NAME = "volume_archive"
-    _SCHEMA = f"{VOLUME.schema}, day date"
+    _SCHEMA = f"{VOLUME.schema}, origin long, day date"
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
         self.path = warehouse.path("tables", self._NAME)
-        self.quarantine = warehouse.quarantine(self._NAME)
-        self.repeats = warehouse.table("volume_repeats")
-
-    def read(self) -> DataFrame:
-        if not Folder(self._spark, self.path).has(""):
+        self.quarantine = warehouse.quarantine(self._NAME, divided_by=by_day("day"))
+        self.repeats = warehouse.table("volume_repeats", divided_by=by_day("day"))
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """All sightings, or those of some days, for which no other day's folder is even listed."""
+        folder = Folder(self._spark, self.path)
+        names = list(filter(folder.has, [""] if days is None else (f"day={day}" for day in days)))
+        if not names:
             return no_rows(self._spark, self._SCHEMA)
-        return self._spark.read.schema(self._SCHEMA).parquet(self.path)
+        reader = self._spark.read.schema(self._SCHEMA).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in names))
 
     def load(self, sightings: DataFrame) -> None:
         """Add a batch; batches come in order of arrival. Only the folders of its own days are read."""
-        batch = sightings.select(*VOLUME.types, F.to_date("seen_at").alias("day"))
-        self.quarantine.append_new(batch.where("symbol IS NULL").withColumn("reason", F.lit("no symbol")), ["src_pos"])
+        batch = with_origin(sightings).select(*VOLUME.types, "origin", F.to_date("seen_at").alias("day"))
+        self.quarantine.append_new(batch.where("symbol IS NULL").withColumn("reason", F.lit("no symbol")), _PLACE)
 
         named = batch.where("symbol IS NOT NULL")
         days = [day for (day,) in named.select("day").distinct().collect()]
-        stored = self.read().where(F.col("day").isin(days)).withColumnRenamed("src_pos", "stored_pos")
-        firsts = materialize(
-            named.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*SIGHTING_COLUMNS, "day")
-            .agg(F.min("src_pos").alias("src_pos"), F.min("stored_pos").alias("stored_pos"))
-            .where("src_pos IS NOT NULL")
-        )
-        kept = firsts.selectExpr("coalesce(stored_pos, src_pos) AS src_pos")
-        self.repeats.append_new(named.select("src_pos", "day").join(kept, "src_pos", "left_anti"), ["src_pos"])
+        stored = self.read(days).withColumn("is_new", F.lit(False))
+        copies = named.withColumn("is_new", F.lit(True)).unionByName(stored).groupBy(*SIGHTING_COLUMNS, "day")
+        firsts = copies.agg(F.min(F.struct("is_new", *_PLACE)).alias("first"), F.max("is_new").alias("in_batch"))
+        firsts = materialize(firsts.where("in_batch").select(*SIGHTING_COLUMNS, "day", "first.*"))
+        self.repeats.append_new(materialize(named.select(*_PLACE, "day").join(firsts, _PLACE, "left_anti")), _PLACE)
 
-        new = firsts.where("stored_pos IS NULL").select(*batch.columns)
+        new = firsts.where("is_new").select(*batch.columns)
         new.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(self.path)
 
     def summary(self) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from strikesieve.functions.text import money
 from strikesieve.operators import grids
 from strikesieve.operators.columns import with_column_once
+from strikesieve.operators.execution import materialize_as_table
 from strikesieve.plans.specs import REPORTS, Report
 
-ACCEPTED = "ok"
+ACCEPTED, UNKNOWN_REPORT = "ok", "unknown_report"
 
 
 def extract_tables(pages: DataFrame) -> DataFrame:
@@ -32,10 +33,9 @@ def _status(report: Report) -> Column:
     def is_unreadable(record: Column) -> Column:
         return F.isnotnull(report.problem(lambda name: grids.cell(record, name)))
 
-    has_collision = F.expr("size(array_distinct(array_compact(names))) < size(array_compact(names))")
     return F.coalesce(
         "problem",
-        F.when(has_collision, "name_collision")
+        F.when(grids.has_name_collision(), "name_collision")
         .when(F.size(F.array_except(F.lit(list(report.needed)), "names")) > 0, "missing_column")
         .when(F.exists("records", is_unreadable), "bad_value")
         .otherwise(ACCEPTED),
@@ -47,7 +47,7 @@ def check_pages(pages: DataFrame) -> DataFrame:
 
     A page is checked within its own row, so nothing is shuffled.
     """
-    status = F.coalesce(for_each_report(_status), F.lit("unknown_report"))
+    status = F.coalesce(for_each_report(_status), F.lit(UNKNOWN_REPORT))
     return with_column_once(grids.with_names(extract_tables(pages)), "status", status)
 
 
@@ -56,7 +56,20 @@ def without_accepted_html(checked: DataFrame) -> DataFrame:
     return checked.withColumn("html", F.when(F.col("status") != ACCEPTED, F.col("html"))).drop("headers", "last_record")
 
 
+def store_checked(pages: DataFrame) -> DataFrame:
+    """Check all pages once, and keep them in a folder per `shelf`: their report, or `unknown_report`."""
+    shelf = F.when(F.col("status") == UNKNOWN_REPORT, UNKNOWN_REPORT).otherwise(F.col("report"))
+    n_ideas = F.when(F.col("status") == ACCEPTED, F.size("records")).otherwise(0)
+    checked = without_accepted_html(check_pages(pages)).withColumns({"n_ideas": n_ideas, "shelf": shelf})
+    return materialize_as_table(checked, "shelf")
+
+
+def of_report(stored: DataFrame, report: Report) -> DataFrame:
+    """One report's share of `store_checked`. No other report's pages are read."""
+    return stored.where(F.col("shelf") == report.table_id)
+
+
 def rejected_pages(checked: DataFrame) -> DataFrame:
     """The pages that aren't accepted, as they were captured, with a `reason`."""
     rejected = checked.where(F.col("status") != ACCEPTED).withColumnRenamed("status", "reason")
-    return rejected.drop("headers", "names", "records", "last_record", "problem")
+    return rejected.drop("headers", "names", "records", "last_record", "problem", "n_ideas", "shelf")

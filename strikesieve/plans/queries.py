@@ -7,13 +7,12 @@ cluster's shared folder. They return what they stored, as read back.
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strikesieve.operators import grids
 from strikesieve.operators.columns import truncate_strings
 from strikesieve.operators.execution import materialize
 from strikesieve.operators.numbering import assign_ids
-from strikesieve.plans import fundamentals, ideas, pages, publishing, reports, run_files
+from strikesieve.plans import fundamentals, ideas, pages, publishing, reports, run_files, run_reports, snapshots
 from strikesieve.plans.backfill import backfill
 from strikesieve.plans.expiries import infer_instants
 from strikesieve.plans.incremental import TradeBook, VolumeArchive, arrival_batches
@@ -22,7 +21,6 @@ from strikesieve.plans.universe import Universe
 from strikesieve.settings import DEFAULT_SCREEN, Screen
 from strikesieve.sources.feed import FIELDS, read_answers
 from strikesieve.sources.inputs import Inputs
-from strikesieve.sources.stored import no_rows
 from strikesieve.sources.warehouse import Warehouse
 
 
@@ -35,7 +33,7 @@ def publish_reports(
     def described(outcome: publishing.PagesOutcome) -> DataFrame:
         report = outcome.report
         if outcome.error is None:
-            sizes = reports.table_size(store.table(report.target).read())
+            sizes = reports.table_size(store.published(report.target).read())
         else:
             sizes = spark.sql("SELECT bigint(NULL) AS n_rows, bigint(NULL) AS n_symbols")
         return sizes.selectExpr(
@@ -53,15 +51,10 @@ def publish_reports(
 
 def _from_pages(report: Report, inputs: Inputs, screen: Screen, warehouse: str | None) -> DataFrame:
     store = Warehouse.at(inputs.spark, warehouse)
-    sizes = Universe.of(inputs, screen).sizes()
-    checked = pages.check_pages(inputs.pages.where(F.col("report") == report.table_id))
-    outcome = publishing.publish_pages(materialize(pages.without_accepted_html(checked)), report, sizes, store)
-    if outcome.error not in (None, publishing.NO_ACCEPTABLE_PAGE):
+    outcome = publishing.publish_pages(inputs.pages, report, Universe.of(inputs, screen).sizes(), store)
+    if outcome.error:
         raise RuntimeError(f"{report.name} failed and keeps its old table: {outcome.error}")
-    target = store.table(report.target)
-    if target.exists():
-        return target.read()
-    return reports.build_report(no_rows(inputs.spark, report.source.schema), report, sizes)
+    return store.published(report.target).read()
 
 
 def credit_spreads_from_pages(
@@ -87,8 +80,9 @@ def covered_calls_from_pages(
 
 def _from_table(report: Report, inputs: Inputs, screen: Screen, warehouse: str | None) -> DataFrame:
     store = Warehouse.at(inputs.spark, warehouse)
-    target, sizes = store.table(report.target), Universe.of(inputs, screen).sizes()
-    reports.publish_report(inputs.table(report.source), report, sizes, target, store.quarantine(report.name))
+    target, sizes = store.published(report.target), Universe.of(inputs, screen).sizes()
+    cleaning = report.with_any_date_spelling(screen.any_date_spelling)
+    reports.publish_report(inputs.table(report.source), cleaning, sizes, target, store.quarantine(report.name))
     return target.read()
 
 
@@ -117,10 +111,10 @@ def generic_report(
     spark: SparkSession, data_dir: str, screen: Screen = DEFAULT_SCREEN, warehouse: str | None = None
 ) -> DataFrame:
     """Flag, screen and number the credit spreads as any report with a symbol and an expiry; prices stay text."""
-    inputs = Inputs(spark, data_dir)
+    inputs, cleaning = Inputs(spark, data_dir), ANY_REPORT.with_any_date_spelling(screen.any_date_spelling)
     quarantine = Warehouse.at(spark, warehouse).quarantine("generic_report")
-    quarantine.replace(reports.unreadable_rows(inputs.credit_spreads, ANY_REPORT))
-    return reports.build_report(inputs.credit_spreads, ANY_REPORT, Universe.of(inputs, screen).sizes())
+    quarantine.replace(reports.unreadable_rows(inputs.credit_spreads, cleaning))
+    return reports.build_report(inputs.credit_spreads, cleaning, Universe.of(inputs, screen).sizes())
 
 
 def screen_universe(spark: SparkSession, data_dir: str, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
@@ -161,12 +155,11 @@ def resolve_fundamentals(spark: SparkSession, data_dir: str, screen: Screen = DE
 def refresh_fundamentals(
     spark: SparkSession, data_dir: str, screen: Screen = DEFAULT_SCREEN, warehouse: str | None = None
 ) -> DataFrame:
-    """Refresh the stored fundamentals cache for all wanted symbols."""
-    inputs = Inputs(spark, data_dir)
-    cache = publishing.open_cache(inputs, Warehouse.at(spark, warehouse))
-    symbols = fundamentals.wanted_symbols(inputs.volume, inputs.liquidity)
-    fundamentals.refresh_cache(symbols, cache, inputs.feed, screen.as_of)
-    return fundamentals.project_fundamentals(cache.read())
+    """Refresh the stored fundamentals cache for all wanted symbols. If that fails, the old cache stays."""
+    store = Warehouse.at(spark, warehouse)
+    if fault := publishing.refresh_for_run(Inputs(spark, data_dir), store, screen).fault:
+        raise RuntimeError(f"the fundamentals cache wasn't refreshed: its {fault} failed")
+    return fundamentals.project_fundamentals(store.table(fundamentals.CACHE_TABLE).read())
 
 
 def cache_compaction(
@@ -181,10 +174,14 @@ def cache_compaction(
 
 
 def backfill_daily_reports(
-    spark: SparkSession, data_dir: str, screen: Screen = DEFAULT_SCREEN, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    screen: Screen = DEFAULT_SCREEN,
+    warehouse: str | None = None,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Build what each past day's run would have published from that day's ideas and volume."""
-    return backfill(Inputs(spark, data_dir), Warehouse.at(spark, warehouse), screen).read()
+    return backfill(Inputs(spark, data_dir), Warehouse.at(spark, warehouse), screen, rebuild=rebuild).read()
 
 
 def merge_published_ideas(
@@ -234,7 +231,7 @@ def universe_from_files(
 ) -> DataFrame:
     """Every run's universe from its own CSV files. Failed runs are listed in the quarantine with a reason."""
     inputs = Inputs(spark, data_dir)
-    known = fundamentals.known_fundamentals(inputs.cache, inputs.feed, screen.as_of, ["ebitda"])
+    known = fundamentals.available_fundamentals(inputs, screen.as_of, ["ebitda"])
     results = run_files.universes_from_files(inputs.files, known, screen)
     Warehouse.at(spark, warehouse).quarantine("runs_without_universe").replace(results.troubles)
     return results.rows
@@ -245,3 +242,22 @@ def csv_snapshot_sink(spark: SparkSession, data_dir: str, warehouse: str | None
     snapshot = Warehouse.at(spark, warehouse).snapshot(SHORT_PUTS.source.csv_name)
     snapshot.replace(truncate_strings(Inputs(spark, data_dir).short_puts.select(*SHORT_PUTS.source.types)))
     return snapshot.read_as(SHORT_PUTS.source.schema)
+
+
+def publish_run_folders(
+    spark: SparkSession, data_dir: str, screen: Screen = DEFAULT_SCREEN, warehouse: str | None = None
+) -> DataFrame:
+    """Publish every run's reports from its own CSV files and universe. Records that match nothing have no id."""
+    inputs, store = Inputs(spark, data_dir), Warehouse.at(spark, warehouse)
+    known = fundamentals.available_fundamentals(inputs, screen.as_of, ["ebitda"])
+    universes = run_files.universes_from_files(inputs.files, known, screen)
+    rows = run_reports.publish_runs(inputs.files, universes, store, any_date_spelling=screen.any_date_spelling)
+    return rows.selectExpr(
+        *("run_id", "file_name", "row_no", "id", "symbol", "price", "rank", "expiry"),
+        "array_join(transform(others, cell -> cell.name || '=' || coalesce(cell.value, '')), '|') AS other_columns",
+    )
+
+
+def snapshot_all_columns(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Snapshot every column of the captured pages per report, and tell which are beyond the usual ones."""
+    return snapshots.snapshot_all_columns(Inputs(spark, data_dir).pages, Warehouse.at(spark, warehouse))

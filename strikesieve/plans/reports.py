@@ -9,14 +9,17 @@ from strikesieve.operators.columns import normalize_headers, quoted, rename_colu
 from strikesieve.operators.execution import materialize
 from strikesieve.operators.joins import lookup
 from strikesieve.operators.numbering import assign_ids, number_copies
+from strikesieve.operators.running import BY_POSITION, Tiers
+from strikesieve.plans.expiries import respell_expiries
 from strikesieve.plans.specs import BOOKKEEPING, Cleaning
 from strikesieve.sources.stored import Table
 
 BY_SOURCE_POSITION = ("src_pos",)
 
 
-def _checked(raw: DataFrame, cleaning: Cleaning, order_by: Sequence[str] = ()) -> DataFrame:
-    return require_columns(normalize_headers(raw), [*cleaning.needed, *order_by], "the report")
+def _checked(raw: DataFrame, cleaning: Cleaning) -> DataFrame:
+    rows = require_columns(normalize_headers(raw), cleaning.needed, "the report")
+    return respell_expiries(rows) if cleaning.respells_expiries else rows
 
 
 def unreadable_rows(raw: DataFrame, cleaning: Cleaning) -> DataFrame:
@@ -42,6 +45,7 @@ def build_report(
     sizes: DataFrame,
     *,
     order_by: Sequence[str] = BY_SOURCE_POSITION,
+    tiers: Tiers = BY_POSITION,
     once: bool = False,
 ) -> DataFrame:
     """The published rows: each readable idea once per universe row of its symbol, with `id` running 1..N.
@@ -49,10 +53,13 @@ def build_report(
     `sizes` is `Universe.sizes()`. With `once`, an idea appears a single time however many universe rows match.
     The screen runs at once; numbering and copying are left to the returned plan.
     """
-    cleaned = clean(_checked(raw, cleaning, order_by), cleaning)
+    cleaned = require_columns(clean(raw, cleaning), order_by, "the report")
     copies = sizes.selectExpr("symbol", "copies AS _universe_rows")
     screened = materialize(lookup(cleaned, copies, ["symbol"]))
-    numbered = assign_ids(screened, order_by) if once else number_copies(screened, "_universe_rows", order_by)
+    if once:
+        numbered = assign_ids(screened, order_by)
+    else:
+        numbered = number_copies(screened, "_universe_rows", order_by, tiers=tiers)
     published = dict.fromkeys(name for name in [*cleaned.columns, "id"] if name not in (*BOOKKEEPING, *order_by))
     return numbered.selectExpr(*map(quoted, published))
 

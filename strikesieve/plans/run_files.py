@@ -32,7 +32,7 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     return files.where("problem IS NOT NULL").withColumnRenamed("problem", "reason").drop("headers", "records")
 
 
-def _newest(documents: DataFrame, id_column: str, per: Sequence[str]) -> DataFrame:
+def newest(documents: DataFrame, id_column: str, per: Sequence[str]) -> DataFrame:
     """The document with the highest id in each group. Only ids are grouped, and the join on them can't be skewed."""
     winners = documents.groupBy(*per).agg(F.max(id_column).alias(id_column))
     return documents.join(winners.select(id_column), id_column, "left_semi")
@@ -59,7 +59,7 @@ def _universe_file_problem() -> Column:
 def universes_from_files(files: DataFrame, fundamentals: DataFrame, screen: Screen) -> RunResults:
     """Every run's universe from its own volume and liquidity files. A run with a missing or faulty file gives none."""
     names = (VOLUME.csv_name, LIQUIDITY.csv_name)
-    chosen = _newest(files.where(F.col("file_name").isin(*names)), "file_id", ["run_id", "file_name"])
+    chosen = newest(files.where(F.col("file_name").isin(*names)), "file_id", ["run_id", "file_name"])
     read = grids.csv_grids(chosen).withColumn("problem", _universe_file_problem())
     read = materialize(read.select("run_id", "file_name", "problem", "headers", "records"))
 
@@ -87,11 +87,11 @@ def snapshots_or_pages(files: DataFrame, pages: DataFrame, report: Report) -> Ru
     with, `page` or `none`.
     """
     kept = ["run_id", "problem", "headers", "records"]
-    snapshots = _newest(files.where(F.col("file_name") == report.source.csv_name), "file_id", ["run_id"])
+    snapshots = newest(files.where(F.col("file_name") == report.source.csv_name), "file_id", ["run_id"])
     snapshots = materialize(grids.csv_grids(snapshots).select(*kept))
     readable = snapshots.where("problem IS NULL")
 
-    captures = _newest(pages.where(F.col("report") == report.table_id), "page_id", ["run_id"])
+    captures = newest(pages.where(F.col("report") == report.table_id), "page_id", ["run_id"])
     needed = captures.join(readable.select("run_id"), "run_id", "left_anti")
     stand_ins = materialize(extract_tables(needed).select(*kept).where("problem IS NULL"))
 

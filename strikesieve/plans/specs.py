@@ -1,13 +1,15 @@
 """What sets the reports apart from each other."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from strikesieve.functions.text import Reader, Text, is_unreadable, money, percent
 from strikesieve.functions.times import expiry_to_utc
+from strikesieve.plans.expiries import respelt_instant
 from strikesieve.sources import schemas
 from strikesieve.sources.schemas import Source
 
@@ -29,6 +31,16 @@ class Cleaning:
     def needed(self) -> tuple[str, ...]:
         return ("symbol", *self.readers)
 
+    @property
+    def respells_expiries(self) -> bool:
+        return self.readers.get("expiry") is respelt_instant
+
+    def with_any_date_spelling(self, wanted: bool = True) -> Self:
+        """For report tables and snapshots: the same cleaning, but reading expiries as `infer_instants` does."""
+        if not wanted or "expiry" not in self.readers:
+            return self
+        return replace(self, readers={**self.readers, "expiry": respelt_instant})
+
     def problem(self, text_of: Callable[[str], Text] = str) -> Column:
         """Why a row can't be published, such as `unreadable price`; null if it can."""
         return F.coalesce(

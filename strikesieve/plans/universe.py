@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikesieve.operators.joins import lookup
-from strikesieve.plans.fundamentals import known_fundamentals
+from strikesieve.plans.fundamentals import available_fundamentals
 from strikesieve.settings import Screen
 from strikesieve.sources.inputs import Inputs
 
@@ -64,8 +64,7 @@ class Universe:
     @classmethod
     def of(cls, inputs: Inputs, screen: Screen, fields: Sequence[str] = ("ebitda",)) -> "Universe":
         """The universe of a run that reads the cache but doesn't refresh it."""
-        fundamentals = known_fundamentals(inputs.cache, inputs.feed, screen.as_of, fields)
-        return cls(inputs.volume, inputs.liquidity, fundamentals, screen)
+        return cls(inputs.volume, inputs.liquidity, available_fundamentals(inputs, screen.as_of, fields), screen)
 
     def passing_sightings(self) -> DataFrame:
         return self.volume.where(passes_limits(self.screen))

@@ -10,11 +10,13 @@ class Screen:
 
     `as_of` stands in for the clock, so that a run can be repeated; without a zone it means UTC.
     A sighting passes with a stock price of at least `min_price` and a volume above `volume_above`.
+    With `any_date_spelling`, reports from tables and CSV files may spell their expiries in any common way.
     """
 
     as_of: datetime
     min_price: float = 15
     volume_above: int = 1000
+    any_date_spelling: bool = False
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is not None:

@@ -1,10 +1,14 @@
 """Folders of small text files, one subfolder per run, read as one row per file."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from strikesieve.operators.execution import materialize
+from strikesieve.operators.joins import lookup
 
 
 def _read_documents(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """`file_id` and `run_id` number the files and their folders in the order of their paths."""
+    """`file_id` and `run_id` follow the order of the paths of the files and of their folders, with gaps."""
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
     texts = reader.text(folder, wholetext=True)
     contents = texts.selectExpr(
@@ -12,17 +16,21 @@ def _read_documents(spark: SparkSession, folder: str, extension: str) -> DataFra
         "value AS content",
         "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 SECOND * unix_seconds(_metadata.file_modification_time) AS modified",
     )
-    # A scan skips files of no bytes, which must still be listed. Planning the scan has already found all names.
-    runs: dict[str, int] = {}
-    listed = [
-        (file_id, runs.setdefault(path.rpartition("/")[0], len(runs) + 1), path)
-        for file_id, path in enumerate(sorted(texts.inputFiles()), start=1)
-    ]
-    files = spark.createDataFrame(listed, "file_id bigint, run_id bigint, path string")
+    ordered = _paths_of(texts).orderBy("path").withColumn("file_id", F.monotonically_increasing_id() + 1)
+    listed = materialize(ordered.withColumn("folder", F.regexp_replace("path", "/[^/]*$", "")))
+    files = lookup(listed, listed.groupBy("folder").agg(F.min("file_id").alias("run_id")), ["folder"])
     named = files.selectExpr("*", "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name")
     return named.join(contents, "path", "left").fillna("", "content")
 
 
+def _paths_of(scan: DataFrame) -> DataFrame:
+    """The listing that Spark made to plan a scan, as a table. Unlike the scan, it has the files of no bytes too."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
+
+
 def read_csv_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every `*.csv` below a folder, in the shape of the `run_files` table plus its `path`."""
     return _read_documents(spark, folder, "csv").select("file_id", "run_id", "file_name", "content", "path")

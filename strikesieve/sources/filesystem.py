@@ -42,3 +42,8 @@ class Folder:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder; fail if the new name is taken."""
+        if self.has(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"{self.path}/{name} could not be moved to {new_name}")

@@ -2,7 +2,8 @@
 
 Spark's own overwrite empties the target before the new rows exist. Here every write goes to a new folder, and
 only after it succeeds does a small version file name the folders that make up the table. Readers never see a
-failed write, and a table can be rewritten from its own rows. One writer per table is assumed.
+failed write, and a table can be rewritten from its own rows. One writer per table is assumed. The folders lie in a
+hidden one, so that a plain read of the table's path can't mix versions.
 """
 
 import json
@@ -11,16 +12,28 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strikesieve.operators.columns import ColumnError, quoted
 from strikesieve.operators.joins import upserted
-from strikesieve.sources.csv_files import CSV_OPTIONS
 from strikesieve.sources.filesystem import Folder
 
 # Names a unit of work, so that it counts once: for each writer, a number that only rises.
 Batch = Mapping[str, int]
 
+_PART = "stored_part"
+
+
+def by_hash(key: str, parts: int = 64) -> str:
+    """Divides a table so that all rows of a key lie in one of a fixed number of parts."""
+    return f"pmod(xxhash64({key}), {parts})"
+
+
+def by_day(timestamp: str) -> str:
+    """Divides a table by the date of a timestamp; rows without one share a part."""
+    return f"coalesce(to_date({timestamp}), DATE '1970-01-01')"
+
 
 class Table(Protocol):
     """What the jobs need of a target or a cache, be it files or a database table."""
@@ -33,6 +46,8 @@ class Table(Protocol):
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None: ...
 
+    def generates_ids(self) -> bool: ...
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, unlike one from `createDataFrame`."""
@@ -72,18 +87,32 @@ class StoredTable:
     The first partition column, a date or an integer that is never null, is the unit that can be read and replaced
     on its own. Rows are rebalanced on their way into partitions, which gives a small one a single file and shares a
     large one among tasks; `prearranged` rows skip that. A write whose `batch` the table already holds does nothing.
-    """
 
-    format = "parquet"
-    options: Mapping[str, str] = {}
+    Instead of columns, `divided_by` may name a SQL expression for the partitions, such as `by_hash("symbol")`. The
+    table remembers it, so that upserts and lookups touch only the parts of the rows at hand.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), prearranged: bool = False):
-        self.spark = spark
-        self.partition_by = tuple(partition_by)
-        self._rebalances = bool(partition_by) and not prearranged
-        self._folder = Folder(spark, path)
-        self._versions = Versions(self._folder)
-        self.path = self._folder.path
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        prearranged: bool = False,
+        divided_by: str | None = None,
+    ):
+        self.spark, self.path = spark, str(path).rstrip("/")
+        self._versions = Versions(Folder(spark, self.path))
+        self._data = Folder(spark, f"{self.path}/_data")
+        self._divided_by = divided_by or self._versions.latest()[1].get("divided_by")
+        self.partition_by = (_PART,) if self._divided_by else tuple(partition_by)
+        self._rebalances = bool(self.partition_by) and not prearranged
+
+    def generates_ids(self) -> bool:
+        return False
+
+    def notes(self) -> dict:
+        """What the last write noted about the table's content."""
+        return self._versions.latest()[1].get("notes") or {}
 
     def exists(self) -> bool:
         return not self._versions.is_empty()
@@ -94,27 +123,35 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The folders whose files make up the table now, for readers that don't use this library."""
-        return [f"{self.path}/{name}" for name in self._current()["folders"]]
+        return [f"{self._data.path}/{name}" for name in self._current()["folders"]]
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced versions and failed writes. They may be removed while no job uses the table."""
         used = set(self._current()["folders"])
-        writes = [name for name in self._folder.names_in() if name.startswith("write=")]
+        writes = [name for name in self._data.names_in() if name.startswith("write=")]
         found = (name for write in writes for name in self._folders_of(write) or [write])
-        return [f"{self.path}/{name}" for name in found if name not in used]
+        return [f"{self._data.path}/{name}" for name in found if name not in used]
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. The result isn't affected by later writes."""
+    def read(self, partitions: Iterable | None = None, after: int = 0) -> DataFrame:
+        """The current rows: all, or those of some partitions or of the writes `after` the first so many.
+
+        The result isn't affected by later writes.
+        """
         version = self._current()
         schema = StructType.fromJson(version["schema"])
         names = version["folders"] if partitions is None else _within(version["folders"], partitions)
+        names = [name for name in names if int(name.removeprefix("write=").partition("-")[0]) > after]
         if not names:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.format(self.format).options(**self.options).schema(schema)
-        paths = [f"{self.path}/{name}" for name in names]
+            return no_rows(self.spark, schema).drop(_PART)
+        reader, paths = self.spark.read.schema(schema), [f"{self._data.path}/{name}" for name in names]
         if not version["partition_by"]:
-            return reader.load(paths)
-        return reader.option("basePath", self.path).load(paths).selectExpr(*map(quoted, schema.names))
+            return reader.parquet(*paths)
+        rows = reader.option("basePath", self._data.path).parquet(*paths)
+        return rows.selectExpr(*map(quoted, schema.names)).drop(_PART)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that `rows` belong to; all, unless the table is stored in those."""
+        return self.read(self.partitions_of(rows) if self._is_partitioned() else None)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows and columns."""
@@ -124,33 +161,44 @@ class StoredTable:
         self._write(rows, batch, replaced=lambda names: [])
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
-        """Append the rows whose keys aren't stored yet."""
-        self.append(rows.join(self.read(), list(keys), "left_anti") if self.exists() else rows, batch)
+        """Append the rows whose keys aren't stored yet. A key's rows must all belong to one partition."""
+        self.append(rows.join(self.near(rows), list(keys), "left_anti") if self.exists() else rows, batch)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable, batch: Batch | None = None) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable, batch: Batch | None = None, notes: dict | None = None
+    ) -> None:
         """Replace the given partitions, also those for which there are no new rows, and leave the others alone."""
-        self._write(rows, batch, replaced=lambda names: _within(names, partitions))
+        self._write(rows, batch, replaced=lambda names: _within(names, partitions), notes=notes)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that rows belong to."""
-        return [row[0] for row in rows.select(self.partition_by[0]).distinct().collect()]
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
+        return [row[0] for row in rows.selectExpr(self._divided_by or self.partition_by[0]).distinct().collect()]
+
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch: Batch | None = None,
+        notes: dict | None = None,
+    ) -> None:
         """Replace the partitions that `rows` touch by `combine(their stored rows)`; a new table just gets `rows`."""
-        if not self.exists():
-            self.replace(rows, batch)
-        elif not self.partition_by:
-            self.replace(combine(self.read()), batch)
-        else:
+        if self._is_partitioned():
             touched = self.partitions_of(rows)
-            self.replace_partitions(combine(self.read(touched)), touched, batch)
+            self.replace_partitions(combine(self.read(touched)), touched, batch, notes)
+        else:
+            self._write(combine(self.read()) if self.exists() else rows, batch, lambda names: names, notes)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None, cleared: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        batch: Batch | None = None,
+        cleared: DataFrame | None = None,
+        notes: dict | None = None,
     ) -> None:
         """Delete all stored rows with the keys of `rows`, or of `cleared` if given, and insert `rows`."""
         touching = cleared if cleared is not None and self.exists() else rows
-        self.merge(touching, lambda stored: upserted(stored, rows, keys, cleared), batch)
+        self.merge(touching, lambda stored: upserted(stored, rows, keys, cleared), batch, notes)
 
     def compact(self) -> None:
         """Rewrite a table that many appends have scattered into few, evenly sized files."""
@@ -163,22 +211,34 @@ class StoredTable:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return version
 
+    def _is_partitioned(self) -> bool:
+        """Whether the table has been written, and in the partitions that are asked for."""
+        version = self._versions.latest()[1]
+        layout = version.get("partition_by"), version.get("divided_by")
+        return bool(self.partition_by) and layout == (list(self.partition_by), self._divided_by)
+
     def _folders_of(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._folder.names_in(write) if "=" in name]
+        return [f"{write}/{name}" for name in self._data.names_in(write) if "=" in name]
 
-    def _write(self, rows: DataFrame, batch: Batch | None, replaced: Callable[[list[str]], list[str]]) -> None:
+    def _write(
+        self, rows: DataFrame, batch: Batch | None, replaced: Callable[[list], list], notes: dict | None = None
+    ) -> None:
         number, old = self._versions.latest()
         applied = old.get("applied", {})
         if batch and all(applied.get(writer, -1) >= step for writer, step in batch.items()):
             return
         kept = sorted(set(old.get("folders", [])) - set(replaced(old.get("folders", []))))
+        if self._divided_by:
+            rows = rows.withColumn(_PART, F.expr(self._divided_by))
         if kept:
             rows = self._in_stored_layout(rows, old)
         write = f"write={number + 1}-{uuid.uuid4().hex[:12]}"
-        self._save(rows, f"{self.path}/{write}")
+        self._save(rows, f"{self._data.path}/{write}")
         version = {
             "schema": rows.schema.jsonValue(),
             "partition_by": self.partition_by,
+            "divided_by": self._divided_by,
+            "notes": notes,
             "folders": kept + (self._folders_of(write) if self.partition_by else [write]),
             "applied": {**applied, **(batch or {})},
         }
@@ -186,37 +246,15 @@ class StoredTable:
 
     def _in_stored_layout(self, rows: DataFrame, version: dict) -> DataFrame:
         stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(version["schema"])}
-        if dict(rows.dtypes) != stored or list(self.partition_by) != version["partition_by"]:
+        if dict(rows.dtypes) != stored or (self.partition_by or version["partition_by"]) and not self._is_partitioned():
             raise ColumnError(f"the new rows don't have the columns and partitions of {self.path}")
         return rows.selectExpr(*map(quoted, stored))
 
     def _save(self, rows: DataFrame, path: str) -> None:
         arranged = rows.hint("rebalance", *self.partition_by) if self._rebalances else rows
-        arranged.write.format(self.format).options(**self.options).partitionBy(*self.partition_by).save(path)
+        arranged.write.partitionBy(*self.partition_by).parquet(path)
 
 
 def _within(folders: list[str], partitions: Iterable) -> list[str]:
     wanted = set(map(str, partitions))
     return [name for name in folders if name.rpartition("=")[2] in wanted]
-
-
-class CsvSnapshot(StoredTable):
-    """A table kept as ordinary UTF-8 CSV that reads back unchanged, except that empty text becomes null."""
-
-    format = "csv"
-    options = {
-        **CSV_OPTIONS,
-        "multiLine": "true",
-        "lineSep": "\n",
-        "quoteAll": "true",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    }
-
-    def read_as(self, schema: StructType | str) -> DataFrame:
-        """Read with a declared schema, refusing a snapshot with other columns. Each file's header is checked too."""
-        rows = self.spark.read.options(**self.options).schema(schema).csv(self.folders())
-        written = [field["name"] for field in self._current()["schema"]["fields"]]
-        if rows.columns != written:
-            raise ColumnError(f"the snapshot {self.path} has the header {','.join(written)}")
-        return rows

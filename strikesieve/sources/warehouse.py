@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from strikesieve.operators.execution import shared_folder
-from strikesieve.sources.stored import CsvSnapshot, StoredTable
+from strikesieve.sources.plain import CsvSnapshot, PlainTable
+from strikesieve.sources.stored import StoredTable
 
 
 @dataclass(frozen=True)
@@ -22,11 +23,18 @@ class Warehouse:
         """The warehouse at `root`, or a new, empty one in the cluster's shared folder."""
         return cls(spark, str(root or f"{shared_folder(spark)}/strikesieve-{uuid.uuid4().hex}"))
 
-    def table(self, name: str, partition_by: Sequence[str] = (), prearranged: bool = False) -> StoredTable:
-        return StoredTable(self.spark, self.path("tables", name), partition_by, prearranged)
+    def published(self, name: str) -> PlainTable:
+        """A table that is replaced as a whole, for any tool to read."""
+        return PlainTable(self.spark, self.path("tables", name))
 
-    def quarantine(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, self.path("quarantine", name))
+    def table(
+        self, name: str, partition_by: Sequence[str] = (), prearranged: bool = False, divided_by: str | None = None
+    ) -> StoredTable:
+        """A table that jobs keep up batch by batch."""
+        return StoredTable(self.spark, self.path("tables", name), partition_by, prearranged, divided_by)
+
+    def quarantine(self, name: str, divided_by: str | None = None) -> StoredTable:
+        return StoredTable(self.spark, self.path("quarantine", name), divided_by=divided_by)
 
     def snapshot(self, name: str) -> CsvSnapshot:
         return CsvSnapshot(self.spark, self.path("snapshots", name))

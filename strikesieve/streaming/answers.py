@@ -9,7 +9,7 @@ from strikesieve.operators.joins import lookup
 from strikesieve.plans.fundamentals import CACHE_COLUMNS, highest, with_new_ids
 from strikesieve.sources import schemas
 from strikesieve.sources.feed import ANSWER_ORDER, FIELDS, read_answers
-from strikesieve.sources.stored import Batch, StoredTable, no_rows
+from strikesieve.sources.stored import Batch, StoredTable, by_hash, no_rows
 from strikesieve.sources.warehouse import Warehouse
 from strikesieve.streaming.job import StreamingJob
 from strikesieve.streaming.newest import NewestSeen
@@ -19,6 +19,7 @@ class CacheUpdater(StreamingJob):
     """Replaces a symbol's cached rows by its newest good answer, unless the cache has a row of a later day."""
 
     name = "newest_answers"
+    divided_by = by_hash("symbol")
 
     def __init__(self, warehouse: Warehouse, cache: StoredTable):
         super().__init__(warehouse)
@@ -32,13 +33,20 @@ class CacheUpdater(StreamingJob):
         self.quarantine.append(answers.where("NOT answered").selectExpr(*rows.columns, reason), batch)
 
         news = self._answers.news_in(answers.where("answered").select("symbol", *ANSWER_ORDER, *FIELDS))
-        stored = self.cache.read() if self.cache.exists() else no_rows(rows.sparkSession, schemas.CACHE.schema)
+        stored = self.cache.near(news) if self.cache.exists() else no_rows(rows.sparkSession, schemas.CACHE.schema)
         cached_days = stored.groupBy("symbol").agg(F.max("fetched_date").alias("cached_day"))
         dated = news.withColumn("fetched_date", F.to_date("answered_at")).join(cached_days, "symbol", "left")
         updates = materialize(dated.where("cached_day IS NULL OR cached_day <= fetched_date"))
-        self.cache.upsert(with_new_ids(updates, highest(stored)).select(*CACHE_COLUMNS), ["symbol"], batch)
+        last_id = self._last_id()
+        numbered = materialize(with_new_ids(updates, last_id, updates.count()).select(*CACHE_COLUMNS))
+        self.cache.upsert(numbered, ["symbol"], batch, notes={"last_id": max(last_id, highest(numbered))})
         self._answers.record(news, batch)
 
+    def _last_id(self) -> int:
+        """The cache is searched for it only if something else has written to it since the last batch."""
+        noted = self.cache.notes().get("last_id")
+        return highest(self.cache.read()) if noted is None and self.cache.exists() else noted or 0
+
     def result(self) -> DataFrame:
         return self.cache.read()
 
@@ -51,14 +59,15 @@ class ProfitabilityTracker(StreamingJob):
     """
 
     name = "profitability_flips"
+    divided_by = by_hash("symbol")
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.readings = warehouse.table("ebitda_readings")
+        self.readings = warehouse.table("ebitda_readings", divided_by=self.divided_by)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         arrived = materialize(ebitda_readings(rows))
         self.readings.append_new(arrived, ["answer_id"], batch)
         symbols = arrived.select("symbol").distinct()
-        flips = profitability_flips(lookup(self.readings.read(), symbols, ["symbol"]))
+        flips = profitability_flips(lookup(self.readings.near(symbols), symbols, ["symbol"]))
         self.table.upsert(flips, ["symbol"], batch, cleared=symbols)

@@ -9,7 +9,7 @@ from strikesieve.operators.joins import lookup
 from strikesieve.operators.numbering import number_copies
 from strikesieve.plans import pages
 from strikesieve.plans.run_files import unreadable_files
-from strikesieve.sources.stored import Batch
+from strikesieve.sources.stored import Batch, by_hash
 from strikesieve.sources.warehouse import Warehouse
 from strikesieve.streaming.job import StreamingJob
 from strikesieve.streaming.newest import NewestSeen
@@ -22,11 +22,13 @@ class WatchListPublisher(StreamingJob):
     """
 
     name = "watch_lists"
+    divided_by = by_hash("url")
 
     def __init__(self, warehouse: Warehouse, sizes: DataFrame):
         super().__init__(warehouse)
         self.quarantine = warehouse.quarantine(self.name)
-        self._captures = NewestSeen(warehouse.table("newest_captures"), "url", ["captured_at", "page_id"])
+        captures = warehouse.table("newest_captures", divided_by=self.divided_by)
+        self._captures = NewestSeen(captures, "url", ["captured_at", "page_id"])
         self._sizes = materialize(sizes.select("symbol", "copies"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:

@@ -19,10 +19,11 @@ class StreamingJob(ABC):
 
     name: str
     partition_by: Sequence[str] = ()
+    divided_by: str | None = None
     output_mode = "append"
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table(self.name, self.partition_by)
+        self.table = warehouse.table(self.name, self.partition_by, divided_by=self.divided_by)
         self.checkpoint = warehouse.path("checkpoints", self.name)
 
     def plan(self, *streams: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ class NewestSeen:
         newest = last_per_key(rows, [self._key], self._order_by)
         if self._table.exists():
             order = F.struct(*self._order_by)
-            seen = self._table.read().select(self._key, order.alias("_seen"))
+            seen = self._table.near(rows).select(self._key, order.alias("_seen"))
             is_news = F.isnull("_seen") | (order > F.col("_seen"))
             newest = newest.join(seen, self._key, "left").where(is_news).drop("_seen")
         return materialize(newest)

@@ -6,7 +6,7 @@ Each reads its input tables as streams of landing files, catches up, and returns
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strikesieve.plans.fundamentals import known_fundamentals, project_fundamentals
+from strikesieve.plans.fundamentals import available_fundamentals, project_fundamentals
 from strikesieve.plans.publishing import open_cache
 from strikesieve.plans.universe import Universe
 from strikesieve.settings import DEFAULT_SCREEN, Screen
@@ -23,7 +23,7 @@ def stream_screen_universe(
 ) -> DataFrame:
     """The universe by symbol, kept current while sightings stream in."""
     inputs = Inputs(spark, data_dir)
-    fundamentals = known_fundamentals(inputs.cache, inputs.feed, screen.as_of, ["ebitda"])
+    fundamentals = available_fundamentals(inputs, screen.as_of, ["ebitda"])
     job = LiveUniverse(Warehouse.at(spark, warehouse), inputs.liquidity, fundamentals, screen)
     return job.catch_up(inputs.stream(schemas.VOLUME))
 
@@ -40,8 +40,8 @@ def stream_publish_pages(
 def stream_cache_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The fundamentals cache, without ids, after the provider's answers were upserted as they arrived."""
     inputs, store = Inputs(spark, data_dir), Warehouse.at(spark, warehouse)
-    cache = CacheUpdater(store, open_cache(inputs, store)).catch_up(inputs.stream(schemas.FEED))
-    return project_fundamentals(cache).drop("id")
+    job = CacheUpdater(store, open_cache(inputs, store, CacheUpdater.divided_by))
+    return project_fundamentals(job.catch_up(inputs.stream(schemas.FEED))).drop("id")
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

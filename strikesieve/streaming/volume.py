@@ -1,18 +1,17 @@
-"""Jobs on the stream of volume sightings. None drops a row for being late unless it is told to."""
-
-from datetime import timedelta
+"""Jobs on the stream of volume sightings. None drops a row for being late."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikesieve.functions.text import option_type
-from strikesieve.functions.times import time_slot, utc_instant
+from strikesieve.functions.times import time_slot
 from strikesieve.operators.execution import materialize
+from strikesieve.operators.joins import lookup
 from strikesieve.operators.running import Fold
 from strikesieve.plans.universe import eligible_symbols, passes_limits
 from strikesieve.settings import Screen
 from strikesieve.sources.schemas import SIGHTING_COLUMNS
-from strikesieve.sources.stored import Batch
+from strikesieve.sources.stored import Batch, by_hash, no_rows
 from strikesieve.sources.warehouse import Warehouse
 from strikesieve.streaming.job import StreamingJob
 
@@ -42,6 +41,7 @@ class LiveUniverse(StreamingJob):
     """
 
     name = "live_universe"
+    divided_by = by_hash("symbol")
     output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, liquidity: DataFrame, fundamentals: DataFrame, screen: Screen):
@@ -144,43 +144,41 @@ class DistinctSightings(StreamingJob):
 class PutAlerts(StreamingJob):
     """Pairs each short put with the heavy put trading in its stock during the hour after its capture.
 
-    The two streams are joined on symbol, hour and a salt: a sighting goes to one salt and an idea to all of them,
-    so a busy symbol's sightings are shared among tasks and meet only the ideas of their own hours. The number of
-    `salts` must stay the same for the life of a checkpoint.
-
-    Both sides stay in the join's state, to meet partners however late. With `max_lateness`, Spark drops rows
-    from the state once that has passed, and may ignore rows that come later still.
+    Either side may come first or however late, so nothing may be forgotten. Instead of in Spark's state, both are kept
+    in a table by day, and a batch is joined to itself and to the days it touches, on symbol and hour. That is an
+    ordinary join, in which adaptive execution splits a busy symbol's hour, on both sides, over any number of tasks.
     """
 
     name = "put_alerts"
 
-    def __init__(self, warehouse: Warehouse, screen: Screen, salts: int = 4, max_lateness: timedelta | None = None):
+    def __init__(self, warehouse: Warehouse, screen: Screen):
         super().__init__(warehouse)
-        self._screen, self._salts, self._max_lateness = screen, salts, max_lateness
-
-    def _with_event_time(self, stream: DataFrame, name: str, source: str) -> DataFrame:
-        timed = stream.withColumn(name, utc_instant(source))
-        if self._max_lateness is None:
-            return timed
-        return timed.withWatermark(name, f"{self._max_lateness.total_seconds():.0f} seconds")
+        self.events = warehouse.table("put_events", partition_by=["day"])
+        self._screen = screen
 
     def plan(self, short_puts: DataFrame, volume: DataFrame) -> DataFrame:
-        first_hour = time_slot("captured_at", 3600)
-        ideas = (
-            self._with_event_time(short_puts, "listed", "captured_at")
-            .withColumn("hour", F.explode(F.array(first_hour, first_hour + 1)))
-            .withColumn("salt", F.expr(f"explode(sequence(0L, {self._salts - 1}))"))
-            .selectExpr("src_pos AS idea_pos", "symbol", "hour", "salt", "listed")
-        )
-        heavy_puts = volume.where((option_type("type") == "Put") & passes_limits(self._screen))
-        sightings = (
-            self._with_event_time(heavy_puts, "seen", "seen_at")
-            .withColumns({"hour": time_slot("seen_at", 3600), "salt": F.pmod(F.xxhash64("src_pos"), self._salts)})
-            .selectExpr("src_pos AS sighting_pos", "symbol", "hour", "salt", "seen", "seen_at", "volume")
+        """Both sides as one stream of events. An idea is an event in each of the two clock hours that it covers."""
+        ideas = short_puts.selectExpr("true AS is_idea", "src_pos", "symbol", "captured_at AS at")
+        ideas = ideas.withColumn("within", F.expr("explode(array(at, at + INTERVAL 1 HOUR))"))
+        sightings = volume.where((option_type("type") == "Put") & passes_limits(self._screen)).selectExpr(
+            "false AS is_idea", "src_pos", "symbol", "seen_at AS at", "seen_at AS within", "volume"
         )
-        same_key = [ideas[name] == sightings[name] for name in ("symbol", "hour", "salt")]
-        alerts = ideas.join(sightings, [*same_key, F.expr("seen >= listed AND seen <= listed + INTERVAL 1 HOUR")])
-        return alerts.select("idea_pos", "sighting_pos", ideas["symbol"], "seen_at", "volume")
+        events = ideas.unionByName(sightings, allowMissingColumns=True).dropna(subset=["symbol", "at"])
+        return events.withColumns({"hour": time_slot("within", 3600), "day": F.to_date("within")}).drop("within")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.append(materialize(rows), batch)
+        # The alerts are committed first: a replay skips them by the time that its own events are among the earlier.
+        arrived = materialize(rows)
+        earlier = self.events.near(arrived) if self.events.exists() else no_rows(self.events.spark, rows.schema)
+        self.table.append(self.new_alerts(earlier, arrived), batch)
+        self.events.append(arrived, batch)
+
+    @staticmethod
+    def new_alerts(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The pairs of events of which at least one has just arrived."""
+        events = earlier.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+        ideas = events.where("is_idea").selectExpr("symbol", "hour", "struct(src_pos, at, is_new) AS idea")
+        pairs = lookup(events.where("NOT is_idea"), ideas, ["symbol", "hour"])
+        alerts = pairs.where("(is_new OR idea.is_new) AND at BETWEEN idea.at AND idea.at + INTERVAL 1 HOUR")
+        positions = "idea.src_pos AS idea_pos", "src_pos AS sighting_pos"
+        return alerts.selectExpr(*positions, "symbol", "at AS seen_at", "volume")

@@ -1,8 +1,9 @@
 """Small DataFrames and failures for tests."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -51,3 +52,16 @@ def failing(rows: DataFrame) -> DataFrame:
     """The same rows, followed by one that can't be computed."""
     last = rows.sparkSession.range(1).where("raise_error('made up failure') IS NULL").select()
     return rows.unionByName(last, allowMissingColumns=True)
+
+
+@contextmanager
+def spoiled(root: str, spared: Callable[[Path], bool]) -> Iterator[None]:
+    """Within this block, reading any Parquet file below `root` fails, unless it is `spared`."""
+    saved = {path: path.read_bytes() for path in Path(root).rglob("*.parquet") if not spared(path)}
+    assert saved
+    for path, content in saved.items():
+        # Corrupted on purpose for the test.
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in saved.items():
+        path.write_bytes(content)

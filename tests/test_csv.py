@@ -14,7 +14,7 @@ from strikesieve.plans.specs import CREDIT_SPREADS
 from strikesieve.sources import schemas
 from strikesieve.sources.csv_files import read_csv
 from tests import brute_force
-from tests.building import frame, source_frame
+from tests.building import failing, frame, source_frame
 from tests.comparing import assert_same_rows, rows_of
 
 BYTE_ORDER_MARK = chr(0xFEFF)
@@ -117,9 +117,11 @@ def test_a_snapshot_reads_back_unchanged_and_is_ordinary_csv(spark, warehouse):
     snapshot = warehouse.snapshot("ideas.csv")
     snapshot.replace(frame(spark, "earlier string", [("gone",)]))
     snapshot.replace(frame(spark, schema, rows))
+    with pytest.raises(Exception, match="made up failure"):
+        snapshot.replace(failing(frame(spark, "later string", [("never",)])))
 
     assert_same_rows(snapshot.read_as(schema), [(a or None, n, at, b or None) for a, n, at, b in rows])
-    parts = [parse(part.read_bytes().decode()) for folder in snapshot.folders() for part in Path(folder).glob("*.csv")]
+    parts = [parse(part.read_bytes().decode()) for part in Path(snapshot.path).rglob("*.csv")]
     assert {tuple(records[0]) for records in parts} == {("first", "n", "at", "last")}
     written = [(record[0], record[3]) for records in parts for record in records[1:]]
     assert_same_rows(written, [(a or None, b or None) for a, _, _, b in rows])

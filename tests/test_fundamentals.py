@@ -5,6 +5,7 @@ import pytest
 
 from strikesieve.plans import fundamentals, queries
 from strikesieve.sources import schemas
+from strikesieve.sources.database import Database
 from tests import brute_force
 from tests.building import Killed, frame, source_frame, stop_at_commit
 from tests.comparing import STATEMENTS, assert_same_rows, rows_of, run_sql
@@ -78,6 +79,14 @@ def test_the_first_refresh_creates_the_cache(warehouse, refresh):
     assert_same_rows(warehouse.table("new").read().select("id"), [(1,), (2,), (3,)])
 
 
+def test_a_database_that_generates_ids_is_given_none(spark, tmp_path, refresh):
+    database = Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true")
+    columns = ", ".join(f'"{name}" {kind.replace("string", "CLOB")}' for name, kind in schemas.CACHE.types.items())
+    database.run_together(f"CREATE TABLE cache ({columns.replace('bigint', 'BIGINT GENERATED ALWAYS AS IDENTITY', 1)})")
+    assert refresh(database.table("cache"))[1] is None
+    assert_same_rows(database.table("cache").read().select("id"), [(1,), (2,), (3,)])
+
+
 def test_a_failed_write_is_reported_and_changes_nothing(cache, refresh):
     with stop_at_commit(0, OSError):
         assert refresh(cache) == (sorted(RESOLVED), "write")

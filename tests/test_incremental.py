@@ -10,7 +10,8 @@ from strikesieve.plans.backfill import backfill
 from strikesieve.plans.incremental import TradeBook, VolumeArchive, arrival_batches
 from strikesieve.plans.universe import Universe
 from strikesieve.settings import DEFAULT_SCREEN
-from tests.building import Killed, stop_at_commit
+from strikesieve.sources.schemas import SIGHTING_COLUMNS
+from tests.building import Killed, frame, spoiled, stop_at_commit
 from tests.comparing import STATEMENTS, assert_same_rows, rows_of, run_sql
 
 
@@ -71,3 +72,39 @@ def test_a_backfill_resumes_and_rebuilds_single_days(spark, inputs, awkward_dir,
     statement = STATEMENTS["checked_ideas"] + " WHERE is_unreadable"
     unreadable = run_sql(awkward_dir, statement).select(["report", "src_pos"])
     assert_same_rows(warehouse.quarantine("daily_reports").read().select("report", "src_pos"), unreadable)
+
+
+def test_a_rerun_rebuilds_just_the_days_that_got_late_rows(spark, inputs, awkward_dir, warehouse):
+    early = {
+        "unusual_volume": inputs.volume.where("to_date(seen_at) != '2025-03-09' OR src_pos % 2 = 0"),
+        "short_puts": inputs.short_puts.where("to_date(captured_at) != '2025-03-10'"),
+    }
+    table = backfill(Inputs(spark, awkward_dir, **early), warehouse, DEFAULT_SCREEN)
+    before = set(table.folders())
+    backfill(inputs, warehouse, DEFAULT_SCREEN)
+    assert {Path(folder).name for folder in set(table.folders()) - before} == {"day=2025-03-09", "day=2025-03-10"}
+    assert_same_rows(table.read(), run_sql(awkward_dir, STATEMENTS["backfill_daily_reports"]))
+
+
+def test_csv_files_without_positions_are_told_apart_and_count_once(spark, tmp_path, warehouse):
+    book, archive, members = TradeBook(warehouse), VolumeArchive(warehouse), frame(spark, "symbol string", [("A",)])
+    for amount in (1, 2, 1):
+        (tmp_path / "shortput.csv").write_text(
+            f"symbol,stock_price,expiry,strike_price,premium,captured_at\nA,9,4/4/2025,5,{amount},2025-03-03 10:00:00\n"
+        )
+        (tmp_path / "unusual_volume.csv").write_text(f"{','.join(SIGHTING_COLUMNS)}\nA,{amount},,,,,,,2025-03-03\n")
+        book.merge(Inputs(spark, str(tmp_path)).short_puts, members)
+        archive.load(Inputs(spark, str(tmp_path)).volume)
+    assert rows_of(book.read(DEFAULT_SCREEN).select("n_listings", "premium")) == [(2, 2.0)]
+    assert rows_of(archive.summary().select("n_stored", "n_repeats")) == [(2, 0)]
+
+
+def test_a_batch_reads_only_the_history_of_its_own_day(inputs, awkward_dir, warehouse):
+    book, archive, members = TradeBook(warehouse), VolumeArchive(warehouse), Universe.of(inputs, DEFAULT_SCREEN).sizes()
+    book.merge(inputs.short_puts.where("to_date(captured_at) != '2025-03-10' OR src_pos % 2 = 0"), members)
+    archive.load(inputs.volume)
+    with spoiled(warehouse.root, lambda path: path.parent.name.endswith("2025-03-10") or "expiry_month" in str(path)):
+        book.merge(inputs.short_puts.where("to_date(captured_at) = '2025-03-10'"), members)
+        archive.load(inputs.volume.where("to_date(seen_at) = '2025-03-10'"))
+    assert_same_rows(book.read(DEFAULT_SCREEN), run_sql(awkward_dir, STATEMENTS["merge_published_ideas"]))
+    assert_same_rows(archive.summary(), run_sql(awkward_dir, STATEMENTS["archive_volume_by_day"]))

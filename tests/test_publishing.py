@@ -1,3 +1,5 @@
+import re
+import shutil
 from datetime import date, datetime
 from math import nan
 from unittest.mock import patch
@@ -7,15 +9,16 @@ import pytest
 from strikesieve import Inputs, Screen, cli
 from strikesieve.operators.columns import ColumnError
 from strikesieve.plans import publishing, queries
-from strikesieve.plans.pages import check_pages
+from strikesieve.plans.pages import of_report, store_checked
 from strikesieve.plans.reports import build_report, unreadable_rows
 from strikesieve.plans.specs import ANY_REPORT, COVERED_CALLS, CREDIT_SPREADS, REPORTS, SHORT_PUTS
 from strikesieve.plans.universe import Universe
 from strikesieve.settings import DEFAULT_SCREEN
 from strikesieve.sources import schemas
 from strikesieve.sources.database import Database
-from strikesieve.sources.stored import CsvSnapshot
+from strikesieve.sources.plain import CsvSnapshot
 from tests import brute_force
+from tests.awkward import write_tables
 from tests.building import Killed, frame, source_frame, stop_at_commit
 from tests.comparing import STATEMENTS, assert_same_rows, rows_of, run_sql
 
@@ -94,9 +97,9 @@ def test_a_folder_of_saved_pages_is_published_in_the_order_of_their_paths(spark,
         (tmp_path / "report_pages" / run).mkdir(parents=True)
         (tmp_path / "report_pages" / run / "shortPuts.html").write_text(f'<table id="shortPuts">{head}{body}</table>')
 
-    checked = check_pages(Inputs(spark, str(tmp_path)).pages)
-    assert publishing.publish_pages(checked, SHORT_PUTS, universe(spark).sizes(), warehouse).error is None
-    assert_same_rows(warehouse.table(SHORT_PUTS.target).read().select("id", "stock_price"), [(1, 1.0), (2, 2.0)])
+    captured = Inputs(spark, str(tmp_path)).pages
+    assert publishing.publish_pages(captured, SHORT_PUTS, universe(spark).sizes(), warehouse).error is None
+    assert_same_rows(warehouse.published(SHORT_PUTS.target).read().select("id", "stock_price"), [(1, 1.0), (2, 2.0)])
 
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.name)
@@ -129,7 +132,7 @@ def test_the_whole_run_describes_what_it_published(spark, any_dir, warehouse):
 
 def test_failed_reports_keep_their_old_tables_and_dont_stop_the_other(spark, awkward_dir, warehouse):
     for report in REPORTS:
-        warehouse.table(report.target).replace(spark.range(1))
+        warehouse.published(report.target).replace(spark.range(1))
     signed_out = "if(report = 'shortPuts', 'Sign in', html) AS html"
     pages = Inputs(spark, awkward_dir).pages.selectExpr("* EXCEPT (html)", signed_out)
     inputs = Inputs(spark, awkward_dir, report_pages=pages)
@@ -137,8 +140,8 @@ def test_failed_reports_keep_their_old_tables_and_dont_stop_the_other(spark, awk
 
     outcomes = publishing.run_screen(inputs, warehouse, DEFAULT_SCREEN, targets=unreachable)
     assert [outcome.status for outcome in outcomes] == ["failed", "failed", "published"]
-    assert rows_of(warehouse.table(SHORT_PUTS.target).read()) == [(0,)]
-    covered_calls = warehouse.table(COVERED_CALLS.target).read()
+    assert rows_of(warehouse.published(SHORT_PUTS.target).read()) == [(0,)]
+    covered_calls = warehouse.published(COVERED_CALLS.target).read()
     assert_same_rows(covered_calls, brute_force.published_from_pages(awkward_dir, COVERED_CALLS))
 
 
@@ -153,11 +156,12 @@ def test_a_stopped_run_is_finished_by_starting_it_again(spark, awkward_dir, ware
     inputs = Inputs(spark, awkward_dir)
     with stop_at_commit(stop), pytest.raises(Killed):
         publishing.run_screen(inputs, warehouse, DEFAULT_SCREEN, at_once=1)
-    assert not warehouse.table(SHORT_PUTS.target).exists()
+    assert not warehouse.published(SHORT_PUTS.target).exists()
 
     publishing.run_screen(inputs, warehouse, DEFAULT_SCREEN)
     for report in REPORTS:
-        assert_same_rows(warehouse.table(report.target).read(), brute_force.published_from_pages(awkward_dir, report))
+        published = warehouse.published(report.target).read()
+        assert_same_rows(published, brute_force.published_from_pages(awkward_dir, report))
 
 
 def test_strict_publishing_fails_a_report_for_a_row_that_the_screen_would_drop(spark, warehouse):
@@ -169,12 +173,12 @@ def test_strict_publishing_fails_a_report_for_a_row_that_the_screen_would_drop(s
     inputs = Inputs(
         spark, unusual_volume=known.volume, liquidity=known.liquidity, ticker_cache=cache, fundamentals_feed=feed, **raw
     )
-    warehouse.table(SHORT_PUTS.target).replace(spark.range(7))
+    warehouse.published(SHORT_PUTS.target).replace(spark.range(7))
 
     outcomes = publishing.publish_strictly(inputs, warehouse, DEFAULT_SCREEN)
     found = [(outcome.status, outcome.n_bad, outcome.first_bad_pos) for outcome in outcomes]
     assert found == [("published", 0, None), ("failed", 1, 2), ("published", 0, None)]
-    assert [warehouse.table(report.target).read().count() for report in REPORTS] == [1, 7, 1]
+    assert [warehouse.published(report.target).read().count() for report in REPORTS] == [1, 7, 1]
 
 
 def test_the_command_line_publishes_to_a_database(spark, awkward_dir, warehouse, tmp_path, capsys):
@@ -197,3 +201,89 @@ def test_the_command_line_runs_a_query_with_its_own_limits(spark, awkward_dir, t
     assert cli.main(["query", "screen_universe", *options]) == 0
     expected = run_sql(awkward_dir, STATEMENTS["screen_universe"] + " WHERE price >= 25")
     assert_same_rows(spark.read.parquet(output), expected)
+
+
+@pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.name)
+def test_a_report_from_its_snapshot_equals_that_from_its_table(spark, awkward_dir, warehouse, report):
+    inputs, snapshot = Inputs(spark, awkward_dir), warehouse.snapshot(report.source.csv_name)
+    # CSV can't tell empty text from null.
+    raw, sizes = inputs.table(report.source).replace("", None), Universe.of(inputs, DEFAULT_SCREEN).sizes()
+    snapshot.replace(raw)
+    snapshot.replace(raw)
+    read_back = Inputs(spark, warehouse.path("snapshots", "")).table(report.source)
+    assert_same_rows(build_report(read_back, report, sizes), build_report(raw, report, sizes))
+
+
+def test_a_snapshot_of_pages_is_an_input_and_no_good_page_empties_the_table(spark, awkward_dir, warehouse):
+    inputs = Inputs(spark, awkward_dir)
+    sizes = Universe.of(inputs, DEFAULT_SCREEN).sizes()
+    published = queries.short_puts_from_pages(spark, awkward_dir, warehouse=warehouse.root)
+    read_back = Inputs(spark, warehouse.path("snapshots", "")).short_puts
+    assert_same_rows(build_report(read_back, SHORT_PUTS, sizes), published)
+
+    signed_out = inputs.pages.selectExpr("* EXCEPT (html)", "'Sign in' AS html")
+    assert publishing.publish_pages(signed_out, SHORT_PUTS, sizes, warehouse).error is None
+    assert warehouse.published(SHORT_PUTS.target).read().isEmpty()
+
+
+def test_a_report_scans_only_its_own_checked_pages(spark, awkward_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    own = of_report(store_checked(Inputs(spark, awkward_dir).pages), SHORT_PUTS).select("page_id", "status")
+    plan = own._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: .*shelf#\d+ = shortPuts.*struct<page_id:bigint,status:string>", plan)
+
+
+def test_a_corrupt_cache_ends_no_run_and_is_reported(spark, awkward_dir, warehouse, tmp_path, capsys):
+    inputs = shutil.copytree(awkward_dir, tmp_path / "inputs")
+    # Corrupted on purpose for the test.
+    (inputs / "ticker_cache.parquet").write_bytes(b"not parquet")
+    assert cli.main(["publish", "--inputs", str(inputs), "--warehouse", warehouse.root, "--as-of", "2025-03-28"]) == 0
+    assert "investing_ticker_data: not refreshed (its read failed)" in capsys.readouterr().out
+    assert not queries.screen_universe(spark, str(inputs)).isEmpty()
+
+
+def test_a_report_can_accept_any_date_spelling(spark):
+    spellings = ["March 21, 2025 4 PM", "3/7/2025", "weekly"]
+    raw = source_frame(spark, schemas.SHORT_PUTS, [{"symbol": "INSIDE", "expiry": each} for each in spellings])
+    lenient = SHORT_PUTS.with_any_date_spelling()
+    report = build_report(raw, lenient, universe(spark).sizes())
+    assert_same_rows(report.select("id", "expiry"), [(1, datetime(2025, 3, 21, 16)), (2, datetime(2025, 3, 7))])
+    assert_same_rows(unreadable_rows(raw, lenient).select("expiry"), [("weekly",)])
+    assert unreadable_rows(raw, SHORT_PUTS).count() == 2
+
+
+def test_snapshots_keep_every_column_of_the_pages(spark, any_dir):
+    expected = []
+    for report in REPORTS:
+        own = (page for page in brute_force.checked_pages(any_dir) if page["report"] == report.table_id)
+        used = [page for page in own if page["status"] in ("ok", "missing_column", "bad_value")]
+        names = [brute_force.column_name(header) for page in used for header in page["headers"] if header]
+        for name in set(names):
+            values = [idea.get(name) for page in used for idea in page["ideas"]]
+            sizes = names.count(name), len(values), sum(map(bool, values)), sum(map(len, filter(None, values)))
+            expected.append((report.table_id, name, name not in report.columns, *sizes))
+    assert_same_rows(queries.snapshot_all_columns(spark, any_dir), expected)
+
+
+def test_publishing_a_run_again_replaces_only_its_sound_reports(spark, tmp_path, warehouse):
+    def publish(files: dict[tuple[int, str], str], screen: Screen = DEFAULT_SCREEN) -> list[tuple]:
+        for run_id in {run_id for run_id, _ in files}:
+            files[run_id, "liquidity.csv"] = "symbol\nA"
+            files[run_id, "unusual_volume.csv"] = "symbol,price,volume\nA,20,2000"
+        rows = [dict(zip(schemas.FILES.types, (at, *key, text))) for at, (key, text) in enumerate(files.items())]
+        cache = [{"id": 1, "symbol": "A", "ebitda": 1.0, "fetched_date": date(2025, 3, 28)}]
+        folder = write_tables(tmp_path, {"run_files": rows, "ticker_cache": cache})
+        queries.publish_run_folders(spark, folder, screen, warehouse.root)
+        return sorted(rows_of(warehouse.table("run_reports").read().select("run_id", "file_name", "price", "comment")))
+
+    head = "Symbol,Stock Price,Expiry\n"
+    first = {(1, "shortput.csv"): head + "A,$1,", (1, "covered_calls.csv"): head + "A,$2,"}
+    first[2, "shortput.csv"] = head + "A,3,"
+    kept = [(1, "covered_calls.csv", 2.0, "comment"), (2, "shortput.csv", 3.0, " ")]
+    assert publish(first) == sorted([*kept, (1, "shortput.csv", 1.0, " ")])
+
+    second = {(1, "shortput.csv"): head, (1, "covered_calls.csv"): head + "A,$4,21 March 2025"}
+    assert publish(second) == kept
+    reasons = warehouse.quarantine("run_reports").read().where("run_id = 1").select("file_name", "reason")
+    assert_same_rows(reasons, [("covered_calls.csv", "bad_expiry"), ("credit_spread.csv", "missing")])
+    assert publish(second, Screen(DEFAULT_SCREEN.as_of, any_date_spelling=True))[0][2] == 4.0

@@ -1,6 +1,7 @@
 import uuid
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -10,8 +11,8 @@ from strikesieve.plans.fundamentals import fresh_rows
 from strikesieve.settings import DEFAULT_SCREEN
 from strikesieve.sources.database import Database
 from strikesieve.sources.filesystem import Folder
-from strikesieve.sources.stored import Versions
-from tests.building import failing, frame
+from strikesieve.sources.stored import Versions, by_hash
+from tests.building import Killed, failing, frame
 from tests.comparing import assert_same_rows
 
 SCHEMA = "id bigint, symbol string, note string"
@@ -24,10 +25,12 @@ def database(spark) -> Database:
     return Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
 
 
-@pytest.fixture(params=["files", "database"])
+@pytest.fixture(params=["files", "published", "database"])
 def table(request, warehouse, database):
     if request.param == "files":
         return warehouse.table("ideas")
+    if request.param == "published":
+        return warehouse.published("ideas")
     return database.table("ideas", column_types="symbol VARCHAR(9)")
 
 
@@ -70,6 +73,39 @@ def test_a_reader_keeps_its_version_and_nothing_is_deleted(spark, warehouse):
     assert table.unused_folders() == old_folders
 
 
+def test_keys_match_as_exact_text(spark, table):
+    table.replace(frame(spark, SCHEMA, [(1, "A", "x"), (2, "A ", "y"), (3, "a", "z")]))
+    table.upsert(frame(spark, SCHEMA, [(4, "A", "w")]), ["symbol"])
+    assert_same_rows(table.read().select("id"), [(2,), (3,), (4,)])
+
+
+def test_a_plain_read_never_mixes_versions(spark, warehouse):
+    published, versioned = warehouse.published("report"), warehouse.table("log")
+    for size in (3, 5):
+        published.replace(spark.range(size))
+        versioned.replace(spark.range(size))
+    assert spark.read.parquet(published.path).count() == 5
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(versioned.path)
+
+
+def test_a_swap_that_was_stopped_is_finished_by_the_next_use(spark, warehouse):
+    table = warehouse.published("report")
+    table.replace(spark.range(3))
+    with patch.object(Folder, "move", side_effect=Killed), pytest.raises(Killed):
+        table.replace(spark.range(5))
+    assert (spark.read.parquet(table.path).count(), table.read().count()) == (3, 5)
+
+
+def test_a_table_is_divided_by_its_first_upsert_that_asks_for_it_and_stays_so(spark, warehouse):
+    warehouse.table("keys").replace(spark.range(20))
+    warehouse.table("keys", divided_by=by_hash("id", 4)).upsert(spark.range(21), ["id"])
+    before = set(warehouse.table("keys").folders())
+    warehouse.table("keys").upsert(spark.range(30, 31), ["id"])
+    assert len(before) == 4 and len(before - set(warehouse.table("keys").folders())) == 1
+    assert_same_rows(warehouse.table("keys").read(), [(key,) for key in (*range(21), 30)])
+
+
 def test_a_batch_counts_once_also_after_compaction(spark, warehouse):
     table = warehouse.table("log")
     for batch in ({"a": 0}, {"a": 1}, {"a": 0}, {"b": 0}, {"a": 1}):

@@ -2,21 +2,24 @@
 
 import random
 import shutil
-from datetime import timedelta
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from strikesieve import Inputs
+from strikesieve.operators.execution import materialize
 from strikesieve.settings import DEFAULT_SCREEN
 from strikesieve.sources import schemas
+from strikesieve.sources.stored import by_hash
 from strikesieve.streaming import queries
 from strikesieve.streaming.volume import HourlyVolume, PutAlerts
 from tests import brute_force
-from tests.building import stop_at_commit
-from tests.comparing import STATEMENTS, assert_same_rows, run_sql
+from tests.building import spoiled, stop_at_commit
+from tests.comparing import STATEMENTS, assert_same_rows, rows_of, run_sql
 
 # Per query: the tables it streams, and how many tables it commits to in each batch.
 STREAMS = {
@@ -24,13 +27,21 @@ STREAMS = {
     "stream_dedupe_volume": (["unusual_volume"], 1),
     "stream_volume_windows": (["unusual_volume"], 1),
     "stream_activity_sessions": (["unusual_volume"], 1),
-    "stream_idea_alerts": (["unusual_volume", "short_puts"], 1),
+    "stream_idea_alerts": (["unusual_volume", "short_puts"], 2),
     "stream_publish_pages": (["report_pages"], 3),
     "stream_file_ingest": (["run_files"], 3),
     "stream_cache_upsert": (["fundamentals_feed"], 3),
     "stream_profitability_flips": (["fundamentals_feed"], 2),
 }
 PARTS = 3
+LATE_ANSWER = {"answer_id": 77, "symbol": "HOT", "answered_at": datetime(2025, 5, 1), "payload": '{"ebitda": -3}'}
+LATE_PAGE = {
+    "page_id": 77,
+    "report": "shortPuts",
+    "captured_at": datetime(2025, 5, 1),
+    "html": '<table id="shortPuts"><thead><tr><th>Symbol</th><th>Stock Price</th><th>Expiry</th></tr></thead>'
+    "<tbody><tr><td>HOT</td></tr><tr><td>End</td></tr></tbody></table>",
+}
 
 
 class Landing:
@@ -99,13 +110,56 @@ def test_a_running_job_picks_up_files_as_they_land(spark, awkward_dir, tmp_path,
     assert_same_rows(job.result(), expected_rows(awkward_dir, "stream_volume_windows"))
 
 
-def test_a_limit_on_lateness_frees_the_state_of_the_alerts(spark, awkward_dir, warehouse):
-    inputs, job = Inputs(spark, awkward_dir), PutAlerts(warehouse, DEFAULT_SCREEN, max_lateness=timedelta(days=5))
+@pytest.mark.parametrize(
+    ("name", "key", "changes"),
+    [
+        ("stream_screen_universe", "symbol", {"src_pos": 77, "symbol": "HOT", "price": 20.0, "volume": 2**40}),
+        ("stream_cache_upsert", "symbol", LATE_ANSWER),
+        ("stream_profitability_flips", "symbol", LATE_ANSWER),
+        ("stream_publish_pages", "url", LATE_PAGE),
+    ],
+)
+def test_one_row_neither_reads_nor_rewrites_other_parts(spark, awkward_dir, tmp_path, warehouse, name, key, changes):
+    (streamed,), _ = STREAMS[name]
+    landing = Landing(awkward_dir, tmp_path / "inputs", [streamed])
+    for part in range(PARTS):
+        landing.land(part)
+    getattr(queries, name)(spark, landing.folder, warehouse=warehouse.root)
+
+    rows = pq.read_table(f"{awkward_dir}/{streamed}.parquet")
+    late = pa.Table.from_pylist([rows.to_pylist()[0] | changes], rows.schema)
+    pq.write_table(late, f"{landing.folder}/{streamed}.parquet/late.parquet")
+    own_part = f"stored_part={spark.createDataFrame(late).selectExpr(by_hash(key)).first()[0]}"
+    before = set(Path(warehouse.root, "tables").rglob("*.parquet"))
+    with spoiled(warehouse.root, lambda path: path.parent.name == own_part):
+        result = getattr(queries, name)(spark, landing.folder, warehouse=warehouse.root)
+    assert {path.parent.name for path in set(Path(warehouse.root, "tables").rglob("*.parquet")) - before} == {own_part}
+    assert_same_rows(result, expected_rows(landing.folder, name))
+
+
+def test_alerts_keep_no_state_in_spark(spark, awkward_dir, warehouse):
+    inputs, job = Inputs(spark, awkward_dir), PutAlerts(warehouse, DEFAULT_SCREEN)
     running = job.start(inputs.stream(schemas.SHORT_PUTS), inputs.stream(schemas.VOLUME))
     running.awaitTermination()
-    held = [progress.stateOperators[0].numRowsTotal for progress in running.recentProgress]
-    assert held[-1] < held[0] / 3
-    assert_same_rows(job.result(), expected_rows(awkward_dir, "stream_idea_alerts"))
+    assert running.recentProgress and not any(progress.stateOperators for progress in running.recentProgress)
+
+
+def test_one_busy_hour_of_one_symbol_is_joined_by_many_tasks(spark, warehouse, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    common, noon = ("id AS src_pos", "'HOT' AS symbol"), "TIMESTAMP_NTZ '2025-03-03 12:00:00'"
+    ideas = spark.range(1).selectExpr(*common, f"{noon} AS captured_at")
+    traded = "'Put' AS type", "20D AS price", "2000L AS volume", f"{noon} AS seen_at"
+    events = PutAlerts(warehouse, DEFAULT_SCREEN).plan(ideas, spark.range(0, 80_000, 1, 8).selectExpr(*common, *traded))
+    events = materialize(events)
+    alerts = PutAlerts.new_alerts(events.limit(0), events)
+    task_of = dict(rows_of(alerts.selectExpr("sighting_pos", "spark_partition_id()")))
+    assert len(task_of) == 80_000 and len(set(task_of.values())) > 4
 
 
 @pytest.mark.parametrize("name", ["stream_screen_universe", "stream_dedupe_volume", "stream_file_ingest"])
