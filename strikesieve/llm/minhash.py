@@ -193,8 +193,7 @@ def _merge_lists(prefixes: DataFrame, sets: DataFrame, method: MinHash, scratch:
             break
     if members.isEmpty():
         return components
-    rest = members.selectExpr("list AS group", "node", "settled", "weight", "component", "rarer")
-    return connected_components(components.union(links_among(rest)), scratch)
+    return connected_components(components.union(links_among(_pooled(members))), scratch)
 
 
 def _divided_lists(postings: DataFrame, components: DataFrame, draw: int) -> DataFrame:
@@ -219,3 +218,12 @@ def _around_leaders(members: DataFrame) -> DataFrame:
                         struct(leader.node, leader.weight, leader.component, false AS settled)))""",
     )
     return meetings.distinct().withColumn("rarer", F.array().cast("array<int>"))
+
+
+def _pooled(members: DataFrame) -> DataFrame:
+    """One group for all lists with the same leader, so that a text isn't shipped once for each of them.
+
+    A leader is drawn by the same lot in every list, so lists that share one mostly hold the same texts.
+    """
+    same_member = F.col("leader.node").alias("group"), "node", "settled", "weight", "component"
+    return members.groupBy(*same_member).agg(F.min_by("rarer", F.size("rarer")).alias("rarer"))
