@@ -5,14 +5,17 @@ and `<turn` and `</turn` become `<\turn` and `<\/turn`. So no control string can
 backslash before any character gives the original back.
 
 Prefix sums of the turns' tokens cut a conversation into chapters of bounded size, and each chapter into windows that
-fit the budget. However long a conversation is, no task holds more than a chapter of it.
+fit the budget. A conversation of ordinary size is shuffled once, and stays in one task for all of that. A large one
+is summed in buckets of turns and its chapters are dealt anew, so that no task holds more than a chapter of it.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strikesieve.operators.joins import broadcast_if_small, lookup
 from strikesieve.operators.running import Tiers, with_preceding
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<turn_text>", "</turn>\n"
@@ -20,9 +23,18 @@ TURN_START, TEXT_START, TURN_END = "<turn>", "<turn_text>", "</turn>\n"
 TEMPLATE_TOKENS = 4
 
 _WINDOWS_PER_CHAPTER = 32
+# What a turn weighs beside its role and text.
+_TURN_BYTES = 64
 _BY_TURN: Tiers = (lambda name: F.shiftright(name, 7), lambda name: F.shiftright(name, 20))
 
 
+class Windows(NamedTuple):
+    """The windows of `ordinary` and of `large` conversations. Grouping the former by `conv_id` needs no shuffle."""
+
+    ordinary: DataFrame
+    large: DataFrame
+
+
 def estimated_tokens(text: Column) -> Column:
     """A token for every four letters of a word, and for every other character but white space."""
     return F.regexp_count(text, F.lit(r"[\p{IsLatin}]{1,4}|\S"))
@@ -56,10 +68,31 @@ def format_windows(
     Null roles and texts are empty, null turn numbers come last, and rows without `conv_id` are one conversation. Rows
     with one turn number are all kept, in order of role and text. Other columns are ignored; no rows give no windows.
     """
+    ordinary, large = windows_by_size(turns, budget, history, count_tokens=count_tokens)
+    return ordinary.union(large)
+
+
+def windows_by_size(
+    turns: DataFrame,
+    budget: int = 1024,
+    history: int = 256,
+    *,
+    count_tokens: Callable[[Column], Column] = estimated_tokens,
+    large_bytes: int = 2**20,
+) -> Windows:
+    """The rows of `format_windows`, with those of conversations of over `large_bytes` in a table of their own."""
     if not 0 <= history < budget:
         raise ValueError("history must be at least 0 and less than the budget")
-    chapters = _chapters(_with_prefix_sums(turns, count_tokens), budget * _WINDOWS_PER_CHAPTER, history)
-    return _rendered(_spans(chapters, budget, history), budget)
+    filled = _filled(turns).withColumn("key", F.xxhash64("conv_id"))
+    n_bytes = F.sum(F.octet_length("role").cast("long") + F.octet_length("text") + _TURN_BYTES)
+    sizes = filled.groupBy("key").agg(n_bytes.alias("n_bytes"))
+    large = broadcast_if_small(sizes.where(F.col("n_bytes") > large_bytes).select("key"))
+
+    def windows(how: str, tiers: Tiers) -> DataFrame:
+        summed = _with_prefix_sums(lookup(filled, large, ["key"], how).drop("key"), count_tokens, tiers)
+        return _rendered(_spans(_chapters(summed, budget * _WINDOWS_PER_CHAPTER, history), budget, history), budget)
+
+    return Windows(windows("left_anti", tiers=()), windows("left_semi", _BY_TURN))
 
 
 def new_turns(text: Column, n_repeated: Column) -> Column:
@@ -77,17 +110,20 @@ def target_texts(text: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda span: unescaped(F.substr(text, span.start + 1, span.end - span.start)))
 
 
-def _with_prefix_sums(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Each turn as it is `written`, with the tokens `before` it and the first `system` turn before it."""
-    filled = turns.select(
+def _filled(turns: DataFrame) -> DataFrame:
+    return turns.select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    sized = filled.withColumn("tokens", count_tokens(F.col("text")).cast("long") + TEMPLATE_TOKENS)
+
+
+def _with_prefix_sums(turns: DataFrame, count_tokens: Callable[[Column], Column], tiers: Tiers) -> DataFrame:
+    """Each turn as it is `written`, with the tokens `before` it and the first `system` turn before it."""
+    sized = turns.withColumn("tokens", count_tokens(F.col("text")).cast("long") + TEMPLATE_TOKENS)
     offered = sized.withColumn("if_system", F.expr("if(role = 'system', struct(turn, text, tokens), NULL)"))
     folds = {"before": (F.sum, "tokens"), "system": (F.min, "if_system")}
-    summed = with_preceding(offered, folds, order_by=["turn", "role", "text"], tiers=_BY_TURN, group_by=["conv_id"])
+    summed = with_preceding(offered, folds, order_by=["turn", "role", "text"], tiers=tiers, group_by=["conv_id"])
     return summed.select(
         "conv_id",
         "tokens",

@@ -62,7 +62,12 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
     A SHA-256 can't be computed in parts, so unlike the formatting this needs each conversation in one row.
     """
-    read = chat.format_windows(turns).withColumn("turns", chat.new_turns(F.col("text"), F.col("n_repeated")))
+    ordinary, large = map(_read_back, chat.windows_by_size(turns))
+    return ordinary.union(large)
+
+
+def _read_back(windows: DataFrame) -> DataFrame:
+    read = windows.withColumn("turns", chat.new_turns(F.col("text"), F.col("n_repeated")))
     transcript = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     targets = chat.target_texts(F.col("text"), F.col("loss_spans"))
     part = F.struct("position", F.array_join(transcript, "").alias("turns"), F.array_join(targets, "").alias("loss"))

@@ -76,6 +76,33 @@ def test_a_long_conversation_keeps_budget_system_turn_and_history_across_chapter
     assert sum(len(window.loss_spans) for window in (first, *later)) == 1000
 
 
+def test_windows_are_the_same_whichever_conversations_count_as_large(spark):
+    draw = random.Random(3)
+    rows = [
+        (conv_id, draw.randrange(-500, 500), draw.choice(["system", "user", "assistant"]), "x" * draw.randrange(30))
+        for conv_id, n_turns in [(1, 1), (2, 5), (3, 400), (None, 300)]
+        for _ in range(n_turns)
+    ]
+    turns = table(spark, rows)
+    ordinary, large = chat.windows_by_size(turns, 80, 20, count_tokens=F.length, large_bytes=1000)
+    found = large.collect()
+    assert {window.conv_id for window in found} == {3, None}
+    expected = chat.format_windows(turns, 80, 20, count_tokens=F.length).collect()
+    assert sorted(map(repr, found + ordinary.collect())) == sorted(map(repr, expected))
+
+
+def test_a_large_conversation_is_read_back_whole(spark):
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"{turn} " * 200) for turn in range(1500)]
+    rows += [(2, 0, "assistant", "short")]
+    assert_same_rows(queries.chat_digests(table(spark, rows)).select(*DIGESTS), plain_digests(rows))
+
+
+def test_ordinary_conversations_are_shuffled_once(spark, data_dir):
+    ordinary = chat.windows_by_size(queries.read_table(spark, data_dir, "conversations")).ordinary
+    plan = ordinary.groupBy("conv_id").agg(F.max("text"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_no_turns_give_no_windows(spark):
     assert chat.format_windows(table(spark, [])).collect() == []
     with pytest.raises(ValueError):
