@@ -4,6 +4,9 @@ A pass gives every vector a key, the signs of 63 random projections, and sorts a
 to share a long prefix, so each is compared with the few that follow it. The verified pairs of all passes are united
 into components. A window can't hold all partners of a vector in a dense cluster, so the links within each component
 are then counted exactly.
+
+The passes shuffle codes of one byte a component in place of the vectors. Rounding turns a vector by a bounded angle,
+so the codes prove or rule out nearly every link. Only pairs too near the threshold for that fetch their vectors.
 """
 
 from collections.abc import Iterator
@@ -14,10 +17,11 @@ from math import acos, ceil, cos, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikesieve.llm.arrays import flat_lists, ranges, run_bounds
+from strikesieve.llm.arrays import as_lists, as_strings, flat_bytes, flat_lists, ranges, run_bounds, sorted_distinct
 from strikesieve.llm.batches import Columns, map_batches, map_groups, numbers, with_results
 from strikesieve.llm.components import LINKS, connected_components, united, with_component
 from strikesieve.llm.tiles import sides, tiled
@@ -34,7 +38,7 @@ class ProjectionPasses:
     """Which cosine links two vectors, and how thoroughly links are sought.
 
     As many passes are made as find a pair at exactly `cosine` with probability `recall`, if the vectors are spread
-    evenly; closer pairs are found more surely. `passes_per_job` copies of the vectors are on disk at a time.
+    evenly; closer pairs are found more surely. `passes_per_job` copies of the codes are on disk at a time.
     """
 
     cosine: float = 0.95
@@ -53,34 +57,61 @@ class ProjectionPasses:
         found = (1 - acos(self.cosine) / pi) ** log2(2 + n_vectors / self.window)
         return ceil(log(1 - self.recall) / log(1 - found))
 
-    def keys(self, passes: tuple[int, ...], vectors: pa.ListArray) -> Columns:
-        values, bounds = flat_lists(vectors)
-        keys, lengths = np.zeros((len(vectors), len(passes)), np.int64), np.diff(bounds)
+    def keys(self, passes: tuple[int, ...], codes: pa.BinaryArray) -> Columns:
+        values, bounds = flat_bytes(codes)
+        keys, lengths = np.zeros((len(codes), len(passes)), np.int64), np.diff(bounds)
         for length in set(lengths.tolist()):
             rows = np.flatnonzero(lengths == length)
-            matrix = _matrix(values, bounds, rows)
+            matrix = _matrix(values.view(np.int8), bounds, rows)
             for column, number in enumerate(passes):
                 planes = np.random.default_rng([self.seed, number]).standard_normal((length, _KEY_BITS))
                 keys[rows, column] = (matrix @ planes > 0) @ (1 << np.arange(_KEY_BITS))
-        return [list(keys)]
+        return [as_lists(keys.ravel(), np.arange(len(codes) + 1) * len(passes))]
 
     def neighbours(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Links that connect what the verified pairs in the windows of a sorted partition connect."""
+        """Links that connect what the proven pairs in the windows of a sorted partition connect.
+
+        The vectors of a window's doubtful pairs come with a tile to meet in, in place of another node.
+        """
         earlier = []
         for batch in batches:
             block = pa.concat_batches([*earlier, batch])
-            node, roots = block["node"].to_numpy(), np.arange(len(block))
-            values, bounds = flat_lists(block["vector"])
-            for first, end in pairwise(run_bounds(np.diff(bounds)).tolist()):
-                for low in range(first, end, self.window):
-                    matrix = _matrix(values, bounds, np.arange(low, min(low + 2 * self.window, end)))
-                    close = _cosines(matrix[: self.window], matrix) >= self.cosine
-                    left, right = np.nonzero(np.triu(close, 1))
-                    roots = united(roots, low + left, low + right)
-            linked = node != node[roots]
-            yield node[linked], node[roots[linked]]
+            node, roots, tiles = block["node"].to_numpy(), np.arange(len(block)), []
+            for left, right, proven in self._close_pairs(block["code"]):
+                roots = united(roots, left[proven], right[proven])
+                if (apart := roots[left] != roots[right]).any():
+                    tiles.append(sorted_distinct(node[np.concatenate([left[apart], right[apart]])]))
+            linked = np.flatnonzero(node != node[roots])
+            yield node[linked], node[roots[linked]], pa.nulls(len(linked))
+            if tiles:
+                names = np.repeat([xxhash.xxh3_64_intdigest(tile) >> 1 for tile in tiles], list(map(len, tiles)))
+                yield np.concatenate(tiles), pa.nulls(len(names)), names
             earlier = [block[-self.window :]]
 
+    def _close_pairs(self, codes: pa.BinaryArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Window by window, the pairs of rows that may be linked, and whether their codes prove it."""
+        (values, bounds), angle = flat_bytes(codes), acos(self.cosine)
+        for first, end in pairwise(run_bounds(np.diff(bounds)).tolist()):
+            for low in range(first, end, self.window):
+                high = min(low + 2 * self.window, end)
+                matrix = values[bounds[low] : bounds[high]].view(np.int8).reshape(high - low, -1).astype(np.float64)
+                cosines, turned = _cosines(matrix[: self.window], matrix), _rounding_angles(matrix)
+                left, right = np.nonzero(np.triu(cosines >= cos(min(pi, angle + 2 * turned.max())), 1))
+                excess, doubt = np.arccos(cosines[left, right].clip(-1, 1)) - angle, turned[left] + turned[right]
+                possible = excess <= doubt
+                yield low + left[possible], low + right[possible], (excess < -doubt)[possible]
+
+    def confirm(self, block: pa.RecordBatch) -> Columns:
+        """Links that connect what the exact cosines within each of some tiles connect."""
+        tile, node = numbers(block, "tile", "node")
+        (values, bounds), roots = flat_lists(block["vector"]), np.arange(len(block))
+        for low, high in pairwise(run_bounds(tile).tolist()):
+            matrix = _matrix(values, bounds, np.arange(low, high))
+            close = _cosines(matrix, matrix) >= self.cosine
+            roots[low:high] = low + united(np.arange(high - low), *np.nonzero(np.triu(close, 1)))
+        linked = node != node[roots]
+        return node[linked], node[roots[linked]]
+
     def count_links(self, block: pa.RecordBatch) -> Columns:
         """For each row of some tiles, how many vectors on the other side it is linked with."""
         node, copies = numbers(block, "node", "copies")
@@ -112,11 +143,14 @@ def near_duplicate_vectors(
     with Scratch(embeddings.sparkSession) as scratch:
         summary = F.first("vector").alias("vector"), F.min("id").alias("first_id"), F.count("*").alias("copies")
         distinct = rows.dropna(subset="digest").groupBy("digest").agg(*summary)
-        vectors = scratch.table(distinct.withColumn("node", F.monotonically_increasing_id()))
+        coded = with_results(distinct, ["vector"], _codes, "code binary")
+        vectors = scratch.table(coded.withColumn("node", F.monotonically_increasing_id()))
         jobs = batched(range(method.n_passes(vectors.count())), method.passes_per_job)
-        links = reduce(DataFrame.union, (scratch.table(_sorted_passes(vectors, passes, method)) for passes in jobs))
+        found = reduce(DataFrame.union, (scratch.table(_sorted_passes(vectors, passes, method)) for passes in jobs))
+        doubtful = found.select("tile", "node").dropna().distinct().join(vectors.select("node", "vector"), "node")
+        links = found.select("node", "other").dropna().union(map_groups(doubtful, "tile", method.confirm, LINKS))
 
-        labelled = with_component(vectors, connected_components(links, scratch))
+        labelled = with_component(vectors.drop("code"), connected_components(links, scratch))
         members = scratch.table(_around_centres(labelled, method))
         counted = members.join(_link_counts(members, method), "node").select("digest", "component_id", "n_links")
         result = lookup(rows.drop("vector"), counted, ["digest"], "left")
@@ -132,12 +166,12 @@ def near_duplicate_vectors(
 
 
 def _sorted_passes(vectors: DataFrame, passes: tuple[int, ...], method: ProjectionPasses) -> DataFrame:
-    keyed = with_results(vectors.select("node", "vector"), ["vector"], partial(method.keys, passes), "keys array<long>")
-    copies = keyed.select("node", "vector", F.posexplode("keys").alias("pass", "key"))
+    keyed = with_results(vectors.select("node", "code"), ["code"], partial(method.keys, passes), "keys array<long>")
+    copies = keyed.select("node", "code", F.posexplode("keys").alias("pass", "key"))
     # Equal keys are ordered anew in each pass, which also lets a dense cluster spread over many tasks.
-    order = F.col("pass"), F.size("vector"), F.col("key"), F.xxhash64("node", F.col("pass") + passes[0])
+    order = F.col("pass"), F.length("code"), F.col("key"), F.xxhash64("node", F.col("pass") + passes[0])
     ordered = copies.repartitionByRange(task_count(vectors.sparkSession), *order).sortWithinPartitions(*order)
-    return map_batches(ordered.select("node", "vector"), method.neighbours, LINKS)
+    return map_batches(ordered.select("node", "code"), method.neighbours, f"{LINKS}, tile long")
 
 
 def _around_centres(labelled: DataFrame, method: ProjectionPasses) -> DataFrame:
@@ -170,6 +204,19 @@ def _link_counts(members: DataFrame, method: ProjectionPasses) -> DataFrame:
     return known.union(compared).groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
+def _codes(vectors: pa.ListArray) -> Columns:
+    """Each vector stretched until its largest component is 127, and rounded to signed bytes."""
+    values, bounds = flat_lists(vectors)
+    largest = np.repeat(np.maximum.reduceat(np.abs(values), bounds[:-1]), np.diff(bounds))
+    rounded = np.rint(values.astype(np.float64) / largest * 127).astype(np.int8)
+    return [as_strings(rounded, bounds).view(pa.large_binary())]
+
+
+def _rounding_angles(codes: np.ndarray) -> np.ndarray:
+    """A bound on each code's angle to its vector, from which no component is more than a half away."""
+    return np.arcsin(np.minimum(1, np.sqrt(codes.shape[1]) / 2 / np.linalg.norm(codes, axis=1))) + 1e-7
+
+
 def _scaled(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Each vector in doubles, times a power of two that keeps its squares in range and changes no cosine."""
     values = values.astype(np.float64)

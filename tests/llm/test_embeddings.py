@@ -40,6 +40,16 @@ def test_recall_at_the_threshold_and_in_clusters_wider_than_the_window(spark):
     assert sum(row.n_links for row in found[:2600]) >= 0.99 * sum(wanted[1] for wanted in expected[:2600]) > 400
 
 
+def test_pairs_a_hair_from_the_threshold_are_decided_on_their_vectors(spark):
+    draw, vectors = np.random.default_rng(2), []
+    for cosine in [0.95 + 1e-9, 0.95 - 1e-9] * 40:
+        one, across = np.linalg.qr(draw.standard_normal((48, 2))).Q.T
+        vectors += [one, cosine * one + math.sqrt(1 - cosine**2) * across]
+    rows = table(spark, enumerate(np.array(vectors).tolist()))
+    found = near_duplicate_vectors(rows, ProjectionPasses(recall=1 - 1e-12, passes_per_job=20))
+    assert_same_rows(found, all_pairs_result(np.array(vectors)))
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(20, [3.0, 4.0]), (20, [3.0, 4.0]), (21, [3e300, 4e300]), (None, [3e-300, 4e-300])]
