@@ -30,6 +30,8 @@ from strikesieve.operators.joins import lookup
 from strikesieve.operators.scratch import Scratch
 
 _KEY_BITS = 63
+# A window ends with its task's rows, so tasks get enough of them for that to be rare.
+_WINDOWS_PER_TASK = 32
 _USABLE = "exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('inf'))"
 
 
@@ -145,12 +147,9 @@ def near_duplicate_vectors(
         distinct = rows.dropna(subset="digest").groupBy("digest").agg(*summary)
         coded = with_results(distinct, ["vector"], _codes, "code binary")
         vectors = scratch.table(coded.withColumn("node", F.monotonically_increasing_id()))
-        jobs = batched(range(method.n_passes(vectors.count())), method.passes_per_job)
-        found = reduce(DataFrame.union, (scratch.table(_sorted_passes(vectors, passes, method)) for passes in jobs))
-        doubtful = found.select("tile", "node").dropna().distinct().join(vectors.select("node", "vector"), "node")
-        links = found.select("node", "other").dropna().union(map_groups(doubtful, "tile", method.confirm, LINKS))
+        components = connected_components(_links(vectors, method, scratch), scratch)
 
-        labelled = with_component(vectors.drop("code"), connected_components(links, scratch))
+        labelled = with_component(vectors.drop("code"), components)
         members = scratch.table(_around_centres(labelled, method))
         counted = members.join(_link_counts(members, method), "node").select("digest", "component_id", "n_links")
         result = lookup(rows.drop("vector"), counted, ["digest"], "left")
@@ -165,12 +164,22 @@ def near_duplicate_vectors(
         )
 
 
-def _sorted_passes(vectors: DataFrame, passes: tuple[int, ...], method: ProjectionPasses) -> DataFrame:
+def _links(vectors: DataFrame, method: ProjectionPasses, scratch: Scratch) -> DataFrame:
+    """The links of all passes: those that the codes prove, and the doubtful ones that the vectors confirm."""
+    n_vectors = vectors.count()
+    jobs = batched(range(method.n_passes(n_vectors)), method.passes_per_job)
+    found = reduce(DataFrame.union, (scratch.table(_sorted_passes(vectors, n_vectors, job, method)) for job in jobs))
+    doubtful = found.select("tile", "node").dropna().distinct().join(vectors.select("node", "vector"), "node")
+    return found.select("node", "other").dropna().union(map_groups(doubtful, "tile", method.confirm, LINKS))
+
+
+def _sorted_passes(vectors: DataFrame, n_vectors: int, passes: tuple[int, ...], method: ProjectionPasses) -> DataFrame:
     keyed = with_results(vectors.select("node", "code"), ["code"], partial(method.keys, passes), "keys array<long>")
     copies = keyed.select("node", "code", F.posexplode("keys").alias("pass", "key"))
     # Equal keys are ordered anew in each pass, which also lets a dense cluster spread over many tasks.
     order = F.col("pass"), F.length("code"), F.col("key"), F.xxhash64("node", F.col("pass") + passes[0])
-    ordered = copies.repartitionByRange(task_count(vectors.sparkSession), *order).sortWithinPartitions(*order)
+    n_tasks = min(task_count(vectors.sparkSession), 1 + n_vectors * len(passes) // (_WINDOWS_PER_TASK * method.window))
+    ordered = copies.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
     return map_batches(ordered.select("node", "code"), method.neighbours, f"{LINKS}, tile long")
 
 

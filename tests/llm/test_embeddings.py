@@ -50,6 +50,13 @@ def test_pairs_a_hair_from_the_threshold_are_decided_on_their_vectors(spark):
     assert_same_rows(found, all_pairs_result(np.array(vectors)))
 
 
+def test_many_shuffle_partitions_dont_cut_the_windows_short(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "120"})
+    draw = np.random.default_rng(3)
+    vectors = np.repeat(draw.standard_normal((20, 32)), 2, axis=0) + draw.standard_normal((40, 32)) * 0.18
+    assert_same_rows(near_duplicate_vectors(table(spark, enumerate(vectors.tolist()))), all_pairs_result(vectors))
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(20, [3.0, 4.0]), (20, [3.0, 4.0]), (21, [3e300, 4e300]), (None, [3e-300, 4e-300])]
