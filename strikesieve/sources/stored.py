@@ -23,6 +23,8 @@ from strikesieve.sources.filesystem import Folder
 Batch = Mapping[str, int]
 
 _PART = "stored_part"
+# An append that completes so many writes takes the others in, so a row is rewritten twice at most.
+_GATHERED_WRITES = (1024, 32, 1)
 
 
 def by_hash(key: str, parts: int = 64) -> str:
@@ -140,7 +142,7 @@ class StoredTable:
         version = self._current()
         schema = StructType.fromJson(version["schema"])
         names = version["folders"] if partitions is None else _within(version["folders"], partitions)
-        names = [name for name in names if int(name.removeprefix("write=").partition("-")[0]) > after]
+        names = _written_after(names, after)
         if not names:
             return no_rows(self.spark, schema).drop(_PART)
         reader, paths = self.spark.read.schema(schema), [f"{self._data.path}/{name}" for name in names]
@@ -158,7 +160,12 @@ class StoredTable:
         self._write(rows, batch, replaced=lambda names: names)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self._write(rows, batch, replaced=lambda names: [])
+        """Add rows. Now and then the latest appends are gathered into one, so that a stream leaves few folders."""
+        number, version = self._versions.latest()
+        spared = number + 1 - next(size for size in _GATHERED_WRITES if (number + 1) % size == 0)
+        if spared < number:
+            rows = self._in_stored_layout(self._with_part(rows), version).drop(_PART).union(self.read(after=spared))
+        self._write(rows, batch, replaced=lambda names: _written_after(names, spared))
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Append the rows whose keys aren't stored yet. A key's rows must all belong to one partition."""
@@ -228,8 +235,7 @@ class StoredTable:
         if batch and all(applied.get(writer, -1) >= step for writer, step in batch.items()):
             return
         kept = sorted(set(old.get("folders", [])) - set(replaced(old.get("folders", []))))
-        if self._divided_by:
-            rows = rows.withColumn(_PART, F.expr(self._divided_by))
+        rows = self._with_part(rows)
         if kept:
             rows = self._in_stored_layout(rows, old)
         write = f"write={number + 1}-{uuid.uuid4().hex[:12]}"
@@ -244,6 +250,9 @@ class StoredTable:
         }
         self._versions.commit(number, version)
 
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PART, F.expr(self._divided_by)) if self._divided_by else rows
+
     def _in_stored_layout(self, rows: DataFrame, version: dict) -> DataFrame:
         stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(version["schema"])}
         if dict(rows.dtypes) != stored or (self.partition_by or version["partition_by"]) and not self._is_partitioned():
@@ -258,3 +267,7 @@ class StoredTable:
 def _within(folders: list[str], partitions: Iterable) -> list[str]:
     wanted = set(map(str, partitions))
     return [name for name in folders if name.rpartition("=")[2] in wanted]
+
+
+def _written_after(folders: list[str], number: int) -> list[str]:
+    return [name for name in folders if int(name.removeprefix("write=").partition("-")[0]) > number]

@@ -12,7 +12,7 @@ from strikesieve.settings import DEFAULT_SCREEN
 from strikesieve.sources.database import Database
 from strikesieve.sources.filesystem import Folder
 from strikesieve.sources.stored import Versions, by_hash
-from tests.building import Killed, failing, frame
+from tests.building import Killed, failing, frame, stop_at_commit
 from tests.comparing import assert_same_rows
 
 SCHEMA = "id bigint, symbol string, note string"
@@ -117,6 +117,22 @@ def test_a_batch_counts_once_also_after_compaction(spark, warehouse):
         table.append(spark.range(1).toDF("other"))
 
 
+@pytest.mark.parametrize("divided_by", [None, "id div 100"])
+def test_appends_are_gathered_without_losing_or_doubling_rows(spark, warehouse, divided_by):
+    table, n_folders = warehouse.table("log", divided_by=divided_by), []
+    with patch("strikesieve.sources.stored._GATHERED_WRITES", (4, 2, 1)):
+        for step in range(7):
+            for _ in range(2):
+                table.append(spark.range(step, step + 1), {"writer": step})
+            n_folders.append(len(table.folders()))
+        with stop_at_commit(0), pytest.raises(Killed):
+            table.append(spark.range(1))
+        with pytest.raises(ColumnError):
+            table.append(spark.range(1).selectExpr("int(id) AS id"))
+    assert n_folders == [1, 1, 2, 1, 2, 2, 3]
+    assert_same_rows(table.read(), [(step,) for step in range(7)])
+
+
 def test_partitions_are_replaced_and_read_on_their_own(spark, warehouse):
     table, schema = warehouse.table("daily", ["day"]), "day date, n int"
     table.replace(frame(spark, schema, [(MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)]))
