@@ -2,8 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 from urllib.parse import urlparse
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,3 +48,13 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan over all cores ahead of costly parsing. A scan with enough splits isn't shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of independent steps, run at once so that one's last tasks don't leave the cluster idle.
+
+    If one fails, its error is raised after all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

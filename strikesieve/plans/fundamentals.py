@@ -84,11 +84,16 @@ def available_fundamentals(inputs: Inputs, as_of: datetime, fields: Sequence[str
     return known_fundamentals(cache, inputs.feed, as_of, fields)
 
 
+def for_symbols(symbols: DataFrame, known: DataFrame) -> DataFrame:
+    """The `known` fundamentals of each of the distinct `symbols`; one without any has the `source` `none`."""
+    return symbols.join(known, "symbol", "left").fillna("none", "source")
+
+
 def resolve(
     symbols: DataFrame, cache: DataFrame, feed: DataFrame, as_of: datetime, fields: Sequence[str] = FIELDS
 ) -> DataFrame:
     """One row for each of the distinct `symbols`, with `source` being `cache`, `feed` or `none`."""
-    return symbols.join(known_fundamentals(cache, feed, as_of, fields), "symbol", "left").fillna("none", "source")
+    return for_symbols(symbols, known_fundamentals(cache, feed, as_of, fields))
 
 
 def highest(rows: DataFrame, id_column: str = "id") -> int:

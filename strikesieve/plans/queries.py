@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strikesieve.operators import grids
 from strikesieve.operators.columns import truncate_strings
-from strikesieve.operators.execution import materialize
+from strikesieve.operators.execution import materialize, side_by_side
 from strikesieve.operators.numbering import assign_ids
 from strikesieve.plans import fundamentals, ideas, pages, publishing, reports, run_files, run_reports, snapshots
 from strikesieve.plans.backfill import backfill
@@ -113,8 +113,13 @@ def generic_report(
     """Flag, screen and number the credit spreads as any report with a symbol and an expiry; prices stay text."""
     inputs, cleaning = Inputs(spark, data_dir), ANY_REPORT.with_any_date_spelling(screen.any_date_spelling)
     quarantine = Warehouse.at(spark, warehouse).quarantine("generic_report")
-    quarantine.replace(reports.unreadable_rows(inputs.credit_spreads, cleaning))
-    return reports.build_report(inputs.credit_spreads, cleaning, Universe.of(inputs, screen).sizes())
+    raw = inputs.credit_spreads
+    published, _ = side_by_side(
+        spark,
+        lambda: reports.build_report(raw, cleaning, Universe.of(inputs, screen).sizes()),
+        lambda: quarantine.replace(reports.unreadable_rows(raw, cleaning)),
+    )
+    return published
 
 
 def screen_universe(spark: SparkSession, data_dir: str, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
@@ -149,7 +154,7 @@ def resolve_fundamentals(spark: SparkSession, data_dir: str, screen: Screen = DE
     """Each wanted symbol's fundamentals: its fresh cache row, else the provider's answer, else nothing."""
     inputs = Inputs(spark, data_dir)
     symbols = fundamentals.wanted_symbols(inputs.volume, inputs.liquidity)
-    return fundamentals.resolve(symbols, inputs.cache, inputs.feed, screen.as_of)
+    return fundamentals.for_symbols(symbols, fundamentals.available_fundamentals(inputs, screen.as_of))
 
 
 def refresh_fundamentals(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikesieve.operators.columns import normalize_headers, quoted, rename_columns, require_columns
-from strikesieve.operators.execution import materialize
+from strikesieve.operators.execution import materialize, side_by_side
 from strikesieve.operators.joins import lookup
 from strikesieve.operators.numbering import assign_ids, number_copies
 from strikesieve.operators.running import BY_POSITION, Tiers
@@ -78,6 +78,9 @@ def publish_report(
     order_by: Sequence[str] = BY_SOURCE_POSITION,
 ) -> None:
     """Replace `quarantine` by the unreadable rows of a report table or snapshot, and `target` by its published ones."""
-    published = build_report(raw, cleaning, sizes, order_by=order_by)
-    quarantine.replace(unreadable_rows(raw, cleaning))
+    published, _ = side_by_side(
+        raw.sparkSession,
+        lambda: build_report(raw, cleaning, sizes, order_by=order_by),
+        lambda: quarantine.replace(unreadable_rows(raw, cleaning)),
+    )
     target.replace(published)

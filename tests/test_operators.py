@@ -2,12 +2,14 @@ import random
 import statistics
 from datetime import datetime, timedelta
 from itertools import groupby
+from threading import Barrier
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from strikesieve.operators import columns, neighbours
+from strikesieve.operators.execution import side_by_side
 from strikesieve.operators.joins import lookup
 from strikesieve.operators.numbering import assign_ids, number_copies
 from strikesieve.operators.ranking import group_medians, value_ranks
@@ -125,3 +127,11 @@ def test_nearest_neighbours_are_exact_also_among_copies(spark, count):
     assert len({(name, peer) for name, _, peer, _ in found}) == len(found) == count * min(5, count - 1)
     for name, place, peer, distance in found:
         assert distance == pytest.approx(distances[int(name), int(peer)]) == nearest[int(name), place - 1]
+
+
+def test_steps_side_by_side_overlap_and_all_end_before_a_failure_is_raised(spark):
+    meeting, counted = Barrier(2, timeout=30), []
+    assert sorted(side_by_side(spark, meeting.wait, meeting.wait)) == [0, 1]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counted.append(spark.range(3).count()))
+    assert counted == [3]

@@ -240,6 +240,7 @@ def test_a_corrupt_cache_ends_no_run_and_is_reported(spark, awkward_dir, warehou
     assert cli.main(["publish", "--inputs", str(inputs), "--warehouse", warehouse.root, "--as-of", "2025-03-28"]) == 0
     assert "investing_ticker_data: not refreshed (its read failed)" in capsys.readouterr().out
     assert not queries.screen_universe(spark, str(inputs)).isEmpty()
+    assert {row.source for row in queries.resolve_fundamentals(spark, str(inputs)).collect()} == {"feed", "none"}
 
 
 def test_a_report_can_accept_any_date_spelling(spark):
