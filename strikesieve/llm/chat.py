@@ -86,13 +86,14 @@ def windows_by_size(
     filled = _filled(turns).withColumn("key", F.xxhash64("conv_id"))
     n_bytes = F.sum(F.octet_length("role").cast("long") + F.octet_length("text") + _TURN_BYTES)
     sizes = filled.groupBy("key").agg(n_bytes.alias("n_bytes"))
-    large = broadcast_if_small(sizes.where(F.col("n_bytes") > large_bytes).select("key"))
+    large = sizes.where(F.col("n_bytes") > large_bytes).selectExpr("key", "true AS is_large")
+    marked = lookup(filled, broadcast_if_small(large), ["key"], "left")
 
-    def windows(how: str, tiers: Tiers) -> DataFrame:
-        summed = _with_prefix_sums(lookup(filled, large, ["key"], how).drop("key"), count_tokens, tiers)
+    def windows(chosen: Column, tiers: Tiers) -> DataFrame:
+        summed = _with_prefix_sums(marked.where(chosen), count_tokens, tiers)
         return _rendered(_spans(_chapters(summed, budget * _WINDOWS_PER_CHAPTER, history), budget, history), budget)
 
-    return Windows(windows("left_anti", tiers=()), windows("left_semi", _BY_TURN))
+    return Windows(windows(F.isnull("is_large"), tiers=()), windows(F.isnotnull("is_large"), _BY_TURN))
 
 
 def new_turns(text: Column, n_repeated: Column) -> Column:
