@@ -151,7 +151,8 @@ def test_extracted_rows_stand_in_for_an_unreadable_snapshot(spark, awkward_dir):
     assert_same_rows(published, brute_force.published_from_pages(awkward_dir, CREDIT_SPREADS))
 
 
-@pytest.mark.parametrize("stop", [1, 8])
+# A run commits the cache, the unknown pages, and then for each report its quarantine, snapshot and table.
+@pytest.mark.parametrize("stop", [0, 1, 7], ids=["cache", "unknown_pages", "short_put_table"])
 def test_a_stopped_run_is_finished_by_starting_it_again(spark, awkward_dir, warehouse, stop):
     inputs = Inputs(spark, awkward_dir)
     with stop_at_commit(stop), pytest.raises(Killed):
