@@ -22,6 +22,10 @@ RECOMMENDED = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The three reports, and a stream's batches, run the same plans and can share their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # One session runs all jobs. A class loader of its own would ask over the network for classes in generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every sort and aggregation starts by clearing a whole page, of 64 MB by default, however few rows it gets.
+    "spark.buffer.pageSize": "4m",
     # Recording a call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
