@@ -21,7 +21,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikesieve.llm.arrays import as_lists, as_strings, flat_bytes, flat_lists, ranges, run_bounds, sorted_distinct
+from strikesieve.llm.arrays import (
+    as_lists,
+    as_strings,
+    bounds_of,
+    flat_bytes,
+    flat_lists,
+    ranges,
+    run_bounds,
+    sorted_distinct,
+)
 from strikesieve.llm.batches import Columns, map_batches, map_groups, numbers, with_results
 from strikesieve.llm.components import LINKS, connected_components, united, with_component
 from strikesieve.llm.tiles import sides, tiled
@@ -32,6 +41,8 @@ from strikesieve.operators.scratch import Scratch
 _KEY_BITS = 63
 # A window ends with its task's rows, so tasks get enough of them for that to be rare.
 _WINDOWS_PER_TASK = 32
+# The mean of this many members lies nearly as well in the middle of a cluster as that of all. Any centre is valid.
+_CENTRE_MEMBERS = 32
 _USABLE = "exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('inf'))"
 
 
@@ -97,8 +108,11 @@ class ProjectionPasses:
             for low in range(first, end, self.window):
                 high = min(low + 2 * self.window, end)
                 matrix = values[bounds[low] : bounds[high]].view(np.int8).reshape(high - low, -1).astype(np.float64)
-                cosines, turned = _cosines(matrix[: self.window], matrix), _rounding_angles(matrix)
-                left, right = np.nonzero(np.triu(cosines >= cos(min(pi, angle + 2 * turned.max())), 1))
+                norms = np.sqrt(np.vecdot(matrix, matrix))
+                units, turned = matrix / norms[:, None], _rounding_angles(norms, matrix.shape[1])
+                cosines = units[: self.window] @ units.T
+                left, right = np.divmod(np.flatnonzero(cosines >= cos(min(pi, angle + 2 * turned.max()))), high - low)
+                left, right = left[left < right], right[left < right]
                 excess, doubt = np.arccos(cosines[left, right].clip(-1, 1)) - angle, turned[left] + turned[right]
                 possible = excess <= doubt
                 yield low + left[possible], low + right[possible], (excess < -doubt)[possible]
@@ -149,8 +163,8 @@ def near_duplicate_vectors(
         vectors = scratch.table(coded.withColumn("node", F.monotonically_increasing_id()))
         components = connected_components(_links(vectors, method, scratch), scratch)
 
-        labelled = with_component(vectors.drop("code"), components)
-        members = scratch.table(_around_centres(labelled, method))
+        linked = scratch.table(_linked(with_component(vectors, components)))
+        members = scratch.table(_around_centres(linked, method))
         counted = members.join(_link_counts(members, method), "node").select("digest", "component_id", "n_links")
         result = lookup(rows.drop("vector"), counted, ["digest"], "left")
         component_id = F.coalesce("component_id", "id").cast("long")
@@ -183,23 +197,28 @@ def _sorted_passes(vectors: DataFrame, n_vectors: int, passes: tuple[int, ...],
     return map_batches(ordered.select("node", "code"), method.neighbours, f"{LINKS}, tile long")
 
 
-def _around_centres(labelled: DataFrame, method: ProjectionPasses) -> DataFrame:
-    """The vectors with any link. Those within half the linking angle of their component's centre are `settled`.
+def _linked(labelled: DataFrame) -> DataFrame:
+    """The vectors with any link, and their `component_id`."""
+    components = labelled.groupBy("component").agg(F.expr("min(first_id) AS component_id"), F.expr("sum(copies) AS n"))
+    return lookup(labelled, components.where("n > 1").drop("n"), ["component"])
+
+
+def _around_centres(linked: DataFrame, method: ProjectionPasses) -> DataFrame:
+    """Mark as `settled` the vectors within half the linking angle of their component's centre.
 
     By the triangle inequality all of these are linked with each other, and need not be compared.
     """
-    components = labelled.groupBy("component").agg(
-        F.min("first_id").alias("component_id"), F.sum("copies").alias("size")
-    )
-    centres = labelled.where("node = component").selectExpr("component", "vector AS centre")
-    members = lookup(labelled, centres.join(components.where("size > 1"), "component"), ["component"])
+    lot = F.pmod(F.xxhash64("node"), _CENTRE_MEMBERS)
+    drawn = linked.groupBy("component", lot).agg(F.min_by("code", "node").alias("code")).select("component", "code")
+    centres = map_groups(drawn, "component", _summed_codes, "component long, centre array<float>")
+    members = lookup(linked.drop("code"), centres, ["component"])
     least_cosine = cos(acos(method.cosine) / 2) + 1e-9
 
     def near_centre(vectors: pa.ListArray, centres: pa.ListArray) -> Columns:
         (own, bounds), (centre, _) = flat_lists(vectors), flat_lists(centres)
         own, centre = _scaled(own, bounds), _scaled(centre, bounds)
         dot, *squares = (np.add.reduceat(each, bounds[:-1]) for each in (own * centre, own**2, centre**2))
-        return [dot >= least_cosine * np.sqrt(np.multiply(*squares))]
+        return [dot > least_cosine * np.sqrt(np.multiply(*squares))]
 
     settled = with_results(members, ["vector", "centre"], near_centre, "settled boolean")
     return settled.selectExpr("component AS group", "node", "settled", "copies", "vector", "digest", "component_id")
@@ -221,9 +240,18 @@ def _codes(vectors: pa.ListArray) -> Columns:
     return [as_strings(rounded, bounds).view(pa.large_binary())]
 
 
-def _rounding_angles(codes: np.ndarray) -> np.ndarray:
+def _summed_codes(block: pa.RecordBatch) -> Columns:
+    """Each component's centre. Whole numbers add up alike in any order, so a repeated task finds the same one."""
+    component, (values, bounds) = block["component"].to_numpy(), flat_bytes(block["code"])
+    runs, lengths = run_bounds(component), np.diff(bounds)
+    centre_bounds = bounds_of(lengths[runs[:-1]])
+    places = ranges(np.repeat(centre_bounds[:-1], np.diff(runs)), lengths)
+    return component[runs[:-1]], as_lists(np.bincount(places, values.view(np.int8)), centre_bounds)
+
+
+def _rounding_angles(norms: np.ndarray, n_components: int) -> np.ndarray:
     """A bound on each code's angle to its vector, from which no component is more than a half away."""
-    return np.arcsin(np.minimum(1, np.sqrt(codes.shape[1]) / 2 / np.linalg.norm(codes, axis=1))) + 1e-7
+    return np.arcsin(np.minimum(1, np.sqrt(n_components) / 2 / norms)) + 1e-7
 
 
 def _scaled(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -2,8 +2,9 @@ import math
 
 import numpy as np
 
-from strikesieve.llm import queries
+from strikesieve.llm import embeddings, queries
 from strikesieve.llm.embeddings import ProjectionPasses, near_duplicate_vectors
+from strikesieve.llm.tiles import tiled
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import smallest_reachable, table_rows, with_clashes
 
@@ -40,6 +41,21 @@ def test_recall_at_the_threshold_and_in_clusters_wider_than_the_window(spark):
     assert sum(row.n_links for row in found[:2600]) >= 0.99 * sum(wanted[1] for wanted in expected[:2600]) > 400
 
 
+def test_a_cluster_that_is_close_around_its_mean_is_counted_without_comparing_pairs(spark, monkeypatch):
+    draw, n_tiled = np.random.default_rng(4), []
+
+    def counted_tiles(*arguments):
+        n_tiled.append(tiled(*arguments).count())
+        return tiled(*arguments)
+
+    monkeypatch.setattr(embeddings, "tiled", counted_tiles)
+    # Members lie about 7 degrees from the mean and 10 from each other, and half the linking angle is 9.1.
+    vectors = np.ones(128) + draw.standard_normal((300, 128)) * 0.125
+    found = near_duplicate_vectors(table(spark, enumerate(vectors.tolist())))
+    assert_same_rows(found, [(at, 299, 0, at == 0) for at in range(300)])
+    assert n_tiled == [0]
+
+
 def test_pairs_a_hair_from_the_threshold_are_decided_on_their_vectors(spark):
     draw, vectors = np.random.default_rng(2), []
     for cosine in [0.95 + 1e-9, 0.95 - 1e-9] * 40:
