@@ -1,12 +1,14 @@
 """Near-duplicate vectors, found by sorted projection passes.
 
 A pass gives every vector a key, the signs of 63 random projections, and sorts all vectors by it. Close vectors tend
-to share a long prefix, so each is compared with the few that follow it. The verified pairs of all passes are united
-into components. A window can't hold all partners of a vector in a dense cluster, so the links within each component
-are then counted exactly.
+to share a long prefix, so each is compared with the few that follow it and with the rest of its run, the vectors of the
+same prefix. The verified pairs of all passes are united into components. Runs that are too long for that, as in a
+crowded region, or that reach a task's edge, are finished in tiles, between different components only. So every pair
+that shares a prefix is accounted for. The links within each component are then counted exactly.
 
 The passes shuffle codes of one byte a component in place of the vectors. Rounding turns a vector by a bounded angle,
-so the codes prove or rule out nearly every link. Only pairs too near the threshold for that fetch their vectors.
+so the codes prove or rule out nearly every link. Only pairs too near the threshold for that, and unfinished runs, fetch
+their vectors.
 """
 
 from collections.abc import Iterator
@@ -43,6 +45,8 @@ _KEY_BITS = 63
 _WINDOWS_PER_TASK = 32
 # The mean of this many members lies nearly as well in the middle of a cluster as that of all. Any centre is valid.
 _CENTRE_MEMBERS = 32
+# Runs are finished in jobs that each shuffle as many vectors as the table has, or this many if that is more.
+_LEAST_JOB_VECTORS = 2**20
 _USABLE = "exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('inf'))"
 
 
@@ -50,8 +54,8 @@ _USABLE = "exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('
 class ProjectionPasses:
     """Which cosine links two vectors, and how thoroughly links are sought.
 
-    As many passes are made as find a pair at exactly `cosine` with probability `recall`, if the vectors are spread
-    evenly; closer pairs are found more surely. `passes_per_job` copies of the codes are on disk at a time.
+    As many passes are made as find a pair at exactly `cosine` with probability `recall`, however the vectors are
+    spread; closer pairs are found more surely. `passes_per_job` copies of the codes are on disk at a time.
     """
 
     cosine: float = 0.95
@@ -65,9 +69,13 @@ class ProjectionPasses:
         if not (0 < self.cosine < 1 and 0 < self.recall < 1 and self.window > 0):
             raise ValueError("cosine and recall must lie between 0 and 1, and the window must be positive")
 
+    def prefix_bits(self, n_vectors: int) -> int:
+        """As many bits as single out a window's worth of evenly spread vectors."""
+        return ceil(log2(2 + n_vectors / self.window))
+
     def n_passes(self, n_vectors: int) -> int:
-        """A pair is in one window if it agrees on as many bits as single out a window's worth of vectors."""
-        found = (1 - acos(self.cosine) / pi) ** log2(2 + n_vectors / self.window)
+        """A pass finds a pair that agrees on the prefix, and the chance of that depends on the pair's angle alone."""
+        found = (1 - acos(self.cosine) / pi) ** self.prefix_bits(n_vectors)
         return ceil(log(1 - self.recall) / log(1 - found))
 
     def keys(self, passes: tuple[int, ...], codes: pa.BinaryArray) -> Columns:
@@ -84,29 +92,58 @@ class ProjectionPasses:
     def neighbours(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """Links that connect what the proven pairs in the windows of a sorted partition connect.
 
-        The vectors of a window's doubtful pairs come with a tile to meet in, in place of another node.
+        The vectors of a window's doubtful pairs come with a tile to meet in, in place of another node, and those of
+        an unfinished run with that run.
         """
         earlier = []
-        for batch in batches:
+        for batch, unfinished in self._whole_runs(batches):
             block = pa.concat_batches([*earlier, batch])
             node, roots, tiles = block["node"].to_numpy(), np.arange(len(block)), []
-            for left, right, proven in self._close_pairs(block["code"]):
+            runs = len(block) - len(batch) + run_bounds(batch["run"].to_numpy())
+            reach = np.pad(np.repeat(runs[1:], np.diff(runs)) * ~unfinished, (runs[0], 0))
+            for left, right, proven in self._close_pairs(block["code"], reach):
                 roots = united(roots, left[proven], right[proven])
                 if (apart := roots[left] != roots[right]).any():
                     tiles.append(sorted_distinct(node[np.concatenate([left[apart], right[apart]])]))
             linked = np.flatnonzero(node != node[roots])
-            yield node[linked], node[roots[linked]], pa.nulls(len(linked))
+            yield node[linked], node[roots[linked]], pa.nulls(len(linked)), pa.nulls(len(linked))
             if tiles:
                 names = np.repeat([xxhash.xxh3_64_intdigest(tile) >> 1 for tile in tiles], list(map(len, tiles)))
-                yield np.concatenate(tiles), pa.nulls(len(names)), names
+                yield np.concatenate(tiles), pa.nulls(len(names)), names, pa.nulls(len(names))
+            if len(rest := batch.filter(unfinished)):
+                yield rest["node"], pa.nulls(len(rest)), pa.nulls(len(rest)), rest["run"]
             earlier = [block[-self.window :]]
 
-    def _close_pairs(self, codes: pa.BinaryArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Window by window, the pairs of rows that may be linked, and whether their codes prove it."""
+    def _whole_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """The same rows in batches that divide only unfinished runs, and which of the rows are in such a run.
+
+        Those are the runs of over `block_vectors`, and a task's first and last, which may go on in another task.
+        """
+        held, begun = [], None
+        for batch in batches:
+            block = pa.concat_batches([*held, batch])
+            run = block["run"].to_numpy()
+            sizes, begun = np.diff(run_bounds(run)), run[0] if begun is None else begun
+            unfinished = np.repeat(sizes > self.block_vectors, sizes) | (run == begun)
+            if unfinished[-1]:
+                held, begun = [], run[-1]
+                yield block, unfinished
+            else:
+                end = len(block) - int(sizes[-1])
+                held = [block[end:]]
+                if end:
+                    yield block[:end], unfinished[:end]
+        yield from ((block, np.ones(len(block), bool)) for block in held)
+
+    def _close_pairs(self, codes: pa.BinaryArray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Window by window, the pairs of rows that may be linked, and whether their codes prove it.
+
+        A window meets the next one, and beyond it all rows before the `reach` of any of its own.
+        """
         (values, bounds), angle = flat_bytes(codes), acos(self.cosine)
         for first, end in pairwise(run_bounds(np.diff(bounds)).tolist()):
             for low in range(first, end, self.window):
-                high = min(low + 2 * self.window, end)
+                high = min(max(low + 2 * self.window, reach[low : low + self.window].max()), end)
                 matrix = values[bounds[low] : bounds[high]].view(np.int8).reshape(high - low, -1).astype(np.float64)
                 norms = np.sqrt(np.vecdot(matrix, matrix))
                 units, turned = matrix / norms[:, None], _rounding_angles(norms, matrix.shape[1])
@@ -128,6 +165,18 @@ class ProjectionPasses:
         linked = node != node[roots]
         return node[linked], node[roots[linked]]
 
+    def bridges(self, block: pa.RecordBatch) -> Columns:
+        """Links between the components that the exact cosines across each of some tiles connect."""
+        component, (values, bounds) = block["component"].to_numpy(), flat_lists(block["vector"])
+        names, own = np.unique_inverse(component)
+        roots = np.arange(len(names))
+        for left, right in sides(block):
+            close = _cosines(_matrix(values, bounds, left), _matrix(values, bounds, right)) >= self.cosine
+            here, there = np.nonzero(close)
+            roots = united(roots, own[left[here]], own[right[there]])
+        linked = names != names[roots]
+        return names[linked], names[roots[linked]]
+
     def count_links(self, block: pa.RecordBatch) -> Columns:
         """For each row of some tiles, how many vectors on the other side it is linked with."""
         node, copies = numbers(block, "node", "copies")
@@ -161,7 +210,7 @@ def near_duplicate_vectors(
         distinct = rows.dropna(subset="digest").groupBy("digest").agg(*summary)
         coded = with_results(distinct, ["vector"], _codes, "code binary")
         vectors = scratch.table(coded.withColumn("node", F.monotonically_increasing_id()))
-        components = connected_components(_links(vectors, method, scratch), scratch)
+        components = _components(vectors, method, scratch)
 
         linked = scratch.table(_linked(with_component(vectors, components)))
         members = scratch.table(_around_centres(linked, method))
@@ -178,11 +227,41 @@ def near_duplicate_vectors(
         )
 
 
-def _links(vectors: DataFrame, method: ProjectionPasses, scratch: Scratch) -> DataFrame:
-    """The links of all passes: those that the codes prove, and the doubtful ones that the vectors confirm."""
+def _components(vectors: DataFrame, method: ProjectionPasses, scratch: Scratch) -> DataFrame:
+    """What the windows of all passes connect, joined further by the links in the runs that they left unfinished."""
     n_vectors = vectors.count()
     jobs = batched(range(method.n_passes(n_vectors)), method.passes_per_job)
     found = reduce(DataFrame.union, (scratch.table(_sorted_passes(vectors, n_vectors, job, method)) for job in jobs))
+    components = connected_components(_window_links(found, vectors, method), scratch)
+    members = scratch.table(_open_runs(found, components))
+    bridges = [] if members.isEmpty() else _bridges(members, vectors, n_vectors, method, scratch)
+    return connected_components(reduce(DataFrame.union, bridges, components), scratch) if bridges else components
+
+
+def _bridges(
+    members: DataFrame, vectors: DataFrame, n_vectors: int, method: ProjectionPasses, scratch: Scratch
+) -> list[DataFrame]:
+    """Tables of the links between components that share a run. More tiles make more jobs, not larger ones."""
+    tiles, tables = tiled(members, method.block_vectors), []
+    n_jobs = ceil(tiles.count() / max(n_vectors, _LEAST_JOB_VECTORS))
+    for job in range(n_jobs):
+        filled = lookup(tiles.where(F.pmod("tile", n_jobs) == job), vectors.select("node", "vector"), ["node"])
+        tables.append(scratch.table(map_groups(filled, "tile", method.bridges, LINKS)))
+    return [links for links in tables if not links.isEmpty()]
+
+
+def _open_runs(found: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the unfinished runs that hold several components. Those of a run's largest one are settled."""
+    members = with_component(found.select("run", "node").dropna(), components)
+    shares = members.groupBy("run", "component").count()
+    runs = shares.groupBy("run").agg(F.expr("max(struct(count, component)) AS largest"), F.expr("count(*) AS n"))
+    return lookup(members, runs.where("n > 1"), ["run"]).selectExpr(
+        "run AS group", "node", "component", "component = largest.component AS settled", "1 AS weight"
+    )
+
+
+def _window_links(found: DataFrame, vectors: DataFrame, method: ProjectionPasses) -> DataFrame:
+    """The links that the codes prove, and the doubtful ones that the vectors confirm."""
     doubtful = found.select("tile", "node").dropna().distinct().join(vectors.select("node", "vector"), "node")
     return found.select("node", "other").dropna().union(map_groups(doubtful, "tile", method.confirm, LINKS))
 
@@ -194,7 +273,9 @@ def _sorted_passes(vectors: DataFrame, n_vectors: int, passes: tuple[int, ...],
     order = F.col("pass"), F.length("code"), F.col("key"), F.xxhash64("node", F.col("pass") + passes[0])
     n_tasks = min(task_count(vectors.sparkSession), 1 + n_vectors * len(passes) // (_WINDOWS_PER_TASK * method.window))
     ordered = copies.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-    return map_batches(ordered.select("node", "code"), method.neighbours, f"{LINKS}, tile long")
+    prefix = F.shiftright("key", _KEY_BITS - method.prefix_bits(n_vectors))
+    run = F.xxhash64(F.col("pass") + passes[0], F.length("code"), prefix).alias("run")
+    return map_batches(ordered.select("node", "code", run), method.neighbours, f"{LINKS}, tile long, run long")
 
 
 def _linked(labelled: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from strikesieve.llm import embeddings, queries
 from strikesieve.llm.embeddings import ProjectionPasses, near_duplicate_vectors
@@ -41,6 +42,25 @@ def test_recall_at_the_threshold_and_in_clusters_wider_than_the_window(spark):
     assert sum(row.n_links for row in found[:2600]) >= 0.99 * sum(wanted[1] for wanted in expected[:2600]) > 400
 
 
+@pytest.mark.parametrize("block_vectors", [100, 1024])
+def test_near_copies_are_found_in_a_crowded_region_of_unlinked_vectors(spark, configure, monkeypatch, block_vectors):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "300"})
+    monkeypatch.setattr(embeddings, "_LEAST_JOB_VECTORS", 100_000)
+    draw = np.random.default_rng(5)
+
+    def turned(units: np.ndarray, cosine: float) -> np.ndarray:
+        across = draw.standard_normal(units.shape)
+        across -= np.vecdot(across, units)[:, None] * units
+        return cosine * units + math.sqrt(1 - cosine**2) * across / np.linalg.norm(across, axis=1, keepdims=True)
+
+    # The crowd's members have cosines of about 0.88 with each other.
+    crowd = turned(np.full((2500, 64), 1 / 8), math.sqrt(0.88))
+    vectors = np.vstack([crowd, turned(crowd[:200], 0.955), draw.standard_normal((1000, 64))])
+    method = ProjectionPasses(window=4, block_vectors=block_vectors, passes_per_job=9)
+    found = near_duplicate_vectors(table(spark, enumerate(vectors.tolist())), method)
+    assert_same_rows(found, all_pairs_result(vectors))
+
+
 def test_a_cluster_that_is_close_around_its_mean_is_counted_without_comparing_pairs(spark, monkeypatch):
     draw, n_tiled = np.random.default_rng(4), []
 
