@@ -2,7 +2,8 @@
 
 The items are indexed with BM25, long ones in several entries. Every passage of every document is a query, and
 retrieves all entries above a threshold. BM25 ignores word order, so each hit is then verified by how much of the
-item's question and of its answer stands, in runs of words, around the passage.
+item's question and of its answer stands, in runs of words, around the passage. A quote of only a part of an entry
+can score below any useful threshold, so long verbatim runs are also looked up by their fingerprints.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikesieve.llm.arrays import as_lists, bounds_of
+from strikesieve.llm.arrays import as_lists, bounds_of, mixed, ranges
 from strikesieve.llm.batches import Columns, with_results
 from strikesieve.llm.bm25 import InvertedIndex, with_impacts
 from strikesieve.llm.words import Words, plain_words
@@ -32,7 +33,8 @@ class LeakRules:
 
     It must reach `min_score` of an entry's own BM25 score. A word of the item overlaps if it is in a run of
     `run_words` that the text has too. Then `min_overlap` of both the question and the answer must overlap, or of
-    either one if that makes `quote_words` in all. Items under `min_item_words` can't be told from ordinary text.
+    either one if that makes `quote_words` in all. A verbatim run of `quote_words` is enough by itself, whatever the
+    score and the item's length. Items under `min_item_words` can't be told from ordinary text.
     """
 
     min_score: float = 0.5
@@ -108,7 +110,15 @@ class _Shard:
         entries, entry_of = np.unique_inverse(item_rows << 32 | postings["part"].to_numpy())
         self._items, self._item_of, self._rules = items, entries >> 32, rules
         self._terms = {term: number for number, term in enumerate(terms.dictionary.to_pylist())}
-        self._index = InvertedIndex(terms.indices.to_numpy(), entry_of, postings["impact"].to_numpy())
+        term, impact, order = terms.indices.to_numpy(), postings["impact"].to_numpy(), np.argsort(entry_of)
+        self._index = InvertedIndex(term, entry_of, impact)
+        self._postings = term[order], entry_of[order], impact[order]
+        self._posting_bounds = bounds_of(np.bincount(item_rows))
+
+        texts = [item["question"] + item["answer"] for item in items.to_pylist()]
+        spelt = np.array([self._terms[word] for text in texts for word in text], np.int64)
+        item_row, _, prints = _run_prints(spelt, bounds_of(np.array(list(map(len, texts)))), rules.quote_words)
+        self._prints, self._item_of_print = np.sort(prints), item_row[np.argsort(prints)]
 
     def add_leaks(self, texts: pa.Array, earlier: pa.ListArray) -> Columns:
         words = plain_words(texts)
@@ -128,12 +138,12 @@ class _Shard:
 
     def _retrieve(self, words: Words, spellings: np.ndarray) -> list[tuple[float, int, int, int]]:
         """The score, text, passage start and item of every hit, the best first."""
-        term = np.array([self._terms.get(spelling, -1) for spelling in spellings], np.int64)[words.ids]
-        known = np.flatnonzero(term >= 0)
+        spelt = np.array([self._terms.get(spelling, -1) for spelling in spellings], np.int64)[words.ids]
+        known = np.flatnonzero(spelt >= 0)
         passages = bounds_of(-(-np.diff(words.bounds) // _STRIDE))
         # Positions as if every text were padded to whole strides.
         place = known + np.repeat((passages * _STRIDE - words.bounds)[:-1], np.diff(known.searchsorted(words.bounds)))
-        passage, term = place // _STRIDE, term[known]
+        passage, term = place // _STRIDE, spelt[known]
         follows = np.ones(passages[-1] + 1, bool)
         follows[passages] = False
         shared = (place % _STRIDE < _ENTRY_WORDS) & follows[passage]
@@ -142,15 +152,45 @@ class _Shard:
         for number, entry, score in self._index.search(*queries, self._rules.min_score):
             row = int(passages.searchsorted(number, "right")) - 1
             hits.append((round(score, 9), row, (number - int(passages[row])) * _STRIDE, int(self._item_of[entry])))
+        for row, start, item_row in self._quotes(spelt, words.bounds) - {hit[1:] for hit in hits}:
+            text = spelt[words.bounds[row] : words.bounds[row + 1]]
+            hits.append((self._score(item_row, text[start : start + _STRIDE + _ENTRY_WORDS]), row, start, item_row))
         return sorted(hits, reverse=True)
 
+    def _quotes(self, spelt: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
+        """The text, passage start and item of every run of `quote_words` that has the fingerprint of an item's."""
+        row, place, prints = _run_prints(spelt, bounds, self._rules.quote_words)
+        first = self._prints.searchsorted(prints)
+        sizes = self._prints.searchsorted(prints, "right") - first
+        found = row.repeat(sizes), (place - place % _STRIDE).repeat(sizes), self._item_of_print[ranges(first, sizes)]
+        return set(zip(*(column.tolist() for column in found)))
+
+    def _score(self, item_row: int, passage: np.ndarray) -> float:
+        """A passage's BM25 score for the best entry of an item."""
+        low, high = self._posting_bounds[item_row : item_row + 2]
+        term, entry, impact = (column[low:high] for column in self._postings)
+        return round(float(np.bincount(entry - entry[0], impact * np.isin(term, passage)).max()), 9)
+
     def _verified(self, question: list[str], answer: list[str], text: list[str]) -> dict[str, float] | None:
         rules = self._rules
         parts = {name: part for name, part in (("question_overlap", question), ("answer_overlap", answer)) if part}
         covered = {name: _covered_words(part, text, rules.run_words) for name, part in parts.items()}
         overlaps = {name: covered[name] / len(part) for name, part in parts.items()}
         enough = any if sum(covered.values()) >= rules.quote_words else all
-        return overlaps if enough(overlap >= rules.min_overlap for overlap in overlaps.values()) else None
+        overlapping = enough(overlap >= rules.min_overlap for overlap in overlaps.values())
+        return overlaps if overlapping or _covered_words(question + answer, text, rules.quote_words) else None
+
+
+def _run_prints(spelt: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, place in it and fingerprint of every run of `size` known terms. Unknown terms are negative."""
+    n_unknown = bounds_of(spelt < 0)
+    starts = np.flatnonzero(n_unknown[size:] == n_unknown[: max(0, len(n_unknown) - size)])
+    row = bounds[:-1].searchsorted(starts, "right") - 1
+    within = starts + size <= bounds[row + 1]
+    starts, row, prints = starts[within], row[within], np.zeros(within.sum(), np.uint64)
+    for offset in range(size):
+        prints = mixed(prints + spelt[starts + offset].astype(np.uint64))
+    return row, starts - bounds[row], prints
 
 
 def _covered_words(part: list[str], text: list[str], run_words: int) -> int:

@@ -58,7 +58,7 @@ def test_quotes_are_found_however_they_are_dressed(spark, shard_bytes):
         (edited(essay, 1, 4), [2]),
         (" ".join(random.Random(1).sample(essay.split(), 50)), []),
         (f"{essay} {essay} {story}", [2, 3]),
-        (" ".join(story.split()[:40]), []),
+        (" ".join(story.split()[:40]), [3]),
         ("他问今天的天气怎么样，我说很好。", [None]),
         *((text, []) for text in (None, "", "?!", prose(8, 3000))),
     ]
@@ -68,6 +68,19 @@ def test_quotes_are_found_however_they_are_dressed(spark, shard_bytes):
     assert_same_rows(found.select("doc_id", "leaks.item_id", "score"), [(*row, "mine") for row in expected])
 
 
+def test_a_verbatim_run_is_a_leak_wherever_it_lies_in_an_item_of_any_length(spark):
+    # Made-up test items, of which two have the same text.
+    short, long = prose(9, 56).split(), prose(10, 400).split()
+    test_set = [(at, " ".join(words[:42]), " ".join(words[42:])) for at, words in enumerate([short, long, long])]
+    cases = [(short[:20], [0]), (short[:12], []), (short[12:19], []), (short[19:26], [])]
+    cases += [([*short[:7], "gap", *short[7:14]], [])]
+    cases += [(["filler"] * at + long[at : at + 13] + ["filler"], [1, 2]) for at in range(388)]
+    table = documents(spark, enumerate(" ".join(words) for words, _ in cases))
+    found = sorted(with_leaks(table, items(spark, test_set)).select("doc_id", "leaks").collect())
+    assert [[leak.item_id for leak in row.leaks] for row in found] == [ids for _, ids in cases]
+    assert 0 < min(leak.score for row in found for leak in row.leaks) < 0.5
+
+
 def test_either_table_may_be_empty(spark):
     assert with_leaks(documents(spark, [(1, "some text")]), items(spark, [])).first().leaks == []
     assert with_leaks(documents(spark, [(1, None)]), items(spark, [(1, prose(1, 9), "")])).first().leaks == []
