@@ -19,7 +19,8 @@ from strikesieve.llm.markup import Element, Line, page_lines
 class LineBlocks:
     """A block is `window` consecutive lines. It surges at `surge_chars`, or at the peak of a page that has less.
 
-    Beside the heaviest stretch between two dives, others are kept if they surge too and weigh `min_share` of it.
+    The heaviest stretch between two dives is kept with all that surge in the same content container, and the short
+    ones between them. Stretches outside that container are kept if they surge and weigh `min_share` of the heaviest.
     """
 
     window: int = 3
@@ -38,6 +39,10 @@ class LineBlocks:
         surging = [weight * any(blocks[at] >= surge for at in run) for run, weight in zip(stretches, weights)]
         least = self.min_share * max(surging, default=0)
         kept = [number for number, weight in enumerate(surging) if weight and weight >= least]
+        if kept:
+            places = [next(lines[at].element for at in run if before[at + 1] > before[at]) for run in stretches]
+            contained = _beside_heaviest(places, surging)
+            kept = sorted({*kept, *range(min(contained), max(contained) + 1)})
         # A headline is too short to surge when markup sets it apart from the text below it.
         headline = [at for at in stretches[kept[0] - 1] if lines[at].is_headline] if kept and kept[0] else []
         chosen = [*headline, *(at for number in kept for at in stretches[number])]
@@ -54,6 +59,34 @@ class LineBlocks:
         return max(marked, key=lambda each: (each.has_headline, weights[each]), default=heaviest)
 
 
+def _beside_heaviest(places: list[Element], surging: list[int]) -> list[int]:
+    """The numbers of the surging stretches in the heaviest one's content container, given where each stretch begins.
+
+    The container is the marked main part of the page. Failing that, it is the nearest element that holds another
+    surging stretch too and lies above all sections around the heaviest, as a section is only a part of a text.
+    """
+    heaviest = surging.index(max(surging))
+    others = [number for number, weight in enumerate(surging) if weight and number != heaviest]
+    if not others:
+        return [heaviest]
+    path = [places[heaviest]]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+
+    # How far up that path an element's own ancestors join it.
+    heights = {element: height for height, element in enumerate(path)}
+    for number in others:
+        climbed = [places[number]]
+        while climbed[-1] not in heights:
+            climbed.append(climbed[-1].parent)
+        heights |= dict.fromkeys(climbed, heights[climbed[-1]])
+
+    marked = [heights[each] for each in path if each.kind == "landmark" and each.tag != "h1"]
+    above_sections = [heights[each.parent] for each in path if each.tag == "section"]
+    top = max(marked or [min(heights[places[number]] for number in others), *above_sections])
+    return [heaviest, *(number for number in others if heights[places[number]] <= top)]
+
+
 def with_main_text(pages: DataFrame, method: LineBlocks = LineBlocks(), *, html_column: str = "html") -> DataFrame:
     """Replace the HTML by `text`: the article's blocks in page order, with single spaces in and between them.
 

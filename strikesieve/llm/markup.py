@@ -69,6 +69,7 @@ class Line(NamedTuple):
     is_headline: bool = False
     # The links of a line that holds little else; otherwise 0.
     n_links: int = 0
+    element: Element | None = None
 
 
 def page_lines(page: str, article_gap: int) -> list[Line]:
@@ -185,7 +186,7 @@ def _line_of(pieces: list[tuple[Element, str]]) -> list[Line]:
     links = [len("".join(text.split())) for element, text in pieces if element.in_link]
     mostly_links = sum(links) >= _MENU_LINK_SHARE * sum(map(len, words))
     first = pieces[0][0]
-    return [Line(" ".join(words), first.article, first.in_headline, len(links) * mostly_links)]
+    return [Line(" ".join(words), first.article, first.in_headline, len(links) * mostly_links, first)]
 
 
 def _decoded(text: str) -> str:

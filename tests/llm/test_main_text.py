@@ -42,6 +42,21 @@ def test_the_article_is_found_in_any_layout(page):
     assert LineBlocks().main_text(page) == f"Title {ONE} So. {TWO}"
 
 
+@pytest.mark.parametrize("outer", ["main", "div role=main", "div"])
+@pytest.mark.parametrize("inner", ["section", "div"])
+def test_sections_of_very_unequal_length_are_all_kept(outer, inner):
+    parts = [ONE, "Short.", prose(6, 3000), "So.", TWO]
+    sections = "".join(f"<{inner}><p>{part}</p></{inner}>" for part in parts)
+    page = f"<div><p>{NOISE}</div><{outer}>{sections}</{outer.split()[0]}><div><p>{prose(7, 60)}</div>"
+    assert LineBlocks().main_text(page) == " ".join(parts)
+
+
+def test_sections_are_kept_beside_a_long_subsection():
+    long = prose(6, 3000)
+    page = f"<section><section><p>{long}</section><section><p>{ONE}</section></section><section><p>{TWO}</section>"
+    assert LineBlocks().main_text(page) == f"{long} {ONE} {TWO}"
+
+
 def test_odd_pages(spark):
     long = prose(5, 60_000)
     cases = [
