@@ -21,6 +21,7 @@ class LineBlocks:
 
     The heaviest stretch between two dives is kept with all that surge in the same content container, and the short
     ones between them. Stretches outside that container are kept if they surge and weigh `min_share` of the heaviest.
+    A marked article is such a container, in which short prose is kept beyond the first surge and last dive as well.
     """
 
     window: int = 3
@@ -39,7 +40,11 @@ class LineBlocks:
         surging = [weight * any(blocks[at] >= surge for at in run) for run, weight in zip(stretches, weights)]
         least = self.min_share * max(surging, default=0)
         kept = [number for number, weight in enumerate(surging) if weight and weight >= least]
-        if kept:
+        if article:
+            prose = {at for at, line in enumerate(lines) if line.article is article and not line.element.is_loose}
+            contained = [number for number, run in enumerate(stretches) if surging[number] or not prose.isdisjoint(run)]
+            kept = list(range(contained[0], contained[-1] + 1))
+        elif kept:
             places = [next(lines[at].element for at in run if before[at + 1] > before[at]) for run in stretches]
             contained = _beside_heaviest(places, surging)
             kept = sorted({*kept, *range(min(contained), max(contained) + 1)})

@@ -22,6 +22,7 @@ _BLOCKS = _CONTAINERS | frozenset(
     """address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li
     menu ol p pre summary table th tr ul""".split()
 )
+_PROSE = _BLOCKS - _CONTAINERS - _VOID | {"section"}
 _ENDED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 # Tags, ARIA roles and words in classes or ids that mark what surrounds an article.
@@ -56,12 +57,19 @@ class Element:
     in_header: bool = False
     in_link: bool = False
     in_headline: bool = False
+    in_prose: bool = False
+    in_container: bool = False
     article: "Element | None" = None
 
     @property
     def has_headline(self) -> bool:
         return self.landmark == _HEADLINE
 
+    @property
+    def is_loose(self) -> bool:
+        """Whether, within its article, it lies in a plain container but in no paragraph, list, section or the like."""
+        return self.in_container and not self.in_prose
+
 
 class Line(NamedTuple):
     text: str = ""
@@ -75,8 +83,8 @@ class Line(NamedTuple):
 def page_lines(page: str, article_gap: int) -> list[Line]:
     """The page's blocks, with references decoded and white space collapsed.
 
-    Outside articles, either end of a container leaves a blank line, or two if it holds blocks of its own. Either end
-    of an article leaves `article_gap`, and nothing inside it leaves any.
+    Either end of a container leaves a blank line, or two if it holds blocks of its own. Either end of an article
+    leaves `article_gap`.
     """
     elements, events = _parsed(page)
     _resolve(elements)
@@ -87,7 +95,7 @@ def page_lines(page: str, article_gap: int) -> list[Line]:
             pieces = []
             if element.article is element and not element.dropped:
                 lines += [Line()] * article_gap
-            elif element.tag in _CONTAINERS and not element.article and not element.dropped:
+            elif element.tag in _CONTAINERS and not element.dropped:
                 lines += [Line()] * (1 + element.has_blocks)
         elif not element.dropped and not element.in_header:
             pieces.append((element, text))
@@ -174,6 +182,9 @@ def _resolve(elements: list[Element]) -> None:
         element.article = element if element.kind == "article" else parent.article
         element.in_link = parent.in_link or element.tag == "a"
         element.in_headline = parent.in_headline or element.tag == "h1"
+        if element.kind != "article":
+            element.in_prose = parent.in_prose or element.tag in _PROSE
+            element.in_container = parent.in_container or element.tag in _CONTAINERS
         own_title = element.tag == "h1" and element.article is not None
         element.in_header = (parent.in_header or element.kind == "header") and not own_title
 
@@ -198,4 +209,4 @@ def _without_menus(lines: list[Line]) -> Iterator[Line]:
     for _, run in groupby(lines, lambda line: line.n_links > 0 and not line.is_headline):
         run = list(run)
         is_menu = sum(line.n_links for line in run if not line.is_headline) >= _MENU_LINKS
-        yield from [Line() for line in run if not line.article] if is_menu else run
+        yield from [Line()] * len(run) if is_menu else run

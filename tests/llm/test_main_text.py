@@ -71,3 +71,15 @@ def test_odd_pages(spark):
     found = with_main_text(with_clashes(pages)).select("page_id", "text", "row")
     assert_same_rows(found, [(None, text, "mine") for _, text in cases])
     assert with_main_text(pages.limit(0)).collect() == []
+
+
+def test_surge_and_dive_bound_the_text_inside_a_marked_article():
+    body = f"<div><p>{ONE}</div><div>So.</div><div><p>{prose(6, 3000)}</div><div>{TWO}</div>"
+    page = f"<article><div>Filed under news</div><div><h1>Title</h1></div>{body}<div><div>Print</div></div></article>"
+    assert LineBlocks().main_text(page) == f"Title {ONE} So. {prose(6, 3000)} {TWO}"
+
+
+@pytest.mark.parametrize("short", ["<div><p>So.</div>", "<section>So.</section>", "<ul><li>So.</ul>", "<b>So.</b>"])
+def test_short_prose_at_the_ends_of_a_marked_article_is_kept(short):
+    page = f"<article>{short}<div><div><p>{ONE}</div></div>{short}</article>"
+    assert LineBlocks().main_text(page) == f"So. {ONE} So."
