@@ -80,8 +80,8 @@ def enrich_ebitda(spark: SparkSession, data_dir: str, screen: Screen = DEFAULT_S
     """The liquid sightings with their symbol's EBITDA, null where it is unknown."""
     inputs = Inputs(spark, data_dir)
     known = fundamentals.known_fundamentals(inputs.cache, inputs.feed, screen.as_of, ["ebitda"])
-    liquid = universe.join_on_symbol(inputs.volume, inputs.liquidity)
-    return lookup(liquid, known, ["symbol"], "left").select(*liquid.columns, "ebitda")
+    listings = lookup(universe.symbol_keys(inputs.liquidity), known, ["symbol"], "left")
+    return universe.join_on_symbol(inputs.volume, listings, "ebitda")
 
 
 def filter_profitable(spark: SparkSession, data_dir: str, screen: Screen = DEFAULT_SCREEN) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strikesieve.catalog import QUERIES
 from strikesieve.operators import execution, joins
-from tests.comparing import rows_of
+from tests.comparing import STATEMENTS, assert_same_table, rows_of, run_sql
 
 NATIVE = [
     *("screen_universe", "generic_report", "screened_ideas_once", "resolve_fundamentals", "extract_payload_fields"),
@@ -22,6 +22,18 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def steps_above(rows: DataFrame, scan: str) -> str:
+    """The steps of a plan that the rows of one scan pass through."""
+    path = {}
+    for line in plan_of(rows).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        path = {level: step for level, step in path.items() if level < depth}
+        if scan in line:
+            return "\n".join(path.values())
+        path[depth] = line
+    raise AssertionError(f"the plan has no {scan}")
+
+
 @pytest.fixture
 def plans_of(spark, data_dir, monkeypatch):
     """Gives the plan of a query's result together with the plans of everything it materializes on the way."""
@@ -67,6 +79,29 @@ def test_only_a_side_measured_to_be_small_is_broadcast(spark, configure, monkeyp
     assert joined.count() == 5
 
 
+@pytest.mark.parametrize("n_rows, join", [(10, "BroadcastHash"), (500, "ShuffledHash"), (5000, "SortMerge")])
+def test_a_side_is_hashed_only_where_it_is_measured_to_fit(spark, configure, monkeypatch, n_rows, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_HASHED_BYTES", 1000)
+    joined = joins.lookup(spark.range(5), joins.hashed_if_it_fits(spark.range(n_rows)), ["id"])
+    assert join in plan_of(joined)
+    assert sorted(rows_of(joined)) == [(number,) for number in range(5)]
+
+
+@pytest.mark.parametrize("max_bytes, n_shuffles", [(2**20, 0), (100, 1)])
+@pytest.mark.parametrize("name", ["join_liquid", "enrich_ebitda"])
+def test_sightings_stream_past_their_listings_unsorted(
+    spark, awkward_dir, configure, monkeypatch, name, max_bytes, n_shuffles
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "64"})
+    monkeypatch.setitem(vars(joins), "MAX_HASHED_BYTES", max_bytes)
+    result = QUERIES[name](spark, awkward_dir)
+    steps = steps_above(result, "FileScan parquet [src_pos")
+    assert "Sort" not in steps
+    assert steps.count("Exchange") == n_shuffles
+    assert_same_table(result, run_sql(awkward_dir, STATEMENTS[name]))
+
+
 def test_a_scan_with_enough_splits_isnt_spread(spark):
     wide = spark.range(0, 1000, 1, 2 * spark.sparkContext.defaultParallelism)
     assert execution.spread(wide) is wide
