@@ -89,7 +89,7 @@ def test_a_side_is_hashed_only_where_it_is_measured_to_fit(spark, configure, mon
 
 
 @pytest.mark.parametrize("max_bytes, n_shuffles", [(2**20, 0), (100, 1)])
-@pytest.mark.parametrize("name", ["join_liquid", "enrich_ebitda"])
+@pytest.mark.parametrize("name", ["join_liquid", "enrich_ebitda", "filter_profitable", "screen_universe"])
 def test_sightings_stream_past_their_listings_unsorted(
     spark, awkward_dir, configure, monkeypatch, name, max_bytes, n_shuffles
 ):
