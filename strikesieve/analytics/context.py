@@ -17,9 +17,10 @@ from strikesieve.sources.feed import good_answers
 def last_seen_prices(ideas: DataFrame, volume: DataFrame) -> DataFrame:
     """Each idea's quoted stock price beside the last price seen at or before its capture."""
     prices = volume.where(is_finite_positive("price")).selectExpr(
-        "symbol", "seen_at AS captured_at", "struct(seen_at, src_pos, price) AS seen"
+        "symbol", "seen_at AS captured_at", "src_pos", "price"
     )
-    known = fold_as_of(ideas, prices, "symbol", "captured_at", {"seen": F.max})
+    seen = F.expr("struct(captured_at AS seen_at, src_pos, price)")
+    known = fold_as_of(ideas, prices, "symbol", "captured_at", {"seen": F.max}, computed={"seen": seen})
     return lookup(ideas, known, ["symbol", "captured_at"], "left").selectExpr(
         "report",
         "src_pos",
@@ -46,7 +47,7 @@ def screen_as_captured(
     answers = good_answers(feed, ["ebitda"]).selectExpr(
         "symbol", "answered_at AS at", "struct(answered_at, answer_id, ebitda) AS answer"
     )
-    events = sightings.unionByName(answers, allowMissingColumns=True)
+    events = sightings.unionByName(materialize(answers), allowMissingColumns=True)
     known = fold_as_of(ends, events, "symbol", "at", {"n_so_far": F.sum, "answer": F.max})
     passing = (
         ends.join(known, ["symbol", "at"])

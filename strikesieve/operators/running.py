@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strikesieve.functions.times import time_slot
 from strikesieve.operators.execution import materialize
+from strikesieve.operators.hot_keys import split_hot_keys
 
 # An aggregate that can be applied to its own results, such as sum, min or max.
 Fold = Callable[[Column | str], Column]
@@ -76,16 +77,37 @@ def with_previous(
     return with_preceding(packed, folds, order_by=order_by, tiers=tiers, group_by=group_by).drop("_entry")
 
 
-def fold_as_of(asks: DataFrame, events: DataFrame, key: str, at: str, folds: Mapping[str, Fold]) -> DataFrame:
+def fold_as_of(
+    asks: DataFrame,
+    events: DataFrame,
+    key: str,
+    at: str,
+    folds: Mapping[str, Fold],
+    *,
+    computed: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """For each distinct `key` and time `at` in `asks`, aggregates over that key's events up to then; null if none.
 
     `folds` maps columns of `events` to their aggregates: `max` of a struct that starts with the time gives an as-of
-    join, `sum` a running count. Asks are never paired with events. Both are put on one timeline, with one entry
-    for all events of an instant and, after it, one for its asks.
+    join, `sum` a running count. `computed` adds such columns to `events` without widening the shuffled rows.
+
+    Asks are never paired with events. Both are put on one timeline, with one entry for all events of an instant
+    and, after it, one for its asks. An ordinary key's timeline takes one shuffle and one window; only those of hot
+    keys are cut into buckets. `asks` and `events` are read up to three times, so materialize them if they are costly.
     """
-    entries = asks.selectExpr(key, at, "true AS _asked").unionByName(events, allowMissingColumns=True)
-    totals = [fold(name).alias(f"_{name}") for name, fold in folds.items()]
-    timeline = materialize(entries.dropna(subset=[key, at]).groupBy(key, at, "_asked").agg(*totals))
+    values = {name: (computed or {}).get(name, F.col(name)) for name in folds}
+    totals = [fold(F.when(F.isnull("_asked"), values[name])).alias(f"_{name}") for name, fold in folds.items()]
     so_far = {name: (fold, f"_{name}") for name, fold in folds.items()}
-    folded = with_preceding(timeline, so_far, order_by=[at, "_asked"], tiers=BY_MINUTE, group_by=[key])
-    return folded.where("_asked").select(key, at, *folds)
+
+    def timeline_of(entries: DataFrame) -> DataFrame:
+        return entries.groupBy(key, at, "_asked").agg(*totals)
+
+    def answer(timeline: DataFrame, tiers: Tiers) -> DataFrame:
+        folded = with_preceding(timeline, so_far, order_by=[at, "_asked"], tiers=tiers, group_by=[key])
+        return folded.where("_asked").select(key, at, *folds)
+
+    entries = asks.selectExpr(key, at, "true AS _asked").unionByName(events, allowMissingColumns=True)
+    ordinary, hot = split_hot_keys(entries.dropna(subset=[key, at]), key)
+    whole = answer(timeline_of(ordinary.repartition(key)), tiers=())
+    bucketed = answer(materialize(timeline_of(hot)), tiers=BY_MINUTE)
+    return whole.unionByName(bucketed)
