paper_portfolio_daily: build price histories only for what is held

Symptom: The paper portfolio shuffled 538 MB for 110 MB of input, and needed 4.9 times its input in disk.
Evidence: All 4 million closes went through three shuffles: to pick each day's close (92 MB), to collect histories (59 MB) and to meet the trades (44 MB). Only 13,746 of the 79,084 histories held a close that a trade could use.
Fix: Closes are shuffled once by symbol and joined to the period in which that symbol is held; picking and collecting reuse that layout. A hot symbol is reduced to one close per date first. No table is broadcast for this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1921 -> 959 s, shuffle 5.87 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.88 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 336 -> 306 MB; at 6 GB of input CPU 7414 -> 3532 s, shuffle 37.89 -> 10.67 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 11.27 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 470 -> 361 MB; with hot keys, at 1 GB of input CPU 1968 -> 1448 s, shuffle 5.65 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.87 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 336 -> 306 MB.

@@ -5,22 +5,29 @@ from pyspark.sql import functions as F
 
 from strikesieve.analytics.returns import can_be_valued, profit
 from strikesieve.functions.numbers import is_finite_positive
+from strikesieve.operators.execution import materialize
+from strikesieve.operators.hot_keys import split_hot_keys
 from strikesieve.operators.joins import lookup
 from strikesieve.operators.picking import first_per_key, last_per_key
 from strikesieve.plans.specs import REPORTS
 
 TRADING_DAYS_PER_YEAR = 252
+_QUOTE = ("symbol", "close_date", "quote_id", "close")
 _TRADE = ("report", "symbol", "type", "strike", "buy_strike", "expiry")
 _TOTALS = ("n_open", "n_settled", "open_pnl", "settled_pnl")
 
 
 def price_histories(closes: DataFrame) -> DataFrame:
     """Per symbol its `history`: by date, the last valid close delivered for it. The calendar bounds its length."""
-    valid = closes.where(is_finite_positive("close")).select("symbol", "close_date", "quote_id", "close")
-    final = last_per_key(valid, ["symbol", "close_date"], ["quote_id"])
+    final = _closing_prices(closes)
     return final.groupBy("symbol").agg(F.expr("sort_array(collect_list(struct(close_date, close))) AS history"))
 
 
+def _closing_prices(closes: DataFrame) -> DataFrame:
+    valid = closes.where(is_finite_positive("close")).select(*_QUOTE)
+    return last_per_key(valid, ["symbol", "close_date"], ["quote_id"])
+
+
 def realized_volatilities(ideas: DataFrame, closes: DataFrame, days: int = 30, min_returns: int = 10) -> DataFrame:
     """Add `n_returns` and `realized_vol`, the yearly volatility of the closes on the `days` before each idea's day."""
     asked = ideas.select("symbol", "day").distinct().join(price_histories(closes), "symbol")
@@ -43,8 +50,9 @@ def paper_portfolio(ideas: DataFrame, closes: DataFrame) -> DataFrame:
     then accumulated over the calendar.
     """
     usable = ideas.where(can_be_valued()).select(*_TRADE, "captured_at", "src_pos", "day", "price", "premium")
-    trades = first_per_key(usable, _TRADE, ["captured_at", "src_pos"])
-    changes = _book_changes(lookup(trades, price_histories(closes), ["symbol"], "left"))
+    trades = materialize(first_per_key(usable, _TRADE, ["captured_at", "src_pos"]))
+    histories = price_histories(_closes_while_held(closes, trades))
+    changes = _book_changes(lookup(trades, histories, ["symbol"], "left"))
     reports = F.explode(F.lit([report.name for report in REPORTS])).alias("report")
     calendar = closes.selectExpr("close_date AS day", "true AS is_close").distinct().select(reports, "*")
 
@@ -59,6 +67,18 @@ def paper_portfolio(ideas: DataFrame, closes: DataFrame) -> DataFrame:
     return book.select("report", "day", *_TOTALS, drawdown.alias("drawdown"))
 
 
+def _closes_while_held(closes: DataFrame, trades: DataFrame) -> DataFrame:
+    """The closes from each symbol's first opening to its last expiry, dealt by symbol, as their histories need them.
+
+    A hot symbol is first reduced to a close per date, so that no task gets all its deliveries.
+    """
+    held = trades.groupBy("symbol").agg(F.expr("min(day) AS first_day"), F.expr("max(expiry) AS last_day"))
+    ordinary, hot = split_hot_keys(closes.select(*_QUOTE), "symbol")
+    quotes = ordinary.unionByName(_closing_prices(hot))
+    # A task holds one row per traded symbol of its partition, and the closes of all others stream past unsorted.
+    return quotes.join(held.hint("shuffle_hash"), "symbol").where("close_date BETWEEN first_day AND last_day")
+
+
 def _book_changes(trades: DataFrame) -> DataFrame:
     """A trade opens at its own price, is marked at every close up to its expiry, and settles at the last mark."""
     held = "coalesce(filter(history, entry -> entry.close_date BETWEEN day AND expiry), array())"

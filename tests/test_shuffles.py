@@ -3,12 +3,13 @@
 import random
 import re
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrame
 
-from strikesieve.analytics import context
+from strikesieve.analytics import closes, context
 from strikesieve.catalog import QUERIES
 from strikesieve.operators.hot_keys import split_hot_keys
 from tests.awkward import write_tables
@@ -36,6 +37,32 @@ def puts(symbols: list[str]) -> list[dict]:
     ]
 
 
+def eligible(symbols: list[str]) -> dict[str, list[dict]]:
+    """The tables that make symbols liquid and profitable."""
+    answer = {"answered_at": START, "payload": '{"ebitda": 5}'}
+    return {
+        "liquidity": [{"symbol": symbol} for symbol in symbols],
+        "fundamentals_feed": [{"answer_id": n, "symbol": symbol, **answer} for n, symbol in enumerate(symbols)],
+    }
+
+
+def day(number: int) -> date:
+    return START.date() + timedelta(days=number)
+
+
+def quotes(symbols: list[str]) -> list[dict]:
+    return [
+        {"quote_id": n, "symbol": symbol, "close_date": day(number), "close": 15.0 + n % 7}
+        for n, (number, symbol) in enumerate(product(range(50), symbols))
+    ]
+
+
+def trading(symbols: list[str]) -> dict[str, list[dict]]:
+    """The tables that open one trade in each of the symbols."""
+    volume = sightings(symbols, timedelta(seconds=1))[: len(symbols)]
+    return {"unusual_volume": volume, "short_puts": puts(symbols), **eligible(symbols)}
+
+
 def odd_moment(chance: random.Random) -> tuple:
     """A symbol and a time, with many ties and nulls. One symbol is hot."""
     symbol = chance.choice(["HOT", chance.choice([None, "", " S1", *SYMBOLS[:60]])])
@@ -118,3 +145,44 @@ def test_the_price_check_keeps_null_and_repeated_rows(spark):
         frame(spark, "symbol string, seen_at timestamp_ntz, src_pos bigint, price double", volume),
     )
     assert_same_rows(checked, expected)
+
+
+def test_the_portfolio_shuffles_a_close_once_and_only_traded_symbols_further(shuffles_of):
+    delivered = quotes([f"S{number}" for number in range(2000)])
+    shuffles = shuffles_of("paper_portfolio_daily", daily_closes=delivered, **trading(SYMBOLS[:10]))
+    assert len(delivered) <= n_rows(shuffles) < len(delivered) + 2000
+
+
+def test_the_portfolio_doesnt_gather_a_hot_symbols_closes(shuffles_of):
+    delivered = quotes(SYMBOLS + ["HOT"] * len(SYMBOLS))
+    shuffles = shuffles_of("paper_portfolio_daily", daily_closes=delivered, **trading(["S1", "HOT"]))
+    assert 0 < n_rows(shuffles) < 0.6 * len(delivered)
+
+
+@pytest.mark.parametrize("others", [[], SYMBOLS * 3], ids=["hot", "ordinary"])
+def test_the_portfolio_keeps_null_and_repeated_rows(spark, others):
+    listed = [(1, "A", 0, 3), (1, "A", 0, 3), (2, "A", 4, 5), (3, None, 0, 3), (4, "UNQUOTED", 0, 3)]
+    ideas = frame(
+        spark,
+        "src_pos bigint, symbol string, day date, expiry date",
+        [(src_pos, symbol, day(opened), day(expiry)) for src_pos, symbol, opened, expiry in listed],
+    ).selectExpr(
+        *("*", "'short_puts' AS report", "day AS captured_at", "datediff(expiry, day) AS days_left", "'Put' AS type"),
+        *("20D AS price", "19D AS strike", "double(NULL) AS buy_strike", "1D AS premium"),
+    )
+    delivered = [
+        *((1, "A", day(-1), 1.0), (2, "A", day(0), 18.0), (2, "A", day(0), 17.0), (3, "A", day(0), float("nan"))),
+        *((None, "A", day(3), 16.0), (4, "A", day(4), None), (5, "A", day(5), 15.0), (5, "A", day(5), 15.0)),
+        *((6, "A", day(6), 1.0), (7, "A", None, 1.0), (8, None, day(0), 1.0)),
+        *((9, symbol, day(0), 1.0) for symbol in others),
+    ]
+    schema = "quote_id bigint, symbol string, close_date date, close double"
+    book = closes.paper_portfolio(ideas, frame(spark, schema, delivered))
+    assert_same_rows(
+        book.where("report = 'short_puts'").drop("report"),
+        [
+            *((None, 0, 0, 0.0, 0.0, 0.0), (day(-1), 0, 0, 0.0, 0.0, 0.0), (day(0), 3, 0, 200.0, 0.0, 0.0)),
+            *((day(3), 0, 3, 0.0, 0.0, 200.0), (day(4), 1, 3, 100.0, 0.0, 100.0)),
+            *((day(5), 0, 4, 0.0, -300.0, 500.0), (day(6), 0, 4, 0.0, -300.0, 500.0)),
+        ],
+    )
