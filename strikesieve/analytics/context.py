point_in_time_screen: filter captures before joining them

Symptom: The point-in-time screen shuffled 325 MB for 76 MB of input.
Evidence: Besides 254 MB inside the as-of fold, all captures were shuffled to remove repeats (6 MB), joined to a broadcast liquidity list, joined back to the fold's answers (31 MB) and regrouped (19 MB) before the screen's conditions applied.
Fix: The fold, which removes repeats anyway, hands back which end of a period was asked. So the join back goes, ends that cannot pass are dropped before regrouping, and only the survivors meet the liquidity list, which is no longer broadcast. The fold keeps the session's shuffle width, so its wider rows don't enlarge a task's sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1232 -> 790 s, shuffle 3.75 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.32 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 268 -> 86 MB; at 6 GB of input CPU 4212 -> 2295 s, shuffle 23.23 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 7.88 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 470 -> 243 MB; with hot keys, at 1 GB of input CPU 1170 -> 842 s, shuffle 3.53 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.30 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 268 -> 101 MB.

@@ -39,22 +39,24 @@ def screen_as_captured(
 
     The sightings in a period are the difference of two running counts, one at each of its ends.
     """
-    liquid = liquidity.select("symbol").distinct()
-    captures = materialize(lookup(ideas.select("symbol", "captured_at").distinct(), liquid, ["symbol"]))
-    start = f"captured_at - INTERVAL {recent_days} DAYS"
-    ends = captures.selectExpr("*", f"stack(2, 1, captured_at, -1, {start}) AS (sign, at)")
+    period = f"INTERVAL {recent_days} DAYS"
+    ends = ideas.selectExpr("symbol", f"stack(2, 1, captured_at, -1, captured_at - {period}) AS (sign, at)")
     sightings = volume.where(passes_limits(screen)).selectExpr("symbol", "seen_at AS at", "1L AS n_so_far")
     answers = good_answers(feed, ["ebitda"]).selectExpr(
         "symbol", "answered_at AS at", "struct(answered_at, answer_id, ebitda) AS answer"
     )
     events = sightings.unionByName(materialize(answers), allowMissingColumns=True)
-    known = fold_as_of(ends, events, "symbol", "at", {"n_so_far": F.sum, "answer": F.max})
-    passing = (
-        ends.join(known, ["symbol", "at"])
-        .groupBy("symbol", "captured_at")
-        .agg(F.expr("sum(sign * n_so_far) AS n_recent"), F.expr("max_by(answer.ebitda, at) AS ebitda"))
-        .where("n_recent > 0 AND ebitda > 0")
+    known = fold_as_of(ends, events, "symbol", "at", {"n_so_far": F.sum, "answer": F.max}, carried=["sign"])
+    # A capture whose later end is dropped here has at most its earlier one left, which counts below zero.
+    candidates = (
+        known.where("n_so_far > 0 AND (sign < 0 OR answer.ebitda > 0)")
+        .groupBy("symbol", F.expr(f"if(sign > 0, at, at + {period}) AS captured_at"))
+        .agg(F.expr("sum(sign * n_so_far) AS n_recent"), F.expr("max(answer.ebitda) FILTER (WHERE sign > 0) AS ebitda"))
+        .where("n_recent > 0")
     )
+    # The list grows with the symbols, and Spark would broadcast it on an estimate far below its size in memory.
+    liquid = liquidity.select("symbol").distinct().hint("merge")
+    passing = lookup(candidates, liquid, ["symbol"])
     return lookup(ideas, passing, ["symbol", "captured_at"]).select("report", "src_pos", "symbol", "n_recent", "ebitda")
 
 

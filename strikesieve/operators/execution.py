@@ -38,6 +38,11 @@ def materialize_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The partitions of a shuffle, before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose work can't be told from its input size: the shuffle width if set, else the cores."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

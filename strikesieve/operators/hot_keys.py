@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikesieve.operators.execution import task_count
+from strikesieve.operators.execution import shuffle_width
 
 MAX_HOT_KEYS = 20_000
 _MERGE_GROUPS = 64
@@ -16,7 +16,7 @@ def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     on either. `rows` is read once for that, and once more by each side that can have any.
     """
     key_hash = F.xxhash64(key)
-    most = min(4 * task_count(rows.sparkSession), MAX_HOT_KEYS)
+    most = min(4 * shuffle_width(rows.sparkSession), MAX_HOT_KEYS)
     is_hot = key_hash.isin(_frequent(rows.select(key_hash.alias("item")), most))
     return rows.where(~is_hot), rows.where(is_hot)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikesieve.functions.times import time_slot
-from strikesieve.operators.execution import materialize
+from strikesieve.operators.execution import materialize, shuffle_width
 from strikesieve.operators.hot_keys import split_hot_keys
 
 # An aggregate that can be applied to its own results, such as sum, min or max.
@@ -85,11 +85,13 @@ def fold_as_of(
     folds: Mapping[str, Fold],
     *,
     computed: Mapping[str, Column] | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """For each distinct `key` and time `at` in `asks`, aggregates over that key's events up to then; null if none.
 
     `folds` maps columns of `events` to their aggregates: `max` of a struct that starts with the time gives an as-of
     join, `sum` a running count. `computed` adds such columns to `events` without widening the shuffled rows.
+    The `carried` columns of `asks` come back too, and asks that differ in them are distinct.
 
     Asks are never paired with events. Both are put on one timeline, with one entry for all events of an instant
     and, after it, one for its asks. An ordinary key's timeline takes one shuffle and one window; only those of hot
@@ -98,16 +100,18 @@ def fold_as_of(
     values = {name: (computed or {}).get(name, F.col(name)) for name in folds}
     totals = [fold(F.when(F.isnull("_asked"), values[name])).alias(f"_{name}") for name, fold in folds.items()]
     so_far = {name: (fold, f"_{name}") for name, fold in folds.items()}
+    in_order = [at, "_asked", *carried]
 
     def timeline_of(entries: DataFrame) -> DataFrame:
-        return entries.groupBy(key, at, "_asked").agg(*totals)
+        return entries.groupBy(key, *in_order).agg(*totals)
 
     def answer(timeline: DataFrame, tiers: Tiers) -> DataFrame:
-        folded = with_preceding(timeline, so_far, order_by=[at, "_asked"], tiers=tiers, group_by=[key])
-        return folded.where("_asked").select(key, at, *folds)
+        folded = with_preceding(timeline, so_far, order_by=in_order, tiers=tiers, group_by=[key])
+        return folded.where("_asked").select(key, at, *carried, *folds)
 
-    entries = asks.selectExpr(key, at, "true AS _asked").unionByName(events, allowMissingColumns=True)
+    entries = asks.selectExpr(key, at, "true AS _asked", *carried).unionByName(events, allowMissingColumns=True)
     ordinary, hot = split_hot_keys(entries.dropna(subset=[key, at]), key)
-    whole = answer(timeline_of(ordinary.repartition(key)), tiers=())
+    # These rows compress so well that merging partitions by their shuffled size would make the sorts too large.
+    whole = answer(timeline_of(ordinary.repartition(shuffle_width(asks.sparkSession), key)), tiers=())
     bucketed = answer(materialize(timeline_of(hot)), tiers=BY_MINUTE)
     return whole.unionByName(bucketed)

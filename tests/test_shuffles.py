@@ -1,5 +1,6 @@
 """How many rows the as-of analyses shuffle, and that odd rows fare alike under hot and ordinary symbols."""
 
+import json
 import random
 import re
 from collections.abc import Iterator
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from strikesieve.analytics import closes, context
 from strikesieve.catalog import QUERIES
 from strikesieve.operators.hot_keys import split_hot_keys
+from strikesieve.settings import DEFAULT_SCREEN
 from tests.awkward import write_tables
 from tests.building import frame
 from tests.comparing import STATEMENTS, assert_same_rows, run_sql
@@ -186,3 +188,52 @@ def test_the_portfolio_keeps_null_and_repeated_rows(spark, others):
             *((day(5), 0, 4, 0.0, -300.0, 500.0), (day(6), 0, 4, 0.0, -300.0, 500.0)),
         ],
     )
+
+
+def test_the_screen_shuffles_a_sighting_once(shuffles_of):
+    volume = sightings(SYMBOLS, timedelta(seconds=10))
+    shuffles = shuffles_of("point_in_time_screen", unusual_volume=volume, short_puts=puts(SYMBOLS), **eligible(SYMBOLS))
+    assert N_SIGHTINGS <= n_rows(shuffles) < 1.1 * N_SIGHTINGS
+
+
+def test_the_screen_doesnt_shuffle_the_ends_of_failed_captures_again(shuffles_of):
+    ideas = puts(SYMBOLS * 25)
+    volume = sightings(SYMBOLS, timedelta(seconds=1))[: len(SYMBOLS)]
+    tables = eligible(SYMBOLS[:2]) | {"liquidity": eligible(SYMBOLS)["liquidity"]}
+    shuffles = shuffles_of("point_in_time_screen", unusual_volume=volume, short_puts=ideas, **tables)
+    # An idea is asked about at both ends of its period, and then meets its result.
+    assert 3 * len(ideas) <= n_rows(shuffles) < 3.2 * len(ideas)
+
+
+def test_the_screen_plans_no_broadcast_of_the_liquidity_list(spark, tmp_path):
+    passed = QUERIES["point_in_time_screen"](spark, write_tables(tmp_path, trading(SYMBOLS)))
+    plan = passed._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"(\w+)Join \[symbol#\d+, _key_hash", plan) == ["SortMerge"]
+
+
+@pytest.mark.parametrize("recent_days", [0, 1, 7])
+def test_the_screen_keeps_null_and_repeated_rows(spark, recent_days):
+    chance = random.Random(5)
+    volume = [(*odd_moment(chance), chance.choice([None, 20.0]), 2000) for _ in range(1000)] * 2
+    answers = [(*odd_moment(chance), n, chance.choice([None, -1.0, 2.0, 3.0])) for n in range(600)] * 2
+    ideas = [("short_puts", n % 50, *odd_moment(chance)) for n in range(600)] * 2
+    liquid = ["HOT", "", *SYMBOLS[:50]]
+    expected = []
+    for report, src_pos, symbol, at in (idea for idea in ideas if idea[2] in liquid and idea[3]):
+        seen, answered = ([row for row in rows if row[0] == symbol and row[1]] for rows in (volume, answers))
+        n_recent = sum(at - timedelta(days=recent_days) < row[1] <= at for row in seen if row[2])
+        ebitda = max((row for row in answered if row[1] <= at), default=[None])[-1]
+        if n_recent and (ebitda or 0) > 0:
+            expected.append((report, src_pos, symbol, n_recent, ebitda))
+
+    feed = [(*answer[:3], json.dumps({"ebitda": answer[3]})) for answer in answers]
+    passed = context.screen_as_captured(
+        frame(spark, "report string, src_pos bigint, symbol string, captured_at timestamp_ntz", ideas),
+        frame(spark, "symbol string, seen_at timestamp_ntz, price double, volume bigint", volume),
+        frame(spark, "symbol string", [(symbol,) for symbol in [None, *liquid, *liquid]]),
+        frame(spark, "symbol string, answered_at timestamp_ntz, answer_id bigint, payload string", feed),
+        DEFAULT_SCREEN,
+        recent_days,
+    )
+    assert bool(expected) == bool(recent_days)
+    assert_same_rows(passed, expected)
